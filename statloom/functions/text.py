@@ -1,0 +1,17 @@
+"""Text matching and quoting."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def contains_fragment(text: Column, fragment: str) -> Column:
+    """Whether ``fragment`` stands anywhere in ``text``. Case is ignored; accents are not."""
+    return F.lower(text).contains(F.lower(F.lit(fragment)))
+
+
+def sql_string(text: str) -> str:
+    """``text`` as a SQL expression that means the same whether or not backslashes escape."""
+    pieces = ("'" + piece.replace("'", "''") + "'" for piece in text.split("\\"))
+    return " || chr(92) || ".join(pieces)

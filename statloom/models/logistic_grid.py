@@ -1,0 +1,193 @@
+"""Cross-validation of logistic penalties in which all fits share their scans.
+
+Fitted one by one, 15 settings on 5 folds scan the training rows some thousands of times. Here each
+scan returns the gradients of every unfinished fit, so the whole grid takes a few dozen scans. The
+objective is that of :func:`statloom.models.logistic.fit_logistic`.
+"""
+
+from __future__ import annotations
+
+from collections import deque
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+from itertools import product
+
+import numpy as np
+
+from statloom.models.logistic import MAX_ITERATIONS, class_sizes
+from statloom.models.passes import NumericTable
+from statloom.models.training import TrainingSet, class_index
+from statloom.models.tuning import GridScores
+
+# A fit is finished when its last few steps together lowered the objective by less than this share.
+TOLERANCE = 1e-4
+_PATIENCE = 3
+
+_MEMORY = 10
+_BLOCK_ROWS = 512
+
+
+def tune_logistic(
+    training: TrainingSet,
+    classes: Sequence,
+    penalties: Sequence[float],
+    l1_shares: Sequence[float],
+    folds: int = 5,
+    seed: int = 1,
+) -> GridScores:
+    """Cross-validate every pair of ``penalty`` and ``l1_share``."""
+    sizes = class_sizes(training, classes)
+    label = class_index(training.target, list(sizes)).alias("_label")
+    fold = training.fold(folds, seed).alias("_fold")
+    table = NumericTable(training.rows.select(label, fold, *training.encoding.with_codes()))
+    design = _Design.fit(table, training)
+
+    start = np.zeros((len(sizes), len(design.centre)))
+    start[:, 0] = np.log(list(sizes.values())) - np.log(training.size)
+    settings = list(product(penalties, l1_shares))
+    fits = [_Fit(start, fold, *setting) for setting in settings for fold in range(folds)]
+    for _ in range(MAX_ITERATIONS):
+        running = [fit for fit in fits if not fit.finished]
+        if not running:
+            break
+        trials = np.array([fit.trial for fit in running], dtype=np.float32)
+        left_out = np.array([fit.fold for fit in running])
+        sums = table.total(partial(_loss_sums, design, trials, left_out), _BLOCK_ROWS)
+        for fit, (rows, loss, *derivatives) in zip(running, sums):
+            gradient, curvature = np.reshape(derivatives, (2, *start.shape)) / max(rows, 1)
+            fit.observe(loss / max(rows, 1), gradient, curvature)
+
+    weights = np.array([fit.weights for fit in fits], dtype=np.float32)
+    left_out = np.array([fit.fold for fit in fits])
+    counts = table.total(partial(_correct_counts, design, weights, left_out), _BLOCK_ROWS)
+    scores = {
+        setting: [correct / rows if rows else None for correct, rows in per_fold]
+        for setting, per_fold in zip(settings, counts.reshape(-1, folds, 2).tolist())
+    }
+    return GridScores("penalty double, l1_share double", scores)
+
+
+@dataclass(frozen=True)
+class _Design:
+    """Expands rows of (label, fold, features...) into a constant and standardized columns."""
+
+    level_counts: tuple[int | None, ...]
+    centre: np.ndarray | float = 0.0
+    scale: np.ndarray | float = 1.0
+
+    @classmethod
+    def fit(cls, table: NumericTable, training: TrainingSet) -> _Design:
+        levels = training.encoding.levels
+        counts = tuple(len(levels[f]) if f in levels else None for f in training.encoding.features)
+        raw = cls(counts)
+        centre = table.total(lambda block: raw.matrix(block).sum(0), _BLOCK_ROWS) / training.size
+        centre[0] = 0.0
+        centred = cls(counts, centre)
+        squares = table.total(lambda block: (centred.matrix(block) ** 2).sum(0), _BLOCK_ROWS)
+        spread = np.sqrt(squares / training.size)
+        is_constant = spread <= 1e-12 * np.abs(centre)
+        return cls(counts, centre, 1 / np.where(is_constant, np.inf, spread))
+
+    def matrix(self, block: np.ndarray) -> np.ndarray:
+        columns = [
+            values if count is None else values[:, None] == np.arange(count)
+            for values, count in zip(block.T[2:], self.level_counts)
+        ]
+        return (np.column_stack([np.ones(len(block)), *columns]) - self.centre) * self.scale
+
+
+def _class_scores(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The linear score per fit, class and row, from a single matrix product."""
+    return (weights.reshape(-1, x.shape[1]) @ x.T).reshape(*weights.shape[:2], len(x))
+
+
+def _loss_sums(
+    design: _Design, weights: np.ndarray, left_out: np.ndarray, block: np.ndarray
+) -> np.ndarray:
+    """Per fit, over its training rows: their count, log loss, gradient and diagonal curvature."""
+    x = design.matrix(block).astype(np.float32)
+    labels, rows = block[:, 0].astype(int), np.arange(len(block))
+    trains = (block[:, 1] != left_out[:, None]).astype(np.float32)
+    scores = _class_scores(weights, x)
+    scores -= scores.max(axis=1, keepdims=True)
+    shares = np.exp(np.maximum(scores, -30))
+    totals = shares.sum(axis=1)
+    loss = ((np.log(totals) - scores[:, labels, rows]) * trains).sum(axis=1, dtype=float)
+    shares *= (trains / totals)[:, None]
+    curvature = (shares * (1 - shares)).reshape(-1, len(x)) @ (x * x)
+    shares[:, labels, rows] -= trains
+    gradient = shares.reshape(-1, len(x)) @ x
+    derivatives = (part.reshape(len(weights), -1) for part in (gradient, curvature))
+    return np.column_stack([trains.sum(axis=1), loss, *derivatives])
+
+
+def _correct_counts(
+    design: _Design, weights: np.ndarray, left_out: np.ndarray, block: np.ndarray
+) -> np.ndarray:
+    """Per fit: the correct predictions among its held-out rows, and the number of those rows."""
+    held_out = block[:, 1] == left_out[:, None]
+    predicted = _class_scores(weights, design.matrix(block).astype(np.float32)).argmax(axis=1)
+    return np.column_stack([(held_out & (predicted == block[:, 0])).sum(1), held_out.sum(1)])
+
+
+class _Fit:
+    """One fit that advances by a step per scan: orthant-wise quasi-Newton (Andrew and Gao 2007).
+
+    ``weights`` is the best point so far and ``trial`` the one to evaluate in the next scan.
+    """
+
+    def __init__(self, start: np.ndarray, fold: int, penalty: float, l1_share: float):
+        penalized = np.arange(start.shape[1]) > 0
+        self.fold = fold
+        self.weights = self.trial = start
+        self.finished = False
+        self._l1 = penalty * l1_share * penalized
+        self._l2 = penalty * (1 - l1_share) * penalized
+        self._objectives: list[float] = []
+        self._steps: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_MEMORY)
+        self._gradient = np.zeros_like(start)
+
+    def observe(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
+        """Take in the loss and its derivatives at ``trial``, and choose the next trial."""
+        point = self.trial
+        objective = loss + np.sum(self._l1 * np.abs(point) + self._l2 * point**2 / 2)
+        if self._objectives and objective >= self._objectives[-1]:
+            self.finished = objective - self._objectives[-1] < 1e-7
+            self.trial = self.weights + (point - self.weights) / 4
+            return
+        gradient = gradient + self._l2 * point
+        step, change = point - self.weights, gradient - self._gradient
+        if np.vdot(step, change) > 0:
+            self._steps.append((step, change))
+        self.weights, self._gradient = point, gradient
+        self._objectives.append(objective)
+        if len(self._objectives) > _PATIENCE:
+            self.finished = self._objectives[-1 - _PATIENCE] - objective < TOLERANCE * objective
+
+        # At zero, a weight moves only if its gradient outweighs the L1 penalty.
+        shrunk = np.sign(gradient) * np.maximum(np.abs(gradient) - self._l1, 0)
+        slope = np.where(point == 0, shrunk, gradient + self._l1 * np.sign(point))
+        side = np.where(point == 0, -np.sign(slope), np.sign(point))
+        trial = point - self._newton_step(slope, curvature + self._l2)
+        self.trial = np.where((self._l1 > 0) & (trial * side <= 0), 0.0, trial)
+
+    def _newton_step(self, slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+        """``slope`` divided by the curvature, as estimated from its diagonal and the last steps."""
+        free = slope != 0
+        steps = [(s * free, c * free) for s, c in self._steps]
+        steps = [(s, c, np.vdot(s, c)) for s, c in steps if np.vdot(s, c) > 0]
+        direction, weights = slope.copy(), []
+        for step, change, bend in reversed(steps):
+            weights.append(np.vdot(step, direction) / bend)
+            direction -= weights[-1] * change
+        inverse = 1 / (curvature + 1e-3)
+        if steps:
+            _, change, bend = steps[-1]
+            inverse *= bend / np.vdot(change, inverse * change)
+        else:
+            inverse /= 4
+        direction *= inverse
+        for step, change, bend in steps:
+            direction += (weights.pop() - np.vdot(change, direction) / bend) * step
+        return direction
