@@ -1,31 +1,20 @@
-"""Exact rounding of quotients, number labels and small pieces of arithmetic."""
+"""Exact rounding of quotients, and number labels. Operands are column names or SQL expressions."""
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Iterable
-from decimal import Decimal
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SIX_DECIMALS = "decimal(38,6)"
 _LARGEST_COUNT = 9e18
 
 
-def whole_quotient(numerator: Column, denominator: Column | int) -> Column:
-    """Integer division, with no detour through floating point."""
-    return F.call_function("div", numerator, F.lit(denominator))
-
-
-def add_up(terms: Iterable[Column]) -> Column:
-    """The sum of several columns within a row, from left to right; null if any is null."""
-    return reduce(operator.add, terms)
+def six_decimals(number: str) -> str:
+    """``number`` as an exact decimal with six places; null if it has more than 32 whole digits."""
+    return f"try_cast({number} AS decimal(38, 6))"
 
 
 def rounded_quotient(
-    numerator: Column, denominator: Column, digits: int, half_even: bool = False
+    numerator: str, denominator: str, digits: int, half_even: bool = False
 ) -> Column:
     """The exact quotient of two numbers of up to six decimals, rounded once, as a decimal.
 
@@ -33,41 +22,29 @@ def rounded_quotient(
     rounding afterwards would round twice and can miss a half. The result is null for a zero
     denominator and for a quotient of more than 18 digits.
     """
-    top = F.try_multiply(F.abs(numerator.try_cast(SIX_DECIMALS)), F.lit(2 * 10**digits))
-    bottom = F.abs(denominator.try_cast(SIX_DECIMALS))
-    halves = whole_quotient(top, bottom)
-    units = whole_quotient(halves + 1, 2)
+    top = f"try_multiply(abs({six_decimals(numerator)}), {2 * 10**digits})"
+    bottom = f"abs({six_decimals(denominator)})"
+    halves = f"({top} div {bottom})"
+    units = f"({halves} + 1) div 2"
     if half_even:
-        units -= ((top % bottom == 0) & (halves % 4 == 1)).cast("int")
-    signed = F.when((numerator < 0) != (denominator < 0), -units).otherwise(units)
-    fits = top.cast("double") < bottom.cast("double") * _LARGEST_COUNT
-    return F.when(fits, signed.cast("decimal(19,0)") * F.lit(Decimal(1).scaleb(-digits)))
+        units += f" - int({top} % {bottom} = 0 AND {halves} % 4 = 1)"
+    sign = f"if((({numerator}) < 0) = (({denominator}) < 0), 1, -1)"
+    return F.expr(
+        f"""CASE WHEN double({top}) < double({bottom}) * {_LARGEST_COUNT}
+            THEN CAST({sign} * ({units}) AS decimal(19, 0)) * {10**-digits:.{digits}f}BD END"""
+    )
 
 
-def rounded_share(count: Column, total: Column, digits: int = 4, half_even: bool = False) -> Column:
+def rounded_share(count: str, total: str, digits: int = 4, half_even: bool = False) -> Column:
     """The exact fraction ``count / total``, rounded once; null when the total is 0."""
     return rounded_quotient(count, total, digits, half_even).cast("double")
 
 
-def quotient_label(numerator: Column, denominator: Column, digits: int = 2) -> Column:
+def quotient_label(numerator: str, denominator: str, digits: int = 2) -> Column:
     """A quotient as text such as '1,250.63', with halves rounded away from zero."""
-
-    def is_decimal(number: Column) -> Column:
-        return number.try_cast(SIX_DECIMALS).cast("double") == number
-
-    exact = F.when(
-        is_decimal(numerator) & is_decimal(denominator),
-        rounded_quotient(numerator, denominator, digits),
+    are_decimals = " AND ".join(
+        f"double({six_decimals(number)}) = ({number})" for number in (numerator, denominator)
     )
-    nearest = F.round(F.try_divide(numerator, denominator), digits)
+    exact = F.when(F.expr(are_decimals), rounded_quotient(numerator, denominator, digits))
+    nearest = F.expr(f"round(try_divide({numerator}, {denominator}), {digits})")
     return F.coalesce(F.format_number(exact, digits), F.format_number(nearest, digits))
-
-
-def zero_if_tiny(value: Column, tolerance: float) -> Column:
-    """0 in place of a value that is smaller than ``tolerance`` in magnitude."""
-    return F.when(F.abs(value) < tolerance, 0.0).otherwise(value)
-
-
-def clamp(value: Column, lowest: float, highest: float) -> Column:
-    """``value`` held between two limits. Unlike ``greatest`` and ``least``, null stays null."""
-    return F.when(value < lowest, lowest).when(value > highest, highest).otherwise(value)

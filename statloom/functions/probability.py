@@ -1,8 +1,8 @@
-"""Normal and Student probabilities as column expressions."""
+"""Normal and Student probabilities. Operands are column names or SQL expressions."""
 
 from __future__ import annotations
 
-import math
+import json
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,6 +10,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from statloom.functions.sql import sql_double
+
 # Rational approximation of the normal tail from Hart et al., "Computer Approximations" (1968),
 # highest power first. Beyond the limit, the tail's continued fraction is the more accurate.
 _TAIL_NUMERATOR = (
@@ -31,45 +33,43 @@ _TAIL_DENOMINATOR = (
     793.826512519948,
     440.413735824752,
 )
-_RATIONAL_LIMIT = 7.0
+_RATIONAL_LIMIT = 7
 _FRACTION_TERMS = 10
 
 _QUADRATURE_POINTS = 32
-_NEGLIGIBLE_SPREAD = 9.0
+_NEGLIGIBLE_SPREAD = 9
 
 
-def normal_cdf(z: Column) -> Column:
+def normal_cdf(z: str) -> Column:
     """The probability that a standard normal value is at most ``z``."""
-    x = F.abs(z)
-    rational = _polynomial(_TAIL_NUMERATOR, x) / _polynomial(_TAIL_DENOMINATOR, x)
-    fraction = reduce(lambda rest, term: x + term / rest, range(_FRACTION_TERMS, 0, -1), x)
-    scale = F.when(x < _RATIONAL_LIMIT, rational).otherwise(1 / (fraction * math.sqrt(2 * math.pi)))
-    tail = F.exp(-x * x / 2) * scale
-    return F.when(z > 0, 1 - tail).otherwise(tail)
+    x = f"abs({z})"
+    rational = f"{_polynomial(_TAIL_NUMERATOR, x)} / {_polynomial(_TAIL_DENOMINATOR, x)}"
+    fraction = x
+    for term in range(_FRACTION_TERMS, 0, -1):
+        fraction = f"({x} + {term} / {fraction})"
+    scale = f"if({x} < {_RATIONAL_LIMIT}, {rational}, 1 / sqrt(2 * pi()) / {fraction})"
+    return F.expr(f"int(({z}) > 0) + if(({z}) > 0, -1, 1) * exp(-{x} * {x} / 2) * {scale}")
 
 
-def student_p_value(t: Column, degrees_of_freedom: Column) -> Column:
+def student_p_value(t: str, degrees_of_freedom: str) -> Column:
     """The two-sided probability of a Student statistic; null without a degree of freedom.
 
     With ``t = sqrt(v) * tan(angle)``, the density becomes ``cos(angle) ** (v - 1)``: a smooth bump
     of known width that a fixed quadrature integrates for any ``v``.
     """
-    freedom = degrees_of_freedom.cast("double")
+    v = f"double({degrees_of_freedom})"
     nodes, weights = np.polynomial.legendre.leggauss(_QUADRATURE_POINTS)
-    points = ", ".join(f"array({(x + 1) / 2}D, {w / 2}D)" for x, w in zip(nodes, weights))
-
-    def mass_beyond(start: Column) -> Column:
-        width = F.least(math.pi / 2 - start, _NEGLIGIBLE_SPREAD / F.sqrt(freedom))
-
-        def add_point(total: Column, point: Column) -> Column:
-            slope = F.tan(start + point[0] * width)
-            return total + point[1] * F.exp((1 - freedom) / 2 * F.log1p(slope * slope))
+    listed = json.dumps(np.column_stack([(nodes + 1) / 2, weights / 2]).tolist())
 
-        return width * F.aggregate(F.expr(f"array({points})"), F.lit(0.0), add_point)
+    def mass_beyond(start: str) -> str:
+        width = f"least(pi() / 2 - {start}, {_NEGLIGIBLE_SPREAD} / sqrt({v}))"
+        height = f"exp((1 - {v}) / 2 * log1p(pow(tan({start} + node[0] * {width}), 2)))"
+        points = f"from_json('{listed}', 'array<array<double>>')"
+        return f"({width} * aggregate({points}, 0D, (area, node) -> area + node[1] * {height}))"
 
-    angle = F.atan(F.abs(t) / F.sqrt(freedom))
-    return F.when(freedom >= 1, mass_beyond(angle) / mass_beyond(F.lit(0.0)))
+    angle = f"atan(abs({t}) / sqrt({v}))"
+    return F.expr(f"CASE WHEN {v} >= 1 THEN {mass_beyond(angle)} / {mass_beyond('0')} END")
 
 
-def _polynomial(coefficients: Sequence[float], x: Column) -> Column:
-    return reduce(lambda total, c: total * x + c, coefficients[1:], F.lit(coefficients[0]))
+def _polynomial(coefficients: Sequence[float], x: str) -> str:
+    return reduce(lambda higher, c: f"({higher} * {x} + {c})", map(sql_double, coefficients))

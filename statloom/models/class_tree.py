@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from statloom.models.passes import NumericTable
 from statloom.models.training import TrainingSet, class_index, likeliest_class, tree_features
-from statloom.models.tree_nodes import saved_nodes
+from statloom.models.tree_nodes import tree_nodes
 from statloom.models.tuning import GridScores
 from statloom.operators.encoding import FeatureEncoding
 from statloom.operators.reshape import all_present
@@ -100,8 +100,8 @@ def tune_class_tree(
     leaf_sizes: Sequence[int],
     folds: int = 5,
     seed: int = 1,
-) -> GridScores:
-    """Cross-validate every pair of ``max_depth`` and ``min_leaf_rows``.
+) -> tuple[GridScores, ClassTree]:
+    """Cross-validate every ``max_depth`` and ``min_leaf_rows``, and refit the best on all rows.
 
     A greedy tree with a depth limit is the top of any deeper one. So only the deepest tree is
     grown per fold and leaf size, and one scan of the fold scores all depths.
@@ -116,11 +116,12 @@ def tune_class_tree(
         return accuracy_by_depth(tree, held_out, training.target, depths)
 
     found = dict(zip(fits, in_parallel(training.spark, held_out_accuracy, fits)))
-    scores = {
+    accuracy = {
         (depth, size): [found[size, fold][depth] if fold in parts else None for fold in range(folds)]
         for depth, size in product(depths, leaf_sizes)
     }
-    return GridScores("max_depth int, min_leaf_rows int", scores)
+    scores = GridScores("max_depth int, min_leaf_rows int", accuracy)
+    return scores, fit_class_tree(training, classes, *scores.best, seed)
 
 
 def accuracy_by_depth(
@@ -142,7 +143,7 @@ def accuracy_by_depth(
 
 def _verdicts_above_leaves(spark: SparkSession, tree: ClassTree, depths: Sequence[int]) -> np.ndarray:
     """For each depth and leaf, the class predicted by the leaf's ancestor at that depth."""
-    columns = saved_nodes(spark, tree.model).select("id", "prediction", "leftChild", "rightChild")
+    columns = tree_nodes(spark, tree.model).select("id", "prediction", "leftChild", "rightChild")
     _, verdict, left, right = (c.to_numpy() for c in columns.toArrow().sort_by("id").columns)
     leaves = np.flatnonzero(left < 0)
     ancestors = np.zeros_like(leaves)

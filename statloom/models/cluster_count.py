@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.hashing import random_share
-from statloom.functions.numbers import whole_quotient
 from statloom.models.geometry import squared_distances
 from statloom.models.kmeans import Clustering, PointTables, fit_kmeans_per_table, group_sums
 from statloom.models.passes import NumericTable, as_matrix
@@ -127,7 +126,7 @@ def gap_table(
     ks = [k for k in fits if k < different]
     if not ks:
         return literal_table(spark, [], schema)
-    compared = fit_kmeans_per_table(uniform_tables(points, draws, seed), ks, starts=3, tolerance=1e-3, seed=seed)
+    compared = fit_kmeans_per_table(uniform_tables(points, draws, seed), ks, starts=3, seed=seed)
     logs = {k: [math.log(table[k].wss) for table in compared.values()] for k in ks}
     gap = {k: fmean(logs[k]) - math.log(fits[k].wss) for k in ks}
     error = {k: stdev(logs[k]) * math.sqrt(1 + 1 / draws) for k in ks}
@@ -151,6 +150,6 @@ def uniform_tables(points: PointTables, draws: int, seed: int) -> PointTables:
         (lowest + (highest - lowest) * random_share(seed, "id", F.lit(name))).alias(name)
         for name, (lowest, highest) in zip(points.columns, limits)
     ]
-    table = whole_quotient(F.col("id"), size).cast("int").alias("table")
+    table = F.expr(f"int(id div {size})").alias("table")
     numbers = spark.range(size * draws, numPartitions=task_count(spark))
     return replace(points, rows=numbers.select(table, F.lit(1).alias("weight"), *coordinates))

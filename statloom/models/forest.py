@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.hashing import random_bucket, random_share
 from statloom.models.training import TrainingSet, tree_features
+from statloom.models.tree_nodes import forest_nodes
 from statloom.operators.encoding import FeatureEncoding
 from statloom.operators.metrics import mean_squared_error
 from statloom.operators.ordering import descending
@@ -40,7 +41,7 @@ class Forest:
 def fit_forest(
     training: TrainingSet,
     trees: int = 500,
-    max_depth: int = 8,
+    max_depth: int = 7,
     min_leaf_rows: int = 5,
     seed: int = 1,
 ) -> Forest:
@@ -52,6 +53,7 @@ def fit_forest(
         maxDepth=max_depth,
         minInstancesPerNode=min_leaf_rows,
         maxBins=training.tree_bins(SPLIT_CANDIDATES),
+        cacheNodeIds=True,
         seed=seed,
     )
     label = F.col(training.target).cast("double").alias("label")
@@ -71,13 +73,22 @@ def forest_importance(
     errors = _errors_when_shuffled(forest, held_out, key, target, seed)
     rows = [
         (name, share, errors[name] - errors[None] if errors else None)
-        for name, share in zip(features, forest.model.featureImportances.toArray().tolist())
+        for name, share in zip(features, _impurity_shares(spark, forest))
     ]
     report = literal_table(spark, rows, "predictor string, impurity_share double, mse_increase double")
     report = with_places(report, [descending("impurity_share"), "predictor"], "impurity_place")
     return with_places(report, [descending("mse_increase"), "predictor"], "shuffle_place")
 
 
+def _impurity_shares(spark: SparkSession, forest: Forest) -> list[float]:
+    """Each feature's share of the error removed. Spark's own figure weighs all trees equally."""
+    splits = forest_nodes(spark, forest.model).where("leftChild >= 0")
+    totals = splits.groupBy("split.featureIndex").agg(F.expr("sum(gain * rawCount)"))
+    removed = dict(totals.collect())
+    everything = sum(removed.values()) or 1.0
+    return [removed.get(i, 0.0) / everything for i in range(len(forest.encoding.features))]
+
+
 def _errors_when_shuffled(
     forest: Forest, df: DataFrame, key: str, target: str, seed: int
 ) -> dict[str | None, float]:

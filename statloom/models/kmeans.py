@@ -16,10 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.hashing import random_share
-from statloom.functions.numbers import add_up
+from statloom.functions.sql import quoted, sql_double
 from statloom.models.geometry import squared_distances
 from statloom.models.passes import NumericTable, as_matrix
 from statloom.operators.joins import attach_figures
+from statloom.operators.reshape import summarize
 from statloom.runtime import materialize, task_count
 
 SAMPLE_POINTS = 3_000
@@ -52,21 +53,21 @@ class PointTables:
         Heavy and far-out points are the likelier to be drawn, as they decide where the clusters
         lie (Bachem, Lucic and Krause 2018). A table with few points is returned whole.
         """
-        weight = F.col("weight")
-        figures = self.rows.groupBy("table").agg(
-            F.count("*").alias("_points"),
-            F.sum(weight).alias("_weight"),
-            F.array(*map(F.avg, self.columns)).alias("_mean"),
-            add_up(map(F.var_pop, self.columns)).alias("_variance"),
+        columns = [quoted(name) for name in self.columns]
+        figures = summarize(
+            self.rows,
+            ["table"],
+            _points="count(*)",
+            _weight="sum(weight)",
+            _mean=f"array({', '.join(f'avg({x})' for x in columns)})",
+            _variance=" + ".join(f"var_pop({x})" for x in columns),
         )
-        offsets = (F.col(name) - F.col("_mean")[i] for i, name in enumerate(self.columns))
-        remoteness = F.zeroifnull(F.try_divide(add_up(x * x for x in offsets), "_variance"))
-        share = (1 / F.col("_points") + weight / F.col("_weight")) * (1 + remoteness) / 4
-        chance = F.least(size * share, F.lit(1.0))
-        drawn = attach_figures(self.rows, figures, ["table"]).where(
-            random_share(seed, *self.columns) < chance
-        )
-        return drawn.select("table", (weight / chance).alias("weight"), *self.columns)
+        squared = " + ".join(f"pow({x} - _mean[{i}], 2)" for i, x in enumerate(columns))
+        remoteness = f"coalesce(try_divide({squared}, _variance), 0)"
+        chance = f"least({size} * (1 / _points + weight / _weight) * (1 + {remoteness}) / 4, 1)"
+        rated = attach_figures(self.rows, figures, ["table"]).withColumn("_chance", F.expr(chance))
+        drawn = rated.where(random_share(seed, *self.columns) < F.col("_chance"))
+        return drawn.selectExpr("`table`", "weight / _chance AS weight", *columns)
 
 
 @dataclass(frozen=True)
@@ -93,8 +94,8 @@ class Clustering:
         return clustered.withColumn("distance", F.sqrt(F.element_at(to_means, F.col("cluster"))))
 
     def _squared_distance(self, point: np.ndarray) -> Column:
-        offsets = (F.col(name) - value for name, value in zip(self.columns, point.tolist()))
-        return add_up(offset * offset for offset in offsets)
+        offsets = (f"{quoted(name)} - {sql_double(at)}" for name, at in zip(self.columns, point))
+        return F.expr(" + ".join(f"pow({offset}, 2)" for offset in offsets))
 
 
 def fit_kmeans(points: PointTables, ks: Sequence[int], **settings) -> dict[int, Clustering]:
@@ -107,7 +108,7 @@ def fit_kmeans_per_table(
     ks: Sequence[int],
     starts: int = 10,
     finalists: int = 1,
-    tolerance: float = 1e-4,
+    tolerance: float = 1e-3,
     seed: int = 1,
 ) -> dict[int, dict[int, Clustering]]:
     """The best clustering per table and k, for each k up to a table's number of different points.

@@ -14,8 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.functions.numbers import add_up
 from statloom.functions.probability import student_p_value
+from statloom.functions.sql import quoted, sql_double, sql_string
 from statloom.models.moments import MAX_TERMS, Moments, group_moments, table_moments
 from statloom.operators.ordering import descending
 from statloom.operators.quantiles import quantile_columns
@@ -108,14 +108,14 @@ def linear_prediction(coefficients: Mapping[str, float | None]) -> Column:
     A level without an indicator, such as one unseen in training, scores as the baseline.
     """
 
-    def value_of(term: str) -> Column:
-        if term == INTERCEPT:
-            return F.lit(1.0)
+    def value_of(term: str) -> str:
         column, is_indicator, level = term.partition("=")
-        value = F.col(column).cast("string") == level if is_indicator else F.col(column)
-        return value.cast("double")
+        if is_indicator:
+            return f"int(string({quoted(column)}) = {sql_string(level)})"
+        return "1" if term == INTERCEPT else quoted(column)
 
-    return add_up(value_of(term) * estimate for term, estimate in coefficients.items())
+    products = (f"{sql_double(b)} * {value_of(term)}" for term, b in coefficients.items())
+    return F.expr(" + ".join(products))
 
 
 def score_from_table(df: DataFrame, coefficients: DataFrame, name: str) -> DataFrame:
@@ -138,7 +138,7 @@ def inference_table(spark: SparkSession, models: Mapping[str, LinearModel]) -> D
     return (
         literal_table(spark, rows, schema)
         .withColumn("t", F.try_divide("estimate", "std_error"))
-        .withColumn("p_value", student_p_value(F.col("t"), F.col("freedom")))
+        .withColumn("p_value", student_p_value("t", "freedom"))
         .drop("freedom")
     )
 
@@ -153,23 +153,22 @@ def fit_statistics(df: DataFrame, models: Mapping[str, LinearModel]) -> DataFram
         [(name, m.n, len(m.terms) - 1, m.ss_total, m.ss_error, m.adj_r2) for name, m in models.items()],
         "model string, n bigint, df_model int, ss_total double, ss_error double, adj_r2 double",
     )
-    ss_model = F.col("ss_total") - F.col("ss_error")
-    error_variance = F.try_divide("ss_error", F.col("n") - F.col("df_model") - 1)
     residuals = df.select(
         *((F.col(model.target) - model.prediction()).alias(name) for name, model in models.items())
     )
     stacked = stack_numbers(residuals, list(models)).withColumnRenamed("variable", "model")
     spread = quantile_columns(stacked, "value", _RESIDUAL_PERCENTS, ["model"]).drop("n")
-    report = sums.join(F.broadcast(spread), "model", "left").select(
+    error_variance = "try_divide(ss_error, n - df_model - 1)"
+    report = sums.join(F.broadcast(spread), "model", "left").selectExpr(
         "model",
         "n",
         "df_model",
-        ss_model.alias("ss_model"),
+        "ss_total - ss_error AS ss_model",
         "ss_error",
-        F.try_divide(ss_model, "ss_total").alias("r2"),
+        "try_divide(ss_total - ss_error, ss_total) AS r2",
         "adj_r2",
-        F.sqrt(error_variance).alias("residual_se"),
-        F.try_divide(ss_model, F.col("df_model") * error_variance).alias("f"),
+        f"sqrt({error_variance}) AS residual_se",
+        f"try_divide(ss_total - ss_error, df_model * {error_variance}) AS f",
         *_RESIDUAL_PERCENTS,
     )
     return with_places(report, [descending("adj_r2"), "model"])
@@ -184,32 +183,34 @@ def fit_linear_by_group(
     Groups are reduced to their moments before the shuffle and solved by Gaussian elimination in
     column expressions, so both their size and their number are unlimited.
     """
-    last = len(predictors)
-    pairs = list(combinations_with_replacement(range(last + 1), 2))
-    original = {pair: F.col("products")[place] for place, pair in enumerate(pairs)}
+    y = len(predictors)
+    pairs = list(combinations_with_replacement(range(y + 1), 2))
+    product = {pair: f"products[{place}]" for place, pair in enumerate(pairs)}
+    a = {(i, j): f"_a{i}_{j}" for i, j in pairs}
 
-    def entry(i: int, j: int) -> Column:
-        return F.col(f"_a{i}_{j}")
-
-    system = group_moments(df, [*predictors, target], by).withColumns(
-        {f"_a{i}_{j}": F.when(F.col("n") >= min_rows, original[i, j]) for i, j in pairs}
+    system = group_moments(df, [*predictors, target], by).selectExpr(
+        "*", *(f"if(n >= {min_rows}, {product[pair]}, NULL) AS {a[pair]}" for pair in pairs)
     )
-    for k in range(last):
-        pivot = F.when(entry(k, k) > _NEGLIGIBLE_VARIANCE * original[k, k], entry(k, k))
+    for k in range(y):
+        pivot = f"if({a[k, k]} > {_NEGLIGIBLE_VARIANCE} * {product[k, k]}, {a[k, k]}, NULL)"
         system = system.withColumns(
-            {f"_a{i}_{j}": entry(i, j) - entry(k, i) * entry(k, j) / pivot for i, j in pairs if i > k}
+            {a[i, j]: F.expr(f"{a[i, j]} - {a[k, i]} * {a[k, j]} / {pivot}") for i, j in pairs if i > k}
         )
-    ss_error = entry(last, last)
-    slopes = [F.col(f"b_{name}") for name in predictors]
-    for k in reversed(range(last)):
-        rest = add_up([entry(k, last), *(-entry(k, j) * slopes[j] for j in range(k + 1, last))])
-        slope = F.when(ss_error.isNotNull(), F.try_divide(rest, entry(k, k)))
-        system = system.withColumn(f"b_{predictors[k]}", slope)
-
-    n, means = F.col("n"), F.col("means")
-    intercept = means[last] - add_up(slope * means[k] for k, slope in enumerate(slopes))
-    unexplained = F.try_divide(ss_error * (n - 1), original[last, last] * (n - last - 1))
-    return system.select(*by, n, intercept.alias(INTERCEPT), *slopes, (1 - unexplained).alias("adj_r2"))
+    # What is left of the target's sum of squares is the error; a failed pivot has made it null.
+    ss_error = a[y, y]
+    slopes = [quoted(f"b_{name}") for name in predictors]
+    for k in reversed(range(y)):
+        rest = " - ".join([a[k, y], *(f"{a[k, j]} * {slopes[j]}" for j in range(k + 1, y))])
+        slope = f"if({ss_error} IS NULL, NULL, ({rest}) / {a[k, k]})"
+        system = system.selectExpr("*", f"{slope} AS {slopes[k]}")
+    intercept = " - ".join([f"means[{y}]", *(f"{b} * means[{k}]" for k, b in enumerate(slopes))])
+    return system.selectExpr(
+        *map(quoted, by),
+        "n",
+        f"{intercept} AS {INTERCEPT}",
+        *slopes,
+        f"1 - try_divide({ss_error} * (n - 1), {product[y, y]} * (n - {y + 1})) AS adj_r2",
+    )
 
 
 def _solve(moments: Moments, target: str, predictors: Sequence[str]) -> LinearModel:

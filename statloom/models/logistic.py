@@ -1,85 +1,223 @@
-"""Multinomial logistic regression with an elastic-net penalty."""
+"""Multinomial logistic regression with an elastic-net penalty.
+
+A fit minimizes mean log loss plus ``penalty * (s * sum|w| + (1 - s) / 2 * sum(w^2))``, where ``s``
+is the ``l1_share`` and ``w`` are the weights of the numbers and level indicators scaled to unit
+variance. Intercepts are free.
+
+That is also the objective of ``pyspark.ml``'s estimator, but cross-validating 15 settings with it
+takes 76 separate fits and some thousands of scans. Here each scan returns the gradients of all
+unfinished fits, so the whole grid and its refit take about fifty.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import product
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.functions.sql import quoted, sql_double, sql_doubles
+from statloom.models.descent import Descent
 from statloom.models.linear import INTERCEPT
+from statloom.models.passes import NumericTable
 from statloom.models.training import TrainingSet, class_index, likeliest_class
+from statloom.models.tuning import GridScores
 from statloom.operators.encoding import FeatureEncoding
 from statloom.sources.tables import literal_table
 
-MAX_ITERATIONS = 500
+MAX_SCANS = 500
+
+_BLOCK_ROWS = 512
+_NO_FOLD = -1
 
 
 @dataclass(frozen=True)
 class LogisticModel:
-    """A fitted model. ``trained`` lists those of the ``classes`` that had training rows."""
+    """Per class, the intercept and unscaled ``weights``. An untrained class has intercept -inf."""
 
-    model: LogisticRegressionModel
     encoding: FeatureEncoding
     classes: tuple
-    trained: tuple
+    weights: np.ndarray
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add the ``predicted`` class and the ``probability`` of each class to null-free rows."""
-        features = array_to_vector(self.encoding.with_indicators())
-        scored = self.model.transform(df.withColumn("features", features))
-        shares = [
-            F.col("_shares")[self.trained.index(label)] if label in self.trained else F.lit(0.0)
-            for label in self.classes
-        ]
-        listed = scored.withColumn("_shares", vector_to_array(F.col("_shares")))
-        return listed.withColumn("probability", F.array(*shares)).select(
-            *df.columns,
-            likeliest_class(F.col("probability"), self.classes).alias("predicted"),
-            "probability",
-        )
+        each = range(len(self.classes))
+        odds = [f"exp(_scores[{i}] - array_max(_scores))" for i in each]
+        total = " + ".join(f"_odds[{i}]" for i in each)
+        steps = {
+            "_scores": map(self._linear_score, self.weights),
+            "_odds": odds,
+            "probability": (f"_odds[{i}] / ({total})" for i in each),
+        }
+        scored = df.withColumns({f"_{name}": self.encoding.code(name) for name in self.encoding.levels})
+        for name, entries in steps.items():
+            scored = scored.withColumn(name, F.expr(f"array({', '.join(entries)})"))
+        predicted = likeliest_class(F.col("probability"), self.classes)
+        return scored.select(*df.columns, predicted.alias("predicted"), "probability")
 
     def weight_table(self, spark: SparkSession) -> DataFrame:
-        """The model as data: the ``estimate`` of each ``term``, unscaled, for each ``label``."""
+        """The model as data: the ``estimate`` of each ``term`` for each ``label``."""
         terms = [INTERCEPT, *self.encoding.indicator_names()]
-        weights = np.column_stack([self.model.interceptVector, self.model.coefficientMatrix.toArray()])
         rows = [
             (str(label), term, estimate)
-            for label, estimates in zip(self.trained, weights.tolist())
+            for label, estimates in zip(self.classes, self.weights.tolist())
             for term, estimate in zip(terms, estimates)
         ]
         return literal_table(spark, rows, "label string, term string, estimate double")
 
-
-def class_sizes(training: TrainingSet, classes: Sequence) -> dict:
-    """The number of training rows of each of ``classes`` that has any."""
-    target = F.col(training.target)
-    counts = dict(training.rows.where(target.isin(*classes)).groupBy(target).count().collect())
-    return {label: counts[label] for label in classes if label in counts}
+    def _linear_score(self, weights: np.ndarray) -> str:
+        """One class's score. A level's weight is looked up by its code; an unseen level adds 0."""
+        remaining = iter(weights)
+        terms = [sql_double(next(remaining))]
+        for name in self.encoding.features:
+            if name in self.encoding.levels:
+                own = sql_doubles([0.0, *(next(remaining) for _ in self.encoding.levels[name])])
+                terms.append(f"{own}[{quoted(f'_{name}')} + 1]")
+            else:
+                terms.append(f"{sql_double(next(remaining))} * {quoted(name)}")
+        return " + ".join(terms)
 
 
 def fit_logistic(
     training: TrainingSet, classes: Sequence, penalty: float, l1_share: float
 ) -> LogisticModel:
-    """Minimize mean log loss plus ``penalty * (s * sum|w| + (1 - s) / 2 * sum(w^2))``.
-
-    ``s`` is ``l1_share`` and ``w`` are the weights of the numbers and level indicators, scaled to
-    unit variance. Intercepts are free.
-    """
-    trained = tuple(class_sizes(training, classes))
-    examples = training.rows.select(
-        class_index(training.target, trained).alias("label"),
-        array_to_vector(training.encoding.with_indicators()).alias("features"),
-    )
-    learner = LogisticRegression(
-        family="multinomial",
-        regParam=penalty,
-        elasticNetParam=l1_share,
-        maxIter=MAX_ITERATIONS,
-        probabilityCol="_shares",
+    """Fit one setting to all training rows."""
+    problem = _Problem(training, classes)
+    (weights,) = problem.solve([(penalty, l1_share, _NO_FOLD)])
+    return problem.model(weights)
+
+
+def tune_logistic(
+    training: TrainingSet,
+    classes: Sequence,
+    penalties: Sequence[float],
+    l1_shares: Sequence[float],
+    folds: int = 5,
+    seed: int = 1,
+) -> tuple[GridScores, LogisticModel]:
+    """Cross-validate every ``penalty`` and ``l1_share``, and refit the best on all training rows."""
+    problem = _Problem(training, classes, folds, seed)
+    settings = list(product(penalties, l1_shares))
+    fits = [(*setting, fold) for setting in settings for fold in (*range(folds), _NO_FOLD)]
+    solved = problem.solve(fits)
+    accuracy = dict(zip(fits, problem.held_out_accuracy(solved, [fold for *_, fold in fits])))
+    scores = GridScores(
+        "penalty double, l1_share double",
+        {setting: [accuracy[(*setting, fold)] for fold in range(folds)] for setting in settings},
     )
-    return LogisticModel(learner.fit(examples), training.encoding, tuple(classes), trained)
+    return scores, problem.model(solved[fits.index((*scores.best, _NO_FOLD))])
+
+
+class _Problem:
+    """Training rows in numeric form, for any number of fits that share their scans."""
+
+    def __init__(self, training: TrainingSet, classes: Sequence, folds: int = 1, seed: int = 1):
+        rows = training.rows.where(F.col(training.target).isin(*classes))
+        sizes = dict(rows.groupBy(training.target).count().collect())
+        self._encoding, self._classes = training.encoding, tuple(classes)
+        self._sizes = {label: sizes[label] for label in classes if label in sizes}
+        columns = [
+            class_index(training.target, list(self._sizes)),
+            training.fold(folds, seed),
+            *training.encoding.with_codes(),
+        ]
+        self._table = NumericTable(rows.select(columns))
+        self._design = _Design.fit(self._table, training.encoding)
+
+    def solve(self, fits: Sequence[tuple[float, float, int]]) -> np.ndarray:
+        """The standardized weights for each triple of penalty, L1 share and fold to leave out."""
+        shares = np.array(list(self._sizes.values())) / sum(self._sizes.values())
+        penalized = np.arange(len(self._design.centre)) > 0
+        start = np.outer(np.log(shares), ~penalized)
+        descents = [Descent(start, p * s * penalized, p * (1 - s) * penalized) for p, s, _ in fits]
+        left_out = np.array([fold for *_, fold in fits])
+        for _ in range(MAX_SCANS):
+            running = [i for i, descent in enumerate(descents) if not descent.finished]
+            if not running:
+                break
+            trials = np.array([descents[i].trial for i in running], dtype=np.float32)
+            summarize = partial(_loss_sums, self._design, trials, left_out[running])
+            for i, sums in zip(running, self._table.total(summarize, _BLOCK_ROWS)):
+                means = sums / max(sums[0], 1)
+                descents[i].observe(means[1], means[2:].reshape(start.shape))
+        return np.array([descent.weights for descent in descents])
+
+    def held_out_accuracy(self, weights: np.ndarray, folds: Sequence[int]) -> list[float | None]:
+        """The accuracy of each fit on the fold that it left out; None for a fold without rows."""
+        summarize = partial(_correct_counts, self._design, weights, np.array(folds))
+        counts = self._table.total(summarize, _BLOCK_ROWS)
+        return [correct / rows if rows else None for correct, rows in counts.tolist()]
+
+    def model(self, standardized: np.ndarray) -> LogisticModel:
+        """The model with these weights, in the features' own units."""
+        unscaled = standardized * self._design.scale
+        unscaled[:, 0] -= unscaled @ self._design.centre
+        weights = np.zeros((len(self._classes), unscaled.shape[1]))
+        weights[:, 0] = -np.inf
+        weights[[label in self._sizes for label in self._classes]] = unscaled
+        return LogisticModel(self._encoding, self._classes, weights)
+
+
+@dataclass(frozen=True)
+class _Design:
+    """Expands rows of (label, fold, features...) into a constant and standardized columns."""
+
+    level_counts: tuple[int | None, ...]
+    centre: np.ndarray | float = 0.0
+    scale: np.ndarray | float = 1.0
+
+    @classmethod
+    def fit(cls, table: NumericTable, encoding: FeatureEncoding) -> _Design:
+        levels = encoding.levels
+        counts = tuple(len(levels[name]) if name in levels else None for name in encoding.features)
+        raw = cls(counts)
+        rows, *sums = table.total(lambda block: raw.matrix(block).sum(axis=0), _BLOCK_ROWS)
+        centred = cls(counts, np.array([0.0, *sums]) / rows)
+        squares = table.total(lambda block: (centred.matrix(block) ** 2).sum(axis=0), _BLOCK_ROWS)
+        spread = np.sqrt(squares / rows)
+        is_constant = spread <= 1e-12 * np.abs(centred.centre)
+        return cls(counts, centred.centre, 1 / np.where(is_constant, np.inf, spread))
+
+    def matrix(self, block: np.ndarray) -> np.ndarray:
+        columns = [
+            values if count is None else values[:, None] == np.arange(count)
+            for values, count in zip(block.T[2:], self.level_counts)
+        ]
+        return (np.column_stack([np.ones(len(block)), *columns]) - self.centre) * self.scale
+
+
+def _class_scores(weights: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """The linear score per fit, class and row, from a single matrix product."""
+    return (weights.reshape(-1, x.shape[1]) @ x.T).reshape(*weights.shape[:2], len(x))
+
+
+def _loss_sums(
+    design: _Design, weights: np.ndarray, left_out: np.ndarray, block: np.ndarray
+) -> np.ndarray:
+    """Per fit, summed over its training rows: their count, the log loss and its gradient."""
+    x = design.matrix(block).astype(np.float32)
+    labels, rows = block[:, 0].astype(int), np.arange(len(block))
+    trains = (block[:, 1] != left_out[:, None]).astype(np.float32)
+    scores = _class_scores(weights, x)
+    scores -= scores.max(axis=1, keepdims=True)
+    # The floor avoids subnormal numbers, which change nothing but are very slow to multiply.
+    shares = np.exp(np.maximum(scores, -30))
+    totals = shares.sum(axis=1)
+    loss = ((np.log(totals) - scores[:, labels, rows]) * trains).sum(axis=1, dtype=float)
+    shares *= (trains / totals)[:, None]
+    shares[:, labels, rows] -= trains
+    gradient = (shares.reshape(-1, len(x)) @ x).reshape(len(weights), -1)
+    return np.column_stack([trains.sum(axis=1), loss, gradient])
+
+
+def _correct_counts(
+    design: _Design, weights: np.ndarray, left_out: np.ndarray, block: np.ndarray
+) -> np.ndarray:
+    """Per fit: the correct predictions among its held-out rows, and the number of those rows."""
+    held_out = block[:, 1] == left_out[:, None]
+    predicted = _class_scores(weights, design.matrix(block)).argmax(axis=1)
+    return np.column_stack([(held_out & (predicted == block[:, 0])).sum(1), held_out.sum(1)])

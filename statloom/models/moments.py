@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.operators.reshape import complete_rows
+from statloom.functions.sql import quoted
+from statloom.operators.reshape import complete_rows, summarize
 from statloom.runtime import collect_at_most
 
 MAX_LEVEL_COMBINATIONS = 50_000
@@ -43,22 +44,15 @@ def group_moments(df: DataFrame, numbers: Sequence[str], by: Sequence[str] = ())
     ``products`` is the upper triangle, line by line. It comes from Spark's one-pass covariance,
     which stays accurate when values are far from zero. Rows with a null number are left out.
     """
-
-    def product(x: str, y: str) -> Column:
-        both_vary = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
-        return F.when(both_vary, F.covar_pop(x, y) * F.count("*")).otherwise(0.0)
-
-    products = [product(x, y) for x, y in combinations_with_replacement(numbers, 2)]
-    return (
-        complete_rows(df, numbers)
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n"),
-            F.array(*map(F.avg, numbers)).cast("array<double>").alias("means"),
-            F.array(*products).alias("products"),
-        )
-        .where(F.col("n") > 0)
+    columns = [f"double({quoted(name)})" for name in numbers]
+    means = ", ".join(f"if(min({x}) < max({x}), avg({x}), min({x}))" for x in columns)
+    products = ", ".join(
+        f"if(min({x}) < max({x}) AND min({y}) < max({y}), covar_pop({x}, {y}) * count(*), 0)"
+        for x, y in combinations_with_replacement(columns, 2)
     )
+    rows = complete_rows(df, numbers)
+    found = summarize(rows, by, n="count(*)", means=f"array({means})", products=f"array({products})")
+    return found.where("n > 0")
 
 
 def table_moments(df: DataFrame, numbers: Sequence[str], categories: Sequence[str] = ()) -> Moments:

@@ -23,7 +23,7 @@ class NumericTable:
     """A null-free table of numbers that is cheap to scan again and again."""
 
     def __init__(self, df: DataFrame):
-        self._df = df
+        self._df = df.toDF(*(f"x{i}" for i in range(len(df.columns))))
         self._tasks = df.rdd.getNumPartitions()
 
     def total(self, summarize: Callable[[np.ndarray], np.ndarray], block_rows: int) -> np.ndarray:

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.numbers import add_up
+from statloom.functions.sql import quoted, sql_double
 from statloom.models.moments import table_moments
 
 
@@ -22,9 +22,10 @@ def principal_components(df: DataFrame, columns: Sequence[str], count: int = 2)
     spread = np.sqrt(np.diag(covariance))
     scale = 1 / np.where(spread > 0, spread, np.inf)
     _, axes = np.linalg.eigh(covariance * np.outer(scale, scale))
-    centred = [F.col(name) - mean for name, mean in zip(columns, moments.means.tolist())]
+    centred = [f"({quoted(x)} - {sql_double(mean)})" for x, mean in zip(columns, moments.means)]
     components = {}
     for number, axis in enumerate(axes.T[::-1][:count], start=1):
         loadings = axis * np.sign(axis[np.abs(axis).argmax()]) * scale
-        components[f"pc{number}"] = add_up(x * w for x, w in zip(centred, loadings.tolist()))
+        terms = (f"{x} * {sql_double(loading)}" for x, loading in zip(centred, loadings))
+        components[f"pc{number}"] = F.expr(" + ".join(terms))
     return df.withColumns(components)

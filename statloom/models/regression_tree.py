@@ -14,9 +14,9 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.functions.text import sql_string
+from statloom.functions.sql import sql_string
 from statloom.models.training import TrainingSet
-from statloom.models.tree_nodes import saved_nodes
+from statloom.models.tree_nodes import tree_nodes
 from statloom.runtime import in_parallel
 from statloom.sources.tables import literal_table
 
@@ -112,7 +112,7 @@ def grow_tree(
     centred = training.tree_input((target - centre).alias("label"))
     for depth in _DEPTH_LIMITS:
         model = learner.setMaxDepth(depth).fit(centred)
-        saved = {row.id: row for row in saved_nodes(training.spark, model).collect()}
+        saved = {row.id: row for row in tree_nodes(training.spark, model).collect()}
         root = _read_tree(saved, training, centre, required)
         if not any(leaf.number >= 2**depth and leaf.sse >= required for leaf in root.leaves):
             break

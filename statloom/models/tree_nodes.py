@@ -1,4 +1,4 @@
-"""The nodes of a fitted Spark decision tree, which its Python object does not expose."""
+"""The nodes of fitted Spark trees. Python sees them only in the files of a saved model."""
 
 from __future__ import annotations
 
@@ -14,8 +14,17 @@ _NODE_SCHEMA = """
 """
 
 
-def saved_nodes(spark: SparkSession, tree: MLWritable) -> DataFrame:
-    """The node table of a saved tree. Ids run in pre-order from 0; a leaf's children are -1."""
-    folder = new_folder(spark, "tree")
-    tree.write().session(spark).save(folder)
-    return spark.read.schema(_NODE_SCHEMA).parquet(f"{folder}/data")
+def tree_nodes(spark: SparkSession, tree: MLWritable) -> DataFrame:
+    """One row per node of a tree. Ids run in pre-order from 0, and a leaf's children are -1."""
+    return _saved_data(spark, tree, _NODE_SCHEMA)
+
+
+def forest_nodes(spark: SparkSession, forest: MLWritable) -> DataFrame:
+    """The :func:`tree_nodes` of all trees of a forest."""
+    return _saved_data(spark, forest, f"nodeData struct<{_NODE_SCHEMA}>").select("nodeData.*")
+
+
+def _saved_data(spark: SparkSession, model: MLWritable, schema: str) -> DataFrame:
+    folder = new_folder(spark, "model")
+    model.write().session(spark).save(folder)
+    return spark.read.schema(schema).parquet(f"{folder}/data")

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from statloom.functions.numbers import SIX_DECIMALS, rounded_quotient, rounded_share
+from statloom.functions.numbers import rounded_quotient, rounded_share, six_decimals
+from statloom.functions.sql import quoted
 
 
 def strict_mean(value: str) -> Column:
@@ -22,10 +23,10 @@ def decimal_mean(value: str, precision: int = 15, digits: int = 2) -> Column:
     Values are taken to six decimals and halves are rounded away from zero. The mean is null when
     there is no value or it does not fit ``decimal(precision, digits)``.
     """
-    total = F.try_sum(F.col(value).try_cast(SIX_DECIMALS))
-    all_fit = F.max(F.abs(value)).try_cast(SIX_DECIMALS).isNotNull()
-    mean = F.when(all_fit, rounded_quotient(total, F.count(value), digits))
-    return mean.try_cast(f"decimal({precision},{digits})")
+    x = quoted(value)
+    all_fit = F.expr(six_decimals(f"max(abs({x}))")).isNotNull()
+    mean = rounded_quotient(f"try_sum({six_decimals(x)})", f"count({x})", digits)
+    return F.when(all_fit, mean).try_cast(f"decimal({precision},{digits})")
 
 
 def class_means(df: DataFrame, category: str, measure: str) -> DataFrame:
@@ -83,7 +84,7 @@ def class_shares(df: DataFrame, column: str, digits: int = 4) -> DataFrame:
     """Each value of ``column``, null included, with its count and rounded share of all rows."""
     counts = df.groupBy(column).agg(F.count("*").alias("n"))
     totalled = counts.withColumn("total", counts.agg(F.sum("n")).scalar())
-    return totalled.withColumn("share", rounded_share(F.col("n"), F.col("total"), digits))
+    return totalled.withColumn("share", rounded_share("n", "total", digits))
 
 
 def latest_per_key(df: DataFrame, key: Sequence[str], precedence: Sequence[str]) -> DataFrame:

@@ -5,59 +5,53 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.numbers import clamp
 from statloom.functions.probability import student_p_value
+from statloom.functions.sql import quoted
 from statloom.operators.ordering import descending
 from statloom.operators.ranking import with_places
+from statloom.operators.reshape import complete_rows, summarize
 from statloom.sources.tables import literal_table
 
 # Correlations that agree to this many decimals are tied; later digits depend on summation order.
 _TIE_DECIMALS = 12
 
 
-def trend_lines(
-    df: DataFrame, x: str, y: str, by: Sequence[str] = ()
-) -> DataFrame:
+def trend_lines(df: DataFrame, x: str, y: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group, the least-squares line of ``y`` on ``x`` over the ``n`` rows that have both.
 
     Gives ``r``, ``r2``, ``slope`` and ``intercept``, with ``min_x``, ``max_x`` and ``mean_y``. A
     constant ``x`` makes the first four null. A constant ``y`` gives a flat line and a null ``r``.
     Constant columns are recognised by their extremes, as a variance can miss zero by rounding.
     """
-    sums = (
-        df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-        .groupBy(*by)
-        .agg(
-            F.count("*").alias("n"),
-            F.min(x).alias("min_x"),
-            F.max(x).alias("max_x"),
-            F.min(y).cast("double").alias("min_y"),
-            F.max(y).cast("double").alias("max_y"),
-            F.avg(x).alias("mean_x"),
-            F.avg(y).alias("mean_y"),
-            F.var_pop(x).alias("var_x"),
-            F.var_pop(y).alias("var_y"),
-            F.covar_pop(x, y).alias("covariance"),
-        )
+    points = complete_rows(df, [x, y])
+    x, y = quoted(x), quoted(y)
+    x_varies, y_varies = f"min({x}) < max({x})", f"min({y}) < max({y})"
+    sums = summarize(
+        points,
+        by,
+        n="count(*)",
+        min_x=f"min({x})",
+        max_x=f"max({x})",
+        mean_x=f"avg({x})",
+        mean_y=f"if({y_varies}, avg({y}), min({y}))",
+        var_x=f"var_pop({x}) * int({x_varies})",
+        var_y=f"var_pop({y}) * int({y_varies})",
+        covariance=f"if({y_varies}, covar_pop({x}, {y}), 0)",
     )
-    x_varies, y_varies = F.col("min_x") < F.col("max_x"), F.col("min_y") < F.col("max_y")
-    spread = F.sqrt("var_x") * F.sqrt("var_y")
-    r = F.when(x_varies & y_varies, clamp(F.try_divide("covariance", spread), -1.0, 1.0))
-    slope = F.when(y_varies, F.try_divide("covariance", "var_x")).otherwise(0.0)
-    level = F.when(y_varies, F.col("mean_y")).otherwise(F.col("min_y"))
-    return sums.select(
-        *by,
+    r = "try_divide(covariance, greatest(sqrt(var_x) * sqrt(var_y), abs(covariance)))"
+    return sums.selectExpr(
+        *map(quoted, by),
         "n",
-        r.alias("r"),
-        (r * r).alias("r2"),
-        F.when(x_varies, slope).alias("slope"),
-        F.when(x_varies, level - slope * F.col("mean_x")).alias("intercept"),
+        f"if(var_x > 0, {r}, NULL) AS r",
+        f"if(var_x > 0, pow({r}, 2), NULL) AS r2",
+        "try_divide(covariance, var_x) AS slope",
+        "mean_y - try_divide(covariance, var_x) * mean_x AS intercept",
         "min_x",
         "max_x",
-        level.alias("mean_y"),
+        "mean_y",
     )
 
 
@@ -85,22 +79,17 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _correlations(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """One row per pair of columns, from a single scan."""
-    points = [
-        F.struct(
-            F.lit(number).alias("pair"),
-            F.col(x).cast("double").alias("x"),
-            F.col(y).cast("double").alias("y"),
-        )
-        for number, (x, y) in enumerate(pairs)
-    ]
-    lines = trend_lines(df.select(F.inline(F.array(*points))), "x", "y", ["pair"])
+    points = ", ".join(
+        f"{number}, double({quoted(x)}), double({quoted(y)})" for number, (x, y) in enumerate(pairs)
+    )
+    stacked = df.selectExpr(f"stack({len(pairs)}, {points}) AS (pair, x, y)")
     names = literal_table(
         df.sparkSession,
         [(number, *pair) for number, pair in enumerate(pairs)],
         "pair int, variable string, other string",
     )
+    lines = trend_lines(stacked, "x", "y", ["pair"])
     found = names.join(F.broadcast(lines), "pair", "left").fillna({"n": 0})
-    n, r = F.col("n"), F.col("r")
-    t = r * F.sqrt(F.try_divide(n - 2, 1 - r * r))
-    p_value = F.when(F.abs(r) == 1, 0.0).otherwise(student_p_value(t, n - 2))
-    return found.select("variable", "other", "n", "r", F.when(n > 2, p_value).alias("p_value"))
+    t = "if(abs(r) = 1, double('inf'), r * sqrt((n - 2) / (1 - r * r)))"
+    tested = found.withColumn("t", F.expr(t)).withColumn("p_value", student_p_value("t", "n - 2"))
+    return tested.select("variable", "other", "n", "r", "p_value")

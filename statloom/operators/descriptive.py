@@ -8,6 +8,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.functions.sql import quoted, sql_doubles
 from statloom.operators.joins import join_groups
 from statloom.operators.quantiles import (
     QUARTILES,
@@ -21,26 +22,23 @@ from statloom.operators.reshape import per_column, stack_numbers, stack_results
 # The percents of a full quantile table.
 TABLE_PERCENTS = (0, 1, 5, 10, 25, 50, 75, 90, 95, 99, 100)
 
-
-def sample_variance(value: Column) -> Column:
-    """An aggregate variance with divisor n - 1 that is exactly 0 for a constant column."""
-    return F.var_samp(value) * (F.min(value) < F.max(value)).cast("int")
+# A constant column is recognised by its extremes, as its variance can miss zero by rounding.
+_VARIES = "min({x}) < max({x})"
 
 
 def centre_and_spread(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Per ``variable``: ``n``, ``n_missing``, ``minimum``, ``maximum``, ``mean`` and ``sd``."""
-
-    def aggregates(value: Column) -> list[Column]:
-        return [
-            F.count(value).alias("n"),
-            F.count_if(value.isNull()).alias("n_missing"),
-            F.min(value).alias("minimum"),
-            F.max(value).alias("maximum"),
-            F.avg(value).alias("mean"),
-            F.sqrt(sample_variance(value)).alias("sd"),
-        ]
-
-    return per_column(df, columns, aggregates, by)
+    return per_column(
+        df,
+        columns,
+        by,
+        n="count({x})",
+        n_missing="count(*) - count({x})",
+        minimum="min({x})",
+        maximum="max({x})",
+        mean="avg({x})",
+        sd=f"stddev_samp({{x}}) * int({_VARIES})",
+    )
 
 
 def numeric_summary(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -57,32 +55,28 @@ def moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> Da
 
     A figure that would divide by zero is null.
     """
-
-    def aggregates(value: Column) -> list[Column]:
-        varies = F.min(value) < F.max(value)
-        return [
-            F.count(value).alias("n"),
-            F.sum(value).alias("total"),
-            F.avg(value).alias("mean"),
-            F.sum(value * value).alias("raw_ss"),
-            (F.var_pop(value) * F.count(value) * varies.cast("int")).alias("centred_ss"),
-            F.when(varies, F.skewness(value)).alias("_skewness"),
-            F.when(varies, F.kurtosis(value)).alias("_kurtosis"),
-        ]
-
-    n = F.col("n").cast("double")
-    variance = F.try_divide("centred_ss", n - 1)
-    sd = F.sqrt(variance)
-    # Spark's skewness and kurtosis describe a population; these factors adjust them to a sample.
-    derived = {
-        "variance": variance,
-        "sd": sd,
-        "std_error": F.try_divide(sd, F.sqrt(n)),
-        "cv_percent": F.try_divide(100 * sd, "mean"),
-        "skewness": F.try_divide(F.col("_skewness") * F.sqrt(n * (n - 1)), n - 2),
-        "kurtosis": F.try_divide(((n + 1) * F.col("_kurtosis") + 6) * (n - 1), (n - 2) * (n - 3)),
-    }
-    return per_column(df, columns, aggregates, by).withColumns(derived).drop("_skewness", "_kurtosis")
+    sums = per_column(
+        df,
+        columns,
+        by,
+        n="count({x})",
+        total="sum({x})",
+        mean="avg({x})",
+        raw_ss="sum({x} * {x})",
+        centred_ss=f"var_pop({{x}}) * count({{x}}) * int({_VARIES})",
+        variance=f"var_samp({{x}}) * int({_VARIES})",
+        g1=f"if({_VARIES}, skewness({{x}}), NULL)",
+        g2=f"if({_VARIES}, kurtosis({{x}}), NULL)",
+    )
+    # Spark's skewness and kurtosis describe a population; the factors adjust them to a sample.
+    return sums.selectExpr(
+        "* EXCEPT (g1, g2)",
+        "sqrt(variance) AS sd",
+        "sqrt(try_divide(variance, n)) AS std_error",
+        "try_divide(100 * sqrt(variance), mean) AS cv_percent",
+        "try_divide(g1 * sqrt(n) * sqrt(n - 1), n - 2) AS skewness",
+        "try_divide(((n + 1) * g2 + 6) * (n - 1), double(n - 2) * (n - 3)) AS kurtosis",
+    )
 
 
 def quantile_table(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -106,14 +100,14 @@ def normal_qq(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
     percents = range(1, 100)
     found = exact_quantiles(stack_numbers(df, columns, by), "value", percents, keys)
     fitted = centre_and_spread(df, columns, by).select(*keys, "mean", "sd")
-    scores = F.lit([NormalDist().inv_cdf(percent / 100) for percent in percents])
-    z = F.element_at(scores, F.col("percent"))
-    return quantile_rows(join_groups(found, fitted, keys), percents).select(
-        *keys,
+    scores = sql_doubles(NormalDist().inv_cdf(percent / 100) for percent in percents)
+    points = quantile_rows(join_groups(found, fitted, keys), percents)
+    return points.withColumn("z", F.expr(f"element_at({scores}, percent)")).selectExpr(
+        *map(quoted, keys),
         "percent",
-        z.alias("z"),
-        F.col("quantile").alias("sample_quantile"),
-        (F.col("mean") + z * F.col("sd")).alias("normal_quantile"),
+        "z",
+        "quantile AS sample_quantile",
+        "mean + z * sd AS normal_quantile",
     )
 
 

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.functions.sql import quoted, sql_string
 from statloom.operators.ordering import number_rows
 from statloom.runtime import collect_at_most, materialize
 from statloom.sources.tables import literal_table
@@ -77,16 +78,15 @@ class FeatureEncoding:
 
     def code(self, category: str) -> Column:
         """The code of a row's level, from 0. It is -1 for an unseen level and null for null."""
-        position = F.array_position(self._levels_of(category), F.col(category).cast("string"))
-        return (position - 1).cast("int")
+        return F.expr(self._code(category))
 
     def with_codes(self) -> list[Column]:
         """One number per feature, as trees want them. An unseen level counts as the first."""
 
-        def number(name: str) -> Column:
-            return F.greatest(self.code(name), F.lit(0)) if name in self.levels else F.col(name)
+        def number(name: str) -> str:
+            return f"greatest({self._code(name)}, 0)" if name in self.levels else quoted(name)
 
-        return [number(name).cast("double").alias(name) for name in self.features]
+        return [F.expr(f"double({number(name)})") for name in self.features]
 
     def with_indicators(self, drop_first: bool = False) -> Column:
         """All features as one array in which each category is a run of 0/1 indicators.
@@ -98,9 +98,12 @@ class FeatureEncoding:
         def entries(name: str) -> Column:
             if name not in self.levels:
                 return F.array(F.col(name).cast("double"))
-            text = F.col(name).cast("string")
-            listed = self._levels_of(name, skip=int(drop_first))
-            return F.transform(listed, lambda level: (level == text).cast("double"))
+            # The indicators are a window on zeros around a single 1, shifted by the level's code.
+            count = len(self.levels[name])
+            zeros = f"array_repeat(0D, {count})"
+            start = count + 1 + drop_first - self.code(name)
+            pattern = F.expr(f"concat({zeros}, array(1D), {zeros})")
+            return F.slice(pattern, start, max(count - drop_first, 0))
 
         return F.concat(*map(entries, self.features))
 
@@ -112,5 +115,6 @@ class FeatureEncoding:
             names += [f"{name}={level}" for level in self.levels[name]] if is_category else [name]
         return names
 
-    def _levels_of(self, category: str, skip: int = 0) -> Column:
-        return F.lit(list(self.levels[category][skip:])).cast("array<string>")
+    def _code(self, category: str) -> str:
+        listed = f"CAST(array({', '.join(map(sql_string, self.levels[category]))}) AS array<string>)"
+        return f"int(array_position({listed}, string({quoted(category)})) - 1)"

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statloom.functions.sql import quoted
+
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -17,8 +19,8 @@ def join_groups(
     """Join on grouping columns, where null is a key like any other."""
     right_keys = [f"_right_{key}" for key in by]
     renamed = right.withColumnsRenamed(dict(zip(by, right_keys)))
-    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in zip(by, right_keys)]
-    return left.join(renamed, same, how).drop(*right_keys)
+    same = " AND ".join(f"{quoted(key)} <=> {quoted(other)}" for key, other in zip(by, right_keys))
+    return left.join(renamed, F.expr(same), how).drop(*right_keys)
 
 
 def attach_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -7,154 +7,145 @@ Windows run within a range, and only one line of totals per range crosses a boun
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from statloom.functions.sql import quoted
 from statloom.operators.joins import attach_figures
+from statloom.operators.reshape import summarize
 from statloom.runtime import task_count
 
 RANGES_PER_TASK = 4
+MAX_RANGES = 32_768
+MIN_RANGE_ROWS = 1_024
 SAMPLES_PER_RANGE = 32
 
 
-class KeyRanges:
-    """Boundaries that cut the ascending order of ``by`` and ``order`` into even ranges.
+def place_in_ranges(
+    df: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str | Column],
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """Add each row's ``_range`` in the ascending order of ``by`` and ``order``, and its ``_cut``.
 
-    The boundaries come from a sample whose size depends on the session, not on the table. They
-    only balance the work: any boundaries give the same results. Being constants in the plan, they
-    also stay the same when a lost task is recomputed.
+    ``_cut`` identifies the row's group if that may continue in a neighbouring range, and is null
+    otherwise. The boundaries are sampled from ``df``, or from ``keys_like`` if that is a cheaper
+    table with similar keys. They only balance the work: any boundaries give the same results. Being
+    constants in the plan, they also stay the same when a lost task is recomputed.
     """
-
-    def __init__(self, df: DataFrame, by: Sequence[str], order: Sequence[str | Column]):
-        self._group = _as_struct(by or [F.lit(0)])
-        self._key = F.struct(self._group.alias("group"), _as_struct(order).alias("order"))
-        wanted = task_count(df.sparkSession) * RANGES_PER_TASK * SAMPLES_PER_RANGE
-        sample = df.sample(min(1.0, wanted / max(df.count(), 1)), seed=1)
-        keys = sample.select(self._key.alias("key"))
-        edges = F.filter(
-            F.sort_array(F.collect_list("key")), lambda _, i: (i + 1) % SAMPLES_PER_RANGE == 0
-        )
-        text, self._edge_count = keys.agg(F.to_json(edges), F.size(edges)).first()
-        self._edges = F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema[0].dataType)))
-
-    def index(self) -> Column:
-        """The number of a row's range, found by binary search among the boundaries."""
-        strides = [2**bit for bit in range(max(self._edge_count.bit_length(), 1))][::-1]
-
-        def search(key: Column) -> Column:
-            def advance(passed: Column, stride: Column) -> Column:
-                reached = F.get(self._edges, passed + stride - 1) <= key
-                return F.when(reached, passed + stride).otherwise(passed)
-
-            return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-        # Passing the key through an array computes it once, not at every step of the search.
-        return F.transform(F.array(self._key), search)[0]
-
-    def cut_group(self, index: Column) -> Column:
-        """A row's group if it may continue in a neighbouring range, otherwise null."""
-        below, above = F.get(self._edges, index - 1), F.get(self._edges, index)
-        return F.when((below["group"] == self._group) | (above["group"] == self._group), self._group)
+    key = F.struct(_as_struct(by or [F.lit(0)]).alias("group"), _as_struct(order).alias("order"))
+    edges, count = _sample_edges((df if keys_like is None else keys_like).select(key.alias("key")))
+    placed = df.withColumns({"_key": key, "_edges": edges, "_passed": F.lit(0)})
+    # A binary search, unrolled so that it stays within generated code.
+    for bit in reversed(range(count.bit_length())):
+        step = f"if(get(_edges, _passed + {2**bit - 1}) <= _key, {2**bit}, 0)"
+        placed = placed.withColumn("_passed", F.expr(f"_passed + {step}"))
+    is_cut = "_key.group IN (get(_edges, _passed - 1).group, get(_edges, _passed).group)"
+    # The generator keeps the optimizer from copying the whole search into filters on its result.
+    found = f"inline(array(struct(_passed, if({is_cut}, _key.group, NULL)))) AS (_range, _cut)"
+    return placed.selectExpr(*map(quoted, df.columns), found)
 
 
 def running_totals(
     df: DataFrame,
     order: Sequence[str | Column],
-    amounts: Mapping[str, Column],
+    amounts: Mapping[str, str],
     by: Sequence[str] = (),
     mark_last: str | None = None,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add, for each of ``amounts``, its sum over the group up to and including the row.
+    """Add, for each SQL expression in ``amounts``, its sum over the group up to and with the row.
 
     ``order`` is ascending with nulls first and must tell the rows of a group apart. Null amounts
-    count as 0. ``mark_last`` names an extra column that is true on each group's last row. If ``df``
-    is costly to compute, ``keys_like`` can name a cheaper table with similar keys to sample.
+    count as 0. ``mark_last`` names an extra column that is true on each group's last row.
     """
-    ranges = KeyRanges(df if keys_like is None else keys_like, by, order)
-    index = F.col("_range")
-    piece = F.struct(ranges.cut_group(index).alias("group"), index.alias("range"))
-    placed = df.withColumn("_range", ranges.index()).withColumn("_piece", piece)
+    placed = place_in_ranges(df, by, order, keys_like).withColumn("_piece", F.struct("_cut", "_range"))
+    sums = {f"_sum{i}": f"sum({amount})" for i, amount in enumerate(amounts.values())}
 
     # A range has at most three pieces: the groups cut by its two boundaries, and all the others.
-    pieces = placed.groupBy("_piece").agg(*(F.sum(a).alias(name) for name, a in amounts.items()))
-    is_cut = F.col("_piece.group").isNotNull()
-    across = Window.partitionBy("_piece.group").orderBy("_piece.range")
+    across = Window.partitionBy("_piece._cut").orderBy("_piece._range")
     earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    carried = [F.when(is_cut, F.sum(name).over(earlier)).alias(name) for name in amounts]
-    carries = pieces.select(
-        "_piece",
-        F.struct(*carried).alias("_carried"),
-        (is_cut & F.lead(F.lit(True), 1, False).over(across)).alias("_continues"),
+    has_next = F.lead(F.lit(True), 1, False)
+    carry = F.struct(
+        *(F.sum(name).over(earlier).alias(name) for name in sums),
+        has_next.over(across).alias("continues"),
+    )
+    carries = summarize(placed, ["_piece"], **sums).select(
+        "_piece", F.when(F.isnotnull("_piece._cut"), carry).alias("_carry")
     )
 
-    within = Window.partitionBy(*by, index).orderBy(*order)
+    within = Window.partitionBy(*by, "_range").orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    added = {
-        name: F.coalesce(F.col("_carried")[name], F.lit(0))
-        + F.coalesce(F.sum(amount).over(so_far), F.lit(0))
-        for name, amount in amounts.items()
-    }
+    added = [
+        (F.zeroifnull(f"_carry.{part}") + F.zeroifnull(F.expr(sums[part]).over(so_far))).alias(name)
+        for name, part in zip(amounts, sums)
+    ]
     if mark_last:
-        added[mark_last] = ~(F.lead(F.lit(True), 1, False).over(within) | F.col("_continues"))
-    joined = placed.join(F.broadcast(carries), "_piece")
-    return joined.withColumns(added).drop("_range", "_piece", "_carried", "_continues")
+        goes_on = has_next.over(within) | F.expr("_carry.continues <=> TRUE")
+        added.append((~goes_on).alias(mark_last))
+    return placed.join(F.broadcast(carries), "_piece").select(*df.columns, *added)
 
 
 def number_rows(
     df: DataFrame, order: Sequence[str | Column], name: str, by: Sequence[str] = ()
 ) -> DataFrame:
     """Number each group's rows from 1, in an ascending ``order`` that tells them apart."""
-    return running_totals(df, order, {name: F.lit(1)}, by)
+    return running_totals(df, order, {name: "1"}, by)
 
 
 def descending(column: str) -> Column:
     """A key whose ascending order is the descending order of a number, with nulls last."""
-    return F.struct(F.col(column).isNull().alias("missing"), (-F.col(column)).alias("negated"))
+    return F.expr(f"struct({quoted(column)} IS NULL AS missing, -{quoted(column)} AS negated)")
 
 
-def order_statistics(
-    df: DataFrame, value: str, ranks: Callable[[Column], Column], by: Sequence[str] = ()
-) -> DataFrame:
+def order_statistics(df: DataFrame, value: str, ranks: str, by: Sequence[str] = ()) -> DataFrame:
     """The values at chosen ranks of each group's ascending non-null values.
 
-    ``ranks`` turns a group's size into an array of ranks counted from 1. Each group with a value
-    at one of them gets a row with its size ``n`` and ``at_rank``, a map from rank to value.
+    ``ranks`` is a SQL expression in the group's size ``n`` that gives an array of ranks from 1.
+    Each group with a value at one of them gets a row with ``n`` and ``at_rank``, a map from rank to
+    value.
 
     Counting the rows of each range shows which ranges hold a wanted rank. Only those are shuffled
     and sorted, with equal values counted together.
     """
-    rows = df.select(*by, value).where(F.col(value).isNotNull())
-    ranges = KeyRanges(rows, by, [value])
-    placed = rows.withColumn("_range", ranges.index())
-    size, before = F.col("count"), F.col("_before")
-
-    def covered(candidates: Column, offset: Column) -> Column:
-        return F.filter(candidates, lambda rank: (rank > offset) & (rank <= offset + size))
-
-    group = Window.partitionBy(*by, ranges.cut_group(F.col("_range")))
-    wanted = (
-        placed.groupBy(*by, "_range")
-        .count()
-        .withColumn("n", F.sum(size).over(group))
-        .withColumn("_before", F.sum(size).over(group.orderBy("_range")) - size)
-        .withColumn("_ranks", covered(F.array_distinct(ranks(F.col("n"))), before))
-        .where(F.size("_ranks") > 0)
-        .drop("count")
+    keys = [quoted(name) for name in by]
+    rows = df.selectExpr(*keys, f"{quoted(value)} AS _value").where("_value IS NOT NULL")
+    placed = place_in_ranges(rows, by, ["_value"])
+
+    group = f"PARTITION BY {', '.join([*keys, '_cut'])}"
+    sized = summarize(placed, [*by, "_cut", "_range"], _rows="count(*)").selectExpr(
+        "*",
+        f"sum(_rows) OVER ({group}) AS n",
+        f"sum(_rows) OVER ({group} ORDER BY _range) - _rows AS _before",
     )
-    in_range = Window.partitionBy(*by, "_range").orderBy(value)
-    return (
-        attach_figures(placed, wanted, [*by, "_range"])
-        .groupBy(*wanted.columns, value)
-        .count()
-        .withColumn("_below", before + F.sum(size).over(in_range) - size)
-        .withColumn("_rank", F.explode(covered(F.col("_ranks"), F.col("_below"))))
-        .groupBy(*by, "n")
-        .agg(F.map_from_entries(F.collect_list(F.struct("_rank", value))).alias("at_rank"))
+    inside = f"filter(array_distinct({ranks}), r -> r - _before BETWEEN 1 AND _rows) AS _ranks"
+    wanted = sized.selectExpr(*keys, "_range", "n", "_before", inside).where("size(_ranks) > 0")
+
+    in_range = f"PARTITION BY {', '.join([*keys, '_range'])} ORDER BY _value"
+    candidates = attach_figures(placed, wanted, [*by, "_range"])
+    hits = (
+        summarize(candidates, [*wanted.columns, "_value"], _rows="count(*)")
+        .selectExpr("*", f"_before + sum(_rows) OVER ({in_range}) - _rows AS _below")
+        .selectExpr("*", "explode(_ranks) AS _rank")
+        .where("_rank - _below BETWEEN 1 AND _rows")
     )
+    return summarize(hits, [*by, "n"], at_rank="map_from_entries(collect_list((_rank, _value)))")
+
+
+def _sample_edges(keys: DataFrame) -> tuple[Column, int]:
+    """Range boundaries as a constant array, and their number, from a sample of bounded size."""
+    rows = keys.count()
+    tasks = task_count(keys.sparkSession)
+    ranges = min(tasks * RANGES_PER_TASK, MAX_RANGES, max(rows // MIN_RANGE_ROWS, 2))
+    sample = keys.sample(min(ranges * SAMPLES_PER_RANGE / max(rows, 1), 1.0), seed=1)
+    stride = max(min(SAMPLES_PER_RANGE, rows // ranges), 1)
+    edges = f"filter(sort_array(collect_list(key)), (key, i) -> (i + 1) % {stride} = 0)"
+    text, count = sample.selectExpr(f"to_json({edges})", f"size({edges})").collect()[0]
+    return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema[0].dataType))), count
 
 
 def _as_struct(columns: Sequence[str | Column]) -> Column:

@@ -10,28 +10,27 @@ import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.numbers import whole_quotient
+from statloom.functions.sql import quoted
 from statloom.operators.ordering import order_statistics
 
 QUARTILES = {"q1": 25, "median": 50, "q3": 75}
 
-
-def _interpolated(n: Column, share: Column, whole: int) -> tuple[Column, Column, Column]:
-    position = (n - 1) * share
-    lower = whole_quotient(position, whole) + 1
-    return lower, F.least(lower + 1, n), position % whole / whole
-
-
-def _averaged(n: Column, share: Column, whole: int) -> tuple[Column, Column, Column]:
-    lower = F.greatest(whole_quotient(n * share + (whole - 1), whole), F.lit(1))
-    return lower, F.least(whole_quotient(n * share, whole) + 1, n), F.lit(0.5)
-
-
-# Each method gives the two ranks around the fraction share / whole, and the weight of the upper.
-_METHODS = {"interpolated": _interpolated, "averaged": _averaged}
+# For the fraction share / whole of n values: the two ranks around it, and the weight of the upper.
+_METHODS = {
+    "interpolated": (
+        "(n - 1) * share div {whole} + 1",
+        "least((n - 1) * share div {whole} + 2, n)",
+        "(n - 1) * share % {whole} / {whole}",
+    ),
+    "averaged": (
+        "greatest((n * share + {whole} - 1) div {whole}, 1)",
+        "least(n * share div {whole} + 1, n)",
+        "0.5D",
+    ),
+}
 
 
 def exact_quantiles(
@@ -53,19 +52,15 @@ def exact_quantiles(
         raise ValueError("percents must lie between 0 and 100")
     fractions = [Fraction(percent).limit_denominator(1000) / 100 for percent in percents]
     whole = math.lcm(*(fraction.denominator for fraction in fractions))
-    shares = F.lit([int(fraction * whole) for fraction in fractions])
-    locate = _METHODS[method]
-
-    def ranks(n: Column) -> Column:
-        return F.flatten(F.transform(shares, lambda share: F.array(*locate(n, share, whole)[:2])))
-
-    def quantile(share: Column) -> Column:
-        lower, upper, weight = locate(F.col("n"), share, whole)
-        below, above = F.col("at_rank")[lower], F.col("at_rank")[upper]
-        return F.when(below == above, below).otherwise(below + weight * (above - below))
+    shares = f"array({', '.join(str(fraction * whole) for fraction in fractions)})"
+    lower, upper, weight = (formula.format(whole=whole) for formula in _METHODS[method])
 
-    selected = order_statistics(df.select(*by, F.col(value).cast("double")), value, ranks, by)
-    return selected.select(*by, "n", F.transform(shares, quantile).alias("quantiles"))
+    ranks = f"flatten(transform({shares}, share -> array({lower}, {upper})))"
+    selected = order_statistics(df.withColumn(value, F.col(value).cast("double")), value, ranks, by)
+    quantile = f"at_rank[{lower}] + {weight} * (at_rank[{upper}] - at_rank[{lower}])"
+    return selected.selectExpr(
+        *map(quoted, by), "n", f"transform({shares}, share -> {quantile}) AS quantiles"
+    )
 
 
 def quantile_columns(
@@ -73,8 +68,8 @@ def quantile_columns(
 ) -> DataFrame:
     """Interpolated quantiles side by side: ``n`` and one column per entry of ``percents``."""
     found = exact_quantiles(df, value, list(percents.values()), by)
-    columns = [F.col("quantiles")[i].alias(name) for i, name in enumerate(percents)]
-    return found.select(*by, "n", *columns)
+    columns = (f"quantiles[{i}] AS {quoted(name)}" for i, name in enumerate(percents))
+    return found.selectExpr(*map(quoted, by), "n", *columns)
 
 
 def approximate_quantiles(
@@ -96,5 +91,5 @@ def approximate_quantiles(
 
 def quantile_rows(found: DataFrame, percents: Sequence[float]) -> DataFrame:
     """Turn the ``quantiles`` array into one row per ``percent`` and ``quantile``."""
-    pairs = F.arrays_zip(F.lit(list(percents)).alias("percent"), F.col("quantiles").alias("quantile"))
-    return found.select("*", F.inline(pairs)).drop("quantiles")
+    pairs = f"arrays_zip(array({', '.join(map(str, percents))}), quantiles)"
+    return found.selectExpr("*", f"inline({pairs}) AS (percent, quantile)").drop("quantiles")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.functions.sql import quoted, sql_string
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of several results with the same columns; repeated rows stay."""
@@ -21,26 +23,31 @@ def stack_results(frames: Mapping[str | int, DataFrame], label: str) -> DataFram
 
 def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row of ``variable`` and ``value`` for each non-null value of the numeric ``columns``."""
-    numbers = df.select(*keep, *(F.col(name).cast("double") for name in columns))
-    stacked = numbers.unpivot(list(keep), list(columns), "variable", "value")
-    return stacked.where(F.col("value").isNotNull())
+    entries = ", ".join(f"{sql_string(name)}, double({quoted(name)})" for name in columns)
+    stacked = f"stack({len(columns)}, {entries}) AS (variable, value)"
+    return df.selectExpr(*map(quoted, keep), stacked).where("value IS NOT NULL")
+
+
+def summarize(df: DataFrame, by: Sequence[str], **aggregates: str) -> DataFrame:
+    """Group by ``by`` and compute the named SQL ``aggregates``."""
+    named = (F.expr(f"{sql} AS {quoted(name)}") for name, sql in aggregates.items())
+    return df.groupBy(*by).agg(*named)
 
 
 def per_column(
-    df: DataFrame,
-    columns: Sequence[str],
-    aggregates: Callable[[Column], Sequence[Column]],
-    by: Sequence[str] = (),
+    df: DataFrame, columns: Sequence[str], by: Sequence[str], **aggregates: str
 ) -> DataFrame:
-    """Compute the same named ``aggregates`` of several numeric columns in one pass.
+    """Compute the same SQL ``aggregates`` of several numeric columns in one pass.
 
-    The result has a row for each group and ``variable``, also where a column has no values.
+    ``{x}`` stands for the column. The result has a row for each group and ``variable``, also where
+    a column has no values.
     """
-    entries = [
-        F.struct(F.lit(name).alias("variable"), *aggregates(F.col(name).cast("double")))
+    figures = ", ".join(f"{sql} AS {quoted(name)}" for name, sql in aggregates.items())
+    entries = ", ".join(
+        f"struct({sql_string(name)} AS variable, {figures.format(x=f'double({quoted(name)})')})"
         for name in columns
-    ]
-    return df.groupBy(*by).agg(F.array(*entries).alias("_all")).select(*by, F.inline("_all"))
+    )
+    return summarize(df, by, _all=f"array({entries})").selectExpr(*map(quoted, by), "inline(_all)")
 
 
 def pivot_sums(
@@ -67,7 +74,7 @@ def drop_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def all_present(columns: Sequence[str]) -> Column:
     """Whether none of ``columns`` is null in a row."""
-    return reduce(lambda a, b: a & b, (F.col(name).isNotNull() for name in columns))
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -21,11 +21,8 @@ def min_max_scale(
     The extremes are those of ``fit_on``, or of ``df`` itself. A column without a range becomes
     ``constant``.
     """
-    extremes = per_column(
-        df if fit_on is None else fit_on,
-        columns,
-        lambda value: [F.min(value).alias("lowest"), F.max(value).alias("highest")],
-    )
+    source = df if fit_on is None else fit_on
+    extremes = per_column(source, columns, [], lowest="min({x})", highest="max({x})")
     scaled = {}
     for name, lowest, highest in extremes.collect():
         if lowest == highest:

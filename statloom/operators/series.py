@@ -24,7 +24,7 @@ def compound_prices(returns: DataFrame, series: Sequence[str], start: Column) ->
     are rounded to cents, half to even, but the rounding never feeds into later days.
     """
     days = returns.where(F.col("step") >= 1).select(*series, "step", "log_return")
-    amounts = {"cumulative_return": F.col("log_return"), "_day": F.lit(1)}
+    amounts = {"cumulative_return": "log_return", "_day": "1"}
     totals = running_totals(days.distinct(), ["step"], amounts, series, keys_like=days)
     # Each series' first day also yields its opening row, which saves another pass over the returns.
     is_opening = F.explode(F.when(F.col("_day") == 1, F.lit([True, False])).otherwise(F.lit([False])))
@@ -61,21 +61,21 @@ def merge_spans(spans: DataFrame, series: Sequence[str]) -> DataFrame:
 
 
 def span_yields(spans: DataFrame, series: Sequence[str], periods: int = TRADING_DAYS) -> DataFrame:
-    """The ``annual_yield`` over each span, to four decimals.
+    """Add the ``days`` of each span and its ``annual_yield``, to four decimals.
 
-    It is null for a span of no days, or when either price is not positive.
+    The yield is null for a span of no days, or when either price is not positive.
     """
     first, final = F.col("first_price"), F.col("final_price")
     days = F.col("final_step") - F.col("first_step")
     rate = F.when((first > 0) & (final > 0) & (days > 0), F.log(final / first) * periods / days)
-    return spans.select(
-        *series, days.alias("days"), first, final, F.bround(rate, 4).alias("annual_yield")
-    )
+    figures = [days.alias("days"), first, final, F.bround(rate, 4).alias("annual_yield")]
+    return spans.select(*series, "first_step", "final_step", *figures)
 
 
 def annual_yields(prices: DataFrame, series: Sequence[str], periods: int = TRADING_DAYS) -> DataFrame:
     """Each series' first and final price and the annualized yield between them, without a sort."""
-    return span_yields(merge_spans(price_spans(prices, series), series), series, periods)
+    spans = merge_spans(price_spans(prices, series), series)
+    return span_yields(spans, series, periods).drop("first_step", "final_step")
 
 
 def outcome_summary(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -101,7 +101,7 @@ def threshold_rates(
     )
     return counts.withColumns(
         {
-            f"share_{side}": rounded_share(F.col(f"n_{side}"), F.col("n_series"), half_even=True)
+            f"share_{side}": rounded_share(f"n_{side}", "n_series", half_even=True)
             for side in ("above", "below")
         }
     )
@@ -129,5 +129,4 @@ def paired_win_rate(outcomes: DataFrame, side: str, first: str, second: str, pai
         F.count_if(F.col("first") > F.col("second")).alias("n_wins"),
         F.count_if(F.col("first") == F.col("second")).alias("n_ties"),
     )
-    rate = rounded_share(F.col("n_wins"), F.col("n_pairs"), half_even=True)
-    return counts.withColumn("win_rate", rate)
+    return counts.withColumn("win_rate", rounded_share("n_wins", "n_pairs", half_even=True))

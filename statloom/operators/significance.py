@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.numbers import clamp
 from statloom.functions.probability import normal_cdf, student_p_value
+from statloom.functions.sql import quoted
 from statloom.operators.descriptive import centre_and_spread
 from statloom.operators.joins import attach_figures, join_groups
 from statloom.operators.ordering import running_totals
-from statloom.operators.reshape import stack_numbers
+from statloom.operators.reshape import stack_numbers, summarize
 from statloom.runtime import materialize
 
 # Fitted probabilities stay this far from 0 and 1, so that their logarithms are finite.
@@ -33,32 +33,27 @@ def location_tests(
     """
     keys = [*by, "variable", "mu0"]
     each_centre = F.explode(F.lit(list(centres)))
-    difference = F.col("value") - F.col("mu0")
     differences = (
         stack_numbers(df, columns, by)
         .withColumn("mu0", each_centre)
-        .where(difference != 0)
-        .select(*keys, F.abs(difference).alias("distance"), F.signum(difference).alias("sign"))
+        .where("value != mu0")
+        .withColumn("distance", F.expr("abs(value - mu0)"))
     )
-    ties = differences.groupBy(*keys, "distance").agg(
-        F.count("*").alias("tied"), F.sum("sign").alias("balance")
+    ties = summarize(
+        differences, [*keys, "distance"], tied="count(*)", balance="sum(signum(value - mu0))"
     )
-    ranked = running_totals(
-        ties, ["distance"], {"last_rank": F.col("tied")}, keys, keys_like=differences
+    rank_sums = summarize(
+        running_totals(materialize(ties), ["distance"], {"last_rank": "tied"}, keys),
+        keys,
+        n_nonzero="sum(tied)",
+        sign_m="sum(balance) / 2",
+        signed_rank_s="sum(balance * (last_rank - (tied - 1) / 2)) / 2",
     )
-    mean_rank = F.col("last_rank") - (F.col("tied") - 1) / 2
-    rank_sums = ranked.groupBy(*keys).agg(
-        F.sum("tied").alias("n_nonzero"),
-        (F.sum("balance") / 2).alias("sign_m"),
-        (F.sum(F.col("balance") * mean_rank) / 2).alias("signed_rank_s"),
-    )
-
-    t = F.try_divide(F.col("mean") - F.col("mu0"), F.try_divide("sd", F.sqrt("n")))
     student = (
         centre_and_spread(df, columns, by)
         .withColumn("mu0", each_centre)
-        .select(*keys, "n", t.alias("t"))
-        .withColumn("t_p_value", student_p_value(F.col("t"), F.col("n") - 1))
+        .selectExpr(*map(quoted, keys), "n", "try_divide(mean - mu0, sd) * sqrt(n) AS t")
+        .withColumn("t_p_value", student_p_value("t", "n - 1"))
     )
     joined = join_groups(student, rank_sums, keys, "left")
     return joined.fillna(0, ["n_nonzero", "sign_m", "signed_rank_s"])
@@ -73,25 +68,20 @@ def normality_tests(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     keys = [*by, "variable"]
     fitted = materialize(centre_and_spread(df, columns, by).select(*keys, "n", "mean", "sd"))
     values = stack_numbers(df, columns, by)
-    ties = values.groupBy(*keys, "value").agg(F.count("*").cast("double").alias("tied"))
-    ranked = running_totals(ties, ["value"], {"last_rank": F.col("tied")}, keys, keys_like=values)
-    fitted_share = F.col("fitted_share")
+    ties = summarize(values, [*keys, "value"], tied="count(*)")
+    ranked = running_totals(ties, ["value"], {"last_rank": "tied"}, keys, keys_like=values)
+    margin = F.lit(_PROBABILITY_MARGIN)
     placed = (
-        attach_figures(ranked, fitted.where(F.col("sd") > 0), keys)
-        .withColumn("z", (F.col("value") - F.col("mean")) / F.col("sd"))
-        .withColumn("fitted_share", normal_cdf(F.col("z")))
-        .withColumn("fitted_share", clamp(fitted_share, _PROBABILITY_MARGIN, 1 - _PROBABILITY_MARGIN))
+        attach_figures(ranked, fitted.where("sd > 0"), keys)
+        .selectExpr("*", "(value - mean) / sd AS z", "(last_rank - tied / 2) / n AS middle")
+        .withColumn("p", F.least(F.greatest(normal_cdf("z"), margin), 1 - margin))
     )
-
     # The terms of a run of equal values are summed in closed form around the run's middle rank.
-    n, tied = F.col("n").cast("double"), F.col("tied")
-    upper, lower = F.col("last_rank") / n, (F.col("last_rank") - tied) / n
-    middle = (upper + lower) / 2
-    squares = (fitted_share - middle) ** 2 + (tied / n) ** 2 / 12
-    logarithms = middle * F.log(fitted_share) + (1 - middle) * F.log(1 - fitted_share)
-    statistics = placed.groupBy(*keys).agg(
-        F.max(F.greatest(upper - fitted_share, fitted_share - lower)).alias("ks_d"),
-        F.sum(tied * squares).alias("cvm_w2"),
-        F.sum(tied * (-1 - 2 * logarithms)).alias("ad_a2"),
+    statistics = summarize(
+        placed,
+        keys,
+        ks_d="max(abs(p - middle) + tied / n / 2)",
+        cvm_w2="sum(tied * (pow(p - middle, 2) + pow(tied / n, 2) / 12))",
+        ad_a2="sum(tied * (-1 - 2 * (middle * ln(p) + (1 - middle) * ln(1 - p))))",
     )
     return join_groups(fitted.select(*keys, "n"), statistics, keys, "left")

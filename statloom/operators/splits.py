@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.hashing import seeded_digest
-from statloom.functions.numbers import whole_quotient
 from statloom.operators.ordering import number_rows, order_statistics
 
 TRAIN, TEST = "train", "test"
@@ -38,7 +37,7 @@ def split_ordered(df: DataFrame, order: Sequence[str | Column], fraction: float)
     """
     key = F.struct(*order)
     keys = df.select(key.alias("key"))
-    last = order_statistics(keys, "key", lambda n: F.array(_training_rows(n, fraction))).first()
+    last = order_statistics(keys, "key", f"array({_training_rows('n', fraction)})").first()
     if last is None:
         return _label(df, F.lit(False))
     (parts,) = last.at_rank.values()
@@ -47,8 +46,8 @@ def split_ordered(df: DataFrame, order: Sequence[str | Column], fraction: float)
 
 def split_by_position(df: DataFrame, order: Sequence[str | Column], fraction: float) -> DataFrame:
     """The same split as :func:`split_ordered`, together with each row's ``position`` from 1."""
-    training_rows = _training_rows(F.lit(df.count()).cast("bigint"), fraction)
-    return _label(number_rows(df, order, "position"), F.col("position") <= training_rows)
+    trains = F.expr(f"position <= {_training_rows(df.count(), fraction)}")
+    return _label(number_rows(df, order, "position"), trains)
 
 
 def train_and_test(df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -72,6 +71,6 @@ def _exact(fraction: float) -> Fraction:
     return Fraction(fraction).limit_denominator(10_000)
 
 
-def _training_rows(n: Column, fraction: float) -> Column:
+def _training_rows(n: str | int, fraction: float) -> str:
     share = _exact(fraction)
-    return whole_quotient(n * share.numerator, share.denominator)
+    return f"bigint({n}) * {share.numerator} div {share.denominator}"

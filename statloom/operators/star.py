@@ -8,8 +8,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.text import contains_fragment
-
 
 @dataclass(frozen=True)
 class Dimension:
@@ -44,8 +42,11 @@ def fact_counts(facts: DataFrame, entries: DataFrame, code: str) -> DataFrame:
 
 
 def search_names(facts: DataFrame, dimension: Dimension, fragment: str) -> DataFrame:
-    """The ``code``, ``name`` and ``fact_rows`` of entries whose name contains ``fragment``."""
-    matches = dimension.table.where(contains_fragment(F.col(dimension.name), fragment))
+    """The ``code``, ``name`` and ``fact_rows`` of entries whose name contains ``fragment``.
+
+    Case is ignored; accents and white space are not.
+    """
+    matches = dimension.table.where(F.lower(dimension.name).contains(F.lower(F.lit(fragment))))
     return fact_counts(facts, matches, dimension.code).select(
         F.col(dimension.code).alias("code"), F.col(dimension.name).alias("name"), "fact_rows"
     )

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from statloom.models.class_tree import ClassTree, fit_class_tree, tune_class_tree
-from statloom.models.logistic import LogisticModel, fit_logistic
-from statloom.models.logistic_grid import tune_logistic
+from statloom.models.logistic import LogisticModel, fit_logistic, tune_logistic
 from statloom.models.training import TrainingSet
 from statloom.models.tuning import GridScores
 from statloom.operators import metrics
@@ -32,14 +31,12 @@ def fit_cover_tree(train: DataFrame) -> ClassTree:
 
 def tuned_logistic(training: TrainingSet) -> tuple[GridScores, LogisticModel]:
     """The scores of all penalties, and the best one refitted on all training rows."""
-    scores = tune_logistic(training, COVER_TYPES, PENALTIES, L1_SHARES)
-    return scores, fit_logistic(training, COVER_TYPES, *scores.best)
+    return tune_logistic(training, COVER_TYPES, PENALTIES, L1_SHARES)
 
 
 def tuned_tree(training: TrainingSet) -> tuple[GridScores, ClassTree]:
     """The scores of all depths and leaf sizes, and the best pair refitted on all training rows."""
-    scores = tune_class_tree(training, COVER_TYPES, DEPTHS, LEAF_SIZES)
-    return scores, fit_class_tree(training, COVER_TYPES, *scores.best)
+    return tune_class_tree(training, COVER_TYPES, DEPTHS, LEAF_SIZES)
 
 
 def cover_matrix(scored: DataFrame) -> DataFrame:

@@ -73,17 +73,15 @@ def running_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Sum and mean are unknown from a zip code's first missing price on.
     """
-    price = F.col("lastsoldprice")
-    sales = load_houses(spark, data_dir).select("house_id", "zipcode", price)
-    amounts = {"n_houses": F.lit(1), "known_sum": price, "n_missing": price.isNull().cast("int")}
+    sales = load_houses(spark, data_dir).select("house_id", "zipcode", "lastsoldprice")
+    amounts = {"n_houses": "1", "known": "lastsoldprice", "gaps": "int(lastsoldprice IS NULL)"}
     totals = running_totals(sales, ["house_id"], amounts, by=["zipcode"], mark_last="is_last")
-    total = F.when(F.col("n_missing") == 0, F.col("known_sum"))
-    return totals.select(
+    return totals.selectExpr(
         "house_id",
         "zipcode",
         "n_houses",
-        total.alias("sum_soldprice"),
-        (total / F.col("n_houses")).alias("avg_soldprice"),
-        (F.col("n_houses") == 1).alias("is_first"),
+        "if(gaps = 0, known, NULL) AS sum_soldprice",
+        "if(gaps = 0, known / n_houses, NULL) AS avg_soldprice",
+        "n_houses = 1 AS is_first",
         "is_last",
     )

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.numbers import quotient_label
-from statloom.operators.reshape import drop_columns
+from statloom.operators.reshape import drop_columns, summarize
 from statloom.plans.houses.tables import (
     SALE_FIELDS,
     UNUSED_COLUMNS,
@@ -45,18 +45,17 @@ def field_errors(spark: SparkSession, data_dir: str, output_dir: str | None = No
     verdicts = store.replace("line_verdicts", checked)
     store.replace("unreadable_lines", verdicts.where(F.size("invalid") > 0).drop("missing"))
 
-    def tally(column: str) -> Column:
-        is_invalid = F.array_contains("invalid", column)
-        return F.struct(
-            F.lit(column).alias("column_name"),
-            F.count("*").alias("n_lines"),
-            F.count_if(F.array_contains("missing", column)).alias("n_missing"),
-            F.count_if(is_invalid).alias("n_invalid"),
-            F.min(F.when(is_invalid, F.col("line_no"))).alias("first_invalid_line"),
-        )
-
-    tallies = F.array(*(tally(field.name) for field in typed_fields(SALE_FIELDS)))
-    per_file = verdicts.groupBy("file_name").agg(tallies.alias("tallies"))
+    tallies = ", ".join(
+        f"""struct(
+            '{field.name}' AS column_name,
+            count(*) AS n_lines,
+            count_if(array_contains(missing, '{field.name}')) AS n_missing,
+            count_if(array_contains(invalid, '{field.name}')) AS n_invalid,
+            min(if(array_contains(invalid, '{field.name}'), line_no, NULL)) AS first_invalid_line
+        )"""
+        for field in typed_fields(SALE_FIELDS)
+    )
+    per_file = summarize(verdicts, ["file_name"], tallies=f"array({tallies})")
     return per_file.select("file_name", F.inline("tallies"))
 
 
@@ -69,7 +68,7 @@ def rebuilt_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
     store = TableStore(spark, output_dir)
     working = store.replace("house_prices", load_houses(spark, data_dir))
     rebuilt = store.replace("house_prices", slim_houses(working))
-    price, area = F.col("lastsoldprice"), F.col("finishedsqft")
+    price, area = "lastsoldprice", "finishedsqft"
     matches = F.col("price_per_square_foot").eqNullSafe(F.try_divide(price, area))
     return rebuilt.withColumns(
         {"price_label": quotient_label(price, area), "ratio_ok": matches.cast("int")}

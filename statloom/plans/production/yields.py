@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.functions.numbers import zero_if_tiny
 from statloom.operators.correlation import trend_lines
 from statloom.operators.star import facts_named
 from statloom.plans.production.tables import AREA_HARVESTED, PRODUCTION, YIELD, load_star
@@ -48,11 +47,12 @@ def yield_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     star = load_star(spark, data_dir)
     keys = ["area_code", "item_code", "unit"]
     lines = trend_lines(facts_named(star.facts, star.elements, YIELD), "year", "value", keys)
-    return lines.select(
+    return lines.selectExpr(
         *keys,
         "n",
-        F.col("min_x").alias("first_year"),
-        F.col("max_x").alias("last_year"),
-        F.col("mean_y").alias("mean_yield"),
-        *(zero_if_tiny(F.col(name), _ROUNDING_NOISE).alias(name) for name in ("slope", "r2")),
+        "min_x AS first_year",
+        "max_x AS last_year",
+        "mean_y AS mean_yield",
+        f"if(abs(slope) < {_ROUNDING_NOISE}, 0, slope) AS slope",
+        f"if(r2 < {_ROUNDING_NOISE}, 0, r2) AS r2",
     )

@@ -11,7 +11,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from statloom.functions.text import sql_string
+from statloom.functions.sql import sql_string
 from statloom.runtime import new_folder
 from statloom.sources.store import TableStore
 from statloom.sources.tables import table_path

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.hashing import random_bucket
-from statloom.functions.numbers import whole_quotient
 from statloom.operators.series import merge_spans, price_spans, span_yields
 from statloom.plans.stocks.tables import PRICE_SCHEMA, SERIES
 from statloom.sources.store import MergedTable, TableStore
@@ -36,6 +35,6 @@ def track_series_yields(
         "series_yields",
         _YIELD_SCHEMA,
         combine=lambda spans: span_yields(merge_spans(spans, SERIES), SERIES),
-        shard=random_bucket(_SHARDS, 1, whole_quotient(F.col("series_id"), _SERIES_PER_BLOCK)),
+        shard=random_bucket(_SHARDS, 1, F.expr(f"series_id div {_SERIES_PER_BLOCK}")),
     )
     return merge_stream(price_spans(prices, SERIES), table).drop("first_step", "final_step")
