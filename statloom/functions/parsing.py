@@ -1,45 +1,51 @@
-"""Strict readers of text fields. What cannot be read becomes null; nothing raises."""
+"""Strict readers of text fields. What cannot be read becomes null; nothing raises.
 
-from __future__ import annotations
+Each function takes a SQL expression and returns one, so that they can be nested.
+"""
 
-from collections.abc import Sequence
+from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, DoubleType, StringType
+from pyspark.sql.types import DataType, DateType, DoubleType
 
+# The quantifiers are possessive, so that very long fields need neither backtracking nor stack.
+_QUOTED_TEXT = r'"([^"]*+(?:""[^"]*+)*+)'
+_FIELD = rf",((?:{_QUOTED_TEXT})?+[^,]*+)"
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
 _MONTH_DAY_YEAR = r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
 
 
-def split_fields(line: Column, names: Sequence[str]) -> Column:
-    """A struct of the comma-separated fields of ``line``, named by position.
+def split_fields(line: str) -> str:
+    """An array of the comma-separated fields of ``line``, still with their quotes.
 
-    Inside double quotes a comma is text and a doubled quote is one quote. An unclosed quote runs
-    to the end of the line. Absent fields are null and extra fields are ignored.
+    Inside double quotes a comma is text, and an unclosed quote runs to the end of the line.
+    ``from_csv`` is no substitute: it misreads a line that is cut just after an opening quote.
     """
-    schema = ", ".join(f"`{name}` string" for name in names)
-    return F.from_csv(line, schema, {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
+    return f"regexp_extract_all(',' || {line}, r'{_FIELD}', 1)"
+
+
+def unquote(field: str) -> str:
+    """The text of a field: without enclosing quotes, and with each doubled quote as one."""
+    inner = f"""replace(regexp_extract({field}, r'{_QUOTED_TEXT}', 1), '""', '"')"""
+    return f"""if(startswith({field}, '"'), {inner}, {field})"""
 
 
-def parse_number(text: Column) -> Column:
+def parse_number(text: str) -> str:
     """A finite decimal number with optional sign and exponent; 'NaN' and '1,000' are not."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
+    number = f"try_cast({text} AS double)"
+    is_finite = f"abs({number}) < double('inf')"
+    return f"if(regexp_like({text}, r'{_DECIMAL_NUMBER}') AND {is_finite}, {number}, NULL)"
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: str) -> str:
     """A real calendar date written as month/day/year, padded or not."""
-    year_first = F.regexp_replace(text, _MONTH_DAY_YEAR, "$3-$1-$2")
-    return F.when(text.rlike(_MONTH_DAY_YEAR), year_first.try_cast("date"))
+    year_first = f"regexp_replace({text}, r'{_MONTH_DAY_YEAR}', '$3-$1-$2')"
+    return f"if(regexp_like({text}, r'{_MONTH_DAY_YEAR}'), try_cast({year_first} AS date), NULL)"
 
 
-def parse_as(text: Column, data_type: DataType) -> Column:
-    """Read ``text`` as a value of ``data_type``."""
-    if data_type == StringType():
-        return text
+def parse_as(text: str, data_type: DataType) -> str:
+    """``text`` read as a value of ``data_type``."""
     if data_type == DoubleType():
         return parse_number(text)
     if data_type == DateType():
         return parse_date(text)
-    return text.try_cast(data_type)
+    return f"try_cast({text} AS {data_type.simpleString()})"

@@ -6,6 +6,7 @@ reach Spark in one call where the Column API would make a dozen per operator.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 
 
@@ -15,9 +16,13 @@ def quoted(name: str) -> str:
 
 
 def sql_string(text: str) -> str:
-    """``text`` as a SQL expression that means the same whether or not backslashes escape."""
-    pieces = ("'" + piece.replace("'", "''") + "'" for piece in text.split("\\"))
-    return " || chr(92) || ".join(pieces)
+    """``text`` as a SQL expression that means the same in Spark and in standard SQL.
+
+    Spark would take a backslash for an escape and ``${...}`` for a variable, so those are spelt out.
+    """
+    literal = "'" + text.replace("'", "''") + "'"
+    spelt_out = re.sub(r"\\|\$(?=\{)", lambda match: f"' || chr({ord(match[0])}) || '", literal)
+    return literal if spelt_out == literal else f"({spelt_out})"
 
 
 def sql_double(value: float | None) -> str:

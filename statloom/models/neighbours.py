@@ -17,7 +17,7 @@ from statloom.operators.ranking import top_per_group
 from statloom.runtime import materialize
 
 # The rows behind one heavily repeated point are listed in batches of about this many.
-_COPIES_PER_BATCH = 1_000
+COPIES_PER_BATCH = 1_000
 
 
 def nearest_neighbours(
@@ -29,7 +29,7 @@ def nearest_neighbours(
     """
     queries, points = _points(test, key, features), _points(train, key, features)
     found = nearest_points(_as_queries(queries), points, features, k)
-    batches = F.ceil(F.col("weight") / _COPIES_PER_BATCH).cast("int")
+    batches = F.ceil(F.col("weight") / COPIES_PER_BATCH).cast("int")
     neighbours = _members(train, points, key, features).select(
         "tag", random_bucket(batches, 1, key).alias("batch"), F.col(key).alias("neighbour_id")
     )

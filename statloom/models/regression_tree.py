@@ -197,8 +197,8 @@ def _read_tree(saved: dict[int, Row], training: TrainingSet, centre: float, requ
     """Rebuild the saved nodes from the root down, stopping at splits that remove too little."""
 
     def read(row: Row, number: int) -> Node:
-        sse = max(row.impurity, 0.0) * row.rawCount
-        node = Node(number, row.rawCount, centre + row.prediction, sse)
+        n, total, squares = row.impurityStats
+        node = Node(number, row.rawCount, centre + total / n, max(squares - total**2 / n, 0.0))
         if row.leftChild < 0 or row.gain * row.rawCount < required:
             return node
         left = read(saved[row.leftChild], 2 * number)

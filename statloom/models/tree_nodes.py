@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from statloom.runtime import new_folder
 
 _NODE_SCHEMA = """
-    id int, prediction double, impurity double, rawCount bigint, gain double,
+    id int, prediction double, impurityStats array<double>, rawCount bigint, gain double,
     leftChild int, rightChild int,
     split struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>
 """

@@ -89,7 +89,8 @@ def top_correlated_models(
 
 def appraisal_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coefficients of the two standard models, with their errors and significance."""
-    return linear.inference_table(spark, fit_appraisals(load_houses(spark, data_dir), DESIGNS))
+    models = fit_appraisals(load_houses(spark, data_dir), DESIGNS)
+    return linear.inference_table(spark, models).withColumn("p_value", F.round("p_value", 4))
 
 
 def appraisal_fit(spark: SparkSession, data_dir: str) -> DataFrame:

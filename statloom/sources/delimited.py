@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import NumericType, StringType, StructField, StructType
 
-from statloom.functions.parsing import parse_as, split_fields
+from statloom.functions.parsing import parse_as, split_fields, unquote
+from statloom.functions.sql import quoted, sql_string
 
-# Standard quoting with doubled quotes and no trimming, so that every text survives a round trip.
+# Standard quoting with doubled quotes and no trimming, so that every text comes back unchanged.
 _DIALECT = {
     "header": True,
     "quote": '"',
@@ -58,26 +58,21 @@ def parse_lines(lines: DataFrame, line: str, schema: str, keep: Sequence[str] =
     An empty, absent or unreadable field becomes null and leaves the rest of its line intact.
     """
     fields = StructType.fromDDL(schema)
-    typed = [parse_as(F.col(field.name), field.dataType).alias(field.name) for field in fields]
-    return _field_texts(lines, line, fields, keep).select(*keep, *typed)
+    typed = (f"{_parsed(field)} AS {quoted(field.name)}" for field in fields)
+    return _field_texts(lines, line, fields, keep).selectExpr(*map(quoted, keep), *typed)
 
 
 def check_fields(lines: DataFrame, line: str, schema: str, keep: Sequence[str] = ()) -> DataFrame:
     """For each line, name the number and date fields that are ``missing`` and those ``invalid``."""
-    fields = StructType.fromDDL(schema)
-    checked = typed_fields(schema)
-
-    def names_where(condition) -> Column:
-        return F.array_compact(F.array(*(F.when(condition(f), f.name) for f in checked)))
-
-    def unreadable(field: StructField) -> Column:
-        text = F.col(field.name)
-        return text.isNotNull() & parse_as(text, field.dataType).isNull()
-
-    return _field_texts(lines, line, fields, keep).select(
-        *keep,
-        names_where(lambda field: F.col(field.name).isNull()).alias("missing"),
-        names_where(unreadable).alias("invalid"),
+    missing, invalid = [], []
+    for field in typed_fields(schema):
+        text, name = quoted(field.name), sql_string(field.name)
+        missing.append(f"if({text} IS NULL, {name}, NULL)")
+        invalid.append(f"if({text} IS NOT NULL AND {_parsed(field)} IS NULL, {name}, NULL)")
+    return _field_texts(lines, line, StructType.fromDDL(schema), keep).selectExpr(
+        *map(quoted, keep),
+        f"array_except(array({', '.join(missing)}), array(NULL)) AS missing",
+        f"array_except(array({', '.join(invalid)}), array(NULL)) AS invalid",
     )
 
 
@@ -87,9 +82,17 @@ def typed_fields(schema: str) -> list[StructField]:
 
 
 def _field_texts(lines: DataFrame, line: str, fields: StructType, keep: Sequence[str]) -> DataFrame:
-    split = lines.select(*keep, split_fields(F.col(line), fields.names).alias("_fields"))
-    texts = [F.nullif(F.trim(split["_fields"][name]), F.lit("")).alias(name) for name in fields.names]
-    return split.select(*keep, *texts)
+    """Each field as trimmed text, and null if it is empty or absent."""
+    texts = (
+        f"nullif(trim({unquote(f'get(_fields, {position})')}), '') AS {quoted(name)}"
+        for position, name in enumerate(fields.names)
+    )
+    split = lines.selectExpr("*", f"{split_fields(quoted(line))} AS _fields")
+    return split.selectExpr(*map(quoted, keep), *texts)
+
+
+def _parsed(field: StructField) -> str:
+    return parse_as(quoted(field.name), field.dataType)
 
 
 def _number_or_text(field: StructField) -> StructField:

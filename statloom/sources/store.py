@@ -105,15 +105,15 @@ class MergedTable:
         """The current rows; none before the first merge."""
         return self._scan(self.store.spark, list(self._current_shards().values()))
 
-    def merge(self, changes: DataFrame, batch_id: int | None = None) -> None:
+    def merge(self, changes: DataFrame, batch_id: int | None = None) -> bool:
         """Fold ``changes`` into the table, all or nothing.
 
         A stream passes its ``batch_id``. It numbers the version, so a batch that is replayed after
-        a restart is recognised and not counted twice.
+        a restart is recognised and not counted twice; then the result is False.
         """
         versions = self.store.versions(self.name)
         if batch_id is not None and versions and versions[-1].number >= batch_id:
-            return
+            return False
         before = self._current_shards()
         touched = [before[shard] for shard in self._touched(changes, list(before))]
         stored = self._scan(changes.sparkSession, touched).select(*changes.columns)
@@ -122,6 +122,7 @@ class MergedTable:
         path = self.store.publish(self.name, writer, batch_id)
         self._discard_own_versions(in_use=before.values())
         self._written.append(path)
+        return True
 
     def _current_shards(self) -> dict[int, str]:
         shards = {}

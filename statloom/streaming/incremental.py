@@ -33,6 +33,12 @@ def merge_stream(changes: DataFrame, table: MergedTable) -> DataFrame:
 
     An aggregated stream hands over the groups that changed, and any other its new rows.
     """
-    writer = changes.writeStream.outputMode("update").foreachBatch(table.merge)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        if not table.merge(batch, batch_id):
+            # The table has this batch already, but streaming state advances only if it is computed.
+            batch.write.format("noop").mode("append").save()
+
+    writer = changes.writeStream.outputMode("update").foreachBatch(merge_batch)
     catch_up(writer, table.store, table.name)
     return table.read()

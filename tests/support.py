@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -29,7 +31,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 def run_sql(data_dir: str, statement: str) -> list[tuple]:
     """The rows that DuckDB gives for a statement over the tables of ``data_dir``."""
-    return connect(data_dir).sql(statement).fetchall()
+    with connect(data_dir) as database:
+        return database.sql(statement).fetchall()
 
 
 def read_pandas(data_dir: str, table: str) -> pd.DataFrame:
@@ -46,6 +49,14 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
         assert _same(mine, theirs), f"{mine} instead of {theirs}"
 
 
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain`` prints, with the details of each scan in full."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def student_p(t: float, freedom: int) -> float:
     """The two-sided Student probability, by plain numerical integration of the density."""
     x = np.linspace(0, min(abs(t), 1e4 if freedom < 30 else 50), 400_001)
