@@ -6,7 +6,7 @@ import math
 from dataclasses import dataclass
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.hashing import random_bucket, random_share

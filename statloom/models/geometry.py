@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
+_SAMPLES_PER_CELL = 32
+_DISTANCES_AT_ONCE = 65_536
+
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The squared Euclidean distance from each point of ``a`` to each point of ``b``.
@@ -32,6 +36,16 @@ class Cells:
     axes: np.ndarray
     cuts: np.ndarray
 
+    @staticmethod
+    def depth_for(points: int, cell_points: int) -> int:
+        """How often a number of points can be halved while each cell keeps ``cell_points``."""
+        return max(points // cell_points, 1).bit_length() - 1
+
+    @staticmethod
+    def sample_size(depth: int) -> int:
+        """The number of points that is enough to choose even cuts."""
+        return _SAMPLES_PER_CELL * 2**depth
+
     @classmethod
     def divide(cls, points: np.ndarray, depth: int) -> Cells:
         """Choose the cuts from a sample of the points."""
@@ -59,9 +73,14 @@ class Cells:
                 nodes = np.where(is_open[nodes], nodes, nodes ^ 1)
         return nodes - self.count
 
-    def boxes(self, lowest: np.ndarray, highest: np.ndarray) -> Boxes:
-        """The boxes around the points of all nodes, given the corners for each cell."""
-        return Boxes(self.depth, self._per_node(lowest, np.minimum), self._per_node(highest, np.maximum))
+    def boxes(self, points: np.ndarray, located: np.ndarray) -> Boxes:
+        """The box around the points of every node, given the cell that each point is in."""
+        lowest = np.full((self.count, points.shape[1]), np.inf)
+        highest = -lowest
+        np.minimum.at(lowest, located, points)
+        np.maximum.at(highest, located, points)
+        corners = self._per_node(lowest, np.minimum), self._per_node(highest, np.maximum)
+        return Boxes(self.depth, *corners)
 
     def _per_node(self, per_cell: np.ndarray, merge: np.ufunc) -> np.ndarray:
         levels = [per_cell]
@@ -89,6 +108,55 @@ class Boxes:
             rows, nodes = rows[reached], nodes[reached]
         return rows, nodes - 2**self.depth
 
+    def farthest(self, points: np.ndarray) -> np.ndarray:
+        """For each point, a squared distance within which all the boxes lie."""
+        gaps = np.maximum(points - self.lowest[1], self.highest[1] - points)
+        return sum(gap * gap for gap in gaps.T)
+
+
+class PointIndex:
+    """The points of one task, searched for the ``k`` nearest. Many are divided into cells again."""
+
+    def __init__(self, points: np.ndarray, k: int, cell_points: int):
+        depth = Cells.depth_for(len(points), cell_points)
+        self._cells = Cells.divide(points[:: max(len(points) // Cells.sample_size(depth), 1)], depth)
+        located = self._cells.locate(points)
+        self._k, self._points = k, points
+        self._members = self._per_cell(np.arange(len(points)), located)
+        self._boxes = self._cells.boxes(points, located)
+
+    def bounds(self, at: np.ndarray) -> np.ndarray:
+        """For each query, a squared distance that holds at least k points, or infinity."""
+        sizes = np.array([len(members) for members in self._members])
+        home = self._cells.locate(at, usable=sizes >= min(self._k, sizes.max()))
+        bounds = np.full(len(at), np.inf)
+        for rows, _, _, kth in self._compare(at, np.arange(len(at)), home):
+            bounds[rows] = kth
+        return bounds
+
+    def search(self, at: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        """Blocks of the query, point and squared distance of pairs that may be among the nearest."""
+        for rows, members, squared, kth in self._compare(at, *self._boxes.within(at, bounds)):
+            near = np.flatnonzero(squared <= np.minimum(kth, bounds[rows])[:, None])
+            yield rows[near // len(members)], members[near % len(members)], squared.ravel()[near]
+
+    def _compare(self, at: np.ndarray, rows: np.ndarray, cells: np.ndarray) -> Iterator[tuple]:
+        """Blocks of queries, the members of their cell, their distances and the k-th of those."""
+        for visitors, members in zip(self._per_cell(rows, cells), self._members):
+            hosts = np.asfortranarray(self._points[members])
+            step = max(_DISTANCES_AT_ONCE // max(len(members), 1), 1)
+            for start in range(0, len(visitors), step):
+                block = visitors[start : start + step]
+                squared = squared_distances(at[block], hosts)
+                kth = np.full(len(block), np.inf)
+                if len(members) >= self._k:
+                    kth = np.partition(squared, self._k - 1, axis=1)[:, self._k - 1]
+                yield block, members, squared, kth
+
+    def _per_cell(self, rows: np.ndarray, cells: np.ndarray) -> list[np.ndarray]:
+        ends = np.cumsum(np.bincount(cells, minlength=self._cells.count))
+        return np.split(rows[np.argsort(cells, kind="stable")], ends[:-1])
+
 
 def _even_cut(points: np.ndarray) -> tuple[int, float]:
     """A cut near the median of a wide axis, avoiding axes whose repeated values make it uneven."""

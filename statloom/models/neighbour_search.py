@@ -2,41 +2,53 @@
 
 1. Space is divided into cells that hold about equally many training points.
 2. Each query meets one nearby cell. The k-th distance there bounds its true k-th distance.
-3. Each query meets every cell whose box reaches within that bound, and takes its candidates.
-4. A window over each query's candidates keeps the k nearest, with ties.
-
-Steps 2 and 3 are shuffles by cell. A crowded cell is split into parts and a popular one is copied
-for slices of its queries, so every task has a bounded share of both.
+3. For a vote among very many neighbours, the cells within the bound first count their points in
+   shells around the query. The sums show which shell holds the k-th, and that becomes the bound.
+4. Each query meets every cell whose box reaches within its bound, and takes its candidates.
+5. A window over each query's candidates keeps the k nearest, with ties.
+
+Each meeting is a shuffle by cell. A crowded cell is split into parts and a popular one is copied
+for slices of its queries, so every task has a bounded share of both. All bounds are on squared
+distances.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.hashing import random_bucket, random_share
-from statloom.models.geometry import Boxes, Cells, squared_distances
+from statloom.models.geometry import Boxes, Cells, PointIndex
 from statloom.models.passes import as_matrix
+from statloom.operators.reshape import summarize
 from statloom.runtime import materialize, task_count
 from statloom.sources.tables import literal_table
 
 MIN_CELL_POINTS = 1_024
 MAX_DEPTH = 15
-SAMPLES_PER_CELL = 32
 MAX_POINTS_PER_TASK = 1_000_000
 MAX_CANDIDATES_PER_TASK = 2_000_000
 
-_DISTANCES_AT_ONCE = 65_536
+# A vote among more than this many neighbours is narrowed down by counting in this many shells.
+MAX_LISTED_VOTERS = 256
+SHELLS = 32
+
+_CANDIDATE_SCHEMA = "query bigint, found array<struct<tag: bigint, weight: bigint, squared: double>>"
 
 
 def nearest_points(
-    queries: DataFrame, points: DataFrame, axes: Sequence[str], k: int, reach: float = 1.0
+    queries: DataFrame,
+    points: DataFrame,
+    axes: Sequence[str],
+    k: int,
+    reach: float = 1.0,
+    pool_tags: int = 0,
 ) -> DataFrame:
     """For each query, the points that have fewer than ``k`` training rows strictly nearer.
 
@@ -45,189 +57,192 @@ def nearest_points(
     is scanned several times. The result has ``query``, ``tag``, ``weight``, ``distance`` and the
     weight of all ``nearer`` points.
 
+    If the tags are class numbers below ``pool_tags``, points that are certainly nearer than the
+    k-th may be pooled into one row per class. Then what is shuffled does not grow with ``k``.
+
     With a ``reach`` below 1 the search is approximate: it skips other cells that come no nearer
     than that share of the bound, so no distance found is over ``1 / reach`` times the true one.
     """
-    axes = list(axes)
-    cells = _divide_space(points, axes, k)
-    placed = materialize(_with_cell(points, axes, cells))
-    sizes, boxes = _measure_cells(placed, axes, cells)
-    meet = partial(_meet, placed, sizes, k)
-
-    at_home = materialize(_with_cell(queries, axes, cells, usable=sizes >= min(k, sizes.max())))
-    plan = partial(_plan_visits, axes, k, reach, boxes)
-    visits = materialize(meet(at_home, plan, f"{at_home.schema.toDDL()}, bound double", all_parts=False))
-    packed = meet(
-        visits,
-        partial(_find_candidates, axes, k),
-        "query bigint, found array<struct<tag: bigint, weight: bigint, squared: double>>",
-        all_parts=True,
-    )
+    hosts = _Hosts(points, list(axes), cell_points=max(MIN_CELL_POINTS, 4 * k))
+    search = _CellSearch(hosts.axes, k, hosts.cell_points, hosts.boxes, reach, pool_tags)
+    per_slice = max(MAX_CANDIDATES_PER_TASK // max(pool_tags or k, 2 * SHELLS), 1)
+    located = queries.select("query", *axes)
+    visit_schema = f"{located.schema.toNullable().toDDL()}, certain double, bound double"
+
+    at_home = materialize(hosts.place(located, min_points=k))
+    planned = hosts.meet(at_home, per_slice, search.plan_visits, f"{visit_schema}, cell bigint", 1)
+    visits = materialize(planned)
+    voters_in_doubt = k if pool_tags else 0
+    while voters_in_doubt > MAX_LISTED_VOTERS:
+        counts = hosts.meet(visits, per_slice, search.count_shells, f"{visit_schema}, n array<bigint>")
+        sums = ", ".join(f"sum(n[{shell}])" for shell in range(SHELLS))
+        totals = summarize(counts, counts.columns[:-1], n=f"array({sums})")
+        visits = materialize(totals.mapInArrow(search.narrow_visits, visits.schema))
+        voters_in_doubt //= SHELLS
+    packed = hosts.meet(visits, per_slice, search.find_candidates, _CANDIDATE_SCHEMA)
 
     # Candidates cross the shuffle packed per visit, and become rows only on the other side.
-    gathered = packed.repartition(task_count(queries.sparkSession), "query")
-    outwards = Window.partitionBy("query").orderBy("squared")
-    tied = outwards.rangeBetween(Window.currentRow, Window.currentRow)
+    outwards = "PARTITION BY query ORDER BY squared"
+    so_far = f"sum(weight) OVER ({outwards} ROWS UNBOUNDED PRECEDING) - weight AS before"
     return (
-        gathered.select("query", F.inline("found"))
-        .withColumn("nearer", F.sum("weight").over(outwards) - F.sum("weight").over(tied))
-        .where(F.col("nearer") < k)
-        .select("query", "tag", "weight", F.sqrt("squared").alias("distance"), "nearer")
+        packed.repartition(task_count(queries.sparkSession), "query")
+        .selectExpr("query", "inline(found)")
+        .selectExpr("*", so_far)
+        .selectExpr("*", f"min(before) OVER ({outwards} RANGE CURRENT ROW) AS nearer")
+        .where(f"nearer < {k}")
+        .selectExpr("query", "tag", "weight", "sqrt(squared) AS distance", "nearer")
     )
 
 
-def _depth_for(points: int, k: int) -> int:
-    """How often to halve a set of points so that each cell still holds several times ``k``."""
-    return max(points // max(MIN_CELL_POINTS, 4 * k), 1).bit_length() - 1
-
-
-def _divide_space(points: DataFrame, axes: list[str], k: int) -> Cells:
-    count = points.count()
-    depth = min(_depth_for(count, k), MAX_DEPTH)
-    share = SAMPLES_PER_CELL * 2**depth / max(count, 1)
-    sample = points.where(random_share(1, "tag", *axes) < share).select(*axes)
-    return Cells.divide(np.unique(as_matrix(sample.toArrow()), axis=0), depth)
-
-
-def _with_cell(
-    df: DataFrame, axes: list[str], cells: Cells, usable: np.ndarray | None = None
-) -> DataFrame:
-    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = cells.locate(as_matrix(batch.select(axes)), usable)
-            yield batch.append_column("cell", pa.array(found))
-
-    return df.mapInArrow(locate, f"{df.schema.toNullable().toDDL()}, cell bigint")
-
-
-def _measure_cells(placed: DataFrame, axes: list[str], cells: Cells) -> tuple[np.ndarray, Boxes]:
-    """The number of points in each cell, and the boxes around them."""
-    corners = [*map(F.min, axes), *map(F.max, axes)]
-    measured = as_matrix(placed.groupBy("cell").agg(F.count("*"), *corners).toArrow())
-    filled = measured[:, 0].astype(int)
-    lowest, highest = np.hsplit(measured[:, 2:], 2)
-    sizes = np.bincount(filled, measured[:, 1], cells.count)
-    return sizes, _boxes_around(cells, np.tile(filled, 2), np.vstack([lowest, highest]))
-
-
-def _boxes_around(cells: Cells, located: np.ndarray, points: np.ndarray) -> Boxes:
-    shape = cells.count, points.shape[1]
-    lowest, highest = np.full(shape, np.inf), np.full(shape, -np.inf)
-    np.minimum.at(lowest, located, points)
-    np.maximum.at(highest, located, points)
-    return cells.boxes(lowest, highest)
-
+class _Hosts:
+    """The training points, divided into cells that visiting queries can be shuffled to."""
+
+    def __init__(self, points: DataFrame, axes: list[str], cell_points: int):
+        self.axes, self.cell_points = axes, cell_points
+        count = points.count()
+        depth = min(Cells.depth_for(count, cell_points), MAX_DEPTH)
+        drawn = random_share(1, "tag", *axes) < Cells.sample_size(depth) / max(count, 1)
+        sample = as_matrix(points.where(drawn).select(*axes).toArrow())
+        self._cells = Cells.divide(np.unique(sample, axis=0), depth)
+        self._placed = materialize(self.place(points))
+
+        figures = [F.count("*"), *map(F.min, axes), *map(F.max, axes)]
+        measured = as_matrix(self._placed.groupBy("cell").agg(*figures).toArrow())
+        filled = measured[:, 0].astype(int)
+        self._sizes = np.bincount(filled, measured[:, 1], self._cells.count)
+        self.boxes = self._cells.boxes(np.vstack(np.hsplit(measured[:, 2:], 2)), np.tile(filled, 2))
+
+    def place(self, df: DataFrame, min_points: int = 0) -> DataFrame:
+        """Add the ``cell`` of each row, or a nearby one if that has fewer than ``min_points``."""
+        cells, axes = self._cells, self.axes
+        usable = self._sizes >= min(min_points, self._sizes.max()) if min_points else None
+
+        def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = cells.locate(as_matrix(batch.select(axes)), usable)
+                yield batch.append_column("cell", pa.array(found))
+
+        return df.mapInArrow(locate, f"{df.schema.toDDL()}, cell bigint")
+
+    def meet(
+        self,
+        visits: DataFrame,
+        per_slice: int,
+        work: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str,
+        first_parts: int | None = None,
+    ) -> DataFrame:
+        """Run ``work`` on each slice of a cell's visitors with each part of its points.
+
+        A bound can come from any subset of the points, so for that ``first_parts`` are enough.
+        """
+        spark = visits.sparkSession
+        parts = np.ceil(self._sizes / MAX_POINTS_PER_TASK).astype(int).tolist()
+        splits = [
+            (cell, math.ceil(visitors / per_slice), parts[cell], first_parts or parts[cell])
+            for cell, visitors in visits.groupBy("cell").count().collect()
+            if parts[cell]
+        ]
+        layout = F.broadcast(literal_table(spark, splits, "cell long, slices int, parts int, met int"))
+        visitors = visits.join(layout, "cell").select(
+            *visits.columns,
+            random_bucket(F.col("slices"), 2, "query").alias("slice"),
+            F.expr("explode(sequence(0, met - 1)) AS part"),
+        )
+        hosts = (
+            self._placed.join(layout, "cell")
+            .withColumn("part", random_bucket(F.col("parts"), 3, "tag", *self.axes))
+            .where("part < met")
+            .select(*self._placed.columns, "part", F.expr("explode(sequence(0, slices - 1)) AS slice"))
+        )
+        keys = ["cell", "slice", "part"]
+        left, right = (
+            side.repartition(task_count(spark), *keys).groupBy(*keys) for side in (visitors, hosts)
+        )
+        return left.cogroup(right).applyInArrow(lambda visiting, hosting: work(visiting, hosting), schema)
+
+
+@dataclass(frozen=True)
+class _CellSearch:
+    """What a task does with the visitors and the points of one cell.
+
+    A visitor's k-th distance is at most its ``bound`` and above ``certain``, which starts below 0.
+    """
 
-def _meet(
-    placed: DataFrame,
-    sizes: np.ndarray,
-    k: int,
-    visits: DataFrame,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    all_parts: bool,
-) -> DataFrame:
-    """Run ``work`` on each slice of a cell's visitors with each part, or one part, of its points."""
-    spark = visits.sparkSession
-    per_slice = max(MAX_CANDIDATES_PER_TASK // max(k, 64), 1)
-    splits = [
-        (cell, math.ceil(visitors / per_slice), math.ceil(sizes[cell] / MAX_POINTS_PER_TASK))
-        for cell, visitors in visits.groupBy("cell").count().collect()
-        if sizes[cell]
-    ]
-    layout = F.broadcast(literal_table(spark, splits, "cell bigint, slices int, parts int"))
-    each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    each_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1 if all_parts else F.lit(0)))
-    visitors = (
-        visits.join(layout, "cell")
-        .withColumn("slice", random_bucket(F.col("slices"), 2, "query"))
-        .withColumn("part", each_part)
-    )
-    hosts = (
-        placed.join(layout, "cell")
-        .withColumn("part", random_bucket(F.col("parts"), 3, *placed.columns))
-        .where(F.lit(all_parts) | (F.col("part") == 0))
-        .withColumn("slice", each_slice)
-    )
-    keys = ["cell", "slice", "part"]
-    left, right = (
-        side.drop("slices", "parts").repartition(task_count(spark), *keys).groupBy(*keys)
-        for side in (visitors, hosts)
-    )
-    return left.cogroup(right).applyInArrow(lambda a, b: work(a, b), schema)
-
-
-def _plan_visits(
-    axes: list[str], k: int, reach: float, boxes: Boxes, visitors: pa.Table, hosts: pa.Table
-) -> pa.Table:
-    """Bound each query's squared k-th distance in its home cell, and list the cells to search."""
-    at = as_matrix(visitors.select(axes))
-    bounds = _LocalIndex(as_matrix(hosts.select(axes)), k).bounds(at)
-    home = visitors["cell"].to_numpy()
-    rows, cells = boxes.within(at, bounds * reach**2)
-    away = cells != home[rows]
-    rows, cells = np.append(rows[away], np.arange(len(at))), np.append(cells[away], home)
-    planned = visitors.drop_columns(["cell", "slice", "part"]).take(rows)
-    return planned.append_column("cell", [cells]).append_column("bound", [bounds[rows]])
-
-
-def _find_candidates(axes: list[str], k: int, visitors: pa.Table, hosts: pa.Table) -> pa.Table:
-    """Each visitor's nearest points of one cell that lie within its bound."""
-    index = _LocalIndex(as_matrix(hosts.select(axes)), k)
-    rows, found, squared = index.search(as_matrix(visitors.select(axes)), visitors["bound"].to_numpy())
-    starts = np.flatnonzero(np.diff(rows, prepend=-1))
-    columns = [hosts["tag"].to_numpy()[found], hosts["weight"].to_numpy()[found], squared]
-    candidates = pa.StructArray.from_arrays(columns, ["tag", "weight", "squared"])
-    lists = pa.ListArray.from_arrays(np.append(starts, len(rows)).astype(np.int32), candidates)
-    return pa.table({"query": visitors["query"].take(rows[starts]), "found": lists})
-
-
-class _LocalIndex:
-    """The points of one task. If they are many, they are divided further to skip the far ones."""
-
-    def __init__(self, points: np.ndarray, k: int):
-        depth = _depth_for(len(points), k)
-        stride = max(len(points) // (SAMPLES_PER_CELL * 2**depth), 1)
-        self._k = k
-        self._points = points
-        self._cells = Cells.divide(points[::stride], depth)
-        located = self._cells.locate(points)
-        self._members = _rows_per_cell(np.arange(len(points)), located, self._cells.count)
-        self._boxes = _boxes_around(self._cells, located, points)
-
-    def bounds(self, at: np.ndarray) -> np.ndarray:
-        """For each query, a squared distance that holds at least k points, or infinity."""
-        sizes = np.array([len(members) for members in self._members])
-        home = self._cells.locate(at, usable=sizes >= min(self._k, sizes.max()))
-        bounds = np.empty(len(at))
-        for rows, _, _, kth in self._compare(at, np.arange(len(at)), home):
-            bounds[rows] = kth
-        return bounds
-
-    def search(self, at: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-        """The query, point and squared distance of each pair that may be among the k nearest."""
-        pairs = [(np.empty(0, int), np.empty(0, int), np.empty(0))]
-        for rows, members, squared, kth in self._compare(at, *self._boxes.within(at, bounds)):
-            query, point = np.nonzero(squared <= np.minimum(kth, bounds[rows])[:, None])
-            pairs.append((rows[query], members[point], squared[query, point]))
-        return [np.concatenate(column) for column in zip(*pairs)]
-
-    def _compare(self, at: np.ndarray, rows: np.ndarray, cells: np.ndarray) -> Iterator[tuple]:
-        """Blocks of queries with the members of their cell, their distances and the k-th of these."""
-        for visitors, members in zip(_rows_per_cell(rows, cells, self._cells.count), self._members):
-            if not len(members):
-                continue
-            hosts = np.asfortranarray(self._points[members])
-            step = max(_DISTANCES_AT_ONCE // len(members), 1)
-            for start in range(0, len(visitors), step):
-                block = visitors[start : start + step]
-                squared = squared_distances(at[block], hosts)
-                kth = np.full(len(block), np.inf)
-                if len(members) >= self._k:
-                    kth = np.partition(squared, self._k - 1, axis=1)[:, self._k - 1]
-                yield block, members, squared, kth
-
-
-def _rows_per_cell(rows: np.ndarray, cells: np.ndarray, count: int) -> list[np.ndarray]:
-    ends = np.cumsum(np.bincount(cells, minlength=count))
-    return np.split(rows[np.argsort(cells, kind="stable")], ends[:-1])
+    axes: list[str]
+    k: int
+    cell_points: int
+    boxes: Boxes
+    reach: float
+    pool_tags: int
+
+    def plan_visits(self, visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+        """Bound each query's k-th distance in its home cell, and list the cells to search."""
+        at = self._at(visitors)
+        bound = np.minimum(self._index(hosts).bounds(at), self.boxes.farthest(at))
+        home = visitors["cell"].to_numpy()
+        rows, cells = self.boxes.within(at, bound * self.reach**2)
+        away = cells != home[rows]
+        rows, cells = np.append(rows[away], np.arange(len(at))), np.append(cells[away], home)
+        return self._visits(visitors, np.full(len(at), -np.finfo(float).tiny), bound, rows, cells)
+
+    def count_shells(self, visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+        """Each visitor's weight of points per shell; the first also counts the certain ones."""
+        certain, bound = visitors["certain"].to_numpy(), visitors["bound"].to_numpy()
+        weights = hosts["weight"].to_numpy()
+        counts = np.zeros((len(visitors), SHELLS), dtype=np.int64)
+        for rows, found, squared in self._index(hosts).search(self._at(visitors), bound):
+            share = np.maximum(squared - certain[rows], 0) / (bound[rows] - certain[rows])
+            shells = np.minimum(share * SHELLS, SHELLS - 1).astype(int)
+            np.add.at(counts.ravel(), rows * SHELLS + shells, weights[found])
+        listed = pa.ListArray.from_arrays(np.arange(len(counts) + 1) * SHELLS, counts.ravel())
+        return visitors.select(["query", *self.axes, "certain", "bound"]).append_column("n", listed)
+
+    def narrow_visits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Shrink each query's limits to the shell of its k-th point, and list the cells again."""
+        for totals in batches:
+            certain, bound = totals["certain"].to_numpy(), totals["bound"].to_numpy()
+            counts = totals["n"].flatten().to_numpy().reshape(-1, SHELLS)
+            shell = (counts.cumsum(axis=1) < np.minimum(counts.sum(axis=1), self.k)[:, None]).sum(1)
+            # The margin is far above the rounding error of a point's shell number.
+            width, margin = (bound - certain) / SHELLS, 1e-12 * bound
+            certain, bound = (
+                np.maximum(certain + shell * width - margin, certain),
+                np.minimum(certain + (shell + 1) * width + margin, bound),
+            )
+            rows, cells = self.boxes.within(self._at(totals), bound)
+            yield from self._visits(pa.table(totals), certain, bound, rows, cells).to_batches()
+
+    def find_candidates(self, visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+        """Each visitor's points within its bound: listed, or pooled by tag if they are certain."""
+        certain, bound = visitors["certain"].to_numpy(), visitors["bound"].to_numpy()
+        tags, weights = hosts["tag"].to_numpy(), hosts["weight"].to_numpy()
+        pooled = np.zeros((len(visitors), self.pool_tags), dtype=np.int64)
+        entries = []
+        for rows, found, squared in self._index(hosts).search(self._at(visitors), bound):
+            sure = squared <= certain[rows]
+            slots = rows[sure] * self.pool_tags + tags[found[sure]]
+            np.add.at(pooled.ravel(), slots, weights[found[sure]])
+            entries.append((rows[~sure], tags[found[~sure]], weights[found[~sure]], squared[~sure]))
+        rows, pooled_tags = np.nonzero(pooled)
+        entries.append((rows, pooled_tags, pooled[rows, pooled_tags], certain[rows]))
+
+        rows, *columns = (np.concatenate(column) for column in zip(*entries))
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        candidates = pa.StructArray.from_arrays(columns, ["tag", "weight", "squared"])
+        lists = pa.ListArray.from_arrays(np.append(starts, len(rows)), candidates)
+        return pa.table({"query": visitors["query"].take(rows[starts]), "found": lists})
+
+    def _at(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+        return as_matrix(rows.select(self.axes))
+
+    def _index(self, hosts: pa.Table) -> PointIndex:
+        return PointIndex(self._at(hosts), self.k, self.cell_points)
+
+    def _visits(
+        self, queries: pa.Table, certain: np.ndarray, bound: np.ndarray, rows: np.ndarray, cells
+    ) -> pa.Table:
+        visits = queries.select(["query", *self.axes]).take(rows)
+        for name, values in (("certain", certain[rows]), ("bound", bound[rows]), ("cell", cells)):
+            visits = visits.append_column(name, [values])
+        return visits

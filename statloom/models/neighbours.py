@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.hashing import random_bucket
 from statloom.models.neighbour_search import nearest_points
+from statloom.operators.joins import salted_join
 from statloom.operators.ranking import top_per_group
 from statloom.runtime import materialize
 
@@ -27,18 +28,19 @@ def nearest_neighbours(
 
     Equally distant rows share a place, and all rows tied at the k-th distance are kept.
     """
-    queries, points = _points(test, key, features), _points(train, key, features)
-    found = nearest_points(_as_queries(queries), points, features, k)
+    queries, points = _queries(test, key, features), _points(train, key, features)
+    found = nearest_points(queries, points, features, k)
     batches = F.ceil(F.col("weight") / COPIES_PER_BATCH).cast("int")
     neighbours = _members(train, points, key, features).select(
         "tag", random_bucket(batches, 1, key).alias("batch"), F.col(key).alias("neighbour_id")
     )
-    return (
-        _per_test_row(found, test, queries, key, features)
-        .withColumn("batch", F.explode(F.sequence(F.lit(0), batches - 1)))
+    listed = (
+        found.withColumn("batch", F.explode(F.sequence(F.lit(0), batches - 1)))
         .join(neighbours, ["tag", "batch"])
-        .select(key, "neighbour_id", "distance", (F.col("nearer") + 1).cast("int").alias("place"))
+        .selectExpr("query", "neighbour_id", "distance", "int(nearer + 1) AS place")
     )
+    per_row = _per_test_row(listed, test, queries, features)
+    return per_row.select(key, "neighbour_id", "distance", "place")
 
 
 def approximate_neighbours(
@@ -54,12 +56,12 @@ def approximate_neighbours(
     With many features, most cells that an exact search must visit only graze the search radius and
     rarely hold a neighbour. Those beyond the share ``reach`` of the radius are skipped.
     """
-    queries, points = _points(test, key, features), _points(train, key, features)
-    found = nearest_points(_as_queries(queries), points, features, k, reach)
+    queries, points = _queries(test, key, features), _points(train, key, features)
+    found = nearest_points(queries, points, features, k, reach)
     lowest_ids = top_per_group(_members(train, points, key, features), ["tag"], [key], k)
     listed = found.join(lowest_ids.select("tag", F.col(key).alias("neighbour_id")), "tag")
     nearest = top_per_group(listed, ["query"], ["distance", "neighbour_id"], k)
-    per_row = _per_test_row(nearest, test, queries, key, features)
+    per_row = _per_test_row(nearest, test, queries, features)
     return per_row.select(key, "place", "neighbour_id", "distance")
 
 
@@ -80,9 +82,9 @@ def classify_by_neighbours(
     listed = F.lit(list(classes)).cast(f"array<{dict(train.dtypes)[target]}>")
     tag = (F.array_position(listed, F.col(target)) - 1).alias("tag")
     points = materialize(train.groupBy(tag, *features).agg(F.count("*").alias("weight")))
-    queries = _points(test, key, features)
+    queries = _queries(test, key, features)
     tallies = (
-        nearest_points(_as_queries(queries), points, features, k)
+        nearest_points(queries, points, features, k, pool_tags=len(classes))
         .groupBy("query", "tag")
         .agg(F.sum("weight").alias("votes"), F.max("distance").alias("radius"))
     )
@@ -93,7 +95,7 @@ def classify_by_neighbours(
         F.sum("votes").alias("neighbours"),
         F.max("radius").alias("radius"),
     )
-    return _per_test_row(verdicts, test, queries, key, features)
+    return _per_test_row(verdicts, test, queries, features)
 
 
 def _points(df: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
@@ -102,21 +104,18 @@ def _points(df: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
     return materialize(df.groupBy(*features).agg(tag, F.count("*").alias("weight")))
 
 
-def _as_queries(points: DataFrame) -> DataFrame:
-    return points.drop("weight").withColumnRenamed("tag", "query")
+def _queries(df: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
+    return _points(df, key, features).drop("weight").withColumnRenamed("tag", "query")
 
 
 def _members(df: DataFrame, points: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
     """Add the ``tag`` and ``weight`` of each row's point. Only repeated points need looking up."""
-    repeated = points.where(F.col("weight") > 1)
-    return df.join(repeated, list(features), "left").withColumns(
-        {"tag": F.coalesce("tag", key), "weight": F.coalesce("weight", F.lit(1))}
-    )
+    known = salted_join(df.select(key, *features), points.where("weight > 1"), features, "left")
+    return known.withColumn("tag", F.coalesce("tag", key)).fillna({"weight": 1})
 
 
 def _per_test_row(
-    answers: DataFrame, test: DataFrame, queries: DataFrame, key: str, features: Sequence[str]
+    answers: DataFrame, test: DataFrame, queries: DataFrame, features: Sequence[str]
 ) -> DataFrame:
     """Hand the answers for each different point to all test rows at that point."""
-    rows = _as_queries(_members(test, queries, key, features)).select(*test.columns, "query")
-    return rows.join(answers, "query").drop("query")
+    return salted_join(test, queries.join(answers, "query").drop("query"), features)

@@ -1,4 +1,4 @@
-"""Bringing per-group figures back to the rows of each group."""
+"""Joins of many rows to a table with few rows per key: broadcast if it proves small, else salted."""
 
 from __future__ import annotations
 
@@ -7,10 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statloom.functions.hashing import random_bucket
 from statloom.functions.sql import quoted
+from statloom.runtime import task_count
+from statloom.sources.filesystem import files_within
 
+# What may be broadcast: computed figures by their size in memory, stored tables by that on disk.
 BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 * 1024 * 1024
+BROADCAST_FILE_BYTES = 16 * 1024 * 1024
+
+# The commonest keys with about this many rows are salted. Any other holds under 0.1% of the rows.
+HOT_KEY_ROWS = 20_000
+MAX_HOT_KEYS = 1_000
+_SIGHTINGS_OF_A_HOT_KEY = 20
 
 
 def join_groups(
@@ -23,12 +33,50 @@ def join_groups(
     return left.join(renamed, F.expr(same), how).drop(*right_keys)
 
 
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    by: Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left :func:`join_groups` that spreads the rows of each hot key over all tasks.
+
+    Hot keys are found in a thin sample of ``rows``, or of ``keys_like`` if that is a cheaper table
+    with the same keys. Only their entries in ``lookup`` are copied.
+    """
+    types = dict(rows.dtypes)
+    fingerprint = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in by))
+    sample = (rows if keys_like is None else keys_like).select(fingerprint.alias("key"))
+    sightings = sample.sample(min(_SIGHTINGS_OF_A_HOT_KEY / HOT_KEY_ROWS, 1.0), seed=1)
+    common = sightings.groupBy("key").count().where(f"count >= {_SIGHTINGS_OF_A_HOT_KEY}")
+    hot = [row.key for row in common.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    if not hot:
+        return join_groups(rows, lookup, by, how)
+
+    salts = F.when(fingerprint.isin(hot), task_count(rows.sparkSession)).otherwise(1)
+    # The partition number tells exact copies apart, and is the same when a task is recomputed.
+    salted = rows.withColumn("_salt", random_bucket(salts, 1, F.spark_partition_id(), "*"))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_groups(salted, copied, [*by, "_salt"], how).drop("_salt")
+
+
+def join_stored(
+    rows: DataFrame, lookup: DataFrame, key: str, keys_like: DataFrame | None = None
+) -> DataFrame:
+    """Left-join columns of a stored table with a unique ``key``, broadcasting it if it is small."""
+    files = lookup.inputFiles()
+    if files and files_within(rows.sparkSession, files, BROADCAST_FILE_BYTES):
+        added = [name for name in lookup.columns if name != key]
+        return rows.join(F.broadcast(lookup), key, "left").select(*rows.columns, *added)
+    return salted_join(rows, lookup.where(F.col(key).isNotNull()), [key], "left", keys_like)
+
+
 def attach_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
     """Give each row the columns of its group's one row in ``figures``; other rows are left out.
 
     Spark cannot foresee the size of an aggregate and would shuffle ``rows`` to meet it. So the
-    figures are computed first and broadcast if they prove small. Otherwise both sides are
-    shuffled, and adaptive execution splits the hot groups.
+    figures are computed first, and broadcast if they prove small.
     """
     if not by:
         only = figures.first()
@@ -38,6 +86,6 @@ def attach_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> Da
         }
         return rows.withColumns(values).where(F.lit(only is not None))
     head = figures.limit(BROADCAST_ROWS + 1).toArrow()
-    if head.num_rows <= BROADCAST_ROWS and head.nbytes <= BROADCAST_BYTES:
-        figures = F.broadcast(rows.sparkSession.createDataFrame(head, figures.schema))
-    return join_groups(rows, figures, by)
+    if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
+        return salted_join(rows, figures, by)
+    return join_groups(rows, F.broadcast(rows.sparkSession.createDataFrame(head, figures.schema)), by)

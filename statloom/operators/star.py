@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statloom.operators.joins import join_stored, salted_join
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -18,16 +20,16 @@ class Dimension:
     name: str
 
 
-def add_names(facts: DataFrame, *dimensions: Dimension) -> DataFrame:
-    """Append each dimension's name. A fact whose code is unknown stays, with a null name.
+def add_names(rows: DataFrame, *dimensions: Dimension, facts: DataFrame | None = None) -> DataFrame:
+    """Append each dimension's name. A row whose code is unknown stays, with a null name.
 
-    There is no join hint, because a dimension may grow with the facts. Spark broadcasts it when
-    its files are small enough, and otherwise shuffles and splits hot codes adaptively.
+    If ``rows`` are derived from stored ``facts``, those are the cheaper place to look for hot codes.
     """
+    keys_like = rows if facts is None else facts
     for dimension in dimensions:
         names = dimension.table.select(dimension.code, dimension.name)
-        facts = facts.join(names, dimension.code, "left").select(*facts.columns, dimension.name)
-    return facts
+        rows = join_stored(rows, names, dimension.code, keys_like)
+    return rows
 
 
 def facts_named(facts: DataFrame, dimension: Dimension, *names: str) -> DataFrame:
@@ -68,11 +70,11 @@ def audit_facts(
         .agg((F.min(value) < F.max(value)).alias("_conflict"))
         .where("_conflict")
     )
-    rows = rows.join(conflicts, list(key), "left")
+    rows = salted_join(rows, conflicts, key, "left", keys_like=facts)
     flags = {}
     for label, dimension in dimensions.items():
         known = dimension.table.select(dimension.code, F.lit(True).alias(f"_known_{label}"))
-        rows = rows.join(known, dimension.code, "left")
+        rows = join_stored(rows, known, dimension.code, keys_like=facts)
         is_unknown = F.col(dimension.code).isNotNull() & F.col(f"_known_{label}").isNull()
         flags[f"unknown_{label}"] = is_unknown
     flags["null_value"] = F.col(value).isNull()

@@ -140,7 +140,7 @@ def element_averages(
     means = add_names(star.facts, star.elements).groupBy(*keys).agg(
         decimal_mean("value").alias("average_value")
     )
-    return add_names(means, star.areas, star.items).select(*keys, "area", "item", "average_value")
+    return star.name_area_and_item(means).select(*keys, "area", "item", "average_value")
 
 
 def yearly_pivot(
@@ -150,7 +150,7 @@ def yearly_pivot(
     star = load_star(spark, data_dir).narrowed_to(area_code, item_code)
     keys = [*_SERIES, "year"]
     pivoted = pivot_sums(add_names(star.facts, star.elements), keys, "element", PIVOT_CELLS, "value")
-    return add_names(pivoted, star.areas, star.items).select(*keys, "area", "item", *PIVOT_CELLS)
+    return star.name_area_and_item(pivoted).select(*keys, "area", "item", *PIVOT_CELLS)
 
 
 def figure_percentiles(
@@ -167,6 +167,6 @@ def figure_percentiles(
 def _extreme_years(star: ProductionStar, element: str, order: Column, years: int) -> DataFrame:
     figures = facts_named(star.facts, star.elements, element)
     chosen = top_per_group(figures, _SERIES, [order, "year", "unit"], years)
-    return add_names(chosen, star.areas, star.items).select(
+    return star.name_area_and_item(chosen).select(
         *_SERIES, "place", "area", "item", "year", "value", "unit"
     )

@@ -7,7 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.operators.star import Dimension
+from statloom.operators.star import Dimension, add_names
 from statloom.sources.tables import read_table
 
 FACT_SCHEMA = (
@@ -47,6 +47,10 @@ class ProductionStar:
                 facts = facts.where(F.col(column) == code)
         return replace(self, facts=facts)
 
+    def name_area_and_item(self, report: DataFrame) -> DataFrame:
+        """Append the area and item names to rows that were derived from the facts."""
+        return add_names(report, self.areas, self.items, facts=self.facts)
+
 
 def load_star(spark: SparkSession, data_dir: str) -> ProductionStar:
     """Open the five production tables."""

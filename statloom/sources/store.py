@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from statloom.runtime import in_parallel, new_folder
 from statloom.sources.delimited import delimited_writer
+from statloom.sources.filesystem import OwnFolders, exists, list_folder
 from statloom.sources.tables import literal_table
 
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
@@ -40,9 +41,9 @@ class TableStore:
     def versions(self, name: str) -> list[Version]:
         """The completed writes of a table, oldest first."""
         folder = f"{self.root}/{name}"
-        matches = filter(None, map(_VERSION_NAME.fullmatch, _list_folder(self.spark, folder)))
+        matches = filter(None, map(_VERSION_NAME.fullmatch, list_folder(self.spark, folder)))
         written = (Version(int(match[1]), f"{folder}/{match[0]}") for match in matches)
-        return sorted(v for v in written if _exists(self.spark, f"{v.path}/_SUCCESS"))
+        return sorted(v for v in written if exists(self.spark, f"{v.path}/_SUCCESS"))
 
     def location(self, name: str) -> str:
         """The folder that holds the current content of a table or export."""
@@ -99,7 +100,7 @@ class MergedTable:
         self._schema = schema
         self._shard = F.lit(shard).cast("int").alias("shard")
         self._combine = combine
-        self._written: list[str] = []
+        self._own_versions = OwnFolders(store.spark)
 
     def read(self) -> DataFrame:
         """The current rows; none before the first merge."""
@@ -120,14 +121,15 @@ class MergedTable:
         merged = self._combine(changes.unionByName(stored))
         writer = merged.select("*", self._shard).write.format("parquet").partitionBy("shard")
         path = self.store.publish(self.name, writer, batch_id)
-        self._discard_own_versions(in_use=before.values())
-        self._written.append(path)
+        # The table as it was before this merge stays readable for those still scanning it.
+        self._own_versions.remove_all_but(shard.rpartition("/")[0] for shard in before.values())
+        self._own_versions.add(path)
         return True
 
     def _current_shards(self) -> dict[int, str]:
         shards = {}
         for version in self.store.versions(self.name):
-            for entry in _list_folder(self.store.spark, version.path):
+            for entry in list_folder(self.store.spark, version.path):
                 if entry.startswith("shard="):
                     shards[int(entry.removeprefix("shard="))] = f"{version.path}/{entry}"
         return shards
@@ -142,29 +144,3 @@ class MergedTable:
         if not folders:
             return literal_table(spark, [], self._schema)
         return spark.read.schema(self._schema).parquet(*folders)
-
-    def _discard_own_versions(self, in_use: Iterable[str]) -> None:
-        """Remove versions that this object wrote and that were superseded before the last merge."""
-        needed = {shard.rpartition("/")[0] for shard in in_use}
-        for path in set(self._written) - needed:
-            filesystem, folder = _locate(self.store.spark, path)
-            filesystem.delete(folder, True)
-            self._written.remove(path)
-
-
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system that serves ``path``, and the path in its terms."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    filesystem, located = _locate(spark, path)
-    return filesystem.exists(located)
-
-
-def _list_folder(spark: SparkSession, path: str) -> list[str]:
-    filesystem, folder = _locate(spark, path)
-    if not filesystem.exists(folder):
-        return []
-    return [status.getPath().getName() for status in filesystem.listStatus(folder)]

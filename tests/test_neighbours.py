@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from statloom.models import neighbour_search, neighbours
+from statloom.operators import joins
 from tests.brute_force import distances
 from tests.support import assert_same_rows
 
@@ -22,6 +23,7 @@ def tiny_tasks(monkeypatch):
     monkeypatch.setattr(neighbour_search, "MAX_POINTS_PER_TASK", 90)
     monkeypatch.setattr(neighbour_search, "MAX_CANDIDATES_PER_TASK", 1_000)
     monkeypatch.setattr(neighbours, "COPIES_PER_BATCH", 50)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 1)
 
 
 def cloud(size: int, seed: int, first_id: int) -> list[tuple]:
@@ -29,7 +31,7 @@ def cloud(size: int, seed: int, first_id: int) -> list[tuple]:
     chance = np.random.default_rng(seed)
     points = chance.normal(size=(size, 3))
     points[: size // 4] = chance.integers(-2, 3, size=(size // 4, 3))
-    points[size // 4 : size // 3] = 0.25
+    points[size // 4 : size // 2] = 0.25
     points[-3:] *= 50
     labels = chance.choice(["a", "b", "B"], size).tolist()
     return [(first_id + i, *point, labels[i]) for i, point in enumerate(points.tolist())]
@@ -55,15 +57,21 @@ def test_neighbours_with_ties(table, training_rows, k):
     assert_same_rows(found, expected)
 
 
-def test_votes(table):
-    train, test = cloud(1500, 3, 0), cloud(150, 4, 5000)
+@pytest.mark.parametrize(
+    ("training_rows", "k", "listed"),
+    [(1500, 6, 256), (1500, 6, 2), (1500, 70, 1), (5, 10, 1)],
+    ids=["listed", "narrowed", "narrowed twice", "fewer than k"],
+)
+def test_votes(table, monkeypatch, training_rows, k, listed):
+    monkeypatch.setattr(neighbour_search, "MAX_LISTED_VOTERS", listed)
+    train, test = cloud(training_rows, 3, 0), cloud(150, 4, 5000)
     expected = []
-    for row, near in all_pairs(test, train, 6):
+    for row, near in all_pairs(test, train, k):
         votes = Counter(other[4] for other, _, _ in near)
         winner = max(sorted(votes), key=votes.get)
         expected.append((*row, winner, votes[winner], len(near), max(d for _, d, _ in near)))
     found = neighbours.classify_by_neighbours(
-        table(SCHEMA, test), table(SCHEMA, train), "id", AXES, "label", ["B", "a", "b"], 6
+        table(SCHEMA, test), table(SCHEMA, train), "id", AXES, "label", ["B", "a", "b"], k
     )
     assert_same_rows(found, expected)
 
