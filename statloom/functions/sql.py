@@ -18,7 +18,7 @@ def quoted(name: str) -> str:
 def sql_string(text: str) -> str:
     """``text`` as a SQL expression that means the same in Spark and in standard SQL.
 
-    Spark would take a backslash for an escape and ``${...}`` for a variable, so those are spelt out.
+    Spark takes a backslash for an escape and ``${...}`` for a variable, so those are spelt out.
     """
     literal = "'" + text.replace("'", "''") + "'"
     spelt_out = re.sub(r"\\|\$(?=\{)", lambda match: f"' || chr({ord(match[0])}) || '", literal)

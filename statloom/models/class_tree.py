@@ -23,7 +23,7 @@ from statloom.runtime import in_parallel
 from statloom.sources.store import TableStore
 from statloom.sources.tables import literal_table
 
-SPLIT_CANDIDATES = 64
+SPLIT_CANDIDATES = 32
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,9 @@ class ClassTree:
         """
         is_complete = all_present(self.encoding.features)
         scored = self.model.transform(df.withColumn("features", tree_features(self.encoding)))
-        shares = scored.withColumn("probability", F.when(is_complete, vector_to_array(F.col("_shares"))))
+        shares = scored.withColumn(
+            "probability", F.when(is_complete, vector_to_array(F.col("_shares")))
+        )
         return shares.select(
             *df.columns,
             F.when(is_complete, F.col("_leaf").cast("bigint")).alias("leaf"),
@@ -117,7 +119,9 @@ def tune_class_tree(
 
     found = dict(zip(fits, in_parallel(training.spark, held_out_accuracy, fits)))
     accuracy = {
-        (depth, size): [found[size, fold][depth] if fold in parts else None for fold in range(folds)]
+        (depth, size): [
+            found[size, fold][depth] if fold in parts else None for fold in range(folds)
+        ]
         for depth, size in product(depths, leaf_sizes)
     }
     scores = GridScores("max_depth int, min_leaf_rows int", accuracy)
@@ -141,7 +145,9 @@ def accuracy_by_depth(
     return {depth: count / total for depth, count in zip(depths, correct)}
 
 
-def _verdicts_above_leaves(spark: SparkSession, tree: ClassTree, depths: Sequence[int]) -> np.ndarray:
+def _verdicts_above_leaves(
+    spark: SparkSession, tree: ClassTree, depths: Sequence[int]
+) -> np.ndarray:
     """For each depth and leaf, the class predicted by the leaf's ancestor at that depth."""
     columns = tree_nodes(spark, tree.model).select("id", "prediction", "leftChild", "rightChild")
     _, verdict, left, right = (c.to_numpy() for c in columns.toArrow().sort_by("id").columns)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.hashing import random_share
-from statloom.models.geometry import squared_distances
+from statloom.models.geometry import nearest, squared_distances
 from statloom.models.kmeans import Clustering, PointTables, fit_kmeans_per_table, group_sums
 from statloom.models.passes import NumericTable, as_matrix
 from statloom.runtime import task_count
@@ -34,7 +34,9 @@ def centre_table(points: PointTables, fits: Iterable[Clustering]) -> DataFrame:
     return literal_table(points.rows.sparkSession, rows, schema)
 
 
-def silhouette_table(points: PointTables, fits: Mapping[int, Clustering], seed: int = 1) -> DataFrame:
+def silhouette_table(
+    points: PointTables, fits: Mapping[int, Clustering], seed: int = 1
+) -> DataFrame:
     """The centres for each ``k`` above 1, with its mean ``silhouette`` and the ``best`` marked."""
     several = {k: fit for k, fit in fits.items() if k > 1}
     widths = mean_silhouettes(points, several, seed)
@@ -68,18 +70,18 @@ def mean_silhouettes(
 
     def sum_patches(block: np.ndarray) -> np.ndarray:
         weights, x = block[:, 1], block[:, 2:]
-        patch = squared_distances(x, landmarks).argmin(axis=1)
-        clusters = (squared_distances(own, x).argmin(axis=0) for own in centres)
-        return np.vstack(
-            [group_sums(x, weights, a, c * len(landmarks) + patch) for a, c in zip(anchors, clusters)]
-        )
+        patch = nearest(landmarks, x)
+        groups = (nearest(own, x) * len(landmarks) + patch for own in centres)
+        return np.vstack([group_sums(x, weights, *own) for own in zip(anchors, groups)])
 
-    sums = np.split(everything.total(sum_patches, 8 * _BLOCK_ROWS), np.cumsum([len(a) for a in anchors]))
+    sums = np.split(
+        everything.total(sum_patches, 8 * _BLOCK_ROWS), np.cumsum([len(a) for a in anchors])
+    )
     patches = [_Patches(part, a, len(landmarks)) for part, a in zip(sums, anchors)]
 
     def sum_widths(block: np.ndarray) -> np.ndarray:
         weights, x = block[:, 1], block[:, 2:]
-        clusters = (squared_distances(own, x).argmin(axis=0) for own in centres)
+        clusters = (nearest(own, x) for own in centres)
         return np.array([weights @ own.widths(x, c) for own, c in zip(patches, clusters)])
 
     totals = everything.total(sum_widths, _BLOCK_ROWS)

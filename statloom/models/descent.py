@@ -53,7 +53,7 @@ class Descent:
         self.trial = np.where((self._l1 > 0) & (trial * side <= 0), 0.0, trial)
 
     def _newton_step(self, slope: np.ndarray) -> np.ndarray:
-        """``slope`` divided by the curvature that the last steps showed along the moving weights."""
+        """``slope`` divided by the curvature that the last steps showed in the moving weights."""
         moving = slope != 0
         steps = [(step * moving, change * moving) for step, change in self._steps]
         steps = [(s, c, bend) for s, c in steps if (bend := np.vdot(s, c)) > 0]

@@ -75,7 +75,9 @@ def forest_importance(
         (name, share, errors[name] - errors[None] if errors else None)
         for name, share in zip(features, _impurity_shares(spark, forest))
     ]
-    report = literal_table(spark, rows, "predictor string, impurity_share double, mse_increase double")
+    report = literal_table(
+        spark, rows, "predictor string, impurity_share double, mse_increase double"
+    )
     report = with_places(report, [descending("impurity_share"), "predictor"], "impurity_place")
     return with_places(report, [descending("mse_increase"), "predictor"], "shuffle_place")
 
@@ -95,7 +97,7 @@ def _errors_when_shuffled(
     """The mean squared error with each feature shuffled, and under None with none.
 
     Rows are dealt into small random rings and borrow the value of the next row in their ring. That
-    is a random permutation of the column, made with one shuffle for all features and no global sort.
+    is a random permutation of the column, from one shuffle for all features and no global sort.
     """
     features = forest.encoding.features
     rings = min(max(math.ceil(df.count() / _SHUFFLE_GROUP_ROWS), 1), 2**31 - 1)

@@ -24,6 +24,11 @@ def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total
 
 
+def nearest(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The index of each point's nearest centre, the lowest on a tie."""
+    return squared_distances(centres, points).argmin(axis=0)
+
+
 @dataclass(frozen=True)
 class Cells:
     """Space halved ``depth`` times so that the cells hold about equally many points.
@@ -119,7 +124,9 @@ class PointIndex:
 
     def __init__(self, points: np.ndarray, k: int, cell_points: int):
         depth = Cells.depth_for(len(points), cell_points)
-        self._cells = Cells.divide(points[:: max(len(points) // Cells.sample_size(depth), 1)], depth)
+        self._cells = Cells.divide(
+            points[:: max(len(points) // Cells.sample_size(depth), 1)], depth
+        )
         located = self._cells.locate(points)
         self._k, self._points = k, points
         self._members = self._per_cell(np.arange(len(points)), located)
@@ -135,7 +142,7 @@ class PointIndex:
         return bounds
 
     def search(self, at: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        """Blocks of the query, point and squared distance of pairs that may be among the nearest."""
+        """In blocks, the query, point and squared distance of each possible neighbour."""
         for rows, members, squared, kth in self._compare(at, *self._boxes.within(at, bounds)):
             near = np.flatnonzero(squared <= np.minimum(kth, bounds[rows])[:, None])
             yield rows[near // len(members)], members[near % len(members)], squared.ravel()[near]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.hashing import random_share
 from statloom.functions.sql import quoted, sql_double
-from statloom.models.geometry import squared_distances
+from statloom.models.geometry import nearest, squared_distances
 from statloom.models.passes import NumericTable, as_matrix
 from statloom.operators.joins import attach_figures
 from statloom.operators.reshape import summarize
@@ -72,7 +72,7 @@ class PointTables:
 
 @dataclass(frozen=True)
 class Clustering:
-    """Centres, and the ``sizes``, ``means`` and summed squared ``errors`` of their nearest points."""
+    """Centres, and the ``sizes``, ``means`` and summed squared ``errors`` of their clusters."""
 
     columns: tuple[str, ...]
     centres: np.ndarray
@@ -173,7 +173,7 @@ def _seed_centres(
 def _cluster_sample(
     x: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
 ) -> tuple[float, np.ndarray]:
-    """One k-means++ start (Arthur and Vassilvitskii 2007), settled on the sample, with its error."""
+    """The error and centres of a k-means++ start (Arthur and Vassilvitskii 2007), once settled."""
     centres = x[[random.choice(len(x), p=weights / weights.sum())]]
     while len(centres) < k:
         pull = weights * squared_distances(centres, x).min(axis=0)
@@ -192,13 +192,14 @@ def _cluster_sample(
 def _sum_clusters(fits: Sequence[tuple[int, np.ndarray]], block: np.ndarray) -> np.ndarray:
     """:func:`_cluster_sums` of a block of rows for every fit, stacked."""
     tables = {table: np.asfortranarray(block[block[:, 0] == table]) for table in dict(fits)}
-    return np.vstack([_cluster_sums(tables[t][:, 2:], tables[t][:, 1], centres) for t, centres in fits])
+    return np.vstack(
+        [_cluster_sums(tables[t][:, 2:], tables[t][:, 1], centres) for t, centres in fits]
+    )
 
 
 def _cluster_sums(x: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Per centre, over its nearest points: total weight, squared distance and offset from it."""
-    nearest = squared_distances(centres, x).argmin(axis=0)
-    return group_sums(x, weights, centres, nearest)
+    return group_sums(x, weights, centres, nearest(centres, x))
 
 
 def group_sums(

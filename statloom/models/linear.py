@@ -50,6 +50,11 @@ class LinearModel:
     ss_total: float | None = None
     ss_error: float | None = None
 
+    @property
+    def df_model(self) -> int:
+        """The number of terms besides the intercept."""
+        return len(self.terms) - 1
+
     @property
     def df_error(self) -> int:
         """The residual degrees of freedom."""
@@ -131,9 +136,9 @@ def inference_table(spark: SparkSession, models: Mapping[str, LinearModel]) -> D
     """
     rows = []
     for name, model in models.items():
-        for i, term in enumerate(model.terms):
-            figures = (model.estimates[i], model.std_errors[i]) if model.std_errors else (None, None)
-            rows.append((name, term, *figures, model.df_error))
+        unknown = [None] * len(model.terms)
+        figures = (model.estimates, model.std_errors) if model.std_errors else (unknown, unknown)
+        rows += [(name, *row, model.df_error) for row in zip(model.terms, *figures)]
     schema = "model string, term string, estimate double, std_error double, freedom bigint"
     return (
         literal_table(spark, rows, schema)
@@ -150,7 +155,7 @@ def fit_statistics(df: DataFrame, models: Mapping[str, LinearModel]) -> DataFram
     """
     sums = literal_table(
         df.sparkSession,
-        [(name, m.n, len(m.terms) - 1, m.ss_total, m.ss_error, m.adj_r2) for name, m in models.items()],
+        [(name, m.n, m.df_model, m.ss_total, m.ss_error, m.adj_r2) for name, m in models.items()],
         "model string, n bigint, df_model int, ss_total double, ss_error double, adj_r2 double",
     )
     residuals = df.select(
@@ -193,8 +198,9 @@ def fit_linear_by_group(
     )
     for k in range(y):
         pivot = f"if({a[k, k]} > {_NEGLIGIBLE_VARIANCE} * {product[k, k]}, {a[k, k]}, NULL)"
+        below = [(i, j) for i, j in pairs if i > k]
         system = system.withColumns(
-            {a[i, j]: F.expr(f"{a[i, j]} - {a[k, i]} * {a[k, j]} / {pivot}") for i, j in pairs if i > k}
+            {a[i, j]: F.expr(f"{a[i, j]} - {a[k, i]} * {a[k, j]} / {pivot}") for i, j in below}
         )
     # What is left of the target's sum of squares is the error; a failed pivot has made it null.
     ss_error = a[y, y]

@@ -53,7 +53,9 @@ class LogisticModel:
             "_odds": odds,
             "probability": (f"_odds[{i}] / ({total})" for i in each),
         }
-        scored = df.withColumns({f"_{name}": self.encoding.code(name) for name in self.encoding.levels})
+        scored = df.withColumns(
+            {f"_{name}": self.encoding.code(name) for name in self.encoding.levels}
+        )
         for name, entries in steps.items():
             scored = scored.withColumn(name, F.expr(f"array({', '.join(entries)})"))
         predicted = likeliest_class(F.col("probability"), self.classes)
@@ -99,7 +101,7 @@ def tune_logistic(
     folds: int = 5,
     seed: int = 1,
 ) -> tuple[GridScores, LogisticModel]:
-    """Cross-validate every ``penalty`` and ``l1_share``, and refit the best on all training rows."""
+    """Cross-validate every ``penalty`` and ``l1_share``, and refit the best on all rows."""
     problem = _Problem(training, classes, folds, seed)
     settings = list(product(penalties, l1_shares))
     fits = [(*setting, fold) for setting in settings for fold in (*range(folds), _NO_FOLD)]

@@ -51,7 +51,9 @@ def group_moments(df: DataFrame, numbers: Sequence[str], by: Sequence[str] = ())
         for x, y in combinations_with_replacement(columns, 2)
     )
     rows = complete_rows(df, numbers)
-    found = summarize(rows, by, n="count(*)", means=f"array({means})", products=f"array({products})")
+    found = summarize(
+        rows, by, n="count(*)", means=f"array({means})", products=f"array({products})"
+    )
     return found.where("n > 0")
 
 

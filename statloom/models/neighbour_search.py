@@ -39,7 +39,7 @@ MAX_CANDIDATES_PER_TASK = 2_000_000
 MAX_LISTED_VOTERS = 256
 SHELLS = 32
 
-_CANDIDATE_SCHEMA = "query bigint, found array<struct<tag: bigint, weight: bigint, squared: double>>"
+_CANDIDATE_SCHEMA = "query bigint, found array<struct<tag bigint, weight bigint, squared double>>"
 
 
 def nearest_points(
@@ -74,7 +74,9 @@ def nearest_points(
     visits = materialize(planned)
     voters_in_doubt = k if pool_tags else 0
     while voters_in_doubt > MAX_LISTED_VOTERS:
-        counts = hosts.meet(visits, per_slice, search.count_shells, f"{visit_schema}, n array<bigint>")
+        counts = hosts.meet(
+            visits, per_slice, search.count_shells, f"{visit_schema}, n array<bigint>"
+        )
         sums = ", ".join(f"sum(n[{shell}])" for shell in range(SHELLS))
         totals = summarize(counts, counts.columns[:-1], n=f"array({sums})")
         visits = materialize(totals.mapInArrow(search.narrow_visits, visits.schema))
@@ -143,7 +145,9 @@ class _Hosts:
             for cell, visitors in visits.groupBy("cell").count().collect()
             if parts[cell]
         ]
-        layout = F.broadcast(literal_table(spark, splits, "cell long, slices int, parts int, met int"))
+        layout = F.broadcast(
+            literal_table(spark, splits, "cell long, slices int, parts int, met int")
+        )
         visitors = visits.join(layout, "cell").select(
             *visits.columns,
             random_bucket(F.col("slices"), 2, "query").alias("slice"),
@@ -153,13 +157,17 @@ class _Hosts:
             self._placed.join(layout, "cell")
             .withColumn("part", random_bucket(F.col("parts"), 3, "tag", *self.axes))
             .where("part < met")
-            .select(*self._placed.columns, "part", F.expr("explode(sequence(0, slices - 1)) AS slice"))
+            .select(
+                *self._placed.columns, "part", F.expr("explode(sequence(0, slices - 1)) AS slice")
+            )
         )
         keys = ["cell", "slice", "part"]
         left, right = (
             side.repartition(task_count(spark), *keys).groupBy(*keys) for side in (visitors, hosts)
         )
-        return left.cogroup(right).applyInArrow(lambda visiting, hosting: work(visiting, hosting), schema)
+        return left.cogroup(right).applyInArrow(
+            lambda visiting, hosting: work(visiting, hosting), schema
+        )
 
 
 @dataclass(frozen=True)

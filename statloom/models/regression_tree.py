@@ -182,18 +182,22 @@ def node_table(spark: SparkSession, tree: Node) -> DataFrame:
 def segment_table(spark: SparkSession, tree: Node) -> DataFrame:
     """Each leaf as a ``segment``, numbered by ascending mean, with the SQL ``rule`` of its rows."""
     rules = dict(_leaf_rules(tree, []))
-    rows = [(i, rules[leaf.number], leaf.n, leaf.mean) for i, leaf in enumerate(tree.leaves, start=1)]
+    rows = [
+        (i, rules[leaf.number], leaf.n, leaf.mean) for i, leaf in enumerate(tree.leaves, start=1)
+    ]
     return literal_table(spark, rows, "segment int, rule string, n bigint, mean double")
 
 
 def score_tree(df: DataFrame, tree: Node) -> DataFrame:
-    """Add each row's ``leaf``, numbered as in :func:`segment_table`, and its ``predicted`` value."""
+    """Add each row's ``leaf``, numbered by ascending mean, and its ``predicted`` value."""
     leaves = tree.leaves
     segment = tree.per_leaf(lambda leaf: leaves.index(leaf) + 1)
     return df.withColumns({"leaf": segment, "predicted": tree.prediction()})
 
 
-def _read_tree(saved: dict[int, Row], training: TrainingSet, centre: float, required: float) -> Node:
+def _read_tree(
+    saved: dict[int, Row], training: TrainingSet, centre: float, required: float
+) -> Node:
     """Rebuild the saved nodes from the root down, stopping at splits that remove too little."""
 
     def read(row: Row, number: int) -> Node:

@@ -49,8 +49,8 @@ class TrainingSet:
         if size == 0:
             raise ValueError("there are no rows to train on")
         tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / MAX_ROWS_PER_TASK))
-        laid_out = df.select(key, target, *features).repartition(tasks, key).sortWithinPartitions(key)
-        rows = materialize(laid_out)
+        needed = df.select(key, target, *features)
+        rows = materialize(needed.repartition(tasks, key).sortWithinPartitions(key))
         return cls(rows, size, key, target, FeatureEncoding.fit(rows, features, categories))
 
     @property
@@ -62,7 +62,7 @@ class TrainingSet:
         return random_bucket(folds, seed, self.key)
 
     def cross_validation(self, folds: int, seed: int) -> dict[int, tuple[TrainingSet, DataFrame]]:
-        """Per fold, the set without it and its own rows. Folds that leave either empty are absent."""
+        """Per fold, the set without it and its own rows, unless either would be empty."""
         fold = self.fold(folds, seed)
         rows = self.rows.coalesce(math.ceil(self.size / MIN_ROWS_PER_TASK))
         return {

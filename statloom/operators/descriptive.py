@@ -45,9 +45,8 @@ def numeric_summary(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     """:func:`centre_and_spread` together with the exact ``q1``, ``median`` and ``q3``."""
     keys = [*by, "variable"]
     quartiles = quantile_columns(stack_numbers(df, columns, by), "value", QUARTILES, keys)
-    return join_groups(centre_and_spread(df, columns, by), quartiles.drop("n"), keys, "left").select(
-        *keys, "n", "n_missing", "minimum", *QUARTILES, "maximum", "mean", "sd"
-    )
+    both = join_groups(centre_and_spread(df, columns, by), quartiles.drop("n"), keys, "left")
+    return both.select(*keys, "n", "n_missing", "minimum", *QUARTILES, "maximum", "mean", "sd")
 
 
 def moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -117,7 +116,9 @@ def extreme_values(df: DataFrame, columns: Sequence[str], key: str, k: int = 5)
     def both_sides(name: str) -> DataFrame:
         value = F.col("value")
         present = df.select(key, F.col(name).cast("double").alias("value")).where(value.isNotNull())
-        sides = {"low": top_rows(present, [value, key], k), "high": top_rows(present, [-value, key], k)}
+        sides = {
+            "low": top_rows(present, [value, key], k), "high": top_rows(present, [-value, key], k)
+        }
         return stack_results(sides, "side")
 
     stacked = stack_results({name: both_sides(name) for name in columns}, "variable")

@@ -43,7 +43,9 @@ class Bins:
     def locate(self, value: Column) -> Column:
         """The bin of a value within the range, from 1. The edges overrule a rounded quotient."""
         guess = F.floor((value - self.lowest) / self.width).cast("int")
-        passed = (value >= self.edge(guess)).cast("int") + (value >= self.edge(guess + 1)).cast("int")
+        passed = (value >= self.edge(guess)).cast("int") + (
+            value >= self.edge(guess + 1)
+        ).cast("int")
         return F.least(guess + passed, F.lit(self.count))
 
 
@@ -101,11 +103,15 @@ def kernel_density(df: DataFrame, value: str, points: int = 512) -> DataFrame:
     cells = (
         df.where(F.col(value).isNotNull())
         .groupBy(cell.alias("cell"))
-        .agg(F.count("*").alias("n"), F.least(F.greatest(F.avg(value), lowest), highest).alias("at"))
+        .agg(
+            F.count("*").alias("n"), F.least(F.greatest(F.avg(value), lowest), highest).alias("at")
+        )
     )
     nearest = F.round((F.col("at") - grid.lowest) / grid.width).cast("int")
     reach = math.ceil(min(_KERNEL_REACH * bandwidth / grid.width, points))
-    steps = F.sequence(F.greatest(nearest - reach, F.lit(0)), F.least(nearest + reach, F.lit(grid.count)))
+    steps = F.sequence(
+        F.greatest(nearest - reach, F.lit(0)), F.least(nearest + reach, F.lit(grid.count))
+    )
     z = (grid.edge(F.col("step")) - F.col("at")) / bandwidth
     weights = cells.withColumn("step", F.explode(steps)).select(
         "step", (F.col("n") * F.exp(-z * z / 2)).alias("weight")

@@ -116,5 +116,6 @@ class FeatureEncoding:
         return names
 
     def _code(self, category: str) -> str:
-        listed = f"CAST(array({', '.join(map(sql_string, self.levels[category]))}) AS array<string>)"
+        levels = ", ".join(map(sql_string, self.levels[category]))
+        listed = f"CAST(array({levels}) AS array<string>)"
         return f"int(array_position({listed}, string({quoted(category)})) - 1)"

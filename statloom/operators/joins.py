@@ -1,4 +1,4 @@
-"""Joins of many rows to a table with few rows per key: broadcast if it proves small, else salted."""
+"""Joins of many rows to a lookup table: broadcast if that proves small, and otherwise salted."""
 
 from __future__ import annotations
 
@@ -88,4 +88,6 @@ def attach_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> Da
     head = figures.limit(BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
         return salted_join(rows, figures, by)
-    return join_groups(rows, F.broadcast(rows.sparkSession.createDataFrame(head, figures.schema)), by)
+    return join_groups(
+        rows, F.broadcast(rows.sparkSession.createDataFrame(head, figures.schema)), by
+    )

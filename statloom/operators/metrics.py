@@ -39,7 +39,9 @@ def confusion_matrix(df: DataFrame, actual: str, predicted: str, labels: Sequenc
         matrix.withColumn("actual", F.explode(listed))
         .withColumn("support", support)
         .withColumn("predicted", F.explode(listed))
-        .select("actual", "predicted", count_of(F.col("predicted")).alias("n"), "support", "accuracy")
+        .select(
+            "actual", "predicted", count_of(F.col("predicted")).alias("n"), "support", "accuracy"
+        )
     )
 
 
@@ -65,4 +67,6 @@ def precision_recall(matrix: DataFrame) -> DataFrame:
     )
     precision = F.coalesce(F.try_divide("n_correct", "n_predicted"), F.lit(0.0))
     recall = F.coalesce(F.try_divide("n_correct", "n_actual"), F.lit(0.0))
-    return margins.withColumns({"precision": precision, "recall": recall, "gap": precision - recall})
+    return margins.withColumns(
+        {"precision": precision, "recall": recall, "gap": precision - recall}
+    )

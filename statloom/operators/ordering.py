@@ -63,7 +63,9 @@ def running_totals(
     ``order`` is ascending with nulls first and must tell the rows of a group apart. Null amounts
     count as 0. ``mark_last`` names an extra column that is true on each group's last row.
     """
-    placed = place_in_ranges(df, by, order, keys_like).withColumn("_piece", F.struct("_cut", "_range"))
+    placed = place_in_ranges(df, by, order, keys_like).withColumn(
+        "_piece", F.struct("_cut", "_range")
+    )
     sums = {f"_sum{i}": f"sum({amount})" for i, amount in enumerate(amounts.values())}
 
     # A range has at most three pieces: the groups cut by its two boundaries, and all the others.

@@ -33,4 +33,6 @@ def with_places(report: DataFrame, order: Sequence[str | Column], name: str = "p
     """
     entry = F.struct(F.struct(*order).alias("key"), F.struct(*report.columns).alias("row"))
     ordered = report.agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    return ordered.select(F.posexplode("entries")).select("col.row.*", (F.col("pos") + 1).alias(name))
+    return ordered.select(F.posexplode("entries")).select(
+        "col.row.*", (F.col("pos") + 1).alias(name)
+    )

@@ -27,7 +27,9 @@ def compound_prices(returns: DataFrame, series: Sequence[str], start: Column) ->
     amounts = {"cumulative_return": "log_return", "_day": "1"}
     totals = running_totals(days.distinct(), ["step"], amounts, series, keys_like=days)
     # Each series' first day also yields its opening row, which saves another pass over the returns.
-    is_opening = F.explode(F.when(F.col("_day") == 1, F.lit([True, False])).otherwise(F.lit([False])))
+    is_opening = F.explode(
+        F.when(F.col("_day") == 1, F.lit([True, False])).otherwise(F.lit([False]))
+    )
     path = totals.withColumn("_opening", is_opening).select(
         *series,
         *(
@@ -72,7 +74,9 @@ def span_yields(spans: DataFrame, series: Sequence[str], periods: int = TRADING_
     return spans.select(*series, "first_step", "final_step", *figures)
 
 
-def annual_yields(prices: DataFrame, series: Sequence[str], periods: int = TRADING_DAYS) -> DataFrame:
+def annual_yields(
+    prices: DataFrame, series: Sequence[str], periods: int = TRADING_DAYS
+) -> DataFrame:
     """Each series' first and final price and the annualized yield between them, without a sort."""
     spans = merge_spans(price_spans(prices, series), series)
     return span_yields(spans, series, periods).drop("first_step", "final_step")
@@ -117,7 +121,9 @@ def call_payoffs(outcomes: DataFrame, strike: float, by: Sequence[str] = ()) ->
     )
 
 
-def paired_win_rate(outcomes: DataFrame, side: str, first: str, second: str, pair: str) -> DataFrame:
+def paired_win_rate(
+    outcomes: DataFrame, side: str, first: str, second: str, pair: str
+) -> DataFrame:
     """How often the series on side ``first`` ends above its counterpart on side ``second``.
 
     Series are paired by the column ``pair``; one without a counterpart is left out.

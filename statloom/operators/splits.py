@@ -41,7 +41,9 @@ def split_ordered(df: DataFrame, order: Sequence[str | Column], fraction: float)
     if last is None:
         return _label(df, F.lit(False))
     (parts,) = last.at_rank.values()
-    return _label(df, key <= F.struct(*map(F.lit, parts)).cast(keys.schema.toNullable()[0].dataType))
+    return _label(
+        df, key <= F.struct(*map(F.lit, parts)).cast(keys.schema.toNullable()[0].dataType)
+    )
 
 
 def split_by_position(df: DataFrame, order: Sequence[str | Column], fraction: float) -> DataFrame:

@@ -23,7 +23,7 @@ class Dimension:
 def add_names(rows: DataFrame, *dimensions: Dimension, facts: DataFrame | None = None) -> DataFrame:
     """Append each dimension's name. A row whose code is unknown stays, with a null name.
 
-    If ``rows`` are derived from stored ``facts``, those are the cheaper place to look for hot codes.
+    If ``rows`` derive from stored ``facts``, those are the cheaper place to look for hot codes.
     """
     keys_like = rows if facts is None else facts
     for dimension in dimensions:
@@ -80,4 +80,6 @@ def audit_facts(
     flags["null_value"] = F.col(value).isNull()
     flags["extra_copy"] = F.col("copies") > 1
     flags["conflicting_value"] = F.col("_conflict").isNotNull()
-    return rows.select(*facts.columns, "copies", *(flag.alias(name) for name, flag in flags.items()))
+    return rows.select(
+        *facts.columns, "copies", *(flag.alias(name) for name, flag in flags.items())
+    )

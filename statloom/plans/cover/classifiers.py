@@ -10,7 +10,14 @@ from statloom.models.training import TrainingSet
 from statloom.models.tuning import GridScores
 from statloom.operators import metrics
 from statloom.operators.splits import train_and_test
-from statloom.plans.cover.tables import COVER_TYPES, KEY, LABEL, load_cells, split_cells, training_set
+from statloom.plans.cover.tables import (
+    COVER_TYPES,
+    KEY,
+    LABEL,
+    load_cells,
+    split_cells,
+    training_set,
+)
 from statloom.sources.store import TableStore
 
 # The settings of the untuned classifiers.
@@ -52,7 +59,7 @@ def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logistic_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The cross-validated accuracy of each penalty. The refitted best model's weights are stored."""
+    """The cross-validated accuracy of each penalty. The best is refitted and stored."""
     train, _ = _train_and_test(spark, data_dir)
     scores, model = tuned_logistic(training_set(train))
     TableStore(spark, output_dir).replace("logistic_weights", model.weight_table(spark))
@@ -68,7 +75,7 @@ def tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The cross-validated accuracy of each depth and leaf size. The refitted best tree is stored."""
+    """The cross-validated accuracy of each depth and leaf size. The best is refitted and stored."""
     train, _ = _train_and_test(spark, data_dir)
     scores, tree = tuned_tree(training_set(train))
     tree.save(TableStore(spark, output_dir), "cover_tree")

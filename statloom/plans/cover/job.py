@@ -31,7 +31,9 @@ def forest_cover_study(
     train, test = train_and_test(labelled)
     training = tables.training_set(train)
     (logistic_grid, logistic), (tree_grid, tree) = side_by_side(
-        spark, partial(classifiers.tuned_logistic, training), partial(classifiers.tuned_tree, training)
+        spark, partial(classifiers.tuned_logistic, training), partial(
+            classifiers.tuned_tree, training
+        )
     )
 
     tree_wins = tree_grid.best_accuracy > logistic_grid.best_accuracy

@@ -39,7 +39,9 @@ MIN_SALES_PER_MODEL = 10
 
 def numeric_candidates(houses: DataFrame) -> DataFrame:
     """Houses with every candidate as a number; the sale date counts days since 1970."""
-    return with_price_per_square_foot(houses).withColumn("lastsolddate", F.unix_date("lastsolddate"))
+    return with_price_per_square_foot(houses).withColumn(
+        "lastsolddate", F.unix_date("lastsolddate")
+    )
 
 
 def fit_appraisals(houses: DataFrame, designs: Mapping[str, Sequence[str]]) -> dict:
@@ -99,7 +101,9 @@ def appraisal_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.fit_statistics(houses, fit_appraisals(houses, DESIGNS))
 
 
-def estimated_appraisals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def estimated_appraisals(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the five-predictor model as a table, score all houses from it and export the result."""
     store = TableStore(spark, output_dir)
     houses = load_houses(spark, data_dir)

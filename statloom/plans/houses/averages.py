@@ -33,20 +33,26 @@ def sale_price_means(houses: DataFrame, by: Sequence[str]) -> DataFrame:
 def class_report(houses: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     """For each category, the mean of its measure per level and overall."""
     reports = {
-        category: class_means(houses, category, measure).select(F.lit(measure).alias("measure"), "*")
+        category: class_means(houses, category, measure).select(
+            F.lit(measure).alias("measure"), "*"
+        )
         for category, measure in measures.items()
     }
     return stack_results(reports, "category").withColumnRenamed("mean", "avg_price")
 
 
-def zipcode_averages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def zipcode_averages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the mean sale price of each zip code."""
     means = sale_price_means(load_houses(spark, data_dir), ["zipcode"])
     return TableStore(spark, output_dir).replace("zipcode_averages", means)
 
 
-def type_room_averages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the mean sale price by housing type and rooms, numbered with the largest homes first."""
+def type_room_averages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the mean sale price by housing type and rooms, numbered from the most rooms down."""
     means = materialize(sale_price_means(load_houses(spark, data_dir), TYPE_AND_ROOMS))
     numbered = number_rows(means, ["usecode", descending("totalrooms"), "bedrooms"], "position")
     return TableStore(spark, output_dir).replace("type_room_averages", numbered).orderBy("position")

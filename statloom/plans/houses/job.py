@@ -55,7 +55,9 @@ def house_price_study(
             "coefficients": partial(winner.coefficient_table, spark),
             "correlations": partial(rank_correlations, candidates, appraisal.CANDIDATES, APPRAISAL),
             "zipcode_averages": partial(averages.sale_price_means, houses, ["zipcode"]),
-            "type_room_averages": partial(averages.sale_price_means, houses, averages.TYPE_AND_ROOMS),
+            "type_room_averages": partial(
+                averages.sale_price_means, houses, averages.TYPE_AND_ROOMS
+            ),
             "class_averages": partial(averages.class_report, houses, averages.CLASS_MEASURES),
             "frequencies": partial(frequency_tables, houses, averages.COUNTED_COLUMNS),
         }

@@ -41,7 +41,9 @@ def field_errors(spark: SparkSession, data_dir: str, output_dir: str | None = No
     come from one stored verdict per line, so the text is parsed only once.
     """
     store = TableStore(spark, output_dir)
-    checked = check_fields(load_lines(spark, data_dir), "line", SALE_FIELDS, ["file_name", "line_no"])
+    checked = check_fields(
+        load_lines(spark, data_dir), "line", SALE_FIELDS, ["file_name", "line_no"]
+    )
     verdicts = store.replace("line_verdicts", checked)
     store.replace("unreadable_lines", verdicts.where(F.size("invalid") > 0).drop("missing"))
 

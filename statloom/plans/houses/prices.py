@@ -36,7 +36,9 @@ def extreme_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_location_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three tests of whether both prices are centred on zero, and on a million."""
     tests = significance.location_tests(load_houses(spark, data_dir), PRICES, SUPPOSED_CENTRES)
-    return tests.withColumns({"mu0": F.col("mu0").cast("bigint"), "t_p_value": F.round("t_p_value", 4)})
+    return tests.withColumns(
+        {"mu0": F.col("mu0").cast("bigint"), "t_p_value": F.round("t_p_value", 4)}
+    )
 
 
 def price_normality_tests(spark: SparkSession, data_dir: str) -> DataFrame:

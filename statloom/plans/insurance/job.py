@@ -46,19 +46,25 @@ def medical_cost_study(
         "Regression Tree": tree,
         "Random Forest": F.col("predicted"),
     }
-    errors = (F.bround(mean_squared_error(F.col(tables.TARGET), p), 4) for p in predictions.values())
+    errors = (
+        F.bround(mean_squared_error(F.col(tables.TARGET), p), 4) for p in predictions.values()
+    )
     test_rows, *mse = forest.score(test).agg(F.count("*"), *errors).first()
     rows = [
         (name, training.size, test_rows, mse[i], i == mse.index(min(mse)))
         for i, name in enumerate(predictions)
     ]
     schema = "model_type string, train_rows bigint, test_rows bigint, test_mse double"
-    return store.replace("model_comparison", literal_table(spark, rows, f"{schema}, recommended boolean"))
+    return store.replace(
+        "model_comparison", literal_table(spark, rows, f"{schema}, recommended boolean")
+    )
 
 
 def _study_regression(store: TableStore, training: TrainingSet) -> Column:
     model = fit_cost_regression(training.rows)
-    store.replace("coefficients", linear.inference_table(store.spark, {"costs": model}).drop("model"))
+    store.replace(
+        "coefficients", linear.inference_table(store.spark, {"costs": model}).drop("model")
+    )
     return model.prediction()
 
 
@@ -82,7 +88,9 @@ def _study_members(store: TableStore, members: DataFrame) -> None:
     store.replace_all(
         {
             "profile": partial(profile, members, tables.NUMBERS, tables.CATEGORIES),
-            "cluster_centres": lambda: cluster_count.centre_table(points, [clusters.fit_clusters(points)]),
+            "cluster_centres": lambda: cluster_count.centre_table(
+                points, [clusters.fit_clusters(points)]
+            ),
             "elbow_curve": partial(cluster_count.centre_table, points, fits.values()),
             "silhouette_curve": partial(cluster_count.silhouette_table, points, fits),
             "gap_curve": partial(cluster_count.gap_table, points, fits),

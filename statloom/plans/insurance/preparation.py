@@ -32,7 +32,9 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     members = usable_members(load_members(spark, data_dir))
     encoding = FeatureEncoding.fit(members, PREDICTORS, CATEGORIES, order="alphabet")
     codes = ((encoding.code(name) + 1).alias(f"{name}_code") for name in CATEGORIES)
-    return members.select(KEY, TARGET, *codes, encoding.with_indicators(drop_first=True).alias("features"))
+    return members.select(
+        KEY, TARGET, *codes, encoding.with_indicators(drop_first=True).alias("features")
+    )
 
 
 def exact_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,8 @@ def cost_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def cost_regression_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the traits explain costs at all: variance analysis and residual quartiles."""
     train, _ = train_and_test(split_members(load_members(spark, data_dir)))
-    return linear.fit_statistics(train, {"costs": fit_cost_regression(train)}).drop("model", "place")
+    statistics = linear.fit_statistics(train, {"costs": fit_cost_regression(train)})
+    return statistics.drop("model", "place")
 
 
 def cost_regression_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,9 @@ def tree_size_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     return regression_tree.cross_validate_sizes(training, grow_tree(training))
 
 
-def pruned_tree_scores(spark: SparkSession, data_dir: str, leaves: int = PRUNED_LEAVES) -> DataFrame:
+def pruned_tree_scores(
+    spark: SparkSession, data_dir: str, leaves: int = PRUNED_LEAVES
+) -> DataFrame:
     """Every usable member's leaf and prediction in the pruned tree."""
     members = split_members(load_members(spark, data_dir))
     train, _ = train_and_test(members)

@@ -31,7 +31,9 @@ def production_report(
         reports.element_averages,
         reports.yearly_pivot,
     )
-    steps = {step.__name__: partial(step, spark, data_dir, area_code, item_code) for step in on_slice}
+    steps = {
+        step.__name__: partial(step, spark, data_dir, area_code, item_code) for step in on_slice
+    }
     for step in (database.table_samples, reports.name_search, reports.name_lookup):
         steps[step.__name__] = partial(step, spark, data_dir)
 
@@ -41,7 +43,9 @@ def production_report(
         stored = store.replace_all(steps)
     finally:
         _remove_catalog_objects(spark, data_dir)
-    return stored["yearly_pivot"].select("area", "item", "year", *reports.PIVOT_CELLS).orderBy("year")
+    return stored["yearly_pivot"].select(
+        "area", "item", "year", *reports.PIVOT_CELLS
+    ).orderBy("year")
 
 
 def _remove_catalog_objects(spark: SparkSession, data_dir: str) -> None:

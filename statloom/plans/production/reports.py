@@ -149,7 +149,9 @@ def yearly_pivot(
     """Harvested area, production and yield in one row per area, item and year."""
     star = load_star(spark, data_dir).narrowed_to(area_code, item_code)
     keys = [*_SERIES, "year"]
-    pivoted = pivot_sums(add_names(star.facts, star.elements), keys, "element", PIVOT_CELLS, "value")
+    pivoted = pivot_sums(
+        add_names(star.facts, star.elements), keys, "element", PIVOT_CELLS, "value"
+    )
     return star.name_area_and_item(pivoted).select(*keys, "area", "item", *PIVOT_CELLS)
 
 

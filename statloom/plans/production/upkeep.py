@@ -27,10 +27,9 @@ def build_star(extract: DataFrame, output_dir: str | None = None) -> DataFrame:
     tables["facts"] = partial(drop_columns, extract, _NAMED_DIMENSIONS)
     stored = TableStore(extract.sparkSession, output_dir).replace_all(tables)
 
-    entries = {
-        name: fact_counts(stored["facts"], stored[name], f"{name}_code") for name in _NAMED_DIMENSIONS
-    }
-    units = fact_counts(stored["facts"], stored["unit"], "unit")
+    facts = stored["facts"]
+    entries = {name: fact_counts(facts, stored[name], f"{name}_code") for name in _NAMED_DIMENSIONS}
+    units = fact_counts(facts, stored["unit"], "unit")
     entries["unit"] = units.select(F.lit(None).cast("bigint"), "*")
     listed = {name: df.toDF("code", "name", "fact_rows") for name, df in entries.items()}
     return stack_results(listed, "dimension")
@@ -43,7 +42,9 @@ def integrity_check(spark: SparkSession, data_dir: str, output_dir: str | None =
     and its ``failed_checks``. Of equal rows, all but the first count as an extra copy.
     """
     star = load_star(spark, data_dir)
-    dimensions = {"area": star.areas, "item": star.items, "element": star.elements, "flag": star.flags}
+    dimensions = {
+        "area": star.areas, "item": star.items, "element": star.elements, "flag": star.flags
+    }
     audited = audit_facts(star.facts, FACT_KEY, "value", dimensions)
     kept = [*star.facts.columns, "copies"]
     checks = [name for name in audited.columns if name not in kept]
@@ -53,7 +54,9 @@ def integrity_check(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     def failures(check: str) -> Column:
         rows = F.col("copies") - int(check == "extra_copy")
-        return F.zeroifnull(F.sum(F.when(F.array_contains("failed_checks", check), rows))).alias(check)
+        return F.zeroifnull(
+            F.sum(F.when(F.array_contains("failed_checks", check), rows))
+        ).alias(check)
 
     counts = stored.agg(*map(failures, checks)).unpivot([], checks, "check_name", "failing_rows")
     return counts.withColumn("total_rows", star.facts.agg(F.count("*")).scalar())
@@ -72,7 +75,9 @@ def merge_revisions(
         "current_figures",
         FACT_SCHEMA,
         shard=F.floor(F.col("year") / 10),
-        combine=partial(latest_per_key, key=FACT_KEY, precedence=["loaded_at", "value", "unit", "flag"]),
+        combine=partial(
+            latest_per_key, key=FACT_KEY, precedence=["loaded_at", "value", "unit", "flag"]
+        ),
     )
     for load in loads:
         current.merge(load)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.operators.correlation import trend_lines
+from statloom.operators.reshape import summarize
 from statloom.operators.star import facts_named
 from statloom.plans.production.tables import AREA_HARVESTED, PRODUCTION, YIELD, load_star
 
@@ -26,17 +27,14 @@ def yield_check(spark: SparkSession, data_dir: str, tolerance: float = 1.0) -> D
     """
     star = load_star(spark, data_dir)
     facts = facts_named(star.facts, star.elements, YIELD, PRODUCTION, AREA_HARVESTED)
-    version = F.struct("loaded_at", "value")
-    latest = [
-        F.max(F.when((facts.element == element) & (facts.unit == unit), version))["value"].alias(name)
-        for name, (element, unit) in _HARVEST_FIGURES.items()
-    ]
+    latest = {
+        name: f"(max((loaded_at, value)) FILTER (WHERE element = '{of}' AND unit = '{unit}')).value"
+        for name, (of, unit) in _HARVEST_FIGURES.items()
+    }
     computed = F.try_divide(_KILOGRAMS_PER_TONNE * F.col("production"), "area_harvested")
     return (
-        facts.where(F.col("value").isNotNull())
-        .groupBy("area_code", "item_code", "year")
-        .agg(*latest)
-        .where(F.col("reported_yield").isNotNull())
+        summarize(facts.where("value IS NOT NULL"), ["area_code", "item_code", "year"], **latest)
+        .where("reported_yield IS NOT NULL")
         .withColumn("computed_yield", computed)
         .withColumn("agrees", F.abs(computed - F.col("reported_yield")) < tolerance)
     )

@@ -26,7 +26,9 @@ def stock_study(
 ) -> DataFrame:
     """Compound the returns into stored price paths, and report how each scenario turns out."""
     store = TableStore(spark, output_dir)
-    paths = store.replace("price_paths", outcomes.price_paths(spark, data_dir, start_prices, default_start))
+    paths = store.replace(
+        "price_paths", outcomes.price_paths(spark, data_dir, start_prices, default_start)
+    )
     endings = store.replace("series_yields", series.annual_yields(paths, SERIES))
     stored = store.replace_all(
         {

@@ -29,7 +29,9 @@ def register_tables(
     """Make Parquet tables of ``data_dir`` the tables of ``database``, without copying them."""
     create_database(spark, database)
     for name, schema in schemas.items():
-        _point_at(spark, f"{database}.{name}", table_path(data_dir, name), StructType.fromDDL(schema))
+        _point_at(
+            spark, f"{database}.{name}", table_path(data_dir, name), StructType.fromDDL(schema)
+        )
 
 
 def database_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:

@@ -34,7 +34,9 @@ def score_arriving_cells(
 
     cells = read_arrivals(spark, inbox, CELL_SCHEMA, files_per_batch)
     scored = ClassTree.load(store, _TREE).score(cells)
-    predictions = scored.select(KEY, LABEL, "predicted", F.array_max("probability").alias("confidence"))
+    predictions = scored.select(
+        KEY, LABEL, "predicted", F.array_max("probability").alias("confidence")
+    )
     folder = f"{store.root}/{_PREDICTIONS}"
     catch_up(predictions.writeStream.format("parquet").option("path", folder), store, _PREDICTIONS)
     return spark.read.schema(predictions.schema).parquet(folder)

@@ -18,7 +18,10 @@ _AVERAGE_SCHEMA = (
 
 
 def track_zipcode_averages(
-    spark: SparkSession, inbox: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Update the stored mean price and price per square foot of each zip code.
 

@@ -66,4 +66,6 @@ def _total_minutes(terms: DataFrame) -> DataFrame:
         *(F.sum(name).alias(name) for name in ("n", *_SUMS))
     )
     mean_pm, mean_estimate, mse = (F.col(name) / F.col("n") for name in _SUMS)
-    return totals.withColumns({"mean_pm": mean_pm, "mean_estimate": mean_estimate, "rmse": F.sqrt(mse)})
+    return totals.withColumns(
+        {"mean_pm": mean_pm, "mean_estimate": mean_estimate, "rmse": F.sqrt(mse)}
+    )

@@ -22,7 +22,10 @@ _SHARDS = 256
 
 
 def track_series_yields(
-    spark: SparkSession, inbox: str, output_dir: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    inbox: str,
+    output_dir: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Update the stored first price, final price and annualized yield of each series.
 

@@ -12,7 +12,8 @@ def test_a_job_runs_with_its_options(spark, awkward_dir, tmp_path, capsys):
     cli.main(["stocks", awkward_dir, str(tmp_path), "--start-prices", "A=7", "--above", "9.5"])
     assert "share_above_9_5" in capsys.readouterr().out
     openings = TableStore(spark, tmp_path).read("price_paths").where("step = 0")
-    assert {(row.scenario == "A", row.price) for row in openings.collect()} == {(True, 7), (False, 100)}
+    starts = {(row.scenario == "A", row.price) for row in openings.collect()}
+    assert starts == {(True, 7), (False, 100)}
 
 
 def test_a_job_must_be_named(capsys):

@@ -22,7 +22,9 @@ def unaided(spark):
 
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
 def test_a_hot_key_is_spread_even_if_its_rows_are_copies(unaided, hot_key):
-    rows = unaided.range(300_000, numPartitions=64).selectExpr(f"if(id % 2 = 0, {hot_key}, id) AS k")
+    rows = unaided.range(300_000, numPartitions=64).selectExpr(
+        f"if(id % 2 = 0, {hot_key}, id) AS k"
+    )
     lookup = unaided.range(1_000).selectExpr("int(nullif(id, 0)) AS k", "1 AS found")
     joined = joins.salted_join(rows, lookup, ["k"], "left")
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("found")).collect()

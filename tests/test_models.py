@@ -55,7 +55,9 @@ def test_models_without_a_unique_fit_report_nulls(spark):
 
 def test_stored_coefficients_are_matched_by_name(table):
     terms = [("b", 10.0), ("kind=x=1", 100.0), ("intercept", 0.5), ("a", 1.0)]
-    rows = table("kind string, b double, a double", [("x=1", 2, 3), ("new", 2, 3), ("new", None, 3)])
+    rows = table(
+        "kind string, b double, a double", [("x=1", 2, 3), ("new", 2, 3), ("new", None, 3)]
+    )
     scored = linear.score_from_table(rows, table("term string, estimate double", terms), "y")
     assert [row.y for row in scored.collect()] == [123.5, 23.5, None]
 
@@ -123,7 +125,9 @@ def test_classifiers_cope_with_a_handful_of_rows_of_one_class(table):
         class_tree.tune_class_tree(training, CLASSES, [2], [1]),
     ):
         assert scores.best_accuracy == 1
-        assert_same_rows(model.score(unseen).select("predicted", "probability"), [(2, [0, 1, 0, 0])])
+        assert_same_rows(
+            model.score(unseen).select("predicted", "probability"), [(2, [0, 1, 0, 0])]
+        )
     with pytest.raises(ValueError, match="no rows"):
         TrainingSet.prepare(df.limit(0), "id", "y", ["c"], ["c"])
 
@@ -144,10 +148,8 @@ def test_a_regression_tree_grows_as_deep_as_its_gains_allow(spark):
     stripes = spark.range(200).selectExpr("id", "id div 20 AS x", "double(id div 20 % 2) AS y")
     tree = regression_tree.grow_tree(TrainingSet.prepare(stripes, "id", "y", ["x"]))
     assert len(tree.leaves) == 10 and tree.error == pytest.approx(0)
-    level = TrainingSet.prepare(stripes.where("y = 1"), "id", "y", ["x"])
-    assert_same_rows(
-        regression_tree.segment_table(spark, regression_tree.grow_tree(level)), [(1, "TRUE", 100, 1.0)]
-    )
+    stump = regression_tree.grow_tree(TrainingSet.prepare(stripes.where("y = 1"), "id", "y", ["x"]))
+    assert_same_rows(regression_tree.segment_table(spark, stump), [(1, "TRUE", 100, 1.0)])
 
 
 def test_rules_quote_their_levels(spark, table):
@@ -182,7 +184,9 @@ def test_there_are_no_more_clusters_than_different_points(table):
     df = table("x double, y double", [(0, 5)] * 50 + [(1, 5), (9, 5)])
     points = PointTables.of(df, ["x", "y"], "x")
     fits = fit_kmeans(points, range(1, 11))
-    assert {k: fit.sizes.tolist() for k, fit in fits.items()} == {1: [52], 2: [51, 1], 3: [50, 1, 1]}
+    assert {k: fit.sizes.tolist() for k, fit in fits.items()} == {
+        1: [52], 2: [51, 1], 3: [50, 1, 1]
+    }
     assert [row.k for row in cluster_count.gap_table(points, fits).collect()] == [1, 2]
     assert cluster_count.mean_silhouettes(points, {3: fits[3]}) == {3: pytest.approx(50 / 52)}
     assert cluster_count.silhouette_table(points, {1: fits[1]}).isEmpty()

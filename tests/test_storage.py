@@ -35,7 +35,9 @@ def test_a_table_can_be_replaced_by_a_result_of_itself(spark, store):
 def test_a_failed_write_leaves_the_last_table(spark, store):
     store.replace("numbers", spark.range(3))
     with pytest.raises(Exception, match="stop"):
-        store.replace("numbers", spark.range(9).selectExpr("if(id > 7, raise_error('stop'), id) id"))
+        store.replace(
+            "numbers", spark.range(9).selectExpr("if(id > 7, raise_error('stop'), id) id")
+        )
     assert store.read("numbers").count() == 3
     with pytest.raises(LookupError):
         store.read("other")
@@ -72,7 +74,9 @@ def test_a_merge_rewrites_only_its_shards_and_removes_only_its_own_versions(stor
 def test_catalog_tables_are_replaced_but_managed_ones_are_refused(spark, store):
     catalog.create_database(spark, "sandbox")
     catalog.create_table_as(spark.range(3), "sandbox.numbers", store)
-    catalog.create_table_as(spark.table("sandbox.numbers").where("id > 0"), "sandbox.numbers", store)
+    catalog.create_table_as(
+        spark.table("sandbox.numbers").where("id > 0"), "sandbox.numbers", store
+    )
     assert_same_rows(catalog.database_tables(spark, "sandbox")["numbers"], [(1,), (2,)])
 
     spark.range(1).write.saveAsTable("sandbox.managed")

@@ -87,7 +87,8 @@ def test_cells_are_scored_once_by_the_stored_tree(spark, awkward_dir, tmp_path):
     scored = cells.merge(result.drop("cover_type").toPandas(), on="cell_id", validate="one_to_one")
     incomplete = scored[list(FEATURES)].isna().any(axis=1)
     assert len(scored) == len(cells)
-    assert scored.predicted.isna().equals(incomplete) and scored.confidence.isna().equals(incomplete)
+    assert scored.predicted.isna().equals(incomplete)
+    assert scored.confidence.isna().equals(incomplete)
     assert scored.groupby(list(FEATURES)).confidence.nunique().max() == 1
     known = scored.dropna()
     commonest = known.cover_type.value_counts(normalize=True).max()
