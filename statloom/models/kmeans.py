@@ -80,6 +80,12 @@ class Clustering:
     means: np.ndarray
     errors: np.ndarray
 
+    @classmethod
+    def of_nothing(cls, columns: Sequence[str]) -> Clustering:
+        """The clustering of a table without points."""
+        no_points, no_figures = np.empty((0, len(columns))), np.empty(0)
+        return cls(tuple(columns), no_points, no_figures, no_points, no_figures)
+
     @property
     def wss(self) -> float:
         """The within-cluster sum of squares."""
@@ -87,15 +93,17 @@ class Clustering:
 
     def assign(self, df: DataFrame) -> DataFrame:
         """Add each row's ``cluster``, from 1, and its ``distance`` from that cluster's mean."""
-        to_centres = F.array(*map(self._squared_distance, self.centres))
-        to_means = F.array(*map(self._squared_distance, self.means))
-        nearest = F.array_position(to_centres, F.array_min(to_centres)).cast("int")
-        clustered = df.withColumn("cluster", nearest)
+        to_centres, to_means = map(self._squared_distances, (self.centres, self.means))
+        closest = F.array_position(to_centres, F.array_min(to_centres)).cast("int")
+        clustered = df.withColumn("cluster", closest)
         return clustered.withColumn("distance", F.sqrt(F.element_at(to_means, F.col("cluster"))))
 
-    def _squared_distance(self, point: np.ndarray) -> Column:
-        offsets = (f"{quoted(name)} - {sql_double(at)}" for name, at in zip(self.columns, point))
-        return F.expr(" + ".join(f"pow({offset}, 2)" for offset in offsets))
+    def _squared_distances(self, points: np.ndarray) -> Column:
+        def to(point: np.ndarray) -> str:
+            offsets = (f"{quoted(x)} - {sql_double(at)}" for x, at in zip(self.columns, point))
+            return " + ".join(f"pow({offset}, 2)" for offset in offsets)
+
+        return F.expr(f"CAST(array({', '.join(map(to, points))}) AS array<double>)")
 
 
 def fit_kmeans(points: PointTables, ks: Sequence[int], **settings) -> dict[int, Clustering]:

@@ -1,53 +1,65 @@
-"""Running totals, row numbers and order statistics that never sort a whole group in one task.
+"""Running totals, row numbers and order statistics that never sort a large group in one task.
 
-A plain window puts each group into one task. Here the combined order of (group, sort key) is first
-cut into ranges of about equal size, so a huge group spans many tasks and small groups share one.
-Windows run within a range, and only one line of totals per range crosses a boundary.
+A plain window puts each group into one task. Here a sample first shows which groups are large, and
+those are cut along their sort order into pieces of about equal size. Windows run within a piece,
+and only one line of totals per piece crosses a boundary.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from statloom.functions.sql import quoted
-from statloom.operators.joins import attach_figures
+from statloom.operators.joins import attach_figures, join_groups
 from statloom.operators.reshape import summarize
 from statloom.runtime import task_count
 
-RANGES_PER_TASK = 4
-MAX_RANGES = 32_768
-MIN_RANGE_ROWS = 1_024
-SAMPLES_PER_RANGE = 32
+MAX_PIECES = 32_768
+MAX_SAMPLE_SHARE = 1 / 32
 
+# Spark generates no code for much wider rows, and would then copy the boundaries into every row.
+MAX_COLUMNS = 80
 
-def place_in_ranges(
+
+def cut_into_pieces(
     df: DataFrame,
     by: Sequence[str],
     order: Sequence[str | Column],
+    pieces_per_task: int = 4,
+    samples_per_piece: int = 32,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add each row's ``_range`` in the ascending order of ``by`` and ``order``, and its ``_cut``.
+    """Add ``_cut``, a number for each large group, and ``_piece``, which rises along its ``order``.
 
-    ``_cut`` identifies the row's group if that may continue in a neighbouring range, and is null
-    otherwise. The boundaries are sampled from ``df``, or from ``keys_like`` if that is a cheaper
-    table with similar keys. They only balance the work: any boundaries give the same results. Being
-    constants in the plan, they also stay the same when a lost task is recomputed.
+    Both are null for the rows of small groups. The boundaries are sampled from ``df``, or from
+    ``keys_like`` if that is a cheaper table with similar keys. They only balance the work: any
+    boundaries give the same results. Being constants in the plan, they also stay the same when a
+    lost task is recomputed.
     """
-    key = F.struct(_as_struct(by or [F.lit(0)]).alias("group"), _as_struct(order).alias("order"))
-    edges, count = _sample_edges((df if keys_like is None else keys_like).select(key.alias("key")))
-    placed = df.withColumns({"_key": key, "_edges": edges, "_passed": F.lit(0)})
+    if len(df.columns) > MAX_COLUMNS:
+        raise ValueError(f"select at most {MAX_COLUMNS} columns to rank, and join the others back")
+    key = F.struct(*order) if len(order) > 1 else F.coalesce(*order)
+    keys = (df if keys_like is None else keys_like).select(*by, key.alias("_key"))
+    pieces = min(task_count(df.sparkSession) * pieces_per_task, MAX_PIECES)
+    edges, most = _sample_edges(keys, by, pieces, samples_per_piece)
+
+    placed = df.withColumns({"_key": key, "_passed": F.lit(0)})
+    if by:
+        placed = join_groups(placed, F.broadcast(edges), by, "left")
+    else:
+        placed = placed.withColumns({"_edges": edges.select("_edges").scalar(), "_cut": F.lit(0)})
     # A binary search, unrolled so that it stays within generated code.
-    for bit in reversed(range(count.bit_length())):
+    for bit in reversed(range(most.bit_length())):
         step = f"if(get(_edges, _passed + {2**bit - 1}) <= _key, {2**bit}, 0)"
         placed = placed.withColumn("_passed", F.expr(f"_passed + {step}"))
-    is_cut = "_key.group IN (get(_edges, _passed - 1).group, get(_edges, _passed).group)"
     # The generator keeps the optimizer from copying the whole search into filters on its result.
-    found = f"inline(array(struct(_passed, if({is_cut}, _key.group, NULL)))) AS (_range, _cut)"
-    return placed.selectExpr(*map(quoted, df.columns), found)
+    result = "stack(1, _cut, _cut + _passed) AS (_cut, _piece)"
+    return placed.selectExpr(*map(quoted, df.columns), result)
 
 
 def running_totals(
@@ -63,33 +75,27 @@ def running_totals(
     ``order`` is ascending with nulls first and must tell the rows of a group apart. Null amounts
     count as 0. ``mark_last`` names an extra column that is true on each group's last row.
     """
-    placed = place_in_ranges(df, by, order, keys_like).withColumn(
-        "_piece", F.struct("_cut", "_range")
-    )
+    placed = cut_into_pieces(df, by, order, keys_like=keys_like)
     sums = {f"_sum{i}": f"sum({amount})" for i, amount in enumerate(amounts.values())}
 
-    # A range has at most three pieces: the groups cut by its two boundaries, and all the others.
-    across = Window.partitionBy("_piece._cut").orderBy("_piece._range")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    has_next = F.lead(F.lit(True), 1, False)
-    carry = F.struct(
-        *(F.sum(name).over(earlier).alias(name) for name in sums),
-        has_next.over(across).alias("continues"),
-    )
-    carries = summarize(placed, ["_piece"], **sums).select(
-        "_piece", F.when(F.isnotnull("_piece._cut"), carry).alias("_carry")
+    across = "PARTITION BY _cut ORDER BY _piece"
+    earlier = f"{across} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    carries = summarize(placed, ["_cut", "_piece"], **sums).selectExpr(
+        "_piece",
+        *(f"sum({part}) OVER ({earlier}) AS {part}" for part in sums),
+        f"lead(_piece) OVER ({across}) AS _next_piece",
     )
 
-    within = Window.partitionBy(*by, "_range").orderBy(*order)
+    within = Window.partitionBy(*by, "_piece").orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     added = [
-        (F.zeroifnull(f"_carry.{part}") + F.zeroifnull(F.expr(sums[part]).over(so_far))).alias(name)
+        (F.zeroifnull(part) + F.zeroifnull(F.expr(sums[part]).over(so_far))).alias(name)
         for name, part in zip(amounts, sums)
     ]
     if mark_last:
-        goes_on = has_next.over(within) | F.expr("_carry.continues <=> TRUE")
-        added.append((~goes_on).alias(mark_last))
-    return placed.join(F.broadcast(carries), "_piece").select(*df.columns, *added)
+        follower = F.coalesce(F.lead(F.lit(0)).over(within), "_next_piece")
+        added.append(follower.isNull().alias(mark_last))
+    return placed.join(F.broadcast(carries), "_piece", "left").select(*df.columns, *added)
 
 
 def number_rows(
@@ -111,45 +117,50 @@ def order_statistics(df: DataFrame, value: str, ranks: str, by: Sequence[str] =
     Each group with a value at one of them gets a row with ``n`` and ``at_rank``, a map from rank to
     value.
 
-    Counting the rows of each range shows which ranges hold a wanted rank. Only those are shuffled
-    and sorted, with equal values counted together.
+    Counting the rows of many small pieces shows which of them hold a wanted rank. Only those are
+    shuffled and sorted, with equal values counted together.
     """
     keys = [quoted(name) for name in by]
     rows = df.selectExpr(*keys, f"{quoted(value)} AS _value").where("_value IS NOT NULL")
-    placed = place_in_ranges(rows, by, ["_value"])
+    placed = cut_into_pieces(rows, by, ["_value"], pieces_per_task=256, samples_per_piece=8)
 
     group = f"PARTITION BY {', '.join([*keys, '_cut'])}"
-    sized = summarize(placed, [*by, "_cut", "_range"], _rows="count(*)").selectExpr(
-        "*",
-        f"sum(_rows) OVER ({group}) AS n",
-        f"sum(_rows) OVER ({group} ORDER BY _range) - _rows AS _before",
+    wanted = (
+        summarize(placed, [*by, "_cut", "_piece"], _rows="count(*)")
+        .selectExpr(
+            "*",
+            f"sum(_rows) OVER ({group}) AS n",
+            f"sum(_rows) OVER ({group} ORDER BY _piece) - _rows AS _before",
+        )
+        .selectExpr("*", f"filter({ranks}, r -> r - _before BETWEEN 1 AND _rows) AS _in")
+        .where("size(_in) > 0")
+        .selectExpr(*keys, "_piece", "n", "_before", "array_min(_in) _from", "array_max(_in) _to")
     )
-    inside = f"filter(array_distinct({ranks}), r -> r - _before BETWEEN 1 AND _rows) AS _ranks"
-    wanted = sized.selectExpr(*keys, "_range", "n", "_before", inside).where("size(_ranks) > 0")
 
-    in_range = f"PARTITION BY {', '.join([*keys, '_range'])} ORDER BY _value"
-    candidates = attach_figures(placed, wanted, [*by, "_range"])
+    piece = f"PARTITION BY {', '.join([*keys, '_piece'])} ORDER BY _value ROWS UNBOUNDED PRECEDING"
+    candidates = attach_figures(placed, wanted, [*by, "_piece"])
     hits = (
         summarize(candidates, [*wanted.columns, "_value"], _rows="count(*)")
-        .selectExpr("*", f"_before + sum(_rows) OVER ({in_range}) - _rows AS _below")
-        .selectExpr("*", "explode(_ranks) AS _rank")
+        .selectExpr("*", f"_before + sum(_rows) OVER ({piece}) - _rows AS _below")
+        .where("_below < _to AND _below + _rows >= _from")
+        .selectExpr("*", f"explode(array_distinct({ranks})) AS _rank")
         .where("_rank - _below BETWEEN 1 AND _rows")
     )
     return summarize(hits, [*by, "n"], at_rank="map_from_entries(collect_list((_rank, _value)))")
 
 
-def _sample_edges(keys: DataFrame) -> tuple[Column, int]:
-    """Range boundaries as a constant array, and their number, from a sample of bounded size."""
-    rows = keys.count()
-    tasks = task_count(keys.sparkSession)
-    ranges = min(tasks * RANGES_PER_TASK, MAX_RANGES, max(rows // MIN_RANGE_ROWS, 2))
-    sample = keys.sample(min(ranges * SAMPLES_PER_RANGE / max(rows, 1), 1.0), seed=1)
-    stride = max(min(SAMPLES_PER_RANGE, rows // ranges), 1)
-    edges = f"filter(sort_array(collect_list(key)), (key, i) -> (i + 1) % {stride} = 0)"
-    text, count = sample.selectExpr(f"to_json({edges})", f"size({edges})").collect()[0]
-    return F.sort_array(F.from_json(F.lit(text), ArrayType(keys.schema[0].dataType))), count
+def _sample_edges(
+    keys: DataFrame, by: Sequence[str], pieces: int, samples_per_piece: int
+) -> tuple[DataFrame, int]:
+    """Per large group its ``_edges`` and first piece number ``_cut``, and the most edges of any.
 
-
-def _as_struct(columns: Sequence[str | Column]) -> Column:
-    parts = (F.col(column) if isinstance(column, str) else column for column in columns)
-    return F.struct(*(part.alias(f"part{i}") for i, part in enumerate(parts)))
+    There are about ``pieces`` edges in all, however large the table is.
+    """
+    share = min(pieces * samples_per_piece / max(keys.count(), 1), MAX_SAMPLE_SHARE)
+    thinned = f"filter(sort_array(collect_list(_key)), (k, i) -> (i + 1) % {samples_per_piece} = 0)"
+    large = summarize(keys.sample(share, seed=1), by, _edges=thinned).where("size(_edges) > 0")
+    found = large.toArrow()
+    sizes = pc.list_value_length(found["_edges"]).to_numpy()
+    numbered = found.append_column("_cut", [np.cumsum(sizes + 1, dtype=np.int32) - (sizes + 1)])
+    edges = keys.sparkSession.createDataFrame(numbered, large.withColumn("_cut", F.lit(0)).schema)
+    return edges, int(sizes.max(initial=0))

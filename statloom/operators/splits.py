@@ -1,12 +1,11 @@
 """Repeatable train and test splits. Each adds a ``split`` column holding 'train' or 'test'.
 
-All depend on row keys alone, never on how the rows are stored or partitioned.
+All depend on a unique row key alone, never on how the rows are stored or partitioned.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -26,30 +25,18 @@ def split_random(df: DataFrame, key: str, fraction: float, seed: int = 1) -> Dat
 
 def split_exact(df: DataFrame, key: str, fraction: float, seed: int = 1) -> DataFrame:
     """Let a random ``fraction`` of the rows train, exactly, rounded down."""
-    return split_ordered(df, [seeded_digest(key, seed), key], fraction)
+    return _split_at_rank(df, seeded_digest(key, seed), fraction)
 
 
-def split_ordered(df: DataFrame, order: Sequence[str | Column], fraction: float) -> DataFrame:
-    """Let the first ``fraction`` of the rows train, rounded down; ``order`` tells rows apart.
+def split_ordered(df: DataFrame, key: str, fraction: float) -> DataFrame:
+    """Let the ``fraction`` of the rows with the lowest keys train, exactly, rounded down."""
+    return _split_at_rank(df, F.col(key), fraction)
 
-    Only the key of the last training row is looked up. The split is then a comparison with that
-    constant, so the rows themselves are neither sorted nor shuffled.
-    """
-    key = F.struct(*order)
-    keys = df.select(key.alias("key"))
-    last = order_statistics(keys, "key", f"array({_training_rows('n', fraction)})").first()
-    if last is None:
-        return _label(df, F.lit(False))
-    (parts,) = last.at_rank.values()
-    return _label(
-        df, key <= F.struct(*map(F.lit, parts)).cast(keys.schema.toNullable()[0].dataType)
-    )
 
-
-def split_by_position(df: DataFrame, order: Sequence[str | Column], fraction: float) -> DataFrame:
+def split_by_position(df: DataFrame, key: str, fraction: float) -> DataFrame:
     """The same split as :func:`split_ordered`, together with each row's ``position`` from 1."""
     trains = F.expr(f"position <= {_training_rows(df.count(), fraction)}")
-    return _label(number_rows(df, order, "position"), trains)
+    return _label(number_rows(df, [key], "position"), trains)
 
 
 def train_and_test(df: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -63,6 +50,19 @@ def split_sizes(df: DataFrame) -> DataFrame:
     return counts.unpivot([], [TRAIN, TEST], "split", "n")
 
 
+def _split_at_rank(df: DataFrame, order: Column, fraction: float) -> DataFrame:
+    """Look up the last training row's place in ``order``, and compare every row with it.
+
+    So the rows themselves are neither sorted nor shuffled.
+    """
+    rank = f"array({_training_rows('n', fraction)})"
+    found = order_statistics(df.select(order.alias("place")), "place", rank).collect()
+    if not found:
+        return _label(df, F.lit(False))
+    (last,) = found[0].at_rank.values()
+    return _label(df, order <= last)
+
+
 def _label(df: DataFrame, trains: Column) -> DataFrame:
     return df.withColumn("split", F.when(trains, TRAIN).otherwise(TEST))
 

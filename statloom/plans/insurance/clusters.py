@@ -31,7 +31,7 @@ def fit_clusters(points: PointTables, k: int = CLUSTERS) -> Clustering:
     """The best of many starts; with fewer than ``k`` different points, each is a cluster."""
     k = min(k, points.rows.count())
     if k == 0:
-        raise ValueError("there are no members to cluster")
+        return Clustering.of_nothing(points.columns)
     return fit_kmeans(points, [k], starts=STARTS, finalists=STARTS, tolerance=_FINAL_TOLERANCE)[k]
 
 

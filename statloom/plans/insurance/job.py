@@ -50,10 +50,9 @@ def medical_cost_study(
         F.bround(mean_squared_error(F.col(tables.TARGET), p), 4) for p in predictions.values()
     )
     test_rows, *mse = forest.score(test).agg(F.count("*"), *errors).first()
-    rows = [
-        (name, training.size, test_rows, mse[i], i == mse.index(min(mse)))
-        for i, name in enumerate(predictions)
-    ]
+    known = {name: error for name, error in zip(predictions, mse) if error is not None}
+    best = min(known, key=known.get, default=None)
+    rows = [(name, training.size, test_rows, known.get(name), name == best) for name in predictions]
     schema = "model_type string, train_rows bigint, test_rows bigint, test_mse double"
     return store.replace(
         "model_comparison", literal_table(spark, rows, f"{schema}, recommended boolean")

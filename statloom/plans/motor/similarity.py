@@ -33,8 +33,8 @@ PREDICTOR_SETS = {
 
 def scaled_sets(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The training and test readings, with all predictors scaled to the same range."""
-    scaled = min_max_scale(readings, PREDICTOR_SETS[7])
-    return train_and_test(split_ordered(scaled, [KEY], TRAINING_SHARE))
+    scaled = min_max_scale(readings, PREDICTOR_SETS[7], constant=0.0)
+    return train_and_test(split_ordered(scaled, KEY, TRAINING_SHARE))
 
 
 @dataclass(frozen=True)
@@ -75,7 +75,7 @@ def scaled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ordered_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's position in order of arrival, and whether it trains or tests."""
-    return split_by_position(load_readings(spark, data_dir).select(KEY), [KEY], TRAINING_SHARE)
+    return split_by_position(load_readings(spark, data_dir).select(KEY), KEY, TRAINING_SHARE)
 
 
 def similar_readings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -46,6 +46,6 @@ def table(spark):
 
 
 @pytest.fixture
-def narrow_ranges(monkeypatch):
-    """Cuts even a few rows into many ranges, so that groups straddle boundaries."""
-    monkeypatch.setattr(ordering, "MIN_RANGE_ROWS", 4)
+def small_pieces(monkeypatch):
+    """Cuts even groups of a few dozen rows into pieces, as a large table's groups would be."""
+    monkeypatch.setattr(ordering, "MAX_SAMPLE_SHARE", 1.0)

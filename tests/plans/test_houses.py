@@ -31,7 +31,7 @@ def ranked_candidates(houses: pd.DataFrame) -> list[str]:
     return sorted(appraisal.CANDIDATES, key=lambda name: -abs(houses[name].corr(houses.zestimate)))
 
 
-def test_location_tests(spark, awkward_dir, houses, narrow_ranges):
+def test_location_tests(spark, awkward_dir, houses, small_pieces):
     expected = []
     for name in PRICES:
         for centre in prices.SUPPOSED_CENTRES:
@@ -44,7 +44,7 @@ def test_location_tests(spark, awkward_dir, houses, narrow_ranges):
     assert_same_rows(prices.price_location_tests(spark, awkward_dir), expected)
 
 
-def test_normality_tests(spark, awkward_dir, houses, narrow_ranges):
+def test_normality_tests(spark, awkward_dir, houses, small_pieces):
     expected = []
     for name in PRICES:
         x = houses[name].dropna().sort_values()
@@ -57,7 +57,7 @@ def test_normality_tests(spark, awkward_dir, houses, narrow_ranges):
     assert_same_rows(prices.price_normality_tests(spark, awkward_dir), expected)
 
 
-def test_normal_probability_plot(spark, awkward_dir, houses, narrow_ranges):
+def test_normal_probability_plot(spark, awkward_dir, houses, small_pieces):
     scores = {percent: NormalDist().inv_cdf(percent / 100) for percent in range(1, 100)}
     expected = [
         (name, percent, z, x.quantile(percent / 100), x.mean() + z * x.std())

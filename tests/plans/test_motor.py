@@ -5,12 +5,13 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from statloom.models import neighbour_search
 from statloom.plans import plain_sql
 from statloom.plans.motor import description, regression, similarity
 from statloom.plans.motor.job import motor_study
-from statloom.plans.motor.tables import MEASURES, YOKE
+from statloom.plans.motor.tables import MEASURES, YOKE, load_readings
 from tests.brute_force import LeastSquares, distances
 from tests.support import assert_same_rows, read_pandas, run_sql
 
@@ -68,6 +69,13 @@ def test_approximate_neighbours_are_mostly_the_true_ones(spark, medium_dir, monk
     assert np.mean(true_distances <= np.sort(between)[rows, 9]) >= 0.9
 
 
+def test_a_constant_predictor_adds_no_distance(spark, awkward_dir, tmp_path):
+    readings = load_readings(spark, awkward_dir).withColumn("coolant", F.lit(0.3))
+    readings.write.parquet(str(tmp_path / "motor_readings.parquet"))
+    expected = run_sql(tmp_path, plain_sql(similarity.yoke_predictions))
+    assert_same_rows(similarity.yoke_predictions(spark, tmp_path), expected)
+
+
 def test_the_study_recommends_the_best_of_each_family(spark, awkward_dir, fits, tmp_path):
     matrices = run_sql(awkward_dir, plain_sql(similarity.yoke_confusion))
     scores = {

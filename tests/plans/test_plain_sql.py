@@ -30,7 +30,7 @@ def test_every_statement_belongs_to_a_query():
 
 
 @pytest.mark.parametrize("query", queries_with_sql(), ids=lambda query: query.__name__)
-def test_query_agrees_with_plain_sql(spark, awkward_dir, narrow_ranges, query):
+def test_query_agrees_with_plain_sql(spark, awkward_dir, small_pieces, query):
     result = query(spark, awkward_dir)
     database = connect(awkward_dir)
     expected = database.sql(plans.plain_sql(query))

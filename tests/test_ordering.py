@@ -1,4 +1,4 @@
-"""Running totals, quantiles and splits, with groups that straddle many range boundaries."""
+"""Running totals, quantiles and splits, with groups that are cut into many pieces."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from statloom.operators import joins, ordering, quantiles, splits
 from tests.support import assert_same_rows
 
-pytestmark = pytest.mark.usefixtures("narrow_ranges")
+pytestmark = pytest.mark.usefixtures("small_pieces")
 
 SCHEMA = "id bigint, g string, x double"
 
@@ -58,9 +58,9 @@ def test_row_numbers_in_mixed_directions(table, rows):
     assert_same_rows(found, [(*row, n) for n, row in enumerate(ordered, start=1)])
 
 
-def test_a_hot_group_is_spread_over_many_ranges(spark):
+def test_a_hot_group_is_cut_into_many_pieces(spark):
     df = spark.range(60_000).selectExpr("id", "if(id % 3 = 0, -1, id % 500) AS g")
-    sizes = ordering.place_in_ranges(df, ["g"], ["id"]).groupBy("_range").count()
+    sizes = ordering.cut_into_pieces(df, ["g"], ["id"]).groupBy("g", "_piece").count()
     assert sizes.agg(F.max("count")).first()[0] < 60_000 / 15
 
 
@@ -97,7 +97,7 @@ def test_splits_have_exact_sizes(spark, size, fraction, training):
     df = spark.range(size)
     expected = [("train", training), ("test", size - training)]
     assert_same_rows(splits.split_sizes(splits.split_exact(df, "id", fraction)), expected)
-    train, _ = splits.train_and_test(splits.split_ordered(df, ["id"], fraction))
+    train, _ = splits.train_and_test(splits.split_ordered(df, "id", fraction))
     assert sorted(row.id for row in train.collect()) == list(range(training))
 
 
