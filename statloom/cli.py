@@ -36,12 +36,15 @@ def build_parser() -> argparse.ArgumentParser:
     production = command("production", production_report)
     production.add_argument("--area-code", type=int, help="the area to report on")
     production.add_argument("--item-code", type=int, help="the item to report on")
-    command("houses", house_price_study)
-    command("motor", motor_study)
-    for name, job in (("insurance", medical_cost_study), ("cover", forest_cover_study)):
-        command(name, job).add_argument(
-            "--delimited", action="store_true", help="read text files with a header, not Parquet"
-        )
+    houses = command("houses", house_price_study)
+    motor = command("motor", motor_study)
+    motor.add_argument("--voters", type=int, help="the number of neighbours that vote")
+    insurance = command("insurance", medical_cost_study)
+    cover = command("cover", forest_cover_study)
+    cover.add_argument("--depths", type=int, nargs="+", help="the tree depths to try")
+    cover.add_argument("--leaf-sizes", type=int, nargs="+", help="the minimum leaf sizes to try")
+    for study in (houses, insurance, cover):
+        study.add_argument("--delimited", action="store_true", help="read text files, not Parquet")
     stocks = command("stocks", stock_study)
     stocks.add_argument("--start-prices", type=_prices, help="per scenario, such as A=120,B=95")
     stocks.add_argument("--above", type=float, help="the target price")

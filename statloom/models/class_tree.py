@@ -19,7 +19,6 @@ from statloom.models.tree_nodes import tree_nodes
 from statloom.models.tuning import GridScores
 from statloom.operators.encoding import FeatureEncoding
 from statloom.operators.reshape import all_present
-from statloom.runtime import in_parallel
 from statloom.sources.store import TableStore
 from statloom.sources.tables import literal_table
 
@@ -117,7 +116,7 @@ def tune_class_tree(
         tree = fit_class_tree(rest, classes, max(depths), leaf_size, seed)
         return accuracy_by_depth(tree, held_out, training.target, depths)
 
-    found = dict(zip(fits, in_parallel(training.spark, held_out_accuracy, fits)))
+    found = dict(zip(fits, training.run_fits(held_out_accuracy, fits)))
     accuracy = {
         (depth, size): [
             found[size, fold][depth] if fold in parts else None for fold in range(folds)

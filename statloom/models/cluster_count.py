@@ -15,7 +15,7 @@ from statloom.functions.hashing import random_share
 from statloom.models.geometry import nearest, squared_distances
 from statloom.models.kmeans import Clustering, PointTables, fit_kmeans_per_table, group_sums
 from statloom.models.passes import NumericTable, as_matrix
-from statloom.runtime import task_count
+from statloom.runtime import tasks_for
 from statloom.sources.tables import literal_table
 
 LANDMARKS = 400
@@ -153,5 +153,5 @@ def uniform_tables(points: PointTables, draws: int, seed: int) -> PointTables:
         for name, (lowest, highest) in zip(points.columns, limits)
     ]
     table = F.expr(f"int(id div {size})").alias("table")
-    numbers = spark.range(size * draws, numPartitions=task_count(spark))
+    numbers = spark.range(size * draws, numPartitions=tasks_for(spark, size * draws))
     return replace(points, rows=numbers.select(table, F.lit(1).alias("weight"), *coordinates))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 from dataclasses import dataclass
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
@@ -16,10 +17,12 @@ from statloom.operators.encoding import FeatureEncoding
 from statloom.operators.metrics import mean_squared_error
 from statloom.operators.ordering import descending
 from statloom.operators.ranking import with_places
-from statloom.runtime import task_count
+from statloom.operators.reshape import union_all
+from statloom.runtime import in_parallel, tasks_for
 from statloom.sources.tables import literal_table
 
 SPLIT_CANDIDATES = 32
+GROVE_TREES = 64
 
 # Values are shuffled within random groups of about this many rows.
 _SHUFFLE_GROUP_ROWS = 256
@@ -27,15 +30,19 @@ _SHUFFLE_GROUP_ROWS = 256
 
 @dataclass(frozen=True)
 class Forest:
-    """A fitted forest with the encoding that it was fitted to."""
+    """Independently fitted groves of trees, with the encoding that they were fitted to."""
 
-    model: RandomForestRegressionModel
+    groves: tuple[RandomForestRegressionModel, ...]
     encoding: FeatureEncoding
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add the mean of the trees' predictions as ``predicted`` to null-free rows."""
-        scored = self.model.transform(df.withColumn("features", tree_features(self.encoding)))
-        return scored.select(*df.columns, F.col("prediction").alias("predicted", metadata={}))
+        scored = df.withColumn("features", tree_features(self.encoding))
+        for grove in self.groves:
+            scored = grove.transform(scored)
+        sizes = {grove.getPredictionCol(): grove.getNumTrees for grove in self.groves}
+        total = " + ".join(f"{column} * {trees}" for column, trees in sizes.items())
+        return scored.select(*df.columns, F.expr(f"({total}) / {sum(sizes.values())} AS predicted"))
 
 
 def fit_forest(
@@ -45,19 +52,28 @@ def fit_forest(
     min_leaf_rows: int = 5,
     seed: int = 1,
 ) -> Forest:
-    """Fit bootstrapped squared-error trees that try a third of the predictors at each split."""
-    tried = max(len(training.encoding.features) // 3, 1)
-    learner = RandomForestRegressor(
-        numTrees=trees,
-        featureSubsetStrategy=str(tried),
-        maxDepth=max_depth,
-        minInstancesPerNode=min_leaf_rows,
-        maxBins=training.tree_bins(SPLIT_CANDIDATES),
-        cacheNodeIds=True,
-        seed=seed,
-    )
-    label = F.col(training.target).cast("double").alias("label")
-    return Forest(learner.fit(training.tree_input(label)), training.encoding)
+    """Fit bootstrapped squared-error trees that try a third of the predictors at each split.
+
+    Spark keeps a bootstrap weight for every row and tree, and a histogram for every open node.
+    Growing the trees in groves keeps both small, and is about twice as fast.
+    """
+    examples = training.shared().tree_input(F.col(training.target).cast("double").alias("label"))
+
+    def fit_grove(first_tree: int) -> RandomForestRegressionModel:
+        learner = RandomForestRegressor(
+            numTrees=min(GROVE_TREES, trees - first_tree),
+            featureSubsetStrategy=str(max(len(training.encoding.features) // 3, 1)),
+            maxDepth=max_depth,
+            minInstancesPerNode=min_leaf_rows,
+            maxBins=training.tree_bins(SPLIT_CANDIDATES),
+            cacheNodeIds=True,
+            seed=random.Random(f"{seed}:{first_tree}").getrandbits(31),
+            predictionCol=f"_grove{first_tree}",
+        )
+        return learner.fit(examples)
+
+    groves = training.run_fits(fit_grove, range(0, trees, GROVE_TREES))
+    return Forest(tuple(groves), training.encoding)
 
 
 def forest_importance(
@@ -84,7 +100,8 @@ def forest_importance(
 
 def _impurity_shares(spark: SparkSession, forest: Forest) -> list[float]:
     """Each feature's share of the error removed. Spark's own figure weighs all trees equally."""
-    splits = forest_nodes(spark, forest.model).where("leftChild >= 0")
+    nodes = in_parallel(spark, lambda grove: forest_nodes(spark, grove), forest.groves)
+    splits = union_all(nodes).where("leftChild >= 0")
     totals = splits.groupBy("split.featureIndex").agg(F.expr("sum(gain * rawCount)"))
     removed = dict(totals.collect())
     everything = sum(removed.values()) or 1.0
@@ -100,7 +117,8 @@ def _errors_when_shuffled(
     is a random permutation of the column, from one shuffle for all features and no global sort.
     """
     features = forest.encoding.features
-    rings = min(max(math.ceil(df.count() / _SHUFFLE_GROUP_ROWS), 1), 2**31 - 1)
+    size = df.count()
+    rings = min(max(math.ceil(size / _SHUFFLE_GROUP_ROWS), 1), 2**31 - 1)
     dealt = df.withColumn("_ring", random_bucket(rings, seed, key))
     ring = Window.partitionBy("_ring").orderBy(random_share(seed + 1, key), key)
     own = F.struct(*features)
@@ -110,7 +128,7 @@ def _errors_when_shuffled(
         for name in features
     }
     variants = (
-        dealt.repartition(task_count(df.sparkSession), "_ring")
+        dealt.repartition(tasks_for(df.sparkSession, size * len(features)), "_ring")
         .withColumn("_borrowed", borrowed)
         .withColumn("_shuffled", F.explode(F.lit([None, *features])))
         .withColumns(swapped)

@@ -21,7 +21,7 @@ from statloom.models.geometry import nearest, squared_distances
 from statloom.models.passes import NumericTable, as_matrix
 from statloom.operators.joins import attach_figures
 from statloom.operators.reshape import summarize
-from statloom.runtime import materialize, task_count
+from statloom.runtime import materialize, tasks_for
 
 SAMPLE_POINTS = 3_000
 MAX_ITERATIONS = 100
@@ -44,7 +44,7 @@ class PointTables:
         """The null-free points of ``df`` as table 0, with equal points merged into a weight."""
         points = df.groupBy(*(F.col(name).cast("double").alias(name) for name in columns)).count()
         rows = points.select(F.lit(0).alias("table"), F.col("count").alias("weight"), *columns)
-        spread = rows.repartition(task_count(df.sparkSession), *columns)
+        spread = rows.repartition(tasks_for(df.sparkSession, df.count()), *columns)
         return cls(materialize(spread), tuple(columns), order_by)
 
     def sample(self, size: int, seed: int) -> DataFrame:
@@ -171,7 +171,7 @@ def _seed_centres(
     found = (
         points.sample(SAMPLE_POINTS, seed)
         .withColumn("k", F.explode(F.lit(list(ks))))
-        .repartition(task_count(points.rows.sparkSession), "table", "k")
+        .repartition(tasks_for(points.rows.sparkSession, SAMPLE_POINTS), "table", "k")
         .groupBy("table", "k")
         .applyInArrow(best_starts, "table int, centres array<array<double>>")
     )

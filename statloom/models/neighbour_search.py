@@ -162,9 +162,8 @@ class _Hosts:
             )
         )
         keys = ["cell", "slice", "part"]
-        left, right = (
-            side.repartition(task_count(spark), *keys).groupBy(*keys) for side in (visitors, hosts)
-        )
+        tasks = min(task_count(spark), 1 + sum(2 * slices * met for _, slices, _, met in splits))
+        left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (visitors, hosts))
         return left.cogroup(right).applyInArrow(
             lambda visiting, hosting: work(visiting, hosting), schema
         )

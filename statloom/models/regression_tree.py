@@ -1,7 +1,7 @@
 """Regression trees with cost-complexity pruning (Breiman et al. 1984).
 
 Spark grows the tree. As every split must remove a fixed share of the root's error, the result has
-few nodes (at most 101 leaves for 1%), so it is pruned as a value and applied as a CASE expression.
+few nodes (at most 101 leaves for 1%), so it is pruned as a value and applied as a SQL expression.
 """
 
 from __future__ import annotations
@@ -14,10 +14,9 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.functions.sql import sql_string
+from statloom.functions.sql import quoted, sql_double, sql_string
 from statloom.models.training import TrainingSet
 from statloom.models.tree_nodes import tree_nodes
-from statloom.runtime import in_parallel
 from statloom.sources.tables import literal_table
 
 SPLIT_CANDIDATES = 512
@@ -34,17 +33,13 @@ class Split:
     threshold: float | None = None
     left_levels: tuple[str, ...] | None = None
 
-    def goes_left(self) -> Column:
-        if self.left_levels is None:
-            return F.col(self.feature) <= self.threshold
-        return F.col(self.feature).cast("string").isin(*self.left_levels)
-
     def rule(self, left: bool) -> str:
         """The SQL condition of the rows on one side."""
+        name = self.feature if self.feature.isidentifier() else quoted(self.feature)
         if self.left_levels is None:
-            return f"{self.feature} {'<=' if left else '>'} {self.threshold!r}"
+            return f"{name} {'<=' if left else '>'} {self.threshold!r}"
         levels = ", ".join(map(sql_string, self.left_levels))
-        return f"{self.feature} {'IN' if left else 'NOT IN'} ({levels})"
+        return f"{name} {'IN' if left else 'NOT IN'} ({levels})"
 
 
 @dataclass(frozen=True)
@@ -78,16 +73,16 @@ class Node:
         """The summed squared training error of the subtree."""
         return sum(leaf.sse for leaf in self.leaves)
 
-    def per_leaf(self, value: Callable[[Node], object]) -> Column:
-        """``value`` of the leaf that a row falls into. An unseen level goes right."""
+    def per_leaf(self, value: Callable[[Node], str]) -> str:
+        """SQL for the ``value`` of the leaf that a row falls into. An unseen level goes right."""
         if not self.split:
-            return F.lit(value(self))
+            return value(self)
         left, right = (child.per_leaf(value) for child in self.children)
-        return F.when(self.split.goes_left(), left).otherwise(right)
+        return f"if({self.split.rule(left=True)}, {left}, {right})"
 
     def prediction(self) -> Column:
         """The mean training target of a row's leaf."""
-        return self.per_leaf(lambda leaf: leaf.mean)
+        return F.expr(self.per_leaf(lambda leaf: sql_double(leaf.mean)))
 
 
 def grow_tree(
@@ -143,20 +138,21 @@ def cross_validate_sizes(
 ) -> DataFrame:
     """Per size in the pruning sequence of ``tree``: its training and cross-validated error.
 
-    Each fold is scored by a tree that ``grow`` makes without it, at all sizes in one scan.
-    ``best`` marks the lowest ``cv_sse``, with ties to fewer leaves.
+    Each fold is scored by a tree that ``grow`` makes without it, pruned to the nearest size that
+    it offers. ``best`` marks the lowest ``cv_sse``; ties go to fewer leaves.
     """
     subtrees = pruning_sequence(tree)[::-1]
     sizes = [len(subtree.leaves) for subtree in subtrees]
 
     def held_out_errors(part: tuple[TrainingSet, DataFrame]) -> Row:
         rest, held_out = part
-        grown = grow(rest)
-        misses = [prune_to(grown, size).prediction() - F.col(training.target) for size in sizes]
-        return held_out.agg(*(F.sum(miss * miss) for miss in misses)).first()
+        available = pruning_sequence(grow(rest))
+        nearest = (min(available, key=lambda own: abs(len(own.leaves) - size)) for size in sizes)
+        misses = (own.prediction() - F.col(training.target) for own in nearest)
+        return held_out.agg(*(F.sum(miss**2) for miss in misses)).first()
 
     parts = training.cross_validation(folds, seed).values()
-    errors = in_parallel(training.spark, held_out_errors, parts)
+    errors = training.run_fits(held_out_errors, parts)
     totals = [math.fsum(fold[i] for fold in errors) for i in range(len(sizes))]
     best = totals.index(min(totals))
     rows = [(sizes[i], subtree.error, totals[i], i == best) for i, subtree in enumerate(subtrees)]
@@ -191,7 +187,7 @@ def segment_table(spark: SparkSession, tree: Node) -> DataFrame:
 def score_tree(df: DataFrame, tree: Node) -> DataFrame:
     """Add each row's ``leaf``, numbered by ascending mean, and its ``predicted`` value."""
     leaves = tree.leaves
-    segment = tree.per_leaf(lambda leaf: leaves.index(leaf) + 1)
+    segment = F.expr(tree.per_leaf(lambda leaf: str(leaves.index(leaf) + 1)))
     return df.withColumns({"leaf": segment, "predicted": tree.prediction()})
 
 

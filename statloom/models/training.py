@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml.functions import array_to_vector
@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.hashing import random_bucket
 from statloom.operators.encoding import FeatureEncoding
-from statloom.runtime import materialize
-
-MAX_ROWS_PER_TASK = 500_000
+from statloom.runtime import CONCURRENT_JOBS, ROWS_PER_TASK, in_parallel, materialize, tasks_for
 
 # When many fits run side by side, smaller tasks than this cost more to schedule than they save.
 MIN_ROWS_PER_TASK = 25_000
@@ -44,11 +42,10 @@ class TrainingSet:
         Spark's learners draw their samples partition by partition, so a fixed layout is what makes
         a fit repeatable however the input happens to be stored.
         """
-        spark = df.sparkSession
         size = df.count()
         if size == 0:
             raise ValueError("there are no rows to train on")
-        tasks = max(spark.sparkContext.defaultParallelism, math.ceil(size / MAX_ROWS_PER_TASK))
+        tasks = tasks_for(df.sparkSession, size)
         needed = df.select(key, target, *features)
         rows = materialize(needed.repartition(tasks, key).sortWithinPartitions(key))
         return cls(rows, size, key, target, FeatureEncoding.fit(rows, features, categories))
@@ -57,6 +54,18 @@ class TrainingSet:
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    def shared(self) -> TrainingSet:
+        """The same rows for one of several simultaneous fits, in no more tasks than they fill."""
+        return replace(self, rows=self.rows.coalesce(math.ceil(self.size / MIN_ROWS_PER_TASK)))
+
+    def run_fits(self, fit: Callable, items: Iterable) -> list:
+        """Call ``fit`` on each item, side by side as far as memory allows.
+
+        Every running fit caches its own copy of the rows, so on a large set they take turns.
+        """
+        room = self.spark.sparkContext.defaultParallelism * ROWS_PER_TASK // self.size
+        return in_parallel(self.spark, fit, items, at_once=min(max(room, 1), CONCURRENT_JOBS))
+
     def fold(self, folds: int, seed: int) -> Column:
         """Each row's cross-validation fold, from 0."""
         return random_bucket(folds, seed, self.key)
@@ -64,7 +73,7 @@ class TrainingSet:
     def cross_validation(self, folds: int, seed: int) -> dict[int, tuple[TrainingSet, DataFrame]]:
         """Per fold, the set without it and its own rows, unless either would be empty."""
         fold = self.fold(folds, seed)
-        rows = self.rows.coalesce(math.ceil(self.size / MIN_ROWS_PER_TASK))
+        rows = self.shared().rows
         return {
             number: (
                 replace(self, rows=rows.where(fold != number), size=self.size - held_out),

@@ -16,7 +16,7 @@ from statloom.operators.quantiles import (
     quantile_columns,
     quantile_rows,
 )
-from statloom.operators.ranking import top_per_group, top_rows
+from statloom.operators.ranking import top_per_group
 from statloom.operators.reshape import per_column, stack_numbers, stack_results
 
 # The percents of a full quantile table.
@@ -110,19 +110,21 @@ def normal_qq(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
     )
 
 
-def extreme_values(df: DataFrame, columns: Sequence[str], key: str, k: int = 5) -> DataFrame:
+def extreme_values(
+    df: DataFrame, columns: Sequence[str], key: str, k: int = 5, by: Sequence[str] = ()
+) -> DataFrame:
     """The ``k`` rows on the 'low' and 'high' ``side`` of each column; ties go by ``key``."""
 
     def both_sides(name: str) -> DataFrame:
-        value = F.col("value")
-        present = df.select(key, F.col(name).cast("double").alias("value")).where(value.isNotNull())
+        values = df.select(*by, key, F.col(name).cast("double").alias("value"))
         sides = {
-            "low": top_rows(present, [value, key], k), "high": top_rows(present, [-value, key], k)
+            side: top_per_group(values.where("value IS NOT NULL"), by, [F.expr(order), key], k)
+            for side, order in (("low", "value"), ("high", "-value"))
         }
         return stack_results(sides, "side")
 
     stacked = stack_results({name: both_sides(name) for name in columns}, "variable")
-    return stacked.select("variable", "side", "place", key, "value")
+    return stacked.select(*by, "variable", "side", "place", key, "value")
 
 
 def modes(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.functions.sql import sql_double
 from statloom.operators.descriptive import centre_and_spread, numeric_summary
 from statloom.operators.joins import attach_figures
 from statloom.operators.quantiles import QUARTILES, quantile_columns
-from statloom.operators.reshape import stack_numbers
+from statloom.operators.reshape import stack_numbers, summarize
 from statloom.sources.tables import literal_table
 
 WHISKER_REACH = 1.5
@@ -43,10 +44,8 @@ class Bins:
     def locate(self, value: Column) -> Column:
         """The bin of a value within the range, from 1. The edges overrule a rounded quotient."""
         guess = F.floor((value - self.lowest) / self.width).cast("int")
-        passed = (value >= self.edge(guess)).cast("int") + (
-            value >= self.edge(guess + 1)
-        ).cast("int")
-        return F.least(guess + passed, F.lit(self.count))
+        lower, upper = ((value >= self.edge(index)).cast("int") for index in (guess, guess + 1))
+        return F.least(guess + lower + upper, F.lit(self.count))
 
 
 def histogram(df: DataFrame, value: str, bins: Bins, by: Sequence[str] = ()) -> DataFrame:
@@ -98,28 +97,19 @@ def kernel_density(df: DataFrame, value: str, points: int = 512) -> DataFrame:
     bandwidth = 0.9 * spread * figures.n**-0.2
     grid = Bins(figures.minimum, figures.maximum, points - 1)
 
-    cell = F.rint((F.col(value) - figures.median) * (_CELLS_PER_BANDWIDTH / bandwidth))
-    lowest, highest = F.min(value).cast("double"), F.max(value).cast("double")
-    cells = (
-        df.where(F.col(value).isNotNull())
-        .groupBy(cell.alias("cell"))
-        .agg(
-            F.count("*").alias("n"), F.least(F.greatest(F.avg(value), lowest), highest).alias("at")
-        )
-    )
-    nearest = F.round((F.col("at") - grid.lowest) / grid.width).cast("int")
+    x = F.col(value)
+    cell = F.rint((x - figures.median) * (_CELLS_PER_BANDWIDTH / bandwidth))
+    cells = df.where(x.isNotNull()).groupBy(cell).agg(F.count(x), F.avg(x)).toDF("cell", "n", "at")
+    # Each cell adds to the grid points within its reach, and a zero is added to every grid point.
+    nearest = f"int(rint((at - {sql_double(grid.lowest)}) / {sql_double(grid.width)}))"
     reach = math.ceil(min(_KERNEL_REACH * bandwidth / grid.width, points))
-    steps = F.sequence(
-        F.greatest(nearest - reach, F.lit(0)), F.least(nearest + reach, F.lit(grid.count))
-    )
+    steps = f"sequence(greatest({nearest} - {reach}, 0), least({nearest} + {reach}, {grid.count}))"
     z = (grid.edge(F.col("step")) - F.col("at")) / bandwidth
-    weights = cells.withColumn("step", F.explode(steps)).select(
+    weights = cells.selectExpr("*", f"explode({steps}) AS step").select(
         "step", (F.col("n") * F.exp(-z * z / 2)).alias("weight")
     )
-    all_steps = spark.range(points, numPartitions=1).select(
-        F.col("id").cast("int").alias("step"), F.lit(0.0).alias("weight")
-    )
-    curve = weights.unionByName(all_steps).groupBy("step").agg(F.sum("weight").alias("weight"))
+    zeros = spark.sql(f"SELECT explode(sequence(0, {grid.count})) AS step, 0D AS weight")
+    curve = summarize(weights.unionByName(zeros), ["step"], weight="sum(weight)")
     return curve.select(
         (F.col("step") + 1).alias("point"),
         grid.edge(F.col("step")).alias("x"),

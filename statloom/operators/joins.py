@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.hashing import random_bucket
 from statloom.functions.sql import quoted
 from statloom.runtime import task_count
 from statloom.sources.filesystem import files_within
@@ -55,8 +54,8 @@ def salted_join(
         return join_groups(rows, lookup, by, how)
 
     salts = F.when(fingerprint.isin(hot), task_count(rows.sparkSession)).otherwise(1)
-    # The partition number tells exact copies apart, and is the same when a task is recomputed.
-    salted = rows.withColumn("_salt", random_bucket(salts, 1, F.spark_partition_id(), "*"))
+    # The partition number spreads even exact copies, and is the same when a task is recomputed.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_groups(salted, copied, [*by, "_salt"], how).drop("_salt")
 

@@ -7,7 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.functions.sql import quoted
 from statloom.operators.ranking import with_places
+from statloom.operators.reshape import summarize
 
 
 def mean_squared_error(actual: Column, predicted: Column) -> Column:
@@ -21,28 +23,25 @@ def confusion_matrix(df: DataFrame, actual: str, predicted: str, labels: Sequenc
 
     Each row also has the ``support`` of its actual label and the overall ``accuracy``.
     """
-    counts = df.groupBy(F.col(actual).alias("actual"), F.col(predicted).alias("predicted")).count()
-    listed = F.lit(list(labels)).cast(f"array<{dict(df.dtypes)[actual]}>")
-    correct = F.when(F.col("actual") == F.col("predicted"), F.col("count")).otherwise(0)
-    cell = F.struct(F.array("actual", "predicted"), "count")
-    matrix = counts.where(F.array_contains(listed, F.col("actual"))).agg(
-        F.map_from_entries(F.collect_list(cell)).alias("cells"),
-        F.try_divide(F.sum(correct), F.sum("count")).alias("accuracy"),
+    each_label = F.explode(F.lit(list(labels)).cast(f"array<{dict(df.dtypes)[actual]}>"))
+    zeros = df.sparkSession.sql("SELECT 0 AS n").withColumn("actual", each_label)
+    seen = df.selectExpr(
+        f"{quoted(actual)} AS actual", f"{quoted(predicted)} AS predicted", "1 AS n"
     )
-
-    def count_of(prediction: Column) -> Column:
-        found = F.try_element_at("cells", F.array(F.col("actual"), prediction))
-        return F.coalesce(found, F.lit(0))
-
-    support = F.aggregate(listed, F.lit(0).cast("bigint"), lambda total, p: total + count_of(p))
-    return (
-        matrix.withColumn("actual", F.explode(listed))
-        .withColumn("support", support)
-        .withColumn("predicted", F.explode(listed))
-        .select(
-            "actual", "predicted", count_of(F.col("predicted")).alias("n"), "support", "accuracy"
-        )
+    everything = seen.unionByName(zeros.withColumn("predicted", each_label))
+    lines = summarize(
+        summarize(everything, ["actual", "predicted"], n="sum(n)"),
+        ["actual"],
+        cells="collect_list((predicted, n))",
+        support="sum(n)",
+        correct="sum(if(actual = predicted, n, 0))",
+    )
+    matrix = lines.selectExpr(
+        "collect_list((actual, cells, support)) AS lines",
+        "try_divide(sum(correct), sum(support)) AS accuracy",
     )
+    listed = matrix.selectExpr("inline(lines)", "accuracy")
+    return listed.selectExpr("actual", "inline(cells)", "support", "accuracy")
 
 
 def rank_mistakes(matrix: DataFrame) -> DataFrame:

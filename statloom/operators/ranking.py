@@ -14,17 +14,14 @@ def top_per_group(
     """The first ``k`` rows of each group in ``order``, with their ``place``. Ties add no rows.
 
     Spark applies the limit in every task before the shuffle, so a hot group sends ``k`` rows per
-    task, not all of its rows.
+    task, not all of its rows. Without groups nothing is even sorted; ``order`` must then ascend.
     """
+    if not by:
+        return with_places(df.orderBy(*order).limit(k), order)
     place = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return df.withColumn("place", place).where(F.col("place") <= k)
 
 
-def top_rows(df: DataFrame, order: Sequence[str | Column], k: int) -> DataFrame:
-    """The first ``k`` rows of a table in ascending ``order``, with their ``place``."""
-    return with_places(df.orderBy(*order).limit(k), order)
-
-
 def with_places(report: DataFrame, order: Sequence[str | Column], name: str = "place") -> DataFrame:
     """Number the rows of a short report from 1 in ascending ``order``.
 

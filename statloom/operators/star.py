@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,14 @@ class Dimension:
     code: str
     name: str
 
+    def only(self, code: int | None) -> Dimension:
+        """The dimension reduced to one code, or all of it for None."""
+        return replace(self, table=self.rows_of(self.table, code))
+
+    def rows_of(self, df: DataFrame, code: int | None) -> DataFrame:
+        """The rows of ``df`` that carry one code of this dimension, or all of them for None."""
+        return df if code is None else df.where(F.col(self.code) == code)
+
 
 def add_names(rows: DataFrame, *dimensions: Dimension, facts: DataFrame | None = None) -> DataFrame:
     """Append each dimension's name. A row whose code is unknown stays, with a null name.

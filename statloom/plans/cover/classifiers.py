@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from statloom.models.class_tree import ClassTree, fit_class_tree, tune_class_tree
-from statloom.models.logistic import LogisticModel, fit_logistic, tune_logistic
-from statloom.models.training import TrainingSet
-from statloom.models.tuning import GridScores
+from statloom.models.logistic import fit_logistic, tune_logistic
 from statloom.operators import metrics
 from statloom.operators.splits import train_and_test
 from statloom.plans.cover.tables import (
@@ -36,16 +34,6 @@ def fit_cover_tree(train: DataFrame) -> ClassTree:
     return fit_class_tree(training_set(train), COVER_TYPES, MAX_DEPTH, MIN_LEAF_ROWS)
 
 
-def tuned_logistic(training: TrainingSet) -> tuple[GridScores, LogisticModel]:
-    """The scores of all penalties, and the best one refitted on all training rows."""
-    return tune_logistic(training, COVER_TYPES, PENALTIES, L1_SHARES)
-
-
-def tuned_tree(training: TrainingSet) -> tuple[GridScores, ClassTree]:
-    """The scores of all depths and leaf sizes, and the best pair refitted on all training rows."""
-    return tune_class_tree(training, COVER_TYPES, DEPTHS, LEAF_SIZES)
-
-
 def cover_matrix(scored: DataFrame) -> DataFrame:
     """The confusion matrix of scored cells over all cover types."""
     return metrics.confusion_matrix(scored, LABEL, "predicted", COVER_TYPES)
@@ -61,7 +49,7 @@ def logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cross-validated accuracy of each penalty. The best is refitted and stored."""
     train, _ = _train_and_test(spark, data_dir)
-    scores, model = tuned_logistic(training_set(train))
+    scores, model = tune_logistic(training_set(train), COVER_TYPES, PENALTIES, L1_SHARES)
     TableStore(spark, output_dir).replace("logistic_weights", model.weight_table(spark))
     return scores.to_table(spark).drop("fold_accuracy")
 
@@ -77,7 +65,7 @@ def tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def tree_tuning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cross-validated accuracy of each depth and leaf size. The best is refitted and stored."""
     train, _ = _train_and_test(spark, data_dir)
-    scores, tree = tuned_tree(training_set(train))
+    scores, tree = tune_class_tree(training_set(train), COVER_TYPES, DEPTHS, LEAF_SIZES)
     tree.save(TableStore(spark, output_dir), "cover_tree")
     return scores.to_table(spark)
 

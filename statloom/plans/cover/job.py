@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.models.class_tree import tune_class_tree
+from statloom.models.logistic import tune_logistic
 from statloom.operators import metrics
 from statloom.operators.aggregates import class_shares
 from statloom.operators.splits import split_sizes, train_and_test
@@ -16,7 +19,12 @@ from statloom.sources.store import TableStore
 
 
 def forest_cover_study(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, delimited: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delimited: bool = False,
+    depths: Sequence[int] = classifiers.DEPTHS,
+    leaf_sizes: Sequence[int] = classifiers.LEAF_SIZES,
 ) -> DataFrame:
     """Tune both families of classifier, then score and evaluate the better on held-out cells.
 
@@ -30,10 +38,11 @@ def forest_cover_study(
     labelled = tables.split_cells(cells)
     train, test = train_and_test(labelled)
     training = tables.training_set(train)
+    penalties = classifiers.PENALTIES, classifiers.L1_SHARES
     (logistic_grid, logistic), (tree_grid, tree) = side_by_side(
-        spark, partial(classifiers.tuned_logistic, training), partial(
-            classifiers.tuned_tree, training
-        )
+        spark,
+        partial(tune_logistic, training, tables.COVER_TYPES, *penalties),
+        partial(tune_class_tree, training, tables.COVER_TYPES, depths, leaf_sizes),
     )
 
     tree_wins = tree_grid.best_accuracy > logistic_grid.best_accuracy

@@ -14,6 +14,7 @@ from statloom.operators.correlation import rank_correlations
 from statloom.plans.houses import appraisal, averages
 from statloom.plans.houses.loading import parse_sales, slim_houses
 from statloom.plans.houses.tables import APPRAISAL, PRICES, load_lines
+from statloom.sources.delimited import read_lines
 from statloom.sources.store import TableStore
 from statloom.sources.tables import literal_table
 
@@ -34,14 +35,17 @@ def house_price_study(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    delimited: bool = False,
     new_houses: DataFrame | None = None,
 ) -> DataFrame:
     """Load raw sales, store the descriptive reports, and value new houses with the better model.
 
     Returns the estimates, which are also exported as text. They are null if no model fits.
+    With ``delimited``, ``data_dir`` holds the comma-separated files instead of a table of lines.
     """
     store = TableStore(spark, output_dir)
-    houses = store.replace("house_prices", slim_houses(parse_sales(load_lines(spark, data_dir))))
+    lines = (read_lines if delimited else load_lines)(spark, data_dir)
+    houses = store.replace("house_prices", slim_houses(parse_sales(lines)))
     models = appraisal.fit_appraisals(houses, appraisal.DESIGNS)
     best = linear.best_by_adjusted_r2(models)
     winner = models[best] if best else linear.LinearModel(APPRAISAL, 0, (linear.INTERCEPT,))

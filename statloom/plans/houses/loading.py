@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,9 @@ from statloom.sources.delimited import check_fields, parse_lines, typed_fields
 from statloom.sources.store import TableStore
 
 
-def parse_sales(lines: DataFrame) -> DataFrame:
+def parse_sales(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed sales from raw lines. Fields are bound by position, as headers differ between files."""
-    return parse_lines(lines, "line", SALE_FIELDS, keep=["line_id"])
+    return parse_lines(lines, "line", SALE_FIELDS, keep)
 
 
 def slim_houses(houses: DataFrame) -> DataFrame:
@@ -30,7 +32,7 @@ def slim_houses(houses: DataFrame) -> DataFrame:
 
 def typed_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the raw lines into a stored table; a field that cannot be read becomes null."""
-    sales = parse_sales(load_lines(spark, data_dir))
+    sales = parse_sales(load_lines(spark, data_dir), keep=["line_id"])
     return TableStore(spark, output_dir).replace("typed_sales", sales)
 
 

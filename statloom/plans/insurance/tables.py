@@ -34,7 +34,7 @@ def load_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_member_files(spark: SparkSession, path: str) -> DataFrame:
     """Like :func:`load_members`, from comma-separated files that name their columns in a header."""
-    inferred = read_delimited(spark, path)
+    inferred = read_delimited(spark, path, texts=CATEGORIES)
     typed = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(MEMBER_SCHEMA))
     return _with_target(inferred.select(*typed))
 

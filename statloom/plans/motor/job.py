@@ -15,7 +15,9 @@ from statloom.sources.store import TableStore
 from statloom.sources.tables import literal_table
 
 
-def motor_study(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def motor_study(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, voters: int | None = None
+) -> DataFrame:
     """Store the descriptive and model reports, and recommend a regression and a classifier.
 
     Regressions are scored by adjusted R-squared and classifiers by test accuracy.
@@ -24,7 +26,6 @@ def motor_study(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     readings = load_complete_readings(spark, data_dir)
     models = regression.fit_temperature_models(readings)
     queries = (
-        similarity.yoke_confusion,
         description.temperature_density,
         description.temperature_box_plots,
         description.reading_summary,
@@ -34,6 +35,7 @@ def motor_study(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     )
     stored = store.replace_all(
         {
+            "yoke_confusion": partial(similarity.yoke_confusion, spark, data_dir, voters),
             **{query.__name__: partial(query, spark, data_dir) for query in queries},
             "temperature_coefficients": partial(linear.inference_table, spark, models),
             "column_types": partial(describe_columns, readings),

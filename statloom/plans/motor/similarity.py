@@ -39,7 +39,7 @@ def scaled_sets(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 @dataclass(frozen=True)
 class YokeClassifier:
-    """A vote among the square root of all readings, ready to be tried with any predictors."""
+    """A vote among the nearest training readings, ready to be tried with any predictors."""
 
     train: DataFrame
     test: DataFrame
@@ -47,9 +47,10 @@ class YokeClassifier:
     voters: int
 
     @classmethod
-    def prepare(cls, readings: DataFrame) -> YokeClassifier:
+    def prepare(cls, readings: DataFrame, voters: int | None = None) -> YokeClassifier:
+        """Scale and split the readings. By default the square root of their number vote."""
         states = FeatureEncoding.fit(readings, [YOKE], [YOKE], order="alphabet").levels[YOKE]
-        return cls(*scaled_sets(readings), states, max(math.isqrt(readings.count()), 1))
+        return cls(*scaled_sets(readings), states, voters or max(math.isqrt(readings.count()), 1))
 
     def predict(self, predictors: Sequence[str]) -> DataFrame:
         """The test readings with the outcome of their vote."""
@@ -90,14 +91,15 @@ def roughly_similar_readings(spark: SparkSession, data_dir: str, k: int = 10) ->
     return neighbours.approximate_neighbours(test, train, KEY, PREDICTOR_SETS[7], k)
 
 
-def yoke_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def yoke_predictions(spark: SparkSession, data_dir: str, voters: int | None = None) -> DataFrame:
     """The yoke state that its neighbours by four predictors give each test reading."""
-    classifier = YokeClassifier.prepare(load_complete_readings(spark, data_dir))
+    classifier = YokeClassifier.prepare(load_complete_readings(spark, data_dir), voters)
     return classifier.predict(PREDICTOR_SETS[4]).select(
         KEY, F.col(YOKE).alias("actual"), "predicted", "votes", "neighbours", "radius"
     )
 
 
-def yoke_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def yoke_confusion(spark: SparkSession, data_dir: str, voters: int | None = None) -> DataFrame:
     """How often each yoke state is taken for each other, with three, four and seven predictors."""
-    return YokeClassifier.prepare(load_complete_readings(spark, data_dir)).confusion_matrices()
+    classifier = YokeClassifier.prepare(load_complete_readings(spark, data_dir), voters)
+    return classifier.confusion_matrices()

@@ -43,9 +43,8 @@ def production_report(
         stored = store.replace_all(steps)
     finally:
         _remove_catalog_objects(spark, data_dir)
-    return stored["yearly_pivot"].select(
-        "area", "item", "year", *reports.PIVOT_CELLS
-    ).orderBy("year")
+    pivot = stored["yearly_pivot"].select("area", "item", "year", *reports.PIVOT_CELLS)
+    return pivot.orderBy("year")
 
 
 def _remove_catalog_objects(spark: SparkSession, data_dir: str) -> None:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from statloom.operators.star import Dimension, add_names
 from statloom.sources.tables import read_table
@@ -41,11 +40,12 @@ class ProductionStar:
 
     def narrowed_to(self, area_code: int | None, item_code: int | None) -> ProductionStar:
         """The same star with the facts of one area, one item, or both. None leaves all."""
-        facts = self.facts
-        for column, code in (("area_code", area_code), ("item_code", item_code)):
-            if code is not None:
-                facts = facts.where(F.col(column) == code)
-        return replace(self, facts=facts)
+        return replace(
+            self,
+            facts=self.items.rows_of(self.areas.rows_of(self.facts, area_code), item_code),
+            areas=self.areas.only(area_code),
+            items=self.items.only(item_code),
+        )
 
     def name_area_and_item(self, report: DataFrame) -> DataFrame:
         """Append the area and item names to rows that were derived from the facts."""

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.operators.aggregates import latest_per_key
-from statloom.operators.reshape import drop_columns, stack_results
+from statloom.operators.reshape import drop_columns, stack_results, summarize
 from statloom.operators.star import audit_facts, fact_counts
 from statloom.plans.production.tables import FACT_KEY, FACT_SCHEMA, load_star
 from statloom.sources.store import MergedTable, TableStore
@@ -52,13 +52,12 @@ def integrity_check(spark: SparkSession, data_dir: str, output_dir: str | None =
     failing = audited.where(F.greatest(*checks)).select(*kept, failed.alias("failed_checks"))
     stored = TableStore(spark, output_dir).replace("failing_facts", failing)
 
-    def failures(check: str) -> Column:
-        rows = F.col("copies") - int(check == "extra_copy")
-        return F.zeroifnull(
-            F.sum(F.when(F.array_contains("failed_checks", check), rows))
-        ).alias(check)
+    def failures(check: str) -> str:
+        rows = "copies - 1" if check == "extra_copy" else "copies"
+        return f"zeroifnull(sum({rows}) FILTER (WHERE array_contains(failed_checks, '{check}')))"
 
-    counts = stored.agg(*map(failures, checks)).unpivot([], checks, "check_name", "failing_rows")
+    totals = summarize(stored, [], **{check: failures(check) for check in checks})
+    counts = totals.unpivot([], checks, "check_name", "failing_rows")
     return counts.withColumn("total_rows", star.facts.agg(F.count("*")).scalar())
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 8
+ROWS_PER_TASK = 500_000
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -52,6 +54,11 @@ def task_count(spark: SparkSession) -> int:
     return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks for costly work on each of ``rows``: all cores, and more if needed."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
+
+
 def collect_at_most(df: DataFrame, bound: int, what: str) -> list[Row]:
     """All rows of a model-sized result. More than ``bound`` rows is an error, never a cut."""
     rows = df.take(bound + 1)
@@ -61,10 +68,13 @@ def collect_at_most(df: DataFrame, bound: int, what: str) -> list[Row]:
 
 
 def in_parallel(
-    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession,
+    work: Callable[[Item], Result],
+    items: Iterable[Item],
+    at_once: int = CONCURRENT_JOBS,
 ) -> list[Result]:
     """Apply ``work`` to each item on its own thread, so independent Spark jobs overlap."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         # Each item is wrapped separately because threads must not share their job properties.
         pending = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [result.result() for result in pending]

@@ -18,6 +18,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_NEVER_IN_TEXT = "\ufffe"
 
 
 def delimited_writer(df: DataFrame, separator: str = ",") -> DataFrameWriter:
@@ -36,11 +37,13 @@ def read_delimited(
     schema: str | StructType | None = None,
     separator: str = ",",
     multiline: bool = True,
+    texts: Sequence[str] = (),
 ) -> DataFrame:
     """Read delimited files that each start with a header.
 
     A declared ``schema`` is bound by position and unreadable fields become null. Without one, names
     come from the header and a pass over all values finds whole numbers, fractions or text.
+    Columns named in ``texts`` stay text even if they hold only digits.
 
     Quoted line breaks are kept, at the price of one task per file. Pass ``multiline=False`` for
     very large files known to have none, which Spark can then split.
@@ -48,10 +51,16 @@ def read_delimited(
     options = {**_DIALECT, "sep": separator, "multiLine": multiline}
     if schema is None:
         inferred = spark.read.options(inferSchema=True, **options).csv(path).schema
-        schema = StructType([_number_or_text(field) for field in inferred])
+        schema = StructType([_number_or_text(field, texts) for field in inferred])
     return spark.read.options(**options).schema(schema).csv(path)
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every non-blank ``line`` of some text files, except the header of each file."""
+    whole_lines = {**_DIALECT, "quote": "", "sep": _NEVER_IN_TEXT}
+    return spark.read.options(**whole_lines).schema("line string").csv(path)
+
+
 def parse_lines(lines: DataFrame, line: str, schema: str, keep: Sequence[str] = ()) -> DataFrame:
     """Turn raw comma-separated lines into the typed columns of ``schema``, by position.
 
@@ -95,7 +104,7 @@ def _parsed(field: StructField) -> str:
     return parse_as(quoted(field.name), field.dataType)
 
 
-def _number_or_text(field: StructField) -> StructField:
-    if isinstance(field.dataType, NumericType):
+def _number_or_text(field: StructField, texts: Sequence[str]) -> StructField:
+    if isinstance(field.dataType, NumericType) and field.name not in texts:
         return field
     return StructField(field.name, StringType())

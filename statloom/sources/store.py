@@ -2,7 +2,7 @@
 
 Every write goes to a new numbered subfolder, and readers use the highest number that Spark has
 marked as complete. So a table can be replaced by a result derived from itself, and nothing that an
-earlier run wrote is ever deleted.
+earlier run wrote is ever deleted. A table must have one writer at a time.
 """
 
 from __future__ import annotations
@@ -20,7 +20,10 @@ from statloom.sources.delimited import delimited_writer
 from statloom.sources.filesystem import OwnFolders, exists, list_folder
 from statloom.sources.tables import literal_table
 
-_VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
+# A version holds either the whole table, or only the shards that a merge changed.
+WHOLE, MERGE = "whole", "merge"
+
+_VERSION_NAME = re.compile(rf"v(\d+)-({WHOLE}|{MERGE})-[0-9a-f]+")
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -28,6 +31,7 @@ class Version(NamedTuple):
     """One completed write of a table."""
 
     number: int
+    kind: str
     path: str
 
 
@@ -38,31 +42,9 @@ class TableStore:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_folder(spark, "tables")
 
-    def versions(self, name: str) -> list[Version]:
-        """The completed writes of a table, oldest first."""
-        folder = f"{self.root}/{name}"
-        matches = filter(None, map(_VERSION_NAME.fullmatch, list_folder(self.spark, folder)))
-        written = (Version(int(match[1]), f"{folder}/{match[0]}") for match in matches)
-        return sorted(v for v in written if exists(self.spark, f"{v.path}/_SUCCESS"))
-
-    def location(self, name: str) -> str:
-        """The folder that holds the current content of a table or export."""
-        versions = self.versions(name)
-        if not versions:
-            raise LookupError(f"no table {name} in {self.root}")
-        return versions[-1].path
-
     def read(self, name: str) -> DataFrame:
-        """The current content of a table."""
-        return self.spark.read.parquet(self.location(name))
-
-    def publish(self, name: str, writer: DataFrameWriter, number: int | None = None) -> str:
-        """Run ``writer`` into a new version of a table and return that version's folder."""
-        if number is None:
-            number = max((version.number + 1 for version in self.versions(name)), default=0)
-        path = f"{self.root}/{name}/v{number:06d}-{uuid.uuid4().hex[:12]}"
-        writer.option(_MARK_SUCCESS, "true").mode("errorifexists").save(path)
-        return path
+        """The current content of a table, whether it was replaced or merged."""
+        return self.spark.read.parquet(*(self.shards(name).values() or [self.location(name)]))
 
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``df`` as the table ``name`` and return a scan of what was stored."""
@@ -78,6 +60,45 @@ class TableStore:
         """Write ``df`` as delimited text that supersedes the last export, and return its folder."""
         return self.publish(name, delimited_writer(df, separator))
 
+    def publish(
+        self, name: str, writer: DataFrameWriter, kind: str = WHOLE, number: int | None = None
+    ) -> str:
+        """Run ``writer`` into a new version of a table and return that version's folder."""
+        if number is None:
+            number = max((version.number + 1 for version in self.versions(name)), default=0)
+        path = f"{self.root}/{name}/v{number:06d}-{kind}-{uuid.uuid4().hex[:12]}"
+        writer.option(_MARK_SUCCESS, "true").mode("errorifexists").save(path)
+        return path
+
+    def versions(self, name: str) -> list[Version]:
+        """The completed writes of a table, oldest first."""
+        folder = f"{self.root}/{name}"
+        matches = filter(None, map(_VERSION_NAME.fullmatch, list_folder(self.spark, folder)))
+        written = (Version(int(match[1]), match[2], f"{folder}/{match[0]}") for match in matches)
+        return sorted(v for v in written if exists(self.spark, f"{v.path}/_SUCCESS"))
+
+    def location(self, name: str) -> str:
+        """The folder that holds the current content of a replaced table or an export."""
+        versions = self.versions(name)
+        if not versions or versions[-1].kind != WHOLE:
+            raise LookupError(f"no folder in {self.root} holds the whole of {name}")
+        return versions[-1].path
+
+    def shards(self, name: str) -> dict[int, str]:
+        """The folder that holds the current content of each shard of a merged table."""
+        return {
+            int(entry.removeprefix("shard=")): f"{version.path}/{entry}"
+            for version in self.versions(name)
+            if version.kind == MERGE
+            for entry in list_folder(self.spark, version.path)
+            if entry.startswith("shard=")
+        }
+
+    def superseded(self, name: str) -> list[str]:
+        """The version folders that a table no longer needs, for its owner to remove at will."""
+        in_use = {_parent(shard) for shard in self.shards(name).values()}
+        return [version.path for version in self.versions(name)[:-1] if version.path not in in_use]
+
 
 class MergedTable:
     """A stored table that is kept current by merging batches of changes into it.
@@ -98,13 +119,13 @@ class MergedTable:
         self.store = store
         self.name = name
         self._schema = schema
-        self._shard = F.lit(shard).cast("int").alias("shard")
         self._combine = combine
+        self._shard = F.zeroifnull(F.lit(shard).cast("int")).alias("shard")
         self._own_versions = OwnFolders(store.spark)
 
     def read(self) -> DataFrame:
         """The current rows; none before the first merge."""
-        return self._scan(self.store.spark, list(self._current_shards().values()))
+        return self._scan(self.store.spark, list(self.store.shards(self.name).values()))
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> bool:
         """Fold ``changes`` into the table, all or nothing.
@@ -115,25 +136,17 @@ class MergedTable:
         versions = self.store.versions(self.name)
         if batch_id is not None and versions and versions[-1].number >= batch_id:
             return False
-        before = self._current_shards()
+        before = self.store.shards(self.name)
         touched = [before[shard] for shard in self._touched(changes, list(before))]
         stored = self._scan(changes.sparkSession, touched).select(*changes.columns)
         merged = self._combine(changes.unionByName(stored))
         writer = merged.select("*", self._shard).write.format("parquet").partitionBy("shard")
-        path = self.store.publish(self.name, writer, batch_id)
+        path = self.store.publish(self.name, writer, MERGE, batch_id)
         # The table as it was before this merge stays readable for those still scanning it.
-        self._own_versions.remove_all_but(shard.rpartition("/")[0] for shard in before.values())
+        self._own_versions.remove_all_but(map(_parent, before.values()))
         self._own_versions.add(path)
         return True
 
-    def _current_shards(self) -> dict[int, str]:
-        shards = {}
-        for version in self.store.versions(self.name):
-            for entry in list_folder(self.store.spark, version.path):
-                if entry.startswith("shard="):
-                    shards[int(entry.removeprefix("shard="))] = f"{version.path}/{entry}"
-        return shards
-
     def _touched(self, changes: DataFrame, stored: list[int]) -> list[int]:
         if len(stored) < 2:
             return stored
@@ -144,3 +157,7 @@ class MergedTable:
         if not folders:
             return literal_table(spark, [], self._schema)
         return spark.read.schema(self._schema).parquet(*folders)
+
+
+def _parent(folder: str) -> str:
+    return folder.rpartition("/")[0]

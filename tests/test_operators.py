@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,8 +114,9 @@ def test_no_range_gives_no_curve(flat, name):
 
 def test_statistics_by_group_equal_those_of_each_group(table):
     rows = [(g, (i * i * step) % 17) for g, step in (("a", 1), (None, 3)) for i in range(25)]
-    df = table("g string, x double", rows)
-    for describe in (descriptive.numeric_summary, significance.normality_tests):
+    df = table("g string, x double", rows).selectExpr("*", "-x AS id")
+    extremes = partial(descriptive.extreme_values, key="id")
+    for describe in (descriptive.numeric_summary, significance.normality_tests, extremes):
         grouped = describe(df, ["x"], by=["g"]).where("g IS NULL").drop("g")
         assert_same_rows(grouped, describe(df.where("g IS NULL"), ["x"]).collect())
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from statloom import runtime
 from statloom.sources import catalog
-from statloom.sources.delimited import read_delimited, write_delimited
+from statloom.sources.delimited import read_delimited, read_lines, write_delimited
 from statloom.sources.store import MergedTable, TableStore
+from tests.awkward import DAMAGED_LINES
 from tests.support import assert_same_rows
 
 
@@ -69,6 +70,8 @@ def test_a_merge_rewrites_only_its_shards_and_removes_only_its_own_versions(stor
     assert_same_rows(merged.read(), [(1, 5), (2, 10)])
     remaining = [version.path for version in store.versions("totals")]
     assert len(remaining) == 4 and remaining[:2] == [earlier_run, even_shard]
+    assert store.superseded("totals") == [earlier_run, remaining[2]]
+    assert_same_rows(store.read("totals"), [(1, 5), (2, 10)])
 
 
 def test_catalog_tables_are_replaced_but_managed_ones_are_refused(spark, store):
@@ -101,6 +104,23 @@ def test_inference_finds_whole_numbers_fractions_and_text(spark, table, tmp_path
     assert_same_rows(loaded, rows)
 
 
+@pytest.mark.parametrize("separator", [",", "\t"])
+def test_any_text_comes_back_unchanged(spark, table, tmp_path, separator):
+    # Made-up texts that delimited formats tend to damage.
+    texts = ["a\rb", "a\r\nb", "\n", "\r", '"', '""', "\\", '\\"', "\0", "\ufeff", "#", "NULL", "t"]
+    rows = [(text, "007", text) for text in texts]
+    write_delimited(table("t string, code string, u string", rows), str(tmp_path / "f"), separator)
+    loaded = read_delimited(spark, str(tmp_path / "f"), separator=separator, texts=["code"])
+    assert_same_rows(loaded, rows)
+
+
+def test_lines_are_read_as_they_stand(spark, tmp_path):
+    lines = [line for line in DAMAGED_LINES if line and line.strip()]
+    (tmp_path / "a.csv").write_text("\n".join(["some,header", *lines, "", "  "]))
+    (tmp_path / "b.csv").write_text("\r\n".join(["other header", *lines]))
+    assert_same_rows(read_lines(spark, str(tmp_path)), zip(2 * lines))
+
+
 def test_scratch_data_goes_to_the_configured_folder(spark):
     configured = spark.conf.get(runtime.CHECKPOINT_SETTING)
     assert TableStore(spark).root.startswith(configured)
