@@ -36,6 +36,8 @@ def build_parser() -> argparse.ArgumentParser:
     production = command("production", production_report)
     production.add_argument("--area-code", type=int, help="the area to report on")
     production.add_argument("--item-code", type=int, help="the item to report on")
+    production.add_argument("--area-fragment", help="part of an area name to look up")
+    production.add_argument("--item-fragment", help="part of an item name to look up")
     houses = command("houses", house_price_study)
     motor = command("motor", motor_study)
     motor.add_argument("--voters", type=int, help="the number of neighbours that vote")

@@ -31,9 +31,8 @@ def unquote(field: str) -> str:
 
 def parse_number(text: str) -> str:
     """A finite decimal number with optional sign and exponent; 'NaN' and '1,000' are not."""
-    number = f"try_cast({text} AS double)"
-    is_finite = f"abs({number}) < double('inf')"
-    return f"if(regexp_like({text}, r'{_DECIMAL_NUMBER}') AND {is_finite}, {number}, NULL)"
+    number = f"try_cast(if(regexp_like({text}, r'{_DECIMAL_NUMBER}'), {text}, NULL) AS double)"
+    return f"nullif(nullif({number}, double('inf')), double('-inf'))"
 
 
 def parse_date(text: str) -> str:

@@ -17,16 +17,16 @@ from functools import partial
 from itertools import product
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.sql import quoted, sql_double, sql_doubles
 from statloom.models.descent import Descent
-from statloom.models.linear import INTERCEPT
 from statloom.models.passes import NumericTable
 from statloom.models.training import TrainingSet, class_index, likeliest_class
 from statloom.models.tuning import GridScores
 from statloom.operators.encoding import FeatureEncoding
+from statloom.sources.store import TableStore
 from statloom.sources.tables import literal_table
 
 MAX_SCANS = 500
@@ -61,15 +61,25 @@ class LogisticModel:
         predicted = likeliest_class(F.col("probability"), self.classes)
         return scored.select(*df.columns, predicted.alias("predicted"), "probability")
 
-    def weight_table(self, spark: SparkSession) -> DataFrame:
-        """The model as data: the ``estimate`` of each ``term`` for each ``label``."""
-        terms = [INTERCEPT, *self.encoding.indicator_names()]
-        rows = [
-            (str(label), term, estimate)
-            for label, estimates in zip(self.classes, self.weights.tolist())
-            for term, estimate in zip(terms, estimates)
-        ]
-        return literal_table(spark, rows, "label string, term string, estimate double")
+    def save(self, store: TableStore, name: str) -> None:
+        """Store the encoding with each feature's weights per class, and the intercepts."""
+        widths = [count or 1 for count in self.encoding.level_counts]
+        intercepts, *per_feature, _ = np.hsplit(self.weights, np.cumsum([1, *widths]))
+        weights = literal_table(
+            store.spark,
+            [(i, own.tolist(), intercepts.tolist()) for i, own in enumerate(per_feature)],
+            "position int, weights array<array<double>>, intercepts array<array<double>>",
+        )
+        described = self.encoding.to_table(store.spark).join(weights, "position")
+        store.replace(name, described.withColumn("classes", F.lit(list(self.classes))))
+
+    @classmethod
+    def load(cls, store: TableStore, name: str) -> LogisticModel:
+        """Read a model that :meth:`save` stored."""
+        described = store.read(name)
+        rows = described.orderBy("position").collect()
+        weights = np.hstack([rows[0].intercepts, *(row.weights for row in rows)])
+        return cls(FeatureEncoding.from_table(described), tuple(rows[0].classes), weights)
 
     def _linear_score(self, weights: np.ndarray) -> str:
         """One class's score. A level's weight is looked up by its code; an unseen level adds 0."""
@@ -174,8 +184,7 @@ class _Design:
 
     @classmethod
     def fit(cls, table: NumericTable, encoding: FeatureEncoding) -> _Design:
-        levels = encoding.levels
-        counts = tuple(len(levels[name]) if name in levels else None for name in encoding.features)
+        counts = encoding.level_counts
         raw = cls(counts)
         rows, *sums = table.total(lambda block: raw.matrix(block).sum(axis=0), _BLOCK_ROWS)
         centred = cls(counts, np.array([0.0, *sums]) / rows)

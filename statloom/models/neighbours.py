@@ -18,7 +18,7 @@ from statloom.operators.ranking import top_per_group
 from statloom.runtime import materialize
 
 # The rows behind one heavily repeated point are listed in batches of about this many.
-COPIES_PER_BATCH = 1_000
+COPIES_PER_BATCH = 100
 
 
 def nearest_neighbours(
@@ -34,13 +34,10 @@ def nearest_neighbours(
     neighbours = _members(train, points, key, features).select(
         "tag", random_bucket(batches, 1, key).alias("batch"), F.col(key).alias("neighbour_id")
     )
-    listed = (
-        found.withColumn("batch", F.explode(F.sequence(F.lit(0), batches - 1)))
-        .join(neighbours, ["tag", "batch"])
-        .selectExpr("query", "neighbour_id", "distance", "int(nearer + 1) AS place")
-    )
-    per_row = _per_test_row(listed, test, queries, features)
-    return per_row.select(key, "neighbour_id", "distance", "place")
+    per_row = materialize(_per_test_row(found, test.select(key, *features), queries, features))
+    wanted = per_row.withColumn("batch", F.explode(F.sequence(F.lit(0), batches - 1)))
+    listed = salted_join(wanted, neighbours, ["tag", "batch"])
+    return listed.select(key, "neighbour_id", "distance", F.expr("int(nearer + 1) AS place"))
 
 
 def approximate_neighbours(

@@ -107,13 +107,10 @@ class FeatureEncoding:
 
         return F.concat(*map(entries, self.features))
 
-    def indicator_names(self) -> list[str]:
-        """The name of each entry of :meth:`with_indicators`, such as 'age' or 'smoker=yes'."""
-        names = []
-        for name in self.features:
-            is_category = name in self.levels
-            names += [f"{name}={level}" for level in self.levels[name]] if is_category else [name]
-        return names
+    @property
+    def level_counts(self) -> tuple[int | None, ...]:
+        """Per feature, its number of levels, or None for a number."""
+        return tuple(len(self.levels[f]) if f in self.levels else None for f in self.features)
 
     def _code(self, category: str) -> str:
         levels = ", ".join(map(sql_string, self.levels[category]))

@@ -8,7 +8,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statloom.functions.sql import quoted
 from statloom.operators.joins import join_stored, salted_join
+from statloom.operators.reshape import summarize
 
 
 @dataclass(frozen=True)
@@ -65,20 +67,16 @@ def search_names(facts: DataFrame, dimension: Dimension, fragment: str) -> DataF
 def audit_facts(
     facts: DataFrame, key: Sequence[str], value: str, dimensions: Mapping[str, Dimension]
 ) -> DataFrame:
-    """Every different fact row with its number of ``copies`` and one flag per integrity check.
+    """Each different fact row that fails a check, with its ``copies`` and one flag per check.
 
     The flags are ``unknown_<label>`` for a non-null code that its dimension lacks, ``null_value``,
-    ``extra_copy`` for a row that occurs more than once, and ``conflicting_value`` for a row whose
-    key has several different values. Conflicts are found by aggregation and joined back, because a
-    window would put all rows of a hot key into one task.
+    ``conflicting_value`` for a row whose key has several different values, and ``extra_copy`` for a
+    row that occurs more than once. Repeated keys are found by aggregation and joined back, because
+    a window would put all rows of a hot key into one task.
     """
-    rows = facts.groupBy(*facts.columns).agg(F.count("*").alias("copies"))
-    conflicts = (
-        facts.groupBy(*key)
-        .agg((F.min(value) < F.max(value)).alias("_conflict"))
-        .where("_conflict")
-    )
-    rows = salted_join(rows, conflicts, key, "left", keys_like=facts)
+    x = quoted(value)
+    per_key = summarize(facts, key, _versions="count(*)", _conflict=f"min({x}) < max({x})")
+    rows = salted_join(facts, per_key.where("_versions > 1"), key, "left")
     flags = {}
     for label, dimension in dimensions.items():
         known = dimension.table.select(dimension.code, F.lit(True).alias(f"_known_{label}"))
@@ -86,8 +84,8 @@ def audit_facts(
         is_unknown = F.col(dimension.code).isNotNull() & F.col(f"_known_{label}").isNull()
         flags[f"unknown_{label}"] = is_unknown
     flags["null_value"] = F.col(value).isNull()
-    flags["extra_copy"] = F.col("copies") > 1
-    flags["conflicting_value"] = F.col("_conflict").isNotNull()
-    return rows.select(
-        *facts.columns, "copies", *(flag.alias(name) for name, flag in flags.items())
-    )
+    flags["conflicting_value"] = F.expr("_conflict <=> TRUE")
+    fails = " OR ".join(map(quoted, flags))
+    suspects = rows.withColumns(flags).where(f"_versions > 1 OR {fails}")
+    counted = summarize(suspects, [*facts.columns, *flags], copies="count(*)")
+    return counted.selectExpr("*", "copies > 1 AS extra_copy").where(f"extra_copy OR {fails}")

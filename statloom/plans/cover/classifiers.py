@@ -50,7 +50,7 @@ def logistic_tuning(spark: SparkSession, data_dir: str, output_dir: str | None =
     """The cross-validated accuracy of each penalty. The best is refitted and stored."""
     train, _ = _train_and_test(spark, data_dir)
     scores, model = tune_logistic(training_set(train), COVER_TYPES, PENALTIES, L1_SHARES)
-    TableStore(spark, output_dir).replace("logistic_weights", model.weight_table(spark))
+    model.save(TableStore(spark, output_dir), "cover_logistic")
     return scores.to_table(spark).drop("fold_accuracy")
 
 

@@ -26,7 +26,7 @@ def forest_cover_study(
     depths: Sequence[int] = classifiers.DEPTHS,
     leaf_sizes: Sequence[int] = classifiers.LEAF_SIZES,
 ) -> DataFrame:
-    """Tune both families of classifier, then score and evaluate the better on held-out cells.
+    """Tune both families of classifier, store the better, and evaluate it on held-out cells.
 
     The choice rests on cross-validation within the training cells, so the test figures are honest.
     With ``delimited``, ``data_dir`` holds tab-separated cell files instead of Parquet tables.
@@ -47,6 +47,7 @@ def forest_cover_study(
 
     tree_wins = tree_grid.best_accuracy > logistic_grid.best_accuracy
     family, model = ("tree", tree) if tree_wins else ("logistic", logistic)
+    model.save(store, f"cover_{family}")
     columns = [tables.KEY, tables.LABEL, F.lit(family).alias("model"), "predicted", "probability"]
     stored = store.replace_all(
         {

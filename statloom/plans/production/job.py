@@ -17,6 +17,8 @@ def production_report(
     output_dir: str | None = None,
     area_code: int = reports.AREA_CODE,
     item_code: int = reports.ITEM_CODE,
+    area_fragment: str = reports.AREA_FRAGMENT,
+    item_fragment: str = reports.ITEM_FRAGMENT,
 ) -> DataFrame:
     """Store an overview of the database and all reports on one area and item.
 
@@ -24,18 +26,17 @@ def production_report(
     at the start in case an earlier run was stopped.
     """
     store = TableStore(spark, output_dir)
-    on_slice = (
-        reports.slice_report,
-        reports.top_yield_years,
-        reports.lowest_harvest_years,
-        reports.element_averages,
-        reports.yearly_pivot,
-    )
+    chosen = spark, data_dir, area_code, item_code
     steps = {
-        step.__name__: partial(step, spark, data_dir, area_code, item_code) for step in on_slice
+        "table_samples": partial(database.table_samples, spark, data_dir),
+        "name_search": partial(reports.name_search, spark, data_dir, area_fragment, item_fragment),
+        "name_lookup": partial(reports.name_lookup, spark, data_dir),
+        "slice_report": partial(reports.slice_report, *chosen),
+        "top_yield_years": partial(reports.top_yield_years, *chosen),
+        "lowest_harvest_years": partial(reports.lowest_harvest_years, *chosen),
+        "element_averages": partial(reports.element_averages, *chosen),
+        "yearly_pivot": partial(reports.yearly_pivot, *chosen),
     }
-    for step in (database.table_samples, reports.name_search, reports.name_lookup):
-        steps[step.__name__] = partial(step, spark, data_dir)
 
     _remove_catalog_objects(spark, data_dir)
     try:

@@ -49,7 +49,7 @@ def integrity_check(spark: SparkSession, data_dir: str, output_dir: str | None =
     kept = [*star.facts.columns, "copies"]
     checks = [name for name in audited.columns if name not in kept]
     failed = F.array_compact(F.array(*(F.when(F.col(name), name) for name in checks)))
-    failing = audited.where(F.greatest(*checks)).select(*kept, failed.alias("failed_checks"))
+    failing = audited.select(*kept, failed.alias("failed_checks"))
     stored = TableStore(spark, output_dir).replace("failing_facts", failing)
 
     def failures(check: str) -> str:

@@ -6,6 +6,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from statloom.models.class_tree import ClassTree
+from statloom.models.logistic import LogisticModel
+from statloom.operators.splits import train_and_test
 from statloom.plans.cover import classifiers, tables
 from statloom.plans.cover.job import forest_cover_study
 from statloom.plans.cover.tables import COVER_TYPES, FEATURES
@@ -98,3 +101,18 @@ def test_the_study_tunes_both_families_and_scores_the_better(spark, medium_dir,
     assert_same_rows(store.read("split_sizes"), [("train", len(train)), ("test", len(test))])
     accuracy = np.mean(scored.predicted == scored.cover_type)
     assert store.read("confusion").first().accuracy == accuracy
+
+
+@pytest.mark.parametrize(
+    ("tuning", "kind", "name"),
+    [
+        (classifiers.logistic_tuning, LogisticModel, "cover_logistic"),
+        (classifiers.tree_tuning, ClassTree, "cover_tree"),
+    ],
+    ids=["logistic", "tree"],
+)
+def test_tuning_stores_a_model_that_can_score(spark, awkward_dir, tmp_path, tuning, kind, name):
+    assert tuning(spark, awkward_dir, tmp_path).where("best").count() == 1
+    train, _ = train_and_test(tables.split_cells(tables.load_cells(spark, awkward_dir)))
+    scored = kind.load(TableStore(spark, tmp_path), name).score(train)
+    assert_sound_scores(scored.toPandas(), both_sets(awkward_dir)[0])
