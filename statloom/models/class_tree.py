@@ -14,7 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.models.passes import NumericTable
-from statloom.models.training import TrainingSet, class_index, likeliest_class, tree_features
+from statloom.models.training import (
+    FEATURES,
+    TrainingSet,
+    class_index,
+    likeliest_class,
+    tree_features,
+)
 from statloom.models.tree_nodes import tree_nodes
 from statloom.models.tuning import GridScores
 from statloom.operators.encoding import FeatureEncoding
@@ -39,11 +45,9 @@ class ClassTree:
         All three are null for a row with a null feature.
         """
         is_complete = all_present(self.encoding.features)
-        scored = self.model.transform(df.withColumn("features", tree_features(self.encoding)))
-        shares = scored.withColumn(
-            "probability", F.when(is_complete, vector_to_array(F.col("_shares")))
-        )
-        return shares.select(
+        scored = self.model.transform(df.withColumn(FEATURES, tree_features(self.encoding)))
+        shares = F.when(is_complete, vector_to_array(F.col("_shares")))
+        return scored.withColumn("probability", shares).select(
             *df.columns,
             F.when(is_complete, F.col("_leaf").cast("bigint")).alias("leaf"),
             likeliest_class(F.col("probability"), self.classes).alias("predicted"),
@@ -85,7 +89,9 @@ def fit_class_tree(
         maxDepth=max_depth,
         minInstancesPerNode=min_leaf_rows,
         maxBins=training.tree_bins(SPLIT_CANDIDATES),
+        cacheNodeIds=True,
         seed=seed,
+        featuresCol=FEATURES,
         leafCol="_leaf",
         probabilityCol="_shares",
         rawPredictionCol="",
@@ -118,9 +124,7 @@ def tune_class_tree(
 
     found = dict(zip(fits, training.run_fits(held_out_accuracy, fits)))
     accuracy = {
-        (depth, size): [
-            found[size, fold][depth] if fold in parts else None for fold in range(folds)
-        ]
+        (depth, size): [found.get((size, fold), {}).get(depth) for fold in range(folds)]
         for depth, size in product(depths, leaf_sizes)
     }
     scores = GridScores("max_depth int, min_leaf_rows int", accuracy)
@@ -132,6 +136,7 @@ def accuracy_by_depth(
 ) -> dict[int, float]:
     """The accuracy on ``df`` that ``tree`` has when it is cut off at each of ``depths``."""
     spark = df.sparkSession
+    # One byte per depth and leaf: a small fraction of the tree, which its depth limit bounds.
     verdicts = spark.sparkContext.broadcast(_verdicts_above_leaves(spark, tree, depths))
 
     def count_correct(block: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.hashing import random_bucket, random_share
-from statloom.models.training import TrainingSet, tree_features
+from statloom.models.training import FEATURES, TrainingSet, tree_features
 from statloom.models.tree_nodes import forest_nodes
 from statloom.operators.encoding import FeatureEncoding
 from statloom.operators.metrics import mean_squared_error
@@ -37,7 +37,7 @@ class Forest:
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add the mean of the trees' predictions as ``predicted`` to null-free rows."""
-        scored = df.withColumn("features", tree_features(self.encoding))
+        scored = df.withColumn(FEATURES, tree_features(self.encoding))
         for grove in self.groves:
             scored = grove.transform(scored)
         sizes = {grove.getPredictionCol(): grove.getNumTrees for grove in self.groves}
@@ -68,6 +68,7 @@ def fit_forest(
             maxBins=training.tree_bins(SPLIT_CANDIDATES),
             cacheNodeIds=True,
             seed=random.Random(f"{seed}:{first_tree}").getrandbits(31),
+            featuresCol=FEATURES,
             predictionCol=f"_grove{first_tree}",
         )
         return learner.fit(examples)

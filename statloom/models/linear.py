@@ -7,7 +7,7 @@ solved from them. A model without a unique fit reports nulls rather than an arbi
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -45,6 +45,7 @@ class LinearModel:
     target: str
     n: int
     terms: tuple[str, ...]
+    target_mean: float | None = None
     estimates: tuple[float, ...] | None = None
     std_errors: tuple[float, ...] | None = None
     ss_total: float | None = None
@@ -223,19 +224,20 @@ def _solve(moments: Moments, target: str, predictors: Sequence[str]) -> LinearMo
     positions = moments.terms_of(predictors)
     terms = (INTERCEPT, *positions)
     x, y = list(positions.values()), moments.terms_of([target])[target]
+    unsolved = LinearModel(target, moments.n, terms, float(moments.means[y]) if moments.n else None)
     spread = np.sqrt(moments.products[x, x])
     if moments.n < len(terms) or not spread.all():
-        return LinearModel(target, moments.n, terms)
+        return unsolved
     # Working on correlations makes the test for uniqueness independent of the columns' units.
     scale = np.outer(spread, spread)
     correlations = moments.products[np.ix_(x, x)] / scale
     if (np.linalg.eigvalsh(correlations) < _NEGLIGIBLE_VARIANCE).any():
-        return LinearModel(target, moments.n, terms)
+        return unsolved
 
     inverse = np.linalg.inv(correlations) / scale
     slopes = np.linalg.solve(correlations, moments.products[x, y] / spread) / spread
     centre = moments.means[x]
-    estimates = np.array([moments.means[y] - centre @ slopes, *slopes])
+    estimates = (float(moments.means[y] - centre @ slopes), *slopes.tolist())
     ss_total = float(moments.products[y, y])
     ss_error = ss_total - float(slopes @ moments.products[x, y])
     if ss_error < _NEGLIGIBLE_VARIANCE * ss_total:
@@ -244,6 +246,6 @@ def _solve(moments: Moments, target: str, predictors: Sequence[str]) -> LinearMo
     if moments.n > len(terms):
         leverage = np.array([1 / moments.n + centre @ inverse @ centre, *np.diag(inverse)])
         std_errors = tuple(np.sqrt(leverage * ss_error / (moments.n - len(terms))).tolist())
-    return LinearModel(
-        target, moments.n, terms, tuple(estimates.tolist()), std_errors, ss_total, ss_error
+    return replace(
+        unsolved, estimates=estimates, std_errors=std_errors, ss_total=ss_total, ss_error=ss_error
     )

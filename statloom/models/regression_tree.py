@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.sql import quoted, sql_double, sql_string
-from statloom.models.training import TrainingSet
+from statloom.models.training import FEATURES, TrainingSet
 from statloom.models.tree_nodes import tree_nodes
 from statloom.sources.tables import literal_table
 
@@ -103,6 +103,7 @@ def grow_tree(
         minInfoGain=min_gain * variance,
         maxBins=training.tree_bins(SPLIT_CANDIDATES),
         seed=seed,
+        featuresCol=FEATURES,
     )
     centred = training.tree_input((target - centre).alias("label"))
     for depth in _DEPTH_LIMITS:

@@ -17,6 +17,9 @@ from statloom.runtime import CONCURRENT_JOBS, ROWS_PER_TASK, in_parallel, materi
 # When many fits run side by side, smaller tasks than this cost more to schedule than they save.
 MIN_ROWS_PER_TASK = 25_000
 
+# The column in which Spark's learners find a row's feature vector.
+FEATURES = "_features"
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -54,17 +57,24 @@ class TrainingSet:
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
-    def shared(self) -> TrainingSet:
-        """The same rows for one of several simultaneous fits, in no more tasks than they fill."""
-        return replace(self, rows=self.rows.coalesce(math.ceil(self.size / MIN_ROWS_PER_TASK)))
+    @property
+    def fits_at_once(self) -> int:
+        """How many fits may overlap. Each caches the rows, so on a large set they take turns."""
+        room = self.spark.sparkContext.defaultParallelism * ROWS_PER_TASK // self.size
+        return min(max(room, 1), CONCURRENT_JOBS)
 
     def run_fits(self, fit: Callable, items: Iterable) -> list:
-        """Call ``fit`` on each item, side by side as far as memory allows.
+        """Call ``fit`` on each item, side by side as far as memory allows."""
+        return in_parallel(self.spark, fit, items, self.fits_at_once)
 
-        Every running fit caches its own copy of the rows, so on a large set they take turns.
+    def shared(self) -> TrainingSet:
+        """The same rows in as few tasks as keep the cores busy during :meth:`run_fits`.
+
+        A tree learner builds and shuffles a histogram per node in every task, so tasks are costly.
         """
-        room = self.spark.sparkContext.defaultParallelism * ROWS_PER_TASK // self.size
-        return in_parallel(self.spark, fit, items, at_once=min(max(room, 1), CONCURRENT_JOBS))
+        busy = 2 * tasks_for(self.spark, self.size) / self.fits_at_once
+        tasks = math.ceil(min(busy, self.size / MIN_ROWS_PER_TASK))
+        return replace(self, rows=self.rows.coalesce(tasks))
 
     def fold(self, folds: int, seed: int) -> Column:
         """Each row's cross-validation fold, from 0."""
@@ -92,7 +102,7 @@ class TrainingSet:
         return {name: count for name, count in counts.items() if 2 <= count <= self.size}
 
     def tree_input(self, label: Column) -> DataFrame:
-        """The ``label`` and ``features`` columns in the form that Spark's tree learners read."""
+        """The label and the feature vector, in the form that Spark's tree learners read."""
         unordered = self.unordered_categories()
         nominal = [
             {"idx": self.encoding.features.index(name), "num_vals": count}
@@ -101,7 +111,7 @@ class TrainingSet:
         described = {"num_attrs": len(self.encoding.features)}
         if nominal:
             described["attrs"] = {"nominal": nominal}
-        features = tree_features(self.encoding).alias("features", metadata={"ml_attr": described})
+        features = tree_features(self.encoding).alias(FEATURES, metadata={"ml_attr": described})
         return self.rows.select(label, features)
 
     def tree_bins(self, wanted: int) -> int:

@@ -16,9 +16,9 @@ BROADCAST_ROWS = 200_000
 BROADCAST_BYTES = 32 * 1024 * 1024
 BROADCAST_FILE_BYTES = 16 * 1024 * 1024
 
-# The commonest keys with about this many rows are salted. Any other holds under 0.1% of the rows.
-HOT_KEY_ROWS = 20_000
-MAX_HOT_KEYS = 1_000
+# A key is hot if it has both this many rows and this share of them, so at most 1,000 can be.
+HOT_KEY_ROWS = 2_000
+HOT_KEY_SHARE = 0.001
 _SIGHTINGS_OF_A_HOT_KEY = 20
 
 
@@ -48,8 +48,10 @@ def salted_join(
     fingerprint = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in by))
     sample = (rows if keys_like is None else keys_like).select(fingerprint.alias("key"))
     sightings = sample.sample(min(_SIGHTINGS_OF_A_HOT_KEY / HOT_KEY_ROWS, 1.0), seed=1)
-    common = sightings.groupBy("key").count().where(f"count >= {_SIGHTINGS_OF_A_HOT_KEY}")
-    hot = [row.key for row in common.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    counts = sightings.groupBy("key").count()
+    enough = f"greatest(sum(count) * {HOT_KEY_SHARE}, {_SIGHTINGS_OF_A_HOT_KEY})"
+    common = counts.where(F.col("count") >= counts.selectExpr(enough).scalar())
+    hot = [row.key for row in common.collect()]
     if not hot:
         return join_groups(rows, lookup, by, how)
 

@@ -14,8 +14,7 @@ from statloom.operators.reshape import summarize
 
 def mean_squared_error(actual: Column, predicted: Column) -> Column:
     """An aggregate: the mean squared difference of the two columns."""
-    error = predicted - actual
-    return F.avg(error * error)
+    return F.avg((predicted - actual) ** 2)
 
 
 def confusion_matrix(df: DataFrame, actual: str, predicted: str, labels: Sequence) -> DataFrame:

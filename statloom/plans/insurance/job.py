@@ -19,6 +19,10 @@ from statloom.runtime import side_by_side
 from statloom.sources.store import TableStore
 from statloom.sources.tables import literal_table
 
+_COMPARISON_SCHEMA = (
+    "model_type string, train_rows bigint, test_rows bigint, test_mse double, recommended boolean"
+)
+
 
 def medical_cost_study(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, delimited: bool = False
@@ -46,24 +50,18 @@ def medical_cost_study(
         "Regression Tree": tree,
         "Random Forest": F.col("predicted"),
     }
-    errors = (
-        F.bround(mean_squared_error(F.col(tables.TARGET), p), 4) for p in predictions.values()
-    )
+    actual = F.col(tables.TARGET)
+    errors = (F.bround(mean_squared_error(actual, guess), 4) for guess in predictions.values())
     test_rows, *mse = forest.score(test).agg(F.count("*"), *errors).first()
     known = {name: error for name, error in zip(predictions, mse) if error is not None}
     best = min(known, key=known.get, default=None)
     rows = [(name, training.size, test_rows, known.get(name), name == best) for name in predictions]
-    schema = "model_type string, train_rows bigint, test_rows bigint, test_mse double"
-    return store.replace(
-        "model_comparison", literal_table(spark, rows, f"{schema}, recommended boolean")
-    )
+    return store.replace("model_comparison", literal_table(spark, rows, _COMPARISON_SCHEMA))
 
 
 def _study_regression(store: TableStore, training: TrainingSet) -> Column:
     model = fit_cost_regression(training.rows)
-    store.replace(
-        "coefficients", linear.inference_table(store.spark, {"costs": model}).drop("model")
-    )
+    store.replace("coefficients", linear.inference_table(store.spark, {"costs": model}))
     return model.prediction()
 
 
@@ -83,13 +81,11 @@ def _study_forest(store: TableStore, training: TrainingSet, test: DataFrame) ->
 
 def _study_members(store: TableStore, members: DataFrame) -> None:
     points = clusters.member_points(members)
-    fits = clusters.fit_each_count(points)
+    chosen, fits = clusters.fit_clusters(points), clusters.fit_each_count(points)
     store.replace_all(
         {
             "profile": partial(profile, members, tables.NUMBERS, tables.CATEGORIES),
-            "cluster_centres": lambda: cluster_count.centre_table(
-                points, [clusters.fit_clusters(points)]
-            ),
+            "cluster_centres": partial(cluster_count.centre_table, points, [chosen]),
             "elbow_curve": partial(cluster_count.centre_table, points, fits.values()),
             "silhouette_curve": partial(cluster_count.silhouette_table, points, fits),
             "gap_curve": partial(cluster_count.gap_table, points, fits),

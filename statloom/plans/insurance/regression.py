@@ -40,22 +40,18 @@ def cost_regression_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The regression's error on each set, beside that of always guessing the training mean."""
     members = split_members(load_members(spark, data_dir))
     train, _ = train_and_test(members)
-    scored = members.withColumns(
-        {
-            "predicted": fit_cost_regression(train).prediction(),
-            "baseline": train.agg(F.avg(TARGET)).scalar(),
-        }
-    )
+    model = fit_cost_regression(train)
+    predicted, baseline = model.prediction(), F.lit(model.target_mean)
 
     def errors(split: str) -> Column:
         actual = F.when(F.col("split") == split, F.col(TARGET))
-        mse = mean_squared_error(actual, F.col("predicted"))
+        mse = mean_squared_error(actual, predicted)
         return F.struct(
             F.lit(split).alias("split"),
             F.count(actual).alias("n"),
             mse.alias("mse"),
             F.sqrt(mse).alias("rmse"),
-            mean_squared_error(actual, F.col("baseline")).alias("baseline_mse"),
+            mean_squared_error(actual, baseline).alias("baseline_mse"),
         )
 
-    return scored.agg(F.array(errors(TRAIN), errors(TEST)).alias("sets")).select(F.inline("sets"))
+    return members.agg(F.array(errors(TRAIN), errors(TEST)).alias("sets")).select(F.inline("sets"))

@@ -60,10 +60,10 @@ def test_a_replayed_batch_counts_once(store, table):
 
 def test_a_merge_rewrites_only_its_shards_and_removes_only_its_own_versions(store, table):
     totals(store).merge(table("key int, n bigint", [(1, 1)]))
-    earlier_run = store.location("totals")
+    earlier_run = store.versions("totals")[-1].path
     merged = totals(store)
     merged.merge(table("key int, n bigint", [(2, 10)]))
-    even_shard = store.location("totals")
+    even_shard = store.versions("totals")[-1].path
     for _ in range(4):
         merged.merge(table("key int, n bigint", [(1, 1)]))
 
@@ -72,6 +72,8 @@ def test_a_merge_rewrites_only_its_shards_and_removes_only_its_own_versions(stor
     assert len(remaining) == 4 and remaining[:2] == [earlier_run, even_shard]
     assert store.superseded("totals") == [earlier_run, remaining[2]]
     assert_same_rows(store.read("totals"), [(1, 5), (2, 10)])
+    with pytest.raises(LookupError):
+        store.location("totals")
 
 
 def test_catalog_tables_are_replaced_but_managed_ones_are_refused(spark, store):
