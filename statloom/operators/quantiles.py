@@ -57,7 +57,8 @@ def exact_quantiles(
 
     ranks = f"flatten(transform({shares}, share -> array({lower}, {upper})))"
     selected = order_statistics(df.withColumn(value, F.col(value).cast("double")), value, ranks, by)
-    quantile = f"at_rank[{lower}] + {weight} * (at_rank[{upper}] - at_rank[{lower}])"
+    a, b = f"at_rank[{lower}]", f"at_rank[{upper}]"
+    quantile = f"if({weight} = 0 OR {a} = {b}, {a}, {a} + {weight} * ({b} - {a}))"
     return selected.selectExpr(
         *map(quoted, by), "n", f"transform({shares}, share -> {quantile}) AS quantiles"
     )

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from statloom.functions.sql import sql_string
 from statloom.runtime import new_folder
+from statloom.sources.filesystem import absolute
 from statloom.sources.store import TableStore
 from statloom.sources.tables import table_path
 
@@ -92,4 +93,5 @@ def drop_table_function(spark: SparkSession, name: str) -> None:
 
 def _point_at(spark: SparkSession, table: str, path: str, schema: StructType) -> None:
     drop_table(spark, table)
-    spark.catalog.createTable(table, path=path, source="parquet", schema=schema)
+    # The catalog would look for a relative path inside the database's own folder.
+    spark.catalog.createTable(table, absolute(spark, path), source="parquet", schema=schema)

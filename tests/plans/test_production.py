@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from statloom.operators.star import Dimension, add_names
+from statloom.plans import plain_sql
 from statloom.plans.production import database, reports, upkeep
 from statloom.plans.production.job import production_report
 from statloom.plans.production.tables import FACT_KEY, SCHEMAS, load_star
@@ -85,6 +87,12 @@ def test_a_second_count_replaces_the_first(spark, awkward_dir, tmp_path):
     assert_same_rows(spark.table(database.count_table_name(awkward_dir)), first)
 
 
+def test_tables_are_counted_from_relative_folders(spark, awkward_dir, tmp_path):
+    data_dir, output_dir = map(os.path.relpath, (awkward_dir, tmp_path / "100% counted"))
+    expected = run_sql(awkward_dir, plain_sql(database.table_counts))
+    assert_same_rows(database.table_counts(spark, data_dir, output_dir), expected)
+
+
 def test_the_slice_can_be_read_as_a_view(spark, awkward_dir):
     report = reports.slice_report(spark, awkward_dir).collect()
     assert [row.position for row in report] == list(range(1, len(report) + 1))

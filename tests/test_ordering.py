@@ -90,6 +90,11 @@ def test_the_two_quantile_methods_differ(table):
     assert quantiles.exact_quantiles(df.limit(0), "x", [25]).isEmpty()
 
 
+def test_an_infinite_value_leaves_the_other_quantiles_alone(table):
+    df = table("x double", zip([1, 2, np.inf]))
+    assert quantiles.exact_quantiles(df, "x", [25, 50, 100]).first().quantiles == [1.5, 2, np.inf]
+
+
 @pytest.mark.parametrize(
     ("size", "fraction", "training"), [(15, 0.7, 10), (15, 0.85, 12), (90, 0.7, 63), (1, 0.85, 0)]
 )
