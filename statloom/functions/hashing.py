@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 def seeded_digest(key: str, seed: int) -> Column:
     """The MD5 hex digest of '<seed>:<key>', which any other system can reproduce."""
-    return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    return F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(key).cast("string")))
 
 
 def random_bucket(buckets: int | Column, seed: int, *keys: str | Column) -> Column:

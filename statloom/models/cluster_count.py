@@ -62,7 +62,6 @@ def mean_silhouettes(
     """
     if not fits:
         return {}
-    everything = NumericTable(points.rows)
     drawn = points.sample(LANDMARKS, seed).select(*points.columns)
     landmarks = np.unique(as_matrix(drawn.toArrow()), axis=0)
     centres = [fit.centres for fit in fits.values()]
@@ -74,9 +73,8 @@ def mean_silhouettes(
         groups = (nearest(own, x) * len(landmarks) + patch for own in centres)
         return np.vstack([group_sums(x, weights, *own) for own in zip(anchors, groups)])
 
-    sums = np.split(
-        everything.total(sum_patches, 8 * _BLOCK_ROWS), np.cumsum([len(a) for a in anchors])
-    )
+    ends = np.cumsum([len(own) for own in anchors])
+    sums = np.split(points.numbers.total(sum_patches, 8 * _BLOCK_ROWS), ends)
     patches = [_Patches(part, a, len(landmarks)) for part, a in zip(sums, anchors)]
 
     def sum_widths(block: np.ndarray) -> np.ndarray:
@@ -84,7 +82,7 @@ def mean_silhouettes(
         clusters = (nearest(own, x) for own in centres)
         return np.array([weights @ own.widths(x, c) for own, c in zip(patches, clusters)])
 
-    totals = everything.total(sum_widths, _BLOCK_ROWS)
+    totals = points.numbers.total(sum_widths, _BLOCK_ROWS)
     return {k: float(total / fit.sizes.sum()) for (k, fit), total in zip(fits.items(), totals)}
 
 
@@ -154,4 +152,5 @@ def uniform_tables(points: PointTables, draws: int, seed: int) -> PointTables:
     ]
     table = F.expr(f"int(id div {size})").alias("table")
     numbers = spark.range(size * draws, numPartitions=tasks_for(spark, size * draws))
-    return replace(points, rows=numbers.select(table, F.lit(1).alias("weight"), *coordinates))
+    rows = numbers.select(table, F.lit(1).alias("weight"), *coordinates)
+    return replace(points, rows=rows, numbers=NumericTable(rows))

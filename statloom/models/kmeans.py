@@ -32,10 +32,12 @@ BLOCK_ROWS = 8_192
 class PointTables:
     """One or more tables of different points: rows of ``table``, ``weight`` and the ``columns``.
 
-    Clusters are numbered by ascending centre in the column ``order_by``.
+    ``numbers`` holds the same rows for scans. Clusters are numbered by ascending centre in the
+    column ``order_by``.
     """
 
     rows: DataFrame
+    numbers: NumericTable
     columns: tuple[str, ...]
     order_by: str
 
@@ -44,8 +46,8 @@ class PointTables:
         """The null-free points of ``df`` as table 0, with equal points merged into a weight."""
         points = df.groupBy(*(F.col(name).cast("double").alias(name) for name in columns)).count()
         rows = points.select(F.lit(0).alias("table"), F.col("count").alias("weight"), *columns)
-        spread = rows.repartition(tasks_for(df.sparkSession, df.count()), *columns)
-        return cls(materialize(spread), tuple(columns), order_by)
+        spread = materialize(rows.repartition(tasks_for(df.sparkSession, df.count()), *columns))
+        return cls(spread, NumericTable(spread, many_scans=True), tuple(columns), order_by)
 
     def sample(self, size: int, seed: int) -> DataFrame:
         """About ``size`` points per table, reweighted to stand for all of it.
@@ -125,14 +127,13 @@ def fit_kmeans_per_table(
     points, until a step would lower their sum of squares by less than the share ``tolerance``.
     """
     order = points.columns.index(points.order_by)
-    everything = NumericTable(points.rows)
     seeded = _seed_centres(points, ks, starts, finalists, seed)
     running = dict(enumerate(seeded))
     refined: dict[int, Clustering] = {}
     for iteration in range(MAX_ITERATIONS):
         if not running:
             break
-        sums = everything.total(partial(_sum_clusters, list(running.values())), BLOCK_ROWS)
+        sums = points.numbers.total(partial(_sum_clusters, list(running.values())), BLOCK_ROWS)
         ends = np.cumsum([len(centres) for _, centres in running.values()])
         for (start, (table, centres)), part in zip(list(running.items()), np.split(sums, ends)):
             sizes, errors = part[:, 0], part[:, 1]

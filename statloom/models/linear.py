@@ -26,8 +26,11 @@ from statloom.sources.tables import literal_table
 
 INTERCEPT = "intercept"
 
-# A share of variance below this is rounding noise: the column is a combination of the others.
-_NEGLIGIBLE_VARIANCE = 1e-12
+# With less than this share of its variance unexplained, a predictor is a combination of the others.
+_NEGLIGIBLE_VARIANCE = 1e-10
+
+# An error below this share of the total is the rounding noise of a perfect fit.
+_NEGLIGIBLE_ERROR = 1e-12
 
 _RESIDUAL_PERCENTS = {
     "resid_min": 0,
@@ -240,7 +243,7 @@ def _solve(moments: Moments, target: str, predictors: Sequence[str]) -> LinearMo
     estimates = (float(moments.means[y] - centre @ slopes), *slopes.tolist())
     ss_total = float(moments.products[y, y])
     ss_error = ss_total - float(slopes @ moments.products[x, y])
-    if ss_error < _NEGLIGIBLE_VARIANCE * ss_total:
+    if ss_error < _NEGLIGIBLE_ERROR * ss_total:
         ss_error = 0.0
     std_errors = None
     if moments.n > len(terms):

@@ -6,11 +6,13 @@ variance. Intercepts are free.
 
 That is also the objective of ``pyspark.ml``'s estimator, but cross-validating 15 settings with it
 takes 76 separate fits and some thousands of scans. Here each scan returns the gradients of all
-unfinished fits, so the whole grid and its refit take about fifty.
+unfinished fits, so the whole grid and its refit take about fifty, and few of those see all rows
+of a large set.
 """
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,18 +22,23 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statloom.functions.hashing import random_share
 from statloom.functions.sql import quoted, sql_double, sql_doubles
 from statloom.models.descent import Descent
 from statloom.models.passes import NumericTable
 from statloom.models.training import TrainingSet, class_index, likeliest_class
 from statloom.models.tuning import GridScores
 from statloom.operators.encoding import FeatureEncoding
+from statloom.runtime import tasks_for
 from statloom.sources.store import TableStore
 from statloom.sources.tables import literal_table
 
 MAX_SCANS = 500
 
-_BLOCK_ROWS = 512
+# A much larger set is first fitted on about this many rows, which leaves a few scans of all rows.
+WARM_UP_ROWS = 100_000
+
+_BLOCK_ROWS = 1_024
 _NO_FOLD = -1
 
 
@@ -137,8 +144,14 @@ class _Problem:
             training.fold(folds, seed),
             *training.encoding.with_codes(),
         ]
-        self._table = NumericTable(rows.select(columns))
+        self._table = NumericTable(rows.select(columns), many_scans=True)
         self._design = _Design.fit(self._table, training.encoding)
+        self._stages = [self._table]
+        share = WARM_UP_ROWS / sum(sizes.values())
+        if share < 1 / 4:
+            some = rows.where(random_share(seed + 1, training.key) < share).select(columns)
+            cores = tasks_for(training.spark, WARM_UP_ROWS)
+            self._stages.insert(0, NumericTable(some.repartition(cores), many_scans=True))
 
     def solve(self, fits: Sequence[tuple[float, float, int]]) -> np.ndarray:
         """The standardized weights for each triple of penalty, L1 share and fold to leave out."""
@@ -146,17 +159,23 @@ class _Problem:
         penalized = np.arange(len(self._design.centre)) > 0
         start = np.outer(np.log(shares), ~penalized)
         descents = [Descent(start, p * s * penalized, p * (1 - s) * penalized) for p, s, _ in fits]
-        left_out = np.array([fold for *_, fold in fits])
+        for table in self._stages:
+            self._descend(table, descents, np.array([fold for *_, fold in fits]))
+        return np.array([descent.weights for descent in descents])
+
+    def _descend(self, table: NumericTable, descents: list[Descent], left_out: np.ndarray) -> None:
+        for descent in descents:
+            descent.resume()
         for _ in range(MAX_SCANS):
             running = [i for i, descent in enumerate(descents) if not descent.finished]
             if not running:
-                break
+                return
             trials = np.array([descents[i].trial for i in running], dtype=np.float32)
             summarize = partial(_loss_sums, self._design, trials, left_out[running])
-            for i, sums in zip(running, self._table.total(summarize, _BLOCK_ROWS)):
+            for i, sums in zip(running, table.total(summarize, _BLOCK_ROWS)):
                 means = sums / max(sums[0], 1)
-                descents[i].observe(means[1], means[2:].reshape(start.shape))
-        return np.array([descent.weights for descent in descents])
+                descents[i].observe(means[1], means[2:].reshape(trials[0].shape))
+        warnings.warn(f"logistic fits were still improving after {MAX_SCANS} scans", stacklevel=2)
 
     def held_out_accuracy(self, weights: np.ndarray, folds: Sequence[int]) -> list[float | None]:
         """The accuracy of each fit on the fold that it left out; None for a fold without rows."""
@@ -195,10 +214,13 @@ class _Design:
 
     def matrix(self, block: np.ndarray) -> np.ndarray:
         columns = [
-            values if count is None else values[:, None] == np.arange(count)
+            values if count is None else values == np.arange(count)[:, None]
             for values, count in zip(block.T[2:], self.level_counts)
         ]
-        return (np.column_stack([np.ones(len(block)), *columns]) - self.centre) * self.scale
+        x = np.vstack([np.ones(len(block)), *columns]).T
+        x -= self.centre
+        x *= self.scale
+        return x
 
 
 def _class_scores(weights: np.ndarray, x: np.ndarray) -> np.ndarray:

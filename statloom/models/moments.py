@@ -7,16 +7,18 @@ from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from statloom.functions.sql import quoted
+from statloom.functions.sql import quoted, sql_double
 from statloom.operators.reshape import complete_rows, summarize
 from statloom.runtime import collect_at_most
 
 MAX_LEVEL_COMBINATIONS = 50_000
 MAX_TERMS = 4_096
 
+_ORIGIN_ROWS = 101
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -64,24 +66,50 @@ def table_moments(df: DataFrame, numbers: Sequence[str], categories: Sequence[st
     per combination, and the products of the indicators follow from those few rows.
     """
     texts = df.select(*numbers, *(F.col(name).cast("string") for name in categories))
-    grouped = group_moments(complete_rows(texts, texts.columns), numbers, categories)
-    cells = sorted(collect_at_most(grouped, MAX_LEVEL_COMBINATIONS, "combinations of levels"))
+    origin, cells = _sums_per_cell(complete_rows(texts, texts.columns), numbers, categories)
     levels = {name: sorted({cell[name] for cell in cells})[1:] for name in categories}
     indicators = [(name, level) for name in categories for level in levels[name]]
-    width = len(numbers) + len(indicators)
+    count, width = len(numbers), len(numbers) + len(indicators)
     if width > MAX_TERMS:
         raise ValueError(f"more than {MAX_TERMS:,} model terms")
 
-    sizes = np.array([cell.n for cell in cells], dtype=float)
-    centres = np.array(
-        [[*cell.means, *(cell[name] == level for name, level in indicators)] for cell in cells]
-    ).reshape(len(cells), width)
-    means = sizes @ centres / max(sizes.sum(), 1)
-    offsets = np.where(np.isclose(centres, means, rtol=1e-13, atol=0), 0.0, centres - means)
-    within = np.zeros((width, width))
-    within[np.triu_indices(len(numbers))] = np.sum([cell.products for cell in cells], axis=0)
-    products = within + np.triu(within, 1).T + (offsets.T * sizes) @ offsets
+    n = sum(cell["_n"] for cell in cells)
+    sums, products = np.zeros(width), np.zeros((width, width))
+    for cell in cells:
+        own = [count + i for i, (name, level) in enumerate(indicators) if cell[name] == level]
+        own_sums = np.zeros(width)
+        own_sums[:count], own_sums[own] = cell["_sums"], cell["_n"]
+        sums += own_sums
+        products[np.triu_indices(count)] += cell["_products"]
+        products[:, own] += own_sums[:, None]
+    means = sums / max(n, 1)
+    centred = np.triu(products) + np.triu(products, 1).T - np.outer(sums, means)
+    means[:count] += origin
 
     terms = {name: [name] for name in numbers}
     terms.update({name: [f"{name}={level}" for level in levels[name]] for name in categories})
-    return Moments(sum(cell.n for cell in cells), terms, means, products)
+    return Moments(n, terms, means, centred)
+
+
+def _sums_per_cell(
+    rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]
+) -> tuple[np.ndarray, list[Row]]:
+    """An origin, and per combination of levels the count, sums and products of offsets from it.
+
+    Plain sums are many times faster than dozens of running covariances. They are as accurate if
+    the origin is any typical value, and exactly zero for a constant column.
+    """
+    columns = [f"double({quoted(name)})" for name in numbers]
+    some = rows.selectExpr(*columns).take(_ORIGIN_ROWS)
+    origin = np.median(some, axis=0) if some else np.zeros(len(numbers))
+    offsets = [f"({x} - {sql_double(at)})" for x, at in zip(columns, origin)]
+    pairs = combinations_with_replacement(offsets, 2)
+    cells = summarize(
+        rows,
+        categories,
+        _n="count(*)",
+        _sums=f"array({', '.join(f'sum({x})' for x in offsets)})",
+        _products=f"array({', '.join(f'sum({x} * {y})' for x, y in pairs)})",
+    )
+    found = collect_at_most(cells.where("_n > 0"), MAX_LEVEL_COMBINATIONS, "combinations of levels")
+    return origin, sorted(found)

@@ -13,37 +13,50 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from statloom.runtime import materialize
+
 # No task, and not the application either, adds up more than about this many partial sums.
 FAN_IN = 64
 
-_PARTIAL_SCHEMA = "shape array<bigint>, total binary"
+_ARRAY_SCHEMA = "shape array<bigint>, content binary"
 
+Batches = Iterator[pa.RecordBatch]
 
-class NumericTable:
-    """A null-free table of numbers that is cheap to scan again and again."""
 
-    def __init__(self, df: DataFrame):
-        self._df = df.toDF(*(f"x{i}" for i in range(len(df.columns))))
+class NumericTable:
+    """A null-free table of numbers.
+
+    For ``many_scans``, its rows are first packed into matrices and checkpointed, so that a scan
+    need not convert them one by one.
+    """
+
+    def __init__(self, df: DataFrame, many_scans: bool = False):
+        df = df.toDF(*(f"x{i}" for i in range(len(df.columns))))
+        if many_scans:
+            df = materialize(df.mapInArrow(lambda rows: map(_pack, _matrices(rows)), _ARRAY_SCHEMA))
+        self._df = df
+        self._read = _unpack_all if many_scans else _matrices
         self._tasks = df.rdd.getNumPartitions()
 
     def total(self, summarize: Callable[[np.ndarray], np.ndarray], block_rows: int) -> np.ndarray:
         """The sum of ``summarize(block)`` over blocks of at most ``block_rows`` rows."""
+        read = self._read
 
-        def summarize_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _pack_sum(
+        def summarize_task(batches: Batches) -> Batches:
+            return _pack_sum(
                 summarize(rows[start : start + block_rows])
-                for rows in map(as_matrix, batches)
+                for rows in read(batches)
                 for start in range(0, len(rows), block_rows)
             )
 
-        def merge_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _pack_sum(_unpack(row) for batch in batches for row in batch.to_pylist())
+        def merge_task(batches: Batches) -> Batches:
+            return _pack_sum(_unpack_all(batches))
 
-        partials, count = self._df.mapInArrow(summarize_task, _PARTIAL_SCHEMA), self._tasks
+        partials, count = self._df.mapInArrow(summarize_task, _ARRAY_SCHEMA), self._tasks
         while count > FAN_IN:
             count = math.ceil(count / FAN_IN)
-            partials = partials.repartition(count).mapInArrow(merge_task, _PARTIAL_SCHEMA)
-        return sum(map(_unpack, partials.collect()))
+            partials = partials.repartition(count).mapInArrow(merge_task, _ARRAY_SCHEMA)
+        return sum(_unpack(*row) for row in partials.collect())
 
 
 def as_matrix(columns: pa.RecordBatch | pa.Table) -> np.ndarray:
@@ -51,13 +64,27 @@ def as_matrix(columns: pa.RecordBatch | pa.Table) -> np.ndarray:
     return np.array([column.to_numpy() for column in columns.columns], dtype=float).T
 
 
-def _pack_sum(arrays: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _matrices(batches: Batches) -> Iterator[np.ndarray]:
+    return map(as_matrix, batches)
+
+
+def _pack(array: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"shape": [list(array.shape)], "content": [array.tobytes(order="F")]})
+
+
+def _pack_sum(arrays: Iterable[np.ndarray]) -> Batches:
     total = None
     for array in arrays:
         total = array.astype(float) if total is None else total + array
     if total is not None:
-        yield pa.record_batch({"shape": [list(total.shape)], "total": [total.tobytes()]})
+        yield _pack(total)
+
+
+def _unpack(shape: list[int], content: bytes) -> np.ndarray:
+    return np.frombuffer(content).reshape(shape, order="F")
 
 
-def _unpack(partial) -> np.ndarray:
-    return np.frombuffer(partial["total"]).reshape(partial["shape"])
+def _unpack_all(batches: Batches) -> Iterator[np.ndarray]:
+    for batch in batches:
+        for shape, content in zip(*batch.columns):
+            yield _unpack(shape.as_py(), content.as_py())

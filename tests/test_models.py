@@ -82,24 +82,28 @@ def test_a_degenerate_group_does_not_disturb_the_others(table):
     assert_same_rows(linear.fit_linear_by_group(df, "y", ["a", "b"], ["g"], min_rows=5), expected)
 
 
-def test_partial_sums_are_merged_in_stages(spark, monkeypatch):
+@pytest.mark.parametrize("many_scans", [False, True])
+def test_partial_sums_are_merged_in_stages(spark, monkeypatch, many_scans):
     monkeypatch.setattr(passes, "FAN_IN", 3)
-    numbers = passes.NumericTable(spark.range(100, numPartitions=11).where("id >= 20"))
+    numbers = passes.NumericTable(spark.range(100, numPartitions=11).where("id >= 20"), many_scans)
     total = numbers.total(lambda block: np.array([[len(block), block.sum()]]), block_rows=4)
     assert total.tolist() == [[80, sum(range(20, 100))]]
 
 
-def test_logistic_fit_agrees_with_the_estimator_of_spark(labelled):
+def test_logistic_fit_agrees_with_the_estimator_of_spark(labelled, monkeypatch):
     features = array_to_vector(labelled.encoding.with_indicators())
     rows = labelled.rows.coalesce(1).withColumns({"label": F.col("y") - 1, "features": features})
     theirs = LogisticRegression(regParam=0.02, elasticNetParam=0.5, family="multinomial").fit(rows)
     expected = theirs.transform(rows).orderBy("id").select(vector_to_array("probability")).collect()
 
-    scores, model = logistic.tune_logistic(labelled, CLASSES, [0.02, 5.0], [0.5])
+    scores, tuned = logistic.tune_logistic(labelled, CLASSES, [0.02, 5.0], [0.5])
     assert scores.best == (0.02, 0.5)
-    shares = np.stack(model.score(labelled.rows).orderBy("id").toPandas().probability)
-    assert np.allclose(shares[:, :3], [row[0] for row in expected], atol=0.01)
-    assert not shares[:, 3].any()
+    monkeypatch.setattr(logistic, "WARM_UP_ROWS", 150)
+    warmed_up = logistic.fit_logistic(labelled, CLASSES, 0.02, 0.5)
+    for model in (tuned, warmed_up):
+        shares = np.stack(model.score(labelled.rows).orderBy("id").toPandas().probability)
+        assert np.allclose(shares[:, :3], [row[0] for row in expected], atol=0.01)
+        assert not shares[:, 3].any()
 
 
 def test_a_cut_off_tree_scores_like_a_shallower_one(labelled):
