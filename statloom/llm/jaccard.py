@@ -13,14 +13,16 @@ are verified. No link is missed, and three things keep the work near linear:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from statloom.functions.hashing import random_bucket
 from statloom.functions.sql import quoted
 from statloom.llm.batches import (
     per_text,
@@ -41,6 +43,7 @@ from statloom.llm.frames import (
     with_results,
 )
 from statloom.llm.shards import BASE_FIELDS, digest_column, meet_by_key
+from statloom.operators.joins import salted_join
 from statloom.runtime import materialize
 
 # Shingles of fewer texts count as equally rare. Like the costs below, this only tunes the work.
@@ -50,9 +53,12 @@ MAX_MATCHES = 16
 VERIFY_COST = 0.01
 # More hubs are tried while each prefix entry would still meet this many others.
 PAIRS_PER_ENTRY = 1_000
+# The texts that hold a shingle pick their hubs in groups of at most about this many.
+TEXTS_PER_HUB = 4_096
 
 _PROBE = np.dtype([*BASE_FIELDS, ("needed", "i4")])
 _BYTES_PER_WORD = 6
+_ENTRY = ("node", "root", "size", "matches", "place")
 
 
 @dataclass(frozen=True)
@@ -154,7 +160,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> Measured:
     return Measured.of(components.joined_to(members.select("digest", "label"), ["label"]))
 
 
-def _sets_with_a_chance(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> Measured:
+def _sets_with_a_chance(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``node`` and ``shingles`` of each distinct text that may have a link.
 
     A set with a link has at most ``size - least_overlap`` shingles that no other text has. To prove
@@ -192,7 +198,7 @@ def _sets_with_a_chance(docs: DataFrame, texts: DataFrame, similarity: Similarit
     rows = docs.select(text_digest().alias("digest"), text_or_empty().alias("text"))
     shingles = per_text(lambda batch: [similarity.shingles(batch)], "shingles array<long>")
     distinct = nodes.joined_to(rows, ["digest"]).select("node", "text").distinct()
-    return Measured.of(distinct.select("node", shingles["shingles"].alias("shingles")))
+    return materialize(distinct.select("node", shingles["shingles"].alias("shingles")))
 
 
 def _count_shared(probes: np.ndarray) -> pa.Table:
@@ -215,72 +221,67 @@ def _count_shared(probes: np.ndarray) -> pa.Table:
     )
 
 
-def _link(sets: Measured, similarity: Similarity) -> Measured:
+def _link(sets: DataFrame, similarity: Similarity) -> Measured:
     """The ``root`` of each ``node`` that links lead from to a smaller one."""
-    entries = _contested(
-        _prefix_entries(sets, similarity).withColumn("root", F.col("node")), similarity
-    )
+    entries = _prefix_entries(sets, similarity)
     roots, pairs_before = None, float("inf")
     for attempt in count():
-        roots = _merge(roots, _links(entries, F.col("rank") == F.col("hub_rank"), sets, similarity))
-        labelled = roots.joined_to(entries.drop("root"), ["node"], "left").withColumns(
-            {"root": F.coalesce("root", "node"), "rank": F.xxhash64("node", F.lit(attempt))}
-        )
-        entries = _contested(labelled, similarity)
-        left, pairs = entries.selectExpr("count(*)", "sum(if(root = largest, 0, listed))").first()
+        with_hubs = _meet_hubs(entries, attempt)
+        roots = _merge(roots, _links(with_hubs, sets, similarity))
+        labelled = roots.joined_to(with_hubs.drop("root"), ["node"], "left")
+        entries = _contested(labelled.withColumn("root", F.coalesce("root", "node")), similarity)
+        left, pairs = entries.selectExpr("count(*)", "sum(if(root = largest, 0, holders))").first()
         if not left:
             return roots
         if pairs <= PAIRS_PER_ENTRY * left or pairs > 0.75 * pairs_before:
-            break
-        pairs_before = pairs
-    return _merge(roots, _links(entries, F.col("root") != F.col("largest"), sets, similarity))
+            return _merge(roots, _links(_meet_all(entries, similarity), sets, similarity))
+        entries, pairs_before = entries.withColumn("rank", F.hash("node", F.lit(attempt))), pairs
 
 
 def _merge(roots: Measured | None, links: DataFrame) -> Measured:
     return connected_components(links if roots is None else links.union(roots.df))
 
 
-def _prefix_entries(sets: Measured, similarity: Similarity) -> DataFrame:
+def _prefix_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """A row for each shingle of each prefix. The lowest ``rank`` marks the most typical text."""
-    held = sets.df.select("node", F.explode("shingles").alias("shingle"))
+    held = sets.select("node", F.explode("shingles").alias("shingle"))
     common = Measured.of(held.groupBy("shingle").count().where(F.col("count") >= COMMON_FROM))
-    own_common = Measured.of(
-        common.joined_to(held, ["shingle"])
+    counted = (
+        common.joined_to(held, ["shingle"], "left")
         .groupBy("node")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle"))).alias("own"))
-        .selectExpr("node", "own.shingle AS common", "own.count AS counts")
+        .agg(
+            F.expr("collect_list(if(count IS NULL, shingle, NULL)) AS rare"),
+            F.expr("collect_list(if(count IS NULL, NULL, (count, shingle))) AS common"),
+        )
+        .selectExpr("node", "rare", "common.shingle AS common", "common.count AS counts")
     )
 
-    def prefixes(batches):
-        for batch in batches:
-            if batch.num_rows:
-                yield _choose_prefixes(batch, similarity)
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_choose_prefixes(batch, similarity) for batch in batches if batch.num_rows)
 
-    chosen = own_common.joined_to(sets.df, ["node"], "left").mapInArrow(
-        prefixes, "node long, size int, matches int, rare int, prefix array<long>"
-    )
-    rank = "shiftleft(1000L * rare div size, 32) + shiftrightunsigned(xxhash64(node), 32) AS rank"
-    return materialize(chosen).selectExpr(
-        "node", "size", "matches", rank, "posexplode(prefix) AS (place, shingle)"
+    schema = "node long, size int, matches int, rank int, prefix array<long>, holders array<long>"
+    return (
+        counted.mapInArrow(prefixes, schema)
+        .selectExpr("*", "node AS root", "posexplode(prefix) AS (place, shingle)")
+        .selectExpr("shingle", "holders[place] AS holders", "rank", *_ENTRY)
     )
 
 
 def _choose_prefixes(sets: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
     rows = []
-    for lists in zip(sets["shingles"], sets["common"], sets["counts"]):
-        shingles, common, counts = (
-            own.values.to_numpy() if own.is_valid else np.empty(0, np.int64) for own in lists
-        )
-        rare = np.delete(shingles, np.searchsorted(shingles, common))
-        others = np.concatenate([np.ones(len(rare)), counts - 1])
+    for lists in zip(sets["rare"], sets["common"], sets["counts"]):
+        rare, common, counts = (own.values.to_numpy() for own in lists)
+        order = np.lexsort((common, counts))
+        shingles = np.concatenate([np.sort(rare), common[order]])
+        holders = np.concatenate([np.full(len(rare), 2), counts[order]])
         spare = len(shingles) - similarity.least_overlap(len(shingles))
-        matches = cheapest_matches(others, spare)
-        rows.append(
-            (len(shingles), matches, len(rare), np.concatenate([rare, common])[: spare + matches])
-        )
-    *numbers, prefix = zip(*rows)
-    columns = [sets["node"], *(pa.array(own, pa.int32()) for own in numbers), pa.array(prefix)]
-    return pa.record_batch(columns, names=["node", "size", "matches", "rare", "prefix"])
+        matches = cheapest_matches(holders - 1, spare)
+        rank, prefix = 1_000 * len(rare) // len(shingles), slice(spare + matches)
+        rows.append((len(shingles), matches, rank, shingles[prefix], holders[prefix]))
+    kinds = dict.fromkeys(("size", "matches", "rank"), pa.int32())
+    kinds |= dict.fromkeys(("prefix", "holders"), pa.list_(pa.int64()))
+    columns = map(pa.array, zip(*rows), kinds.values())
+    return pa.record_batch([sets["node"], *columns], names=["node", *kinds])
 
 
 def cheapest_matches(others: np.ndarray, spare: int) -> int:
@@ -294,6 +295,25 @@ def cheapest_matches(others: np.ndarray, spare: int) -> int:
     return int(matches[np.argmin(met * (1 + VERIFY_COST * len(others) / matches))])
 
 
+def _meet_hubs(entries: DataFrame, seed: int) -> DataFrame:
+    """The entries that may share their shingle, each with the lowest-ranked as its ``other``.
+
+    A shingle of very many texts has a hub for each of some groups. Their number is a power of two,
+    so a text mostly meets the same hub on all its shingles.
+    """
+    groups = F.expr(f"shiftleft(1L, int(ceil(log2(greatest(holders / {TEXTS_PER_HUB}, 1)))))")
+    group = Window.partitionBy("shingle", random_bucket(groups, seed, "node"))
+    return materialize(
+        entries.select(
+            "*", F.min(
+                F.struct("rank", *_ENTRY)
+            ).over(group).alias("other"), F.count("*").over(group).alias("met")
+        )
+        .where((F.col("met") > 1) | (groups > 1))
+        .select("shingle", *_ENTRY, "other")
+    )
+
+
 def _contested(entries: DataFrame, similarity: Similarity) -> DataFrame:
     """The prefix entries that could still join two components, with figures on their shingle.
 
@@ -301,20 +321,18 @@ def _contested(entries: DataFrame, similarity: Similarity) -> DataFrame:
     another component, which rules out most texts that merely use the same template.
     """
     sides = entries.groupBy("shingle", "root").agg(
-        F.count("*").alias("n"), F.min("size").alias("size"), F.min("rank").alias("rank")
+        F.count("*").alias("n"), F.min("size").alias("size")
     )
     lists = sides.groupBy("shingle").agg(
         F.count("*").alias("sides"),
-        F.sum("n").alias("listed"),
+        F.sum("n").alias("holders"),
         F.max_by("root", "n").alias("largest"),
         F.min("size").alias("smallest"),
-        F.min("rank").alias("hub_rank"),
     )
-    own = entries.select("shingle", "node", "root", "size", "matches", "rank", "place")
+    contested = materialize(lists.where("sides > 1").drop("sides"))
     slack = f"size - {similarity.overlap_of('size', 'smallest')}"
     return materialize(
-        Measured.of(lists.where("sides > 1").drop("sides"))
-        .joined_to(own, ["shingle"])
+        salted_join(entries.select("shingle", *_ENTRY), contested, ["shingle"])
         .where(f"place < {slack} + matches")
         .withColumn("lead", F.min("place").over(Window.partitionBy("node")))
         .where(f"lead <= {slack}")
@@ -322,38 +340,39 @@ def _contested(entries: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _links(
-    entries: DataFrame, probing: Column, sets: Measured, similarity: Similarity
-) -> DataFrame:
-    """The links between components for which the ``probing`` entries find enough matches."""
-    entries = entries.withColumn("probing", probing)
-    fields = [
-        f"{name} AS other_{name}" for name in ("node", "root", "size", "matches", "place", "lead")
-    ]
-    probes = Measured.of(entries.where("probing").selectExpr("shingle", *fields))
+def _meet_all(entries: DataFrame, similarity: Similarity) -> DataFrame:
+    """Contested entries paired with every ``other`` on their shingle, once for each pair.
+
+    Entries of a shingle's largest component only wait to be found, so they never meet each other.
+    """
+    probes = entries.where("root != largest").select(
+        "shingle", F.struct(*_ENTRY, "lead").alias("other")
+    )
+    overlap = similarity.overlap_of("size", "other.size")
+    return (
+        salted_join(entries, probes, ["shingle"])
+        .where("root = largest OR other.node < node")
+        .where(f"least(size - lead, other.size - other.lead) >= {overlap}")
+    )
+
+
+def _links(meetings: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs from different components that meet as often as they require, and prove to link."""
     candidates = materialize(
-        probes.joined_to(entries, ["shingle"])
-        .where("root != other_root AND (NOT probing OR other_node < node)")
-        .withColumn("overlap", F.expr(similarity.overlap_of("size", "other_size")))
-        .withColumn("required", F.least("matches", "other_matches"))
-        .where("lead <= size - overlap AND other_lead <= other_size - overlap")
-        .where(
-            "place < size - overlap + required AND other_place < other_size - overlap + required"
-        )
-        .groupBy(
-            F.least("node", "other_node").alias("a"),
-            F.greatest("node", "other_node").alias("b"),
-            "overlap",
-            "required",
+        meetings.where("root != other.root")
+        .withColumn("overlap", F.expr(similarity.overlap_of("size", "other.size")))
+        .withColumn("required", F.least("matches", "other.matches"))
+        .where("least(size - place, other.size - other.place) + required > overlap")
+        .selectExpr(
+            "least(node, other.node) a", "greatest(node, other.node) b", "overlap", "required"
         )
+        .groupBy("a", "b", "overlap", "required")
         .count()
         .where("count >= required")
         .select("a", "b", "overlap")
     )
     involved = Measured.of(candidates.selectExpr("explode(array(a, b)) AS node").distinct())
-    needed = Measured.of(involved.joined_to(sets.df, ["node"]))
+    needed, pairs = involved.joined_to(sets, ["node"]), candidates
     for side in "ab":
-        candidates = needed.view(
-            f"node AS {side}", f"shingles AS of_{side}"
-        ).joined_to(candidates, [side])
-    return candidates.where("size(array_intersect(of_a, of_b)) >= overlap").select("a", "b")
+        pairs = salted_join(pairs, needed.toDF(side, f"of_{side}"), [side], keys_like=candidates)
+    return pairs.where("size(array_intersect(of_a, of_b)) >= overlap").select("a", "b")

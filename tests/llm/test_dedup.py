@@ -69,6 +69,7 @@ def test_components_equal_brute_force_around_the_threshold(table):
 def test_components_are_exact_without_broadcasts_and_with_further_hubs(table, monkeypatch):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(jaccard, "PAIRS_PER_ENTRY", 0)
+    monkeypatch.setattr(jaccard, "TEXTS_PER_HUB", 16)
     writer, similarity = Writer(vocabulary=16), Similarity(percent=70, width=1)
     texts = [writer.text(writer.random.randint(1, 14)) for _ in range(150)]
     rows = by_id(group_near_duplicates(documents(table, texts), similarity))
