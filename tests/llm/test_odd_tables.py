@@ -51,7 +51,7 @@ def labels_of(docs):
 
 # For each operator: how to call it, a result column, and that column for ROWS in order.
 OPERATORS = {
-    "decontamination": (
+    "contamination": (
         lambda docs, folder: flag_contamination(
             docs, read_table(docs.sparkSession, folder, "benchmark")
         ),
