@@ -1,43 +1,54 @@
-"""Gini decision trees, and cross-validation of their depth and leaf size."""
+"""Gini decision trees, and cross-validation of their depth and leaf size.
+
+Spark's learner holds a tree in the application's memory, so it grows only the top, whose size is
+bounded. Deeper levels are a table; see :mod:`statloom.models.tree_branches`.
+"""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statloom.models.passes import NumericTable
+from statloom.models import tree_branches
 from statloom.models.training import (
     FEATURES,
+    TREE_BINS,
     TrainingSet,
     class_index,
     likeliest_class,
-    tree_features,
+    with_tree_features,
 )
-from statloom.models.tree_nodes import tree_nodes
+from statloom.models.tree_nodes import save_model, tree_nodes
 from statloom.models.tuning import GridScores
 from statloom.operators.encoding import FeatureEncoding
-from statloom.operators.reshape import all_present
+from statloom.operators.reshape import all_present, union_all
 from statloom.sources.store import TableStore
 from statloom.sources.tables import literal_table
 
-SPLIT_CANDIDATES = 32
+TOP_DEPTH = 10
 
 
 @dataclass(frozen=True)
 class ClassTree:
-    """A fitted tree with the encoding and the classes that it was fitted to."""
+    """A fitted tree.
+
+    If it is deep, ``roots`` gives each leaf of its top a node number, and ``branches`` go on from
+    there for up to ``levels``.
+    """
 
     model: DecisionTreeClassificationModel
     encoding: FeatureEncoding
     classes: tuple
+    roots: tuple[int, ...] = ()
+    branches: DataFrame | None = None
+    levels: int = 0
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add each row's ``leaf``, ``predicted`` class and class shares as ``probability``.
@@ -45,59 +56,81 @@ class ClassTree:
         All three are null for a row with a null feature.
         """
         is_complete = all_present(self.encoding.features)
-        scored = self.model.transform(df.withColumn(FEATURES, tree_features(self.encoding)))
-        shares = F.when(is_complete, vector_to_array(F.col("_shares")))
-        return scored.withColumn("probability", shares).select(
+        scored, shares = self._through_top(df), vector_to_array(F.col("_shares"))
+        if self.levels:
+            scored = tree_branches.descend(scored, self.branches, self.levels)
+            shares = F.expr("transform(_counts, n -> n / aggregate(_counts, 0L, (a, b) -> a + b))")
+        return scored.withColumn("probability", F.when(is_complete, shares)).select(
             *df.columns,
-            F.when(is_complete, F.col("_leaf").cast("bigint")).alias("leaf"),
+            F.when(is_complete, F.col("_node")).alias("leaf"),
             likeliest_class(F.col("probability"), self.classes).alias("predicted"),
             "probability",
         )
 
     def importances(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the total fall in impurity, and its ``place``."""
-        shares = zip(self.encoding.features, self.model.featureImportances.toArray().tolist())
+        splits = tree_nodes(spark, self.model).where("leftChild >= 0")
+        gains = splits.selectExpr("split.featureIndex AS feature", "gain * rawCount AS gain")
+        if self.levels:
+            gains = gains.union(self.branches.select("feature", "gain").dropna())
+        fall = dict(gains.groupBy("feature").sum("gain").collect())
+        total = sum(fall.values()) or 1.0
+        shares = [(name, fall.get(i, 0.0) / total) for i, name in enumerate(self.encoding.features)]
         ranked = sorted(shares, key=lambda share: (-share[1], share[0]))
         rows = [(*share, place) for place, share in enumerate(ranked, start=1)]
         return literal_table(spark, rows, "feature string, importance double, place int")
 
     def save(self, store: TableStore, name: str) -> None:
         """Store the tree and its encoding. The table that names both is written last."""
-        folder = f"{name}_nodes/{uuid.uuid4().hex}"
-        self.model.save(f"{store.root}/{folder}")
-        described = self.encoding.to_table(store.spark).withColumns(
-            {"classes": F.lit(list(self.classes)), "model_folder": F.lit(folder)}
-        )
-        store.replace(name, described)
+        folder = save_model(store, name, self.model)
+        if self.levels:
+            self.branches.write.parquet(f"{store.root}/{folder}/branches")
+        figures = {
+            "classes": list(self.classes), "model_folder": folder, "branch_levels": self.levels
+        }
+        described = self.encoding.to_table(store.spark).withColumn("roots", self._root_array())
+        store.replace(name, described.withColumns({key: F.lit(figures[key]) for key in figures}))
 
     @classmethod
     def load(cls, store: TableStore, name: str) -> ClassTree:
         """Read a tree that :meth:`save` stored."""
         described = store.read(name)
-        classes, folder = described.select("classes", "model_folder").first()
-        model = DecisionTreeClassificationModel.load(f"{store.root}/{folder}")
-        return cls(model, FeatureEncoding.from_table(described), tuple(classes))
+        figures = described.first().asDict()
+        folder, levels = f"{store.root}/{figures['model_folder']}", figures.get("branch_levels", 0)
+        return cls(
+            DecisionTreeClassificationModel.load(folder),
+            FeatureEncoding.from_table(described),
+            tuple(figures["classes"]),
+            tuple(figures.get("roots", ())),
+            store.spark.read.parquet(f"{folder}/branches") if levels else None,
+            levels,
+        )
+
+    def _through_top(self, df: DataFrame) -> DataFrame:
+        """Add each row's ``_bins`` and the ``_node`` at which it leaves the top."""
+        scored = self.model.transform(with_tree_features(df, self.encoding))
+        leaf = F.col("_leaf").cast("bigint")
+        return scored.withColumns(
+            {
+                "_node": self._root_array()[leaf] if self.roots else leaf,
+                "_bins": vector_to_array(F.col(FEATURES)).cast("array<int>"),
+            }
+        )
+
+    def _root_array(self) -> Column:
+        return F.expr(f"array({', '.join(map(str, self.roots))})").cast("array<bigint>")
 
 
 def fit_class_tree(
-    training: TrainingSet, classes: Sequence, max_depth: int, min_leaf_rows: int, seed: int = 1
+    training: TrainingSet,
+    classes: Sequence,
+    max_depth: int,
+    min_leaf_rows: int,
+    seed: int = 1,
+    bins: int = TREE_BINS,
 ) -> ClassTree:
-    """Fit a Gini tree in which a category may be split into any two sets of levels."""
-    labelled = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
-    label = class_index(training.target, classes).alias("label", metadata=labelled)
-    learner = DecisionTreeClassifier(
-        maxDepth=max_depth,
-        minInstancesPerNode=min_leaf_rows,
-        maxBins=training.tree_bins(SPLIT_CANDIDATES),
-        cacheNodeIds=True,
-        seed=seed,
-        featuresCol=FEATURES,
-        leafCol="_leaf",
-        probabilityCol="_shares",
-        rawPredictionCol="",
-        predictionCol="",
-    )
-    return ClassTree(learner.fit(training.tree_input(label)), training.encoding, tuple(classes))
+    """Fit a Gini tree that splits a category into any two sets and a number between ``bins``."""
+    return _fit_tree(training.binned(bins), classes, max_depth, min_leaf_rows, seed)
 
 
 def tune_class_tree(
@@ -107,60 +140,111 @@ def tune_class_tree(
     leaf_sizes: Sequence[int],
     folds: int = 5,
     seed: int = 1,
+    bins: int = TREE_BINS,
 ) -> tuple[GridScores, ClassTree]:
     """Cross-validate every ``max_depth`` and ``min_leaf_rows``, and refit the best on all rows.
 
     A greedy tree with a depth limit is the top of any deeper one. So only the deepest tree is
-    grown per fold and leaf size, and one scan of the fold scores all depths.
+    grown per fold and leaf size, and the fold's rows score all depths on their way down.
     """
+    training = training.binned(bins)
     parts = training.cross_validation(folds, seed)
     fits = list(product(leaf_sizes, parts))
 
-    def held_out_accuracy(fit: tuple[int, int]) -> dict[int, float]:
-        leaf_size, fold = fit
+    def fit_top(number: int) -> tuple[dict, DataFrame]:
+        leaf_size, fold = fits[number]
         rest, held_out = parts[fold]
-        tree = fit_class_tree(rest, classes, max(depths), leaf_size, seed)
-        return accuracy_by_depth(tree, held_out, training.target, depths)
-
-    found = dict(zip(fits, training.run_fits(held_out_accuracy, fits)))
-    accuracy = {
-        (depth, size): [found.get((size, fold), {}).get(depth) for fold in range(folds)]
-        for depth, size in product(depths, leaf_sizes)
-    }
-    scores = GridScores("max_depth int, min_leaf_rows int", accuracy)
-    return scores, fit_class_tree(training, classes, *scores.best, seed)
-
-
-def accuracy_by_depth(
-    tree: ClassTree, df: DataFrame, target: str, depths: Sequence[int]
-) -> dict[int, float]:
-    """The accuracy on ``df`` that ``tree`` has when it is cut off at each of ``depths``."""
-    spark = df.sparkSession
-    # One byte per depth and leaf: a small fraction of the tree, which its depth limit bounds.
-    verdicts = spark.sparkContext.broadcast(_verdicts_above_leaves(spark, tree, depths))
-
-    def count_correct(block: np.ndarray) -> np.ndarray:
-        leaves, labels = block.astype(int).T
-        return np.append((verdicts.value[:, leaves] == labels).sum(axis=1), len(block))
-
-    outcomes = NumericTable(tree.score(df).select("leaf", class_index(target, tree.classes)))
-    *correct, total = outcomes.total(count_correct, block_rows=65_536).tolist()
-    verdicts.unpersist()
-    return {depth: count / total for depth, count in zip(depths, correct)}
-
-
-def _verdicts_above_leaves(
-    spark: SparkSession, tree: ClassTree, depths: Sequence[int]
-) -> np.ndarray:
-    """For each depth and leaf, the class predicted by the leaf's ancestor at that depth."""
-    columns = tree_nodes(spark, tree.model).select("id", "prediction", "leftChild", "rightChild")
-    _, verdict, left, right = (c.to_numpy() for c in columns.toArrow().sort_by("id").columns)
+        top, verdicts = _trace(
+            training.spark, _fit_top(rest, classes, max(depths), leaf_size, seed)
+        )
+        label = F.nvl(class_index(training.target, classes), F.lit(-1))
+        outcomes = top._through_top(held_out).groupBy("_leaf", label).count()
+        leaves, labels, counts = np.array(outcomes.collect(), dtype=np.int64).T
+        correct = ((verdicts[:, leaves] == labels) @ counts).tolist()
+        rows = _branch_rows(top, training, number, leaf_size, training.fold(folds, seed) == fold)
+        return {(number, depth): count for depth, count in enumerate(correct)}, rows
+
+    tops = training.run_fits(fit_top, range(len(fits)))
+    correct = {key: count for counts, _ in tops for key, count in counts.items()}
+    if fits and (deep := [depth for depth in set(depths) if depth > TOP_DEPTH]):
+        nodes = _growth(training, classes, max(deep)).grow(union_all(rows for _, rows in tops))
+        correct |= tree_branches.correct_by_depth(nodes, deep)
+
+    def accuracy(depth: int, leaf_size: int, fold: int) -> float | None:
+        if fold not in parts:
+            return None
+        return correct[fits.index((leaf_size, fold)), depth] / (training.size - parts[fold][0].size)
+
+    scores = GridScores(
+        "max_depth int, min_leaf_rows int",
+        {
+            own: [accuracy(*own, fold) for fold in range(folds)]
+            for own in product(depths, leaf_sizes)
+        },
+    )
+    return scores, _fit_tree(training, classes, *scores.best, seed)
+
+
+def _fit_tree(
+    training: TrainingSet, classes: Sequence, max_depth: int, min_leaf_rows: int, seed: int
+) -> ClassTree:
+    top = _fit_top(training, classes, max_depth, min_leaf_rows, seed)
+    if max_depth <= TOP_DEPTH:
+        return top
+    top, _ = _trace(training.spark, top)
+    rows = _branch_rows(top, training, 0, min_leaf_rows, F.lit(False))
+    branches = _growth(training, classes, max_depth).grow(rows)
+    return replace(top, branches=branches, levels=max_depth + 1 - min(top.roots).bit_length())
+
+
+def _fit_top(
+    training: TrainingSet, classes: Sequence, max_depth: int, min_leaf_rows: int, seed: int
+) -> ClassTree:
+    labelled = {"ml_attr": {"type": "nominal", "num_vals": len(classes)}}
+    label = class_index(training.target, classes).alias("label", metadata=labelled)
+    learner = DecisionTreeClassifier(
+        maxDepth=min(max_depth, TOP_DEPTH),
+        minInstancesPerNode=min_leaf_rows,
+        maxBins=training.tree_bins,
+        seed=seed,
+        featuresCol=FEATURES,
+        leafCol="_leaf",
+        probabilityCol="_shares",
+        rawPredictionCol="",
+        predictionCol="",
+    )
+    return ClassTree(learner.fit(training.tree_input(label)), training.encoding, tuple(classes))
+
+
+def _growth(training: TrainingSet, classes: Sequence, max_depth: int) -> tree_branches.Growth:
+    unordered = tuple(count is not None for count in training.encoding.level_counts)
+    return tree_branches.Growth(len(classes), training.tree_bins, unordered, max_depth)
+
+
+def _branch_rows(
+    top: ClassTree, training: TrainingSet, number: int, min_leaf_rows: int, held_out: Column
+) -> DataFrame:
+    return top._through_top(training.rows).select(
+        F.lit(number).alias("tree"),
+        F.lit(min_leaf_rows).alias("min_rows"),
+        class_index(training.target, top.classes).cast("int").alias("label"),
+        held_out.alias("held_out"),
+        "_node",
+        "_bins",
+    )
+
+
+def _trace(spark: SparkSession, top: ClassTree) -> tuple[ClassTree, np.ndarray]:
+    """The top with its ``roots``, and by depth and leaf the class that its ancestor predicts."""
+    nodes = tree_nodes(spark, top.model).select("id", "prediction", "leftChild", "rightChild")
+    _, verdict, left, right = (c.to_numpy() for c in nodes.toArrow().sort_by("id").columns)
     leaves = np.flatnonzero(left < 0)
-    ancestors = np.zeros_like(leaves)
-    found = {}
-    for depth in range(max(depths) + 1):
-        found[depth] = verdict[ancestors].astype(np.min_scalar_type(len(tree.classes)))
+    ancestors, numbers, verdicts = np.zeros_like(leaves), np.ones_like(leaves), []
+    for _ in range(top.model.getMaxDepth() + 1):
+        verdicts.append(verdict[ancestors])
         # In pre-order, the ids of a left subtree all come before the right child's.
-        children = np.where(leaves < right[ancestors], left[ancestors], right[ancestors])
-        ancestors = np.where(children < 0, ancestors, children)
-    return np.array([found[depth] for depth in depths])
+        goes_on, goes_right = left[ancestors] >= 0, leaves >= right[ancestors]
+        numbers = np.where(goes_on, 2 * numbers + goes_right, numbers)
+        children = np.where(goes_right, right[ancestors], left[ancestors])
+        ancestors = np.where(goes_on, children, ancestors)
+    return replace(top, roots=tuple(numbers.tolist())), np.array(verdicts)

@@ -5,23 +5,24 @@ from __future__ import annotations
 import math
 import random
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.hashing import random_bucket, random_share
-from statloom.models.training import FEATURES, TrainingSet, tree_features
-from statloom.models.tree_nodes import forest_nodes
+from statloom.models.training import FEATURES, TREE_BINS, TrainingSet, with_tree_features
+from statloom.models.tree_nodes import forest_nodes, save_model
 from statloom.operators.encoding import FeatureEncoding
 from statloom.operators.metrics import mean_squared_error
 from statloom.operators.ordering import descending
 from statloom.operators.ranking import with_places
 from statloom.operators.reshape import union_all
 from statloom.runtime import in_parallel, tasks_for
+from statloom.sources.store import TableStore
 from statloom.sources.tables import literal_table
 
-SPLIT_CANDIDATES = 32
 GROVE_TREES = 64
 
 # Values are shuffled within random groups of about this many rows.
@@ -37,13 +38,28 @@ class Forest:
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add the mean of the trees' predictions as ``predicted`` to null-free rows."""
-        scored = df.withColumn(FEATURES, tree_features(self.encoding))
+        scored = with_tree_features(df, self.encoding)
         for grove in self.groves:
             scored = grove.transform(scored)
         sizes = {grove.getPredictionCol(): grove.getNumTrees for grove in self.groves}
         total = " + ".join(f"{column} * {trees}" for column, trees in sizes.items())
         return scored.select(*df.columns, F.expr(f"({total}) / {sum(sizes.values())} AS predicted"))
 
+    def save(self, store: TableStore, name: str) -> None:
+        """Store the groves and the encoding. The table that names them all is written last."""
+        folders = in_parallel(store.spark, partial(save_model, store, name), self.groves)
+        store.replace(
+            name, self.encoding.to_table(store.spark).withColumn("groves", F.lit(folders))
+        )
+
+    @classmethod
+    def load(cls, store: TableStore, name: str) -> Forest:
+        """Read a forest that :meth:`save` stored."""
+        described = store.read(name)
+        folders = [f"{store.root}/{folder}" for folder in described.first().groves]
+        groves = in_parallel(store.spark, RandomForestRegressionModel.load, folders)
+        return cls(tuple(groves), FeatureEncoding.from_table(described))
+
 
 def fit_forest(
     training: TrainingSet,
@@ -51,13 +67,16 @@ def fit_forest(
     max_depth: int = 7,
     min_leaf_rows: int = 5,
     seed: int = 1,
+    bins: int = TREE_BINS,
 ) -> Forest:
     """Fit bootstrapped squared-error trees that try a third of the predictors at each split.
 
-    Spark keeps a bootstrap weight for every row and tree, and a histogram for every open node.
-    Growing the trees in groves keeps both small, and is about twice as fast.
+    A number is split between its ``bins``. Spark keeps a bootstrap weight for every row and tree,
+    and a histogram for every open node. Growing the trees in groves keeps both small, and is about
+    twice as fast.
     """
-    examples = training.shared().tree_input(F.col(training.target).cast("double").alias("label"))
+    training = training.binned(bins)
+    examples = training.tree_input(F.col(training.target).cast("double").alias("label"))
 
     def fit_grove(first_tree: int) -> RandomForestRegressionModel:
         learner = RandomForestRegressor(
@@ -65,7 +84,7 @@ def fit_forest(
             featureSubsetStrategy=str(max(len(training.encoding.features) // 3, 1)),
             maxDepth=max_depth,
             minInstancesPerNode=min_leaf_rows,
-            maxBins=training.tree_bins(SPLIT_CANDIDATES),
+            maxBins=training.tree_bins,
             cacheNodeIds=True,
             seed=random.Random(f"{seed}:{first_tree}").getrandbits(31),
             featuresCol=FEATURES,

@@ -1,7 +1,8 @@
 """Regression trees with cost-complexity pruning (Breiman et al. 1984).
 
-Spark grows the tree. As every split must remove a fixed share of the root's error, the result has
-few nodes (at most 101 leaves for 1%), so it is pruned as a value and applied as a SQL expression.
+Trees grow a level at a time, from running totals over every value of every predictor, so each split
+is the best one. As a split must remove a fixed share of the root's error, a tree has few nodes (at
+most 101 leaves for 1%), so it is pruned as a value and applied as a SQL expression.
 """
 
 from __future__ import annotations
@@ -10,19 +11,20 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import astuple, dataclass, replace
 
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.sql import quoted, sql_double, sql_string
-from statloom.models.training import FEATURES, TrainingSet
-from statloom.models.tree_nodes import tree_nodes
+from statloom.models.training import TrainingSet
+from statloom.operators.ordering import running_totals
+from statloom.operators.reshape import summarize
+from statloom.runtime import materialize
 from statloom.sources.tables import literal_table
 
-SPLIT_CANDIDATES = 512
+MIN_LEAF_ROWS = 5
+MIN_GAIN = 0.01
 
-# Trees are grown shallow first, and again deeper only if a leaf at the limit could still be split.
-_DEPTH_LIMITS = (6, 12, 30)
+_SUMS = {"n": "count(*)", "total": "sum(_y)", "squares": "sum(_y * _y)"}
 
 
 @dataclass(frozen=True)
@@ -86,33 +88,53 @@ class Node:
 
 
 def grow_tree(
-    training: TrainingSet, min_leaf_rows: int = 5, min_gain: float = 0.01, seed: int = 1
+    training: TrainingSet, min_leaf_rows: int = MIN_LEAF_ROWS, min_gain: float = MIN_GAIN
 ) -> Node:
     """Grow a squared-error tree whose splits each remove ``min_gain`` of the root's error."""
-    target = F.col(training.target).cast("double")
-    centre, variance, varies = training.rows.agg(
-        F.avg(target), F.var_pop(target), F.min(target) < F.max(target)
-    ).first()
-    if not varies:
-        return Node(1, training.size, centre, 0.0)
-    required = min_gain * variance * training.size
-    # Spark weighs a split by the variance it removes, whatever the node's size. That bound is only
-    # necessary; the test against the root's error follows when the nodes are read.
-    learner = DecisionTreeRegressor(
-        minInstancesPerNode=min_leaf_rows,
-        minInfoGain=min_gain * variance,
-        maxBins=training.tree_bins(SPLIT_CANDIDATES),
-        seed=seed,
-        featuresCol=FEATURES,
-    )
-    centred = training.tree_input((target - centre).alias("label"))
-    for depth in _DEPTH_LIMITS:
-        model = learner.setMaxDepth(depth).fit(centred)
-        saved = {row.id: row for row in tree_nodes(training.spark, model).collect()}
-        root = _read_tree(saved, training, centre, required)
-        if not any(leaf.number >= 2**depth and leaf.sse >= required for leaf in root.leaves):
-            break
-    return root
+    return grow_trees(training, [F.lit(True)], min_leaf_rows, min_gain)[0]
+
+
+def grow_trees(
+    training: TrainingSet,
+    subsets: Sequence[Column],
+    min_leaf_rows: int = MIN_LEAF_ROWS,
+    min_gain: float = MIN_GAIN,
+) -> list[Node]:
+    """A :func:`grow_tree` for each non-empty subset of the rows. All share each level's scan."""
+    centre = training.rows.agg(F.avg(training.target)).first()[0]
+    numbers = F.array(*(F.when(subset, tree) for tree, subset in enumerate(subsets)))
+    rows = training.rows.select(
+        *training.encoding.features,
+        (F.col(training.target).cast("double") - centre).alias("_y"),
+        F.explode(numbers).alias("_tree"),
+    ).where("_tree IS NOT NULL")
+
+    def node(number: int, n: int, total: float, squares: float) -> Node:
+        return Node(number, n, centre + total / n, max(squares - total**2 / n, 0.0))
+
+    roots = summarize(rows, ["_tree"], **_SUMS, varies="min(_y) < max(_y)").collect()
+    trees = [
+        node(1, *sums) if varies else replace(node(1, *sums), sse=0.0)
+        for _, *sums, varies in sorted(roots)
+    ]
+    leaves = list(enumerate(trees))
+    while leaves := [
+        (tree, leaf)
+        for tree, leaf in leaves
+        if leaf.n >= 2 * min_leaf_rows and leaf.sse > 0 and leaf.sse >= min_gain * trees[tree].sse
+    ]:
+        found = _best_splits(rows, training, trees, leaves, centre, min_leaf_rows)
+        parents, leaves = leaves, []
+        for slot, (split, left) in found.items():
+            tree, parent = parents[slot]
+            total = parent.n * (parent.mean - centre)
+            whole = parent.n, total, parent.sse + total**2 / parent.n
+            right = (everything - part for everything, part in zip(whole, left))
+            children = node(2 * parent.number, *left), node(2 * parent.number + 1, *right)
+            if parent.sse - sum(child.sse for child in children) >= min_gain * trees[tree].sse:
+                trees[tree] = _graft(trees[tree], replace(parent, split=split, children=children))
+                leaves += [(tree, child) for child in children]
+    return trees
 
 
 def pruning_sequence(tree: Node) -> list[Node]:
@@ -133,7 +155,7 @@ def prune_to(tree: Node, leaves: int) -> Node:
 def cross_validate_sizes(
     training: TrainingSet,
     tree: Node,
-    grow: Callable[[TrainingSet], Node] = grow_tree,
+    grow: Callable[[TrainingSet, Sequence[Column]], list[Node]] = grow_trees,
     folds: int = 10,
     seed: int = 1,
 ) -> DataFrame:
@@ -145,15 +167,17 @@ def cross_validate_sizes(
     subtrees = pruning_sequence(tree)[::-1]
     sizes = [len(subtree.leaves) for subtree in subtrees]
 
-    def held_out_errors(part: tuple[TrainingSet, DataFrame]) -> Row:
-        rest, held_out = part
-        available = pruning_sequence(grow(rest))
+    def held_out_errors(part: tuple[Node, DataFrame]) -> Row:
+        grown, held_out = part
+        available = pruning_sequence(grown)
         nearest = (min(available, key=lambda own: abs(len(own.leaves) - size)) for size in sizes)
         misses = (own.prediction() - F.col(training.target) for own in nearest)
         return held_out.agg(*(F.sum(miss**2) for miss in misses)).first()
 
-    parts = training.cross_validation(folds, seed).values()
-    errors = training.run_fits(held_out_errors, parts)
+    parts = training.cross_validation(folds, seed)
+    others = [training.fold(folds, seed) != fold for fold in parts]
+    grown = grow(training, others) if parts else []
+    errors = training.run_fits(held_out_errors, zip(grown, (rows for _, rows in parts.values())))
     totals = [math.fsum(fold[i] for fold in errors) for i in range(len(sizes))]
     best = totals.index(min(totals))
     rows = [(sizes[i], subtree.error, totals[i], i == best) for i, subtree in enumerate(subtrees)]
@@ -176,15 +200,38 @@ def node_table(spark: SparkSession, tree: Node) -> DataFrame:
     )
 
 
+def tree_from_table(nodes: DataFrame) -> Node:
+    """Restore a tree from the result of :func:`node_table`."""
+    rows = {row.node: row for row in nodes.collect()}
+
+    def read(number: int) -> Node:
+        row = rows[number]
+        node = Node(number, row.n, row.mean, row.sse)
+        if row.feature is None:
+            return node
+        split = Split(row.feature, row.threshold, row.left_levels and tuple(row.left_levels))
+        return replace(node, split=split, children=(read(2 * number), read(2 * number + 1)))
+
+    return read(1)
+
+
 def segment_table(spark: SparkSession, tree: Node) -> DataFrame:
     """Each leaf as a ``segment``, numbered by ascending mean, with the SQL ``rule`` of its rows."""
-    rules = dict(_leaf_rules(tree, []))
+    rules = dict(leaf_rules(tree))
     rows = [
         (i, rules[leaf.number], leaf.n, leaf.mean) for i, leaf in enumerate(tree.leaves, start=1)
     ]
     return literal_table(spark, rows, "segment int, rule string, n bigint, mean double")
 
 
+def leaf_rules(node: Node, conditions: Sequence[str] = ()) -> Iterator[tuple[int, str]]:
+    """The number of each leaf, and the SQL condition of its rows."""
+    if not node.split:
+        yield node.number, " AND ".join(conditions) or "TRUE"
+    for child, is_left in zip(node.children, (True, False)):
+        yield from leaf_rules(child, [*conditions, node.split.rule(is_left)])
+
+
 def score_tree(df: DataFrame, tree: Node) -> DataFrame:
     """Add each row's ``leaf``, numbered by ascending mean, and its ``predicted`` value."""
     leaves = tree.leaves
@@ -192,30 +239,78 @@ def score_tree(df: DataFrame, tree: Node) -> DataFrame:
     return df.withColumns({"leaf": segment, "predicted": tree.prediction()})
 
 
-def _read_tree(
-    saved: dict[int, Row], training: TrainingSet, centre: float, required: float
-) -> Node:
-    """Rebuild the saved nodes from the root down, stopping at splits that remove too little."""
+def _best_splits(
+    rows: DataFrame,
+    training: TrainingSet,
+    trees: Sequence[Node],
+    leaves: Sequence[tuple[int, Node]],
+    centre: float,
+    min_leaf_rows: int,
+) -> dict[int, tuple[Split, tuple]]:
+    """By position in ``leaves``, the best allowed split and the sums of the rows on its left.
+
+    A category's levels are lined up by their mean target, among which the best division lies.
+    """
+    slots = {(tree, leaf.number): str(slot) for slot, (tree, leaf) in enumerate(leaves)}
 
-    def read(row: Row, number: int) -> Node:
-        n, total, squares = row.impurityStats
-        node = Node(number, row.rawCount, centre + total / n, max(squares - total**2 / n, 0.0))
-        if row.leftChild < 0 or row.gain * row.rawCount < required:
-            return node
-        left = read(saved[row.leftChild], 2 * number)
-        right = read(saved[row.rightChild], 2 * number + 1)
-        return replace(node, split=read_split(row.split), children=(left, right))
+    def route(tree: int) -> str:
+        return trees[tree].per_leaf(lambda leaf: slots.get((tree, leaf.number), "-1"))
+
+    routes = (f"WHEN {tree} THEN {route(tree)}" for tree in sorted({tree for tree, _ in leaves}))
+    entries = [
+        f"{sql_string(name)}, double(NULL), string({quoted(name)})"
+        if name in training.encoding.levels
+        else f"{sql_string(name)}, double({quoted(name)}), string(NULL)"
+        for name in training.encoding.features
+    ]
+    routed = rows.selectExpr("*", f"stack(1, CASE _tree {' '.join(routes)} END) AS _slot")
+    values = routed.where("_slot >= 0").selectExpr(
+        "_slot AS slot", "_y", f"stack({len(entries)}, {', '.join(entries)}) AS (feature, x, level)"
+    )
+    cells = materialize(
+        summarize(values, ["slot", "feature", "x", "level"], **_SUMS).withColumn(
+            "x", F.expr("coalesce(x, total / n)")
+        )
+    )
+    amounts = {f"left_{name}": name for name in _SUMS}
+    sides = running_totals(cells, ["x", "level"], amounts, by=["slot", "feature"])
+
+    parents = literal_table(
+        training.spark,
+        [(slot, leaf.n, leaf.mean - centre, leaf.sse) for slot, (_, leaf) in enumerate(leaves)],
+        "slot int, size bigint, mean double, sse double",
+    )
+    # Rounding hides the noise of summation order, so equal gains tie in the same way on every run.
+    gain = "round(pow(left_total - left_n * mean, 2) * size / left_n / (size - left_n) / sse, 10)"
+    allowed = sides.join(F.broadcast(parents), "slot").where(
+        f"least(left_n, size - left_n) >= {min_leaf_rows}"
+    )
+    choices = summarize(
+        allowed, ["slot"], best=f"max(({gain}, feature, x, level, {', '.join(amounts)}))"
+    )
+    chosen = dict(choices.collect())
 
-    def read_split(split: Row) -> Split:
-        feature = training.encoding.features[split.featureIndex]
-        values = split.leftCategoriesOrThreshold
-        levels = training.encoding.levels.get(feature)
-        if levels is None:
-            return Split(feature, threshold=values[0])
-        codes = values if split.numCategories >= 0 else range(math.floor(values[0]) + 1)
-        return Split(feature, left_levels=tuple(sorted(levels[int(code)] for code in codes)))
+    categories = [(slot, best.feature) for slot, best in chosen.items() if best.level is not None]
+    wanted = F.broadcast(literal_table(training.spark, categories, "slot int, feature string"))
+    levels = cells.join(wanted, ["slot", "feature"]).collect() if categories else []
 
-    return read(saved[0], 1)
+    def split(slot: int, best: Row) -> Split:
+        if best.level is None:
+            return Split(best.feature, threshold=best.x)
+        left = (
+            r.level for r in levels if r.slot == slot and (r.x, r.level) <= (best.x, best.level)
+        )
+        return Split(best.feature, left_levels=tuple(sorted(left)))
+
+    return {
+        slot: (split(slot, best), best[-len(amounts) :]) for slot, best in sorted(chosen.items())
+    }
+
+
+def _graft(node: Node, grown: Node) -> Node:
+    if node.number == grown.number:
+        return grown
+    return replace(node, children=tuple(_graft(child, grown) for child in node.children))
 
 
 def _gain_per_leaf(node: Node) -> float:
@@ -226,10 +321,3 @@ def _cut(node: Node, gain: float) -> Node:
     if not node.split or math.isclose(_gain_per_leaf(node), gain):
         return replace(node, split=None, children=())
     return replace(node, children=tuple(_cut(child, gain) for child in node.children))
-
-
-def _leaf_rules(node: Node, conditions: Sequence[str]) -> Iterator[tuple[int, str]]:
-    if not node.split:
-        yield node.number, " AND ".join(conditions) or "TRUE"
-    for child, is_left in zip(node.children, (True, False)):
-        yield from _leaf_rules(child, [*conditions, node.split.rule(is_left)])

@@ -6,16 +6,24 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.functions.hashing import random_bucket
 from statloom.operators.encoding import FeatureEncoding
-from statloom.runtime import CONCURRENT_JOBS, ROWS_PER_TASK, in_parallel, materialize, tasks_for
+from statloom.operators.ordering import order_statistics
+from statloom.operators.reshape import stack_numbers
+from statloom.runtime import CONCURRENT_JOBS, ROWS_PER_TASK, in_parallel, materialize
 
-# When many fits run side by side, smaller tasks than this cost more to schedule than they save.
+# A tree learner builds and shuffles a histogram per node in every task, so tasks are costly. Sets
+# get tasks of this size until they have this many, and then larger ones.
 MIN_ROWS_PER_TASK = 25_000
+SMALL_TASKS = 64
+
+# By default, trees may split a number at the edges of this many equally filled bins.
+TREE_BINS = 32
 
 # The column in which Spark's learners find a row's feature vector.
 FEATURES = "_features"
@@ -42,13 +50,13 @@ class TrainingSet:
     ) -> TrainingSet:
         """Fit the encoding and lay the rows out by key.
 
-        Spark's learners draw their samples partition by partition, so a fixed layout is what makes
-        a fit repeatable however the input happens to be stored.
+        Spark's learners draw their samples partition by partition, so the layout depends on the
+        rows alone. A fit is then the same however the input is stored, and on any number of cores.
         """
         size = df.count()
         if size == 0:
             raise ValueError("there are no rows to train on")
-        tasks = tasks_for(df.sparkSession, size)
+        tasks = math.ceil(max(min(size / MIN_ROWS_PER_TASK, SMALL_TASKS), size / ROWS_PER_TASK))
         needed = df.select(key, target, *features)
         rows = materialize(needed.repartition(tasks, key).sortWithinPartitions(key))
         return cls(rows, size, key, target, FeatureEncoding.fit(rows, features, categories))
@@ -67,14 +75,15 @@ class TrainingSet:
         """Call ``fit`` on each item, side by side as far as memory allows."""
         return in_parallel(self.spark, fit, items, self.fits_at_once)
 
-    def shared(self) -> TrainingSet:
-        """The same rows in as few tasks as keep the cores busy during :meth:`run_fits`.
-
-        A tree learner builds and shuffles a histogram per node in every task, so tasks are costly.
-        """
-        busy = 2 * tasks_for(self.spark, self.size) / self.fits_at_once
-        tasks = math.ceil(min(busy, self.size / MIN_ROWS_PER_TASK))
-        return replace(self, rows=self.rows.coalesce(tasks))
+    def binned(self, bins: int) -> TrainingSet:
+        """The same set with each number's bin edges, its exact quantiles over all rows."""
+        numbers = [name for name in self.encoding.features if name not in self.encoding.levels]
+        if not numbers:
+            return self
+        ranks = f"transform(sequence(1, {bins - 1}), i -> n * i div {bins} + 1)"
+        found = order_statistics(stack_numbers(self.rows, numbers), "value", ranks, ["variable"])
+        edges = {row.variable: tuple(sorted(set(row.at_rank.values()))) for row in found.collect()}
+        return replace(self, encoding=replace(self.encoding, edges=edges))
 
     def fold(self, folds: int, seed: int) -> Column:
         """Each row's cross-validation fold, from 0."""
@@ -83,7 +92,7 @@ class TrainingSet:
     def cross_validation(self, folds: int, seed: int) -> dict[int, tuple[TrainingSet, DataFrame]]:
         """Per fold, the set without it and its own rows, unless either would be empty."""
         fold = self.fold(folds, seed)
-        rows = self.shared().rows
+        rows = self.rows
         return {
             number: (
                 replace(self, rows=rows.where(fold != number), size=self.size - held_out),
@@ -111,17 +120,36 @@ class TrainingSet:
         described = {"num_attrs": len(self.encoding.features)}
         if nominal:
             described["attrs"] = {"nominal": nominal}
-        features = tree_features(self.encoding).alias(FEATURES, metadata={"ml_attr": described})
-        return self.rows.select(label, features)
+        features = F.col(FEATURES).alias(FEATURES, metadata={"ml_attr": described})
+        return with_tree_features(self.rows, self.encoding).select(label, features)
 
-    def tree_bins(self, wanted: int) -> int:
-        """A number of split candidates per feature that also covers the largest category."""
-        return max([wanted, *self.unordered_categories().values()])
-
-
-def tree_features(encoding: FeatureEncoding) -> Column:
-    """A row's feature vector with categories as codes. A vector has no nulls; they become 0."""
-    return array_to_vector(F.array(*map(F.zeroifnull, encoding.with_codes())))
+    @property
+    def tree_bins(self) -> int:
+        """The most bins or levels that any feature has, and at least 2."""
+        bins = (len(edges) + 1 for edges in self.encoding.edges.values())
+        return max([2, *bins, *map(len, self.encoding.levels.values())])
+
+
+def with_tree_features(df: DataFrame, encoding: FeatureEncoding) -> DataFrame:
+    """Add the vector of a row's bins and level codes.
+
+    A tree can only follow values that it knows, so a null counts as 0, and an unseen level as the
+    commonest one.
+    """
+    slots = {name: f"_feature{position}" for position, name in enumerate(encoding.features)}
+    coded = df.withColumns(dict(zip(slots.values(), map(F.zeroifnull, encoding.with_codes()))))
+    if encoding.edges:
+        coded = Bucketizer(
+            splitsArray=[[-math.inf, *edges, math.inf] for edges in encoding.edges.values()],
+            inputCols=[slots[name] for name in encoding.edges],
+            outputCols=[f"{slots[name]}_bin" for name in encoding.edges],
+        ).transform(coded)
+    values = (
+        f"{slots[name]}_bin" if name in encoding.edges else f"greatest({slots[name]}, 0)"
+        for name in slots
+    )
+    vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
+    return coded.select(*df.columns, vector.alias(FEATURES))
 
 
 def class_index(target: str, classes: Sequence) -> Column:

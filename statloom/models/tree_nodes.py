@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from statloom.runtime import new_folder
+from statloom.sources.store import TableStore
 
 _NODE_SCHEMA = """
     id int, prediction double, impurityStats array<double>, rawCount bigint, gain double,
@@ -24,6 +27,13 @@ def forest_nodes(spark: SparkSession, forest: MLWritable) -> DataFrame:
     return _saved_data(spark, forest, f"nodeData struct<{_NODE_SCHEMA}>").select("nodeData.*")
 
 
+def save_model(store: TableStore, name: str, model: MLWritable) -> str:
+    """Write a model into a new folder of ``store``, and return its path from the store's root."""
+    folder = f"{name}_nodes/{uuid.uuid4().hex}"
+    model.write().session(store.spark).save(f"{store.root}/{folder}")
+    return folder
+
+
 def _saved_data(spark: SparkSession, model: MLWritable, schema: str) -> DataFrame:
     folder = new_folder(spark, "model")
     model.write().session(spark).save(folder)

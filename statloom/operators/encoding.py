@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,7 @@ from statloom.operators.ordering import number_rows
 from statloom.runtime import collect_at_most, materialize
 from statloom.sources.tables import literal_table
 
-# Every level widens a model and travels with each task, so their number is bounded.
-MAX_LEVELS = 10_000
+MAX_LEVELS = 100_000
 
 _LEVEL_ORDERS = {
     "alphabet": lambda row: row.level,
@@ -42,11 +41,12 @@ class FeatureEncoding:
     """A fitted encoding that can be applied to any rows with the same columns.
 
     ``features`` lists all model inputs in order. Those in ``levels`` are categories, and a level's
-    code is its position there.
+    code is its position there. Trees see a number in ``edges`` as the bin that it falls into.
     """
 
     features: tuple[str, ...]
     levels: Mapping[str, tuple[str, ...]]
+    edges: Mapping[str, tuple[float, ...]] = field(default_factory=dict)
 
     @classmethod
     def fit(
@@ -55,11 +55,15 @@ class FeatureEncoding:
         features: Sequence[str],
         categories: Sequence[str],
         order: str = "frequency",
+        max_levels: int = MAX_LEVELS,
     ) -> FeatureEncoding:
-        """Find the levels in ``df`` and order them by descending 'frequency' or by 'alphabet'."""
+        """Find the levels in ``df`` and order them by descending 'frequency' or by 'alphabet'.
+
+        Every level widens a model and travels with each task, so over ``max_levels`` is an error.
+        """
         found = []
         if categories:
-            found = collect_at_most(level_counts(df, categories), MAX_LEVELS, "category levels")
+            found = collect_at_most(level_counts(df, categories), max_levels, "category levels")
         found.sort(key=_LEVEL_ORDERS[order])
         levels = {name: tuple(r.level for r in found if r.feature == name) for name in categories}
         return cls(tuple(features), levels)
@@ -67,26 +71,30 @@ class FeatureEncoding:
     @classmethod
     def from_table(cls, table: DataFrame) -> FeatureEncoding:
         """Restore an encoding from the result of :meth:`to_table`."""
-        rows = sorted(table.select("position", "feature", "levels").collect())
-        levels = {row.feature: tuple(row.levels) for row in rows if row.levels is not None}
-        return cls(tuple(row.feature for row in rows), levels)
+        rows = [row.asDict() for row in sorted(table.collect(), key=lambda row: row.position)]
+        levels, edges = (
+            {row["feature"]: tuple(row[part]) for row in rows if row.get(part) is not None}
+            for part in ("levels", "edges")
+        )
+        return cls(tuple(row["feature"] for row in rows), levels, edges)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The encoding as one row per feature, ready to be stored."""
-        rows = [(i, name, self.levels.get(name)) for i, name in enumerate(self.features)]
-        return literal_table(spark, rows, "position int, feature string, levels array<string>")
+        rows = [
+            (position, name, self.levels.get(name), self.edges.get(name))
+            for position, name in enumerate(self.features)
+        ]
+        schema = "position int, feature string, levels array<string>, edges array<double>"
+        return literal_table(spark, rows, schema)
 
     def code(self, category: str) -> Column:
         """The code of a row's level, from 0. It is -1 for an unseen level and null for null."""
         return F.expr(self._code(category))
 
     def with_codes(self) -> list[Column]:
-        """One number per feature, as trees want them. An unseen level counts as the first."""
-
-        def number(name: str) -> str:
-            return f"greatest({self._code(name)}, 0)" if name in self.levels else quoted(name)
-
-        return [F.expr(f"double({number(name)})") for name in self.features]
+        """One number per feature, in which a category is its :meth:`code`."""
+        numbers = (self._code(f) if f in self.levels else quoted(f) for f in self.features)
+        return [F.expr(f"double({number})") for number in numbers]
 
     def with_indicators(self, drop_first: bool = False) -> Column:
         """All features as one array in which each category is a run of 0/1 indicators.

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.sql import quoted
-from statloom.runtime import task_count
+from statloom.runtime import materialize, task_count
 from statloom.sources.filesystem import files_within
 
 # What may be broadcast: computed figures by their size in memory, stored tables by that on disk.
@@ -73,22 +73,31 @@ def join_stored(
     return salted_join(rows, lookup.where(F.col(key).isNotNull()), [key], "left", keys_like)
 
 
-def attach_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Give each row the columns of its group's one row in ``figures``; other rows are left out.
-
-    Spark cannot foresee the size of an aggregate and would shuffle ``rows`` to meet it. So the
-    figures are computed first, and broadcast if they prove small.
-    """
+def attach_figures(
+    rows: DataFrame, figures: DataFrame, by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Give each row the columns of its group's one row in ``figures``; see :func:`lookup_in`."""
     if not by:
         only = figures.first()
         values = {
             field.name: F.lit(only[field.name] if only else None).cast(field.dataType)
             for field in figures.schema
         }
-        return rows.withColumns(values).where(F.lit(only is not None))
-    head = figures.limit(BROADCAST_ROWS + 1).toArrow()
+        return rows.withColumns(values).where(F.lit(only is not None or how == "left"))
+    return lookup_in(figures, by, how)(rows)
+
+
+def lookup_in(
+    figures: DataFrame, by: Sequence[str], how: str = "inner"
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that makes an inner or left join of any rows to ``figures``.
+
+    Spark cannot foresee the size of an aggregate and would shuffle the rows to meet it. So the
+    figures are computed first, once, and broadcast if they prove small.
+    """
+    stored = materialize(figures)
+    head = stored.limit(BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > BROADCAST_ROWS or head.nbytes > BROADCAST_BYTES:
-        return salted_join(rows, figures, by)
-    return join_groups(
-        rows, F.broadcast(rows.sparkSession.createDataFrame(head, figures.schema)), by
-    )
+        return lambda rows: salted_join(rows, stored, by, how)
+    small = F.broadcast(figures.sparkSession.createDataFrame(head, figures.schema))
+    return lambda rows: join_groups(rows, small, by, how)
