@@ -51,18 +51,32 @@ def silhouette_table(
 
 
 def mean_silhouettes(
-    points: PointTables, fits: Mapping[int, Clustering], seed: int = 1
+    points: PointTables, fits: Mapping[int, Clustering], seed: int = 1, max_error: float = 0.01
 ) -> dict[int, float]:
-    """The mean silhouette width (Rousseeuw 1987) of each clustering, on plain Euclidean distances.
+    """The mean silhouette width (Rousseeuw 1987) of each clustering, within ``max_error``.
 
-    The definition compares every point with every other. Instead, a first scan condenses each
-    cluster into small patches around some hundred landmarks, and a second measures every point
-    against the patches. The distance to a patch is the root mean square distance to its points,
-    which differs from their mean distance only by a term in the patch's small variance.
+    The definition compares every point with every other by plain Euclidean distance. Instead, a
+    first scan condenses each cluster into small patches around some hundred landmarks, and a second
+    measures every point against the patches. The mean distance to a patch's points lies between the
+    distance to their mean and their root mean square distance. That bounds the error, and the
+    patches are made finer until the bound holds.
     """
-    if not fits:
-        return {}
-    drawn = points.sample(LANDMARKS, seed).select(*points.columns)
+    widths: dict[int, float] = {}
+    landmarks = LANDMARKS
+    while open_fits := {k: fit for k, fit in fits.items() if k not in widths}:
+        found = _bounded_silhouettes(points, open_fits, landmarks, seed)
+        for k, (width, low, high) in zip(open_fits, found):
+            if max(width - low, high - width) <= max_error:
+                widths[k] = float(width)
+        landmarks *= 4
+    return {k: widths[k] for k in fits}
+
+
+def _bounded_silhouettes(
+    points: PointTables, fits: Mapping[int, Clustering], count: int, seed: int
+) -> list[np.ndarray]:
+    """Per clustering: the estimate from about ``count`` landmarks, a lower and an upper bound."""
+    drawn = points.sample(count, seed).select(*points.columns)
     landmarks = np.unique(as_matrix(drawn.toArrow()), axis=0)
     centres = [fit.centres for fit in fits.values()]
     anchors = [np.tile(landmarks, (len(own), 1)) for own in centres]
@@ -80,10 +94,10 @@ def mean_silhouettes(
     def sum_widths(block: np.ndarray) -> np.ndarray:
         weights, x = block[:, 1], block[:, 2:]
         clusters = (nearest(own, x) for own in centres)
-        return np.array([weights @ own.widths(x, c) for own, c in zip(patches, clusters)])
+        return np.array([own.widths(x, c) @ weights for own, c in zip(patches, clusters)])
 
     totals = points.numbers.total(sum_widths, _BLOCK_ROWS)
-    return {k: float(total / fit.sizes.sum()) for (k, fit), total in zip(fits.items(), totals)}
+    return [total / fit.sizes.sum() for fit, total in zip(fits.values(), totals)]
 
 
 class _Patches:
@@ -99,12 +113,20 @@ class _Patches:
         self._weights[np.arange(len(filled)), filled // per_cluster] = weights
 
     def widths(self, x: np.ndarray, clusters: np.ndarray) -> np.ndarray:
-        """The silhouette width of each point; 0 for one that is alone in its cluster."""
+        """Each point's silhouette width, a lower and an upper bound; all 0 if it is alone."""
         sizes, own = self._weights.sum(axis=0), (np.arange(len(x)), clusters)
-        totals = np.sqrt(squared_distances(x, self._means) + self._variances) @ self._weights
-        inside = totals[own] / np.maximum(sizes[clusters] - 1, 1)
-        totals[own] = np.inf
-        outside = (totals / sizes).min(axis=1)
+        squared = squared_distances(x, self._means)
+
+        def inside_and_outside(distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            totals = distances @ self._weights
+            inside = totals[own] / np.maximum(sizes[clusters] - 1, 1)
+            totals[own] = np.inf
+            return inside, (totals / sizes).min(axis=1)
+
+        least_inside, least_outside = inside_and_outside(np.sqrt(squared))
+        most_inside, most_outside = inside_and_outside(np.sqrt(squared + self._variances))
+        inside = np.stack([most_inside, most_inside, least_inside])
+        outside = np.stack([most_outside, least_outside, most_outside])
         return np.where(sizes[clusters] > 1, (outside - inside) / np.maximum(inside, outside), 0.0)
 
 

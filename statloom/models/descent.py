@@ -29,10 +29,6 @@ class Descent:
         self._objectives: list[float] = []
         self._steps: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=_REMEMBERED_STEPS)
 
-    def resume(self) -> None:
-        """Go on from the best point with a similar loss, keeping what is known of its curvature."""
-        self.trial, self.finished, self._objectives = self.weights, False, []
-
     def observe(self, loss: float, gradient: np.ndarray) -> None:
         """Take in the unpenalized loss and its gradient at ``trial``, and choose the next trial."""
         point = self.trial

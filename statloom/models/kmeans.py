@@ -1,7 +1,8 @@
 """K-means for many cluster counts, starts and tables at once.
 
-Choosing the number of clusters takes hundreds of fits. Their starts are found in parallel on a
-small weighted sample, and the promising ones are then refined on all points, sharing each scan.
+Choosing the number of clusters takes hundreds of fits. A small weighted sample only
+proposes their starting centres. Every start is then refined and ranked on all points, and all of
+them share each scan.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from statloom.operators.reshape import summarize
 from statloom.runtime import materialize, tasks_for
 
 SAMPLE_POINTS = 3_000
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 300
 BLOCK_ROWS = 8_192
 
 
@@ -117,34 +118,40 @@ def fit_kmeans_per_table(
     points: PointTables,
     ks: Sequence[int],
     starts: int = 10,
-    finalists: int = 1,
     tolerance: float = 1e-3,
     seed: int = 1,
+    sample_points: int = SAMPLE_POINTS,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> dict[int, dict[int, Clustering]]:
     """The best clustering per table and k, for each k up to a table's number of different points.
 
-    Of ``starts`` seeded on the sample, the best ``finalists`` that differ are refined on all
-    points, until a step would lower their sum of squares by less than the share ``tolerance``.
+    Each of ``starts`` is seeded on about ``sample_points`` and refined on all points, until a step
+    would lower its sum of squares by less than the share ``tolerance``. A cluster that empties
+    begins again at the worst-served point. Not to converge in ``max_iterations`` is an error.
     """
     order = points.columns.index(points.order_by)
-    seeded = _seed_centres(points, ks, starts, finalists, seed)
+    seeded = _seed_centres(points, ks, starts, sample_points, seed)
     running = dict(enumerate(seeded))
     refined: dict[int, Clustering] = {}
-    for iteration in range(MAX_ITERATIONS):
+    for iteration in range(max_iterations):
         if not running:
             break
         sums = points.numbers.total(partial(_sum_clusters, list(running.values())), BLOCK_ROWS)
         ends = np.cumsum([len(centres) for _, centres in running.values()])
         for (start, (table, centres)), part in zip(list(running.items()), np.split(sums, ends)):
             sizes, errors = part[:, 0], part[:, 1]
-            del running[start]
             if not sizes.all():
+                running[start] = table, _in_order(_reseed(points, table, centres, sizes), order)
                 continue
             means = centres + part[:, 2:] / sizes[:, None]
             refined[start] = Clustering(points.columns, centres, sizes, means, errors)
             gain = sizes @ ((means - centres) ** 2).sum(axis=1)
             if gain > (tolerance * errors.sum() if iteration else 0):
                 running[start] = table, _in_order(means, order)
+            else:
+                del running[start]
+    if running:
+        raise RuntimeError(f"k-means did not converge in {max_iterations} iterations")
 
     best: dict[int, dict[int, Clustering]] = {}
     for start, fit in sorted(refined.items(), key=lambda item: (len(item[1].sizes), item[1].wss)):
@@ -152,29 +159,39 @@ def fit_kmeans_per_table(
     return best
 
 
+def _reseed(points: PointTables, table: int, centres: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The centres with that of one empty cluster moved to the point farthest from all."""
+    clustering = Clustering(points.columns, centres, sizes, centres, sizes)
+    distances = clustering.assign(points.rows.where(F.col("table") == table))
+    farthest = distances.orderBy(
+        F.desc("distance"), *points.columns
+    ).select(*points.columns).first()
+    return np.vstack([np.delete(centres, sizes.argmin(), axis=0), farthest])
+
+
 def _seed_centres(
-    points: PointTables, ks: Sequence[int], starts: int, finalists: int, seed: int
+    points: PointTables, ks: Sequence[int], starts: int, sample_points: int, seed: int
 ) -> list[tuple[int, np.ndarray]]:
-    """Starting centres with their table; one task clusters the sample of each table and k."""
+    """The different starts with their table; one task clusters the sample of each table and k."""
     order = points.columns.index(points.order_by)
     columns = list(points.columns)
 
-    def best_starts(key: tuple, sample: pa.Table) -> pa.Table:
+    def propose(key: tuple, sample: pa.Table) -> pa.Table:
         table, k = (part.as_py() for part in key)
         sample = sample.sort_by([(name, "ascending") for name in columns])
         x, weights = as_matrix(sample.select(columns)), sample["weight"].to_numpy()
         random = np.random.default_rng([seed, table, k])
         found = dict(_cluster_sample(x, weights, k, random) for _ in range(starts * (k <= len(x))))
-        kept = [_in_order(found[error], order).tolist() for error in sorted(found)[:finalists]]
+        kept = [_in_order(found[error], order).tolist() for error in sorted(found)]
         centres = pa.array(kept, pa.list_(pa.list_(pa.float64())))
         return pa.table({"table": pa.array([table] * len(kept), pa.int32()), "centres": centres})
 
     found = (
-        points.sample(SAMPLE_POINTS, seed)
+        points.sample(sample_points, seed)
         .withColumn("k", F.explode(F.lit(list(ks))))
-        .repartition(tasks_for(points.rows.sparkSession, SAMPLE_POINTS), "table", "k")
+        .repartition(tasks_for(points.rows.sparkSession, sample_points), "table", "k")
         .groupBy("table", "k")
-        .applyInArrow(best_starts, "table int, centres array<array<double>>")
+        .applyInArrow(propose, "table int, centres array<array<double>>")
     )
     return [(table, np.array(centres)) for table, centres in sorted(found.collect())]
 

@@ -86,22 +86,27 @@ class LinearModel:
 
 
 def fit_linear(
-    df: DataFrame, target: str, predictors: Sequence[str], categories: Sequence[str] = ()
+    df: DataFrame, target: str, predictors: Sequence[str], categories: Sequence[str] = (), **limits
 ) -> LinearModel:
     """Fit ``target`` over the rows that have it and all ``predictors``.
 
     Predictors named in ``categories`` get an indicator for each level but the first by code point.
+    ``limits`` on the size of the model are those of :func:`~statloom.models.moments.table_moments`.
     """
-    return fit_linear_models(df, target, {"only": predictors}, categories)["only"]
+    return fit_linear_models(df, target, {"only": predictors}, categories, **limits)["only"]
 
 
 def fit_linear_models(
-    df: DataFrame, target: str, designs: Mapping[str, Sequence[str]], categories: Sequence[str] = ()
+    df: DataFrame,
+    target: str,
+    designs: Mapping[str, Sequence[str]],
+    categories: Sequence[str] = (),
+    **limits,
 ) -> dict[str, LinearModel]:
-    """Fit several sets of predictors in one scan, all over the rows that are complete for each."""
+    """Fit several sets of predictors together, all over the rows that are complete for each."""
     used = dict.fromkeys(name for predictors in designs.values() for name in predictors)
     numbers = [target, *(name for name in used if name not in categories)]
-    moments = table_moments(df, numbers, [name for name in used if name in categories])
+    moments = table_moments(df, numbers, [name for name in used if name in categories], **limits)
     return {name: _solve(moments, target, predictors) for name, predictors in designs.items()}
 
 

@@ -6,13 +6,11 @@ variance. Intercepts are free.
 
 That is also the objective of ``pyspark.ml``'s estimator, but cross-validating 15 settings with it
 takes 76 separate fits and some thousands of scans. Here each scan returns the gradients of all
-unfinished fits, so the whole grid and its refit take about fifty, and few of those see all rows
-of a large set.
+unfinished fits, so the whole grid and its refit take about fifty.
 """
 
 from __future__ import annotations
 
-import warnings
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -22,7 +20,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.functions.hashing import random_share
 from statloom.functions.sql import quoted, sql_double, sql_doubles
 from statloom.models.descent import Descent
 from statloom.models.passes import NumericTable
@@ -35,9 +32,6 @@ from statloom.sources.tables import literal_table
 
 MAX_SCANS = 500
 
-# A much larger set is first fitted on about this many rows, which leaves a few scans of all rows.
-WARM_UP_ROWS = 100_000
-
 _BLOCK_ROWS = 1_024
 _NO_FOLD = -1
 
@@ -102,11 +96,15 @@ class LogisticModel:
 
 
 def fit_logistic(
-    training: TrainingSet, classes: Sequence, penalty: float, l1_share: float
+    training: TrainingSet,
+    classes: Sequence,
+    penalty: float,
+    l1_share: float,
+    max_scans: int = MAX_SCANS,
 ) -> LogisticModel:
-    """Fit one setting to all training rows."""
+    """Fit one setting to all training rows. Not to converge in ``max_scans`` is an error."""
     problem = _Problem(training, classes)
-    (weights,) = problem.solve([(penalty, l1_share, _NO_FOLD)])
+    (weights,) = problem.solve([(penalty, l1_share, _NO_FOLD)], max_scans)
     return problem.model(weights)
 
 
@@ -117,12 +115,13 @@ def tune_logistic(
     l1_shares: Sequence[float],
     folds: int = 5,
     seed: int = 1,
+    max_scans: int = MAX_SCANS,
 ) -> tuple[GridScores, LogisticModel]:
     """Cross-validate every ``penalty`` and ``l1_share``, and refit the best on all rows."""
     problem = _Problem(training, classes, folds, seed)
     settings = list(product(penalties, l1_shares))
     fits = [(*setting, fold) for setting in settings for fold in (*range(folds), _NO_FOLD)]
-    solved = problem.solve(fits)
+    solved = problem.solve(fits, max_scans)
     accuracy = dict(zip(fits, problem.held_out_accuracy(solved, [fold for *_, fold in fits])))
     scores = GridScores(
         "penalty double, l1_share double",
@@ -144,38 +143,27 @@ class _Problem:
             training.fold(folds, seed),
             *training.encoding.with_codes(),
         ]
-        self._table = NumericTable(rows.select(columns), many_scans=True)
+        spread = rows.repartition(tasks_for(training.spark, training.size), training.key)
+        self._table = NumericTable(spread.select(columns), many_scans=True)
         self._design = _Design.fit(self._table, training.encoding)
-        self._stages = [self._table]
-        share = WARM_UP_ROWS / sum(sizes.values())
-        if share < 1 / 4:
-            some = rows.where(random_share(seed + 1, training.key) < share).select(columns)
-            cores = tasks_for(training.spark, WARM_UP_ROWS)
-            self._stages.insert(0, NumericTable(some.repartition(cores), many_scans=True))
-
-    def solve(self, fits: Sequence[tuple[float, float, int]]) -> np.ndarray:
+
+    def solve(self, fits: Sequence[tuple[float, float, int]], max_scans: int) -> np.ndarray:
         """The standardized weights for each triple of penalty, L1 share and fold to leave out."""
         shares = np.array(list(self._sizes.values())) / sum(self._sizes.values())
         penalized = np.arange(len(self._design.centre)) > 0
         start = np.outer(np.log(shares), ~penalized)
         descents = [Descent(start, p * s * penalized, p * (1 - s) * penalized) for p, s, _ in fits]
-        for table in self._stages:
-            self._descend(table, descents, np.array([fold for *_, fold in fits]))
-        return np.array([descent.weights for descent in descents])
-
-    def _descend(self, table: NumericTable, descents: list[Descent], left_out: np.ndarray) -> None:
-        for descent in descents:
-            descent.resume()
-        for _ in range(MAX_SCANS):
+        left_out = np.array([fold for *_, fold in fits])
+        for _ in range(max_scans):
             running = [i for i, descent in enumerate(descents) if not descent.finished]
-            if not running:
-                return
             trials = np.array([descents[i].trial for i in running], dtype=np.float32)
             summarize = partial(_loss_sums, self._design, trials, left_out[running])
-            for i, sums in zip(running, table.total(summarize, _BLOCK_ROWS)):
+            for i, sums in zip(running, self._table.total(summarize, _BLOCK_ROWS)):
                 means = sums / max(sums[0], 1)
                 descents[i].observe(means[1], means[2:].reshape(trials[0].shape))
-        warnings.warn(f"logistic fits were still improving after {MAX_SCANS} scans", stacklevel=2)
+            if all(descent.finished for descent in descents):
+                return np.array([descent.weights for descent in descents])
+        raise RuntimeError(f"logistic fits did not converge in {max_scans} scans")
 
     def held_out_accuracy(self, weights: np.ndarray, folds: Sequence[int]) -> list[float | None]:
         """The accuracy of each fit on the fold that it left out; None for a fold without rows."""

@@ -17,8 +17,6 @@ from statloom.runtime import collect_at_most
 MAX_LEVEL_COMBINATIONS = 50_000
 MAX_TERMS = 4_096
 
-_ORIGIN_ROWS = 101
-
 
 @dataclass(frozen=True)
 class Moments:
@@ -59,19 +57,27 @@ def group_moments(df: DataFrame, numbers: Sequence[str], by: Sequence[str] = ())
     return found.where("n > 0")
 
 
-def table_moments(df: DataFrame, numbers: Sequence[str], categories: Sequence[str] = ()) -> Moments:
-    """The moments of ``numbers`` and of an indicator for each level but the first, in one scan.
+def table_moments(
+    df: DataFrame,
+    numbers: Sequence[str],
+    categories: Sequence[str] = (),
+    max_combinations: int = MAX_LEVEL_COMBINATIONS,
+    max_terms: int = MAX_TERMS,
+) -> Moments:
+    """The moments of ``numbers`` and of an indicator for each level but the first.
 
     Indicators are constant within a combination of levels. So Spark aggregates only the numbers,
-    per combination, and the products of the indicators follow from those few rows.
+    per combination, and the products of the indicators follow from those few rows. More than
+    ``max_combinations`` of them, or more than ``max_terms``, is an error.
     """
     texts = df.select(*numbers, *(F.col(name).cast("string") for name in categories))
-    origin, cells = _sums_per_cell(complete_rows(texts, texts.columns), numbers, categories)
+    rows = complete_rows(texts, texts.columns)
+    origin, cells = _sums_per_cell(rows, numbers, categories, max_combinations)
     levels = {name: sorted({cell[name] for cell in cells})[1:] for name in categories}
     indicators = [(name, level) for name in categories for level in levels[name]]
     count, width = len(numbers), len(numbers) + len(indicators)
-    if width > MAX_TERMS:
-        raise ValueError(f"more than {MAX_TERMS:,} model terms")
+    if width > max_terms:
+        raise ValueError(f"more than {max_terms:,} model terms")
 
     n = sum(cell["_n"] for cell in cells)
     sums, products = np.zeros(width), np.zeros((width, width))
@@ -92,7 +98,7 @@ def table_moments(df: DataFrame, numbers: Sequence[str], categories: Sequence[st
 
 
 def _sums_per_cell(
-    rows: DataFrame, numbers: Sequence[str], categories: Sequence[str]
+    rows: DataFrame, numbers: Sequence[str], categories: Sequence[str], max_combinations: int
 ) -> tuple[np.ndarray, list[Row]]:
     """An origin, and per combination of levels the count, sums and products of offsets from it.
 
@@ -100,8 +106,12 @@ def _sums_per_cell(
     the origin is any typical value, and exactly zero for a constant column.
     """
     columns = [f"double({quoted(name)})" for name in numbers]
-    some = rows.selectExpr(*columns).take(_ORIGIN_ROWS)
-    origin = np.median(some, axis=0) if some else np.zeros(len(numbers))
+    # Single precision drops the last digits of a mean, which depend on the order of the rows.
+    typical = (
+        f"zeroifnull(min({x}) + if(min({x}) < max({x}), float(avg({x}) - min({x})), 0))"
+        for x in columns
+    )
+    origin = np.array(rows.selectExpr(*typical).first())
     offsets = [f"({x} - {sql_double(at)})" for x, at in zip(columns, origin)]
     pairs = combinations_with_replacement(offsets, 2)
     cells = summarize(
@@ -111,5 +121,5 @@ def _sums_per_cell(
         _sums=f"array({', '.join(f'sum({x})' for x in offsets)})",
         _products=f"array({', '.join(f'sum({x} * {y})' for x, y in pairs)})",
     )
-    found = collect_at_most(cells.where("_n > 0"), MAX_LEVEL_COMBINATIONS, "combinations of levels")
+    found = collect_at_most(cells.where("_n > 0"), max_combinations, "combinations of levels")
     return origin, sorted(found)

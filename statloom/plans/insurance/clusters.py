@@ -32,12 +32,18 @@ def fit_clusters(points: PointTables, k: int = CLUSTERS) -> Clustering:
     k = min(k, points.rows.count())
     if k == 0:
         return Clustering.of_nothing(points.columns)
-    return fit_kmeans(points, [k], starts=STARTS, finalists=STARTS, tolerance=_FINAL_TOLERANCE)[k]
+    return fit_kmeans(points, [k], starts=STARTS, tolerance=_FINAL_TOLERANCE)[k]
 
 
 def fit_each_count(points: PointTables) -> dict[int, Clustering]:
     """A clustering for each number of clusters that is worth considering."""
-    return fit_kmeans(points, range(1, MAX_CLUSTERS + 1), finalists=2)
+    return fit_kmeans(points, range(1, MAX_CLUSTERS + 1))
+
+
+def map_members(members: DataFrame, clustering: Clustering) -> DataFrame:
+    """The cluster of each member that is a point, and its first two principal components."""
+    clustered = clustering.assign(complete_rows(members, NUMBERS))
+    return principal_components(clustered, NUMBERS).select(KEY, "pc1", "pc2", "cluster")
 
 
 def member_clusters(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,9 +58,8 @@ def member_clusters(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def cluster_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's cluster and position on the first two principal components."""
-    members = complete_rows(load_members(spark, data_dir), NUMBERS)
-    clustered = fit_clusters(member_points(members)).assign(members)
-    return principal_components(clustered, NUMBERS).select(KEY, "pc1", "pc2", "cluster")
+    members = load_members(spark, data_dir)
+    return map_members(members, fit_clusters(member_points(members)))
 
 
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:

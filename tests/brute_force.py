@@ -94,6 +94,29 @@ def gini_importances(features: pd.DataFrame, labels: pd.Series, depth: int, min_
     return {name: gain / sum(removed.values()) for name, gain in removed.items()}
 
 
+def logistic_choices(
+    train: pd.DataFrame, labels: pd.Series, test: pd.DataFrame, penalty: float, l1_share: float
+) -> np.ndarray:
+    """The classes that the elastic-net minimizer gives ``test``, by accelerated proximal steps."""
+    design = pd.get_dummies(train).astype(float)
+
+    def standardized(rows: pd.DataFrame) -> np.ndarray:
+        columns = pd.get_dummies(rows).reindex(columns=design.columns, fill_value=0).astype(float)
+        return np.c_[np.ones(len(rows)), (columns - design.mean()) / design.std(ddof=0)]
+
+    x, targets = standardized(train), pd.get_dummies(labels)
+    y, penalized = targets.to_numpy(float), penalty * (np.arange(x.shape[1]) > 0)[:, None]
+    step = 2 * len(x) / np.linalg.norm(x, 2) ** 2
+    weights = ahead = np.zeros((x.shape[1], y.shape[1]))
+    for i in range(600):
+        odds = np.exp(x @ ahead)
+        moved = ahead - step * x.T @ (odds / odds.sum(axis=1, keepdims=True) - y) / len(x)
+        moved = np.sign(moved) * np.maximum(np.abs(moved) - step * l1_share * penalized, 0)
+        moved /= 1 + step * (1 - l1_share) * penalized
+        weights, ahead = moved, moved + i / (i + 3) * (moved - weights)
+    return targets.columns[(standardized(test) @ weights).argmax(axis=1)].to_numpy()
+
+
 def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """All Euclidean distances between two sets of points."""
     columns = zip(np.asarray(a).T, np.asarray(b).T)

@@ -51,9 +51,24 @@ def test_cell_files_come_back_unchanged(spark, awkward_dir, tmp_path):
     assert_same_rows(tables.load_cell_files(spark, str(tmp_path / "files")), expected)
 
 
-def test_logistic_scores(spark, medium_dir):
+def exact_choices(train: pd.DataFrame, test: pd.DataFrame, *setting: float) -> np.ndarray:
+    known, others = (rows[list(FEATURES)].astype({"soil_type": str}) for rows in (train, test))
+    return brute_force.logistic_choices(known, train.cover_type, others, *setting)
+
+
+def test_logistic_scores_agree_with_the_exact_minimizer(spark, medium_dir):
+    train, test = both_sets(medium_dir)
     scored = classifiers.logistic_scores(spark, medium_dir).toPandas()
-    assert_sound_scores(scored, both_sets(medium_dir)[1])
+    assert_sound_scores(scored, test)
+    exact = exact_choices(train, test, classifiers.PENALTY, classifiers.L1_SHARE)
+    assert np.mean(scored.set_index("cell_id").predicted[test.cell_id] == exact) >= 0.97
+
+
+def test_each_penalty_scores_like_its_exact_minimizer(spark, medium_dir):
+    train, test = both_sets(medium_dir)
+    for row in classifiers.logistic_tuning(spark, medium_dir).collect():
+        exact = exact_choices(train, test, row.penalty, row.l1_share)
+        assert row.cv_accuracy == pytest.approx(np.mean(exact == test.cover_type), abs=0.04)
 
 
 def test_tree_probabilities_are_the_training_shares_of_a_leaf(tree_scores, medium_dir):

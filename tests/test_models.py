@@ -3,16 +3,29 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
-from statloom.models import class_tree, cluster_count, linear, logistic, passes, regression_tree
+from statloom.models import (
+    class_tree,
+    cluster_count,
+    kmeans,
+    linear,
+    logistic,
+    passes,
+    regression_tree,
+    tree_branches,
+)
+from statloom.models.forest import fit_forest
 from statloom.models.kmeans import PointTables, fit_kmeans
 from statloom.models.projection import principal_components
 from statloom.models.regression_tree import Node, Split
 from statloom.models.training import TrainingSet
+from statloom.sources.store import TableStore
 from tests import brute_force
 from tests.support import assert_same_rows
 
@@ -90,7 +103,7 @@ def test_partial_sums_are_merged_in_stages(spark, monkeypatch, many_scans):
     assert total.tolist() == [[80, sum(range(20, 100))]]
 
 
-def test_logistic_fit_agrees_with_the_estimator_of_spark(labelled, monkeypatch):
+def test_logistic_fit_agrees_with_the_estimator_of_spark(labelled):
     features = array_to_vector(labelled.encoding.with_indicators())
     rows = labelled.rows.coalesce(1).withColumns({"label": F.col("y") - 1, "features": features})
     theirs = LogisticRegression(regParam=0.02, elasticNetParam=0.5, family="multinomial").fit(rows)
@@ -98,26 +111,73 @@ def test_logistic_fit_agrees_with_the_estimator_of_spark(labelled, monkeypatch):
 
     scores, tuned = logistic.tune_logistic(labelled, CLASSES, [0.02, 5.0], [0.5])
     assert scores.best == (0.02, 0.5)
-    monkeypatch.setattr(logistic, "WARM_UP_ROWS", 150)
-    warmed_up = logistic.fit_logistic(labelled, CLASSES, 0.02, 0.5)
-    for model in (tuned, warmed_up):
+    for model in (tuned, logistic.fit_logistic(labelled, CLASSES, 0.02, 0.5)):
         shares = np.stack(model.score(labelled.rows).orderBy("id").toPandas().probability)
         assert np.allclose(shares[:, :3], [row[0] for row in expected], atol=0.01)
         assert not shares[:, 3].any()
 
 
-def test_a_cut_off_tree_scores_like_a_shallower_one(labelled):
-    deep = class_tree.fit_class_tree(labelled, CLASSES, max_depth=8, min_leaf_rows=2)
-    found = class_tree.accuracy_by_depth(deep, labelled.rows, "y", [2, 5, 8])
-    for depth, accuracy in found.items():
-        scored = class_tree.fit_class_tree(labelled, CLASSES, depth, 2).score(labelled.rows)
-        assert accuracy == scored.where("predicted = y").count() / labelled.size
+def test_fits_that_do_not_converge_are_errors(labelled):
+    with pytest.raises(RuntimeError, match="did not converge"):
+        logistic.fit_logistic(labelled, CLASSES, 0.02, 0.5, max_scans=2)
+    with pytest.raises(RuntimeError, match="did not converge"):
+        fit_kmeans(
+            PointTables.of(labelled.rows, ["a"], "a"), [3], sample_points=50, max_iterations=1
+        )
+
+
+def test_a_cut_off_tree_scores_like_a_shallower_one(labelled, monkeypatch):
+    monkeypatch.setattr(class_tree, "TOP_DEPTH", 3)
+    scores, _ = class_tree.tune_class_tree(labelled, CLASSES, [2, 5, 8], [2], folds=2)
+    rest, held_out = labelled.binned(32).cross_validation(2, seed=1)[0]
+    monkeypatch.setattr(TrainingSet, "binned", lambda training, bins: training)
+    for depth in (2, 5, 8):
+        scored = class_tree.fit_class_tree(rest, CLASSES, depth, 2).score(held_out).toPandas()
+        assert scores.fold_accuracy[depth, 2][0] == np.mean(scored.predicted == scored.y)
+
+
+def test_deep_levels_are_the_same_whether_or_not_a_node_fits_a_task(
+    labelled, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(class_tree, "TOP_DEPTH", 1)
+    in_tasks = class_tree.fit_class_tree(labelled, CLASSES, 6, 4)
+    monkeypatch.setattr(tree_branches, "ROWS_PER_BRANCH", 300)
+    by_level = class_tree.fit_class_tree(labelled, CLASSES, 6, 4)
+    assert by_level.model.numNodes == 3
+    assert_same_rows(by_level.branches, in_tasks.branches.collect())
+
+    store = TableStore(labelled.spark, tmp_path)
+    by_level.save(store, "tree")
+    scored = class_tree.ClassTree.load(store, "tree").score(labelled.rows).toPandas()
+    shares = pd.crosstab(scored.leaf, scored.y, normalize="index")
+    assert np.allclose(np.stack(scored.probability)[:, :3], shares.loc[scored.leaf])
+    assert scored.leaf.value_counts().min() >= 4 and 32 < len(shares) <= 64
+
+
+def test_deep_levels_split_numbers_as_the_learner_of_spark_does(labelled, monkeypatch):
+    numbers = TrainingSet.prepare(labelled.rows, "id", "y", ["a", "b"])
+    sparks = class_tree.fit_class_tree(numbers, CLASSES, 5, 10).score(numbers.rows)
+    monkeypatch.setattr(class_tree, "TOP_DEPTH", 1)
+    ours = class_tree.fit_class_tree(numbers, CLASSES, 5, 10).score(numbers.rows)
+    assert_same_rows(ours.select("id", "predicted"), sparks.select("id", "predicted").collect())
+
 
+def test_a_fit_ignores_how_its_rows_are_stored_and_the_number_of_cores(spark, monkeypatch):
+    rows = spark.range(30_000, numPartitions=1).selectExpr("id", "randn(1) AS a", "randn(2) AS b")
+    rows = rows.selectExpr("*", "1 + int(a * b + randn(3) > 0) AS y")
 
-def test_a_fit_ignores_how_its_rows_are_stored(labelled):
-    shuffled = labelled.rows.repartition(3).sortWithinPartitions("b")
-    again = TrainingSet.prepare(shuffled, "id", "y", labelled.encoding.features, ["c"])
-    assert again.rows.collect() == labelled.rows.collect()
+    def predictions(cores: int) -> list:
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        training = TrainingSet.prepare(rows.repartition(cores), "id", "y", ["a", "b"])
+        models = class_tree.fit_class_tree(training, CLASSES, 6, 2), fit_forest(training, 3, 4)
+        return [model.score(rows).select("predicted").collect() for model in models]
+
+    assert predictions(4) == predictions(8)
+
+
+def test_an_unseen_level_keeps_a_code_of_its_own(labelled, table):
+    others = table("a double, b double, same int, c string", [(0, 0, 0, "new"), (0, 0, 0, None)])
+    assert others.select(labelled.encoding.with_codes()[1]).collect() == [(-1,), (None,)]
 
 
 def test_classifiers_cope_with_a_handful_of_rows_of_one_class(table):
@@ -179,6 +239,27 @@ def test_all_criteria_find_three_planted_clusters(table):
         assert (row.silhouette, row.best) == (pytest.approx(exact, abs=0.015), row.k == 3)
 
 
+def test_the_silhouette_refines_its_patches_until_its_bound_holds(table, monkeypatch):
+    monkeypatch.setattr(cluster_count, "LANDMARKS", 12)
+    x = np.random.default_rng(2).normal(size=(600, 3))
+    points = PointTables.of(table("a double, b double, c double", x.tolist()), ["a", "b", "c"], "a")
+    fits = fit_kmeans(points, [4], starts=1)
+    nearest = brute_force.distances(x, fits[4].centres).argmin(axis=1)
+    exact = brute_force.mean_silhouette(brute_force.distances(x, x), nearest)
+    assert cluster_count.mean_silhouettes(points, fits, max_error=1)[4] != pytest.approx(
+        exact, abs=0.002
+    )
+    assert cluster_count.mean_silhouettes(
+        points, fits, max_error=0.002
+    )[4] == pytest.approx(exact, abs=0.002)
+
+
+def test_a_cluster_that_empties_begins_again(table, monkeypatch):
+    monkeypatch.setattr(kmeans, "_seed_centres", lambda *_: [(0, np.array([[0.0], [1e6]]))])
+    points = PointTables.of(table("x double", [(0,), (1,), (10,), (11,)]), ["x"], "x")
+    assert fit_kmeans(points, [2])[2].centres.tolist() == [[0.5], [10.5]]
+
+
 def test_rare_far_points_get_their_own_cluster(spark):
     df = spark.range(50_000).selectExpr("if(id = 77, 1e9, id) AS x")
     assert fit_kmeans(PointTables.of(df, ["x"], "x"), [2])[2].sizes.tolist() == [49_999, 1]
