@@ -7,14 +7,15 @@
 4. Each query meets every cell whose box reaches within its bound, and takes its candidates.
 5. A window over each query's candidates keeps the k nearest, with ties.
 
-Each meeting is a shuffle by cell. A crowded cell is split into parts and a popular one is copied
-for slices of its queries, so every task has a bounded share of both. All bounds are on squared
+Each meeting is a shuffle by cell. The application knows a bounded number of cells, so where they
+would grow too large, Spark divides each into a grid of rooms, and a query meets only the rooms
+within its bound. A room that is still crowded is split into parts and a popular one is copied for
+slices of its queries, so every task has a bounded share of both. All bounds are on squared
 distances.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -24,8 +25,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.hashing import random_bucket, random_share
+from statloom.functions.sql import quoted
 from statloom.models.geometry import Boxes, Cells, PointIndex
 from statloom.models.passes import as_matrix
+from statloom.operators.joins import attach_figures, lookup_in
 from statloom.operators.reshape import summarize
 from statloom.runtime import materialize, task_count
 from statloom.sources.tables import literal_table
@@ -39,6 +42,7 @@ MAX_CANDIDATES_PER_TASK = 2_000_000
 MAX_LISTED_VOTERS = 256
 SHELLS = 32
 
+_ROOM = ["cell", "room"]
 _CANDIDATE_SCHEMA = "query bigint, found array<struct<tag bigint, weight bigint, squared double>>"
 
 
@@ -69,9 +73,14 @@ def nearest_points(
     located = queries.select("query", *axes)
     visit_schema = f"{located.schema.toNullable().toDDL()}, certain double, bound double"
 
-    at_home = materialize(hosts.place(located, min_points=k))
-    planned = hosts.meet(at_home, per_slice, search.plan_visits, f"{visit_schema}, cell bigint", 1)
-    visits = materialize(planned)
+    at_home = materialize(hosts.homes(located, k))
+    bounds = hosts.meet(at_home, per_slice, search.bound_at_home, f"{visit_schema}, cell bigint")
+    if hosts.may_have_parts:
+        farthest = summarize(
+            bounds, [name for name in bounds.columns if name != "bound"], bound="max(bound)"
+        )
+        bounds = farthest.select(bounds.columns)
+    visits = materialize(bounds.mapInArrow(search.plan_visits, bounds.schema))
     voters_in_doubt = k if pool_tags else 0
     while voters_in_doubt > MAX_LISTED_VOTERS:
         counts = hosts.meet(
@@ -106,13 +115,37 @@ class _Hosts:
         drawn = random_share(1, "tag", *axes) < Cells.sample_size(depth) / max(count, 1)
         sample = as_matrix(points.where(drawn).select(*axes).toArrow())
         self._cells = Cells.divide(np.unique(sample, axis=0), depth)
-        self._placed = materialize(self.place(points))
+        placed = materialize(self.place(points))
 
         figures = [F.count("*"), *map(F.min, axes), *map(F.max, axes)]
-        measured = as_matrix(self._placed.groupBy("cell").agg(*figures).toArrow())
+        measured = as_matrix(placed.groupBy("cell").agg(*figures).toArrow())
         filled = measured[:, 0].astype(int)
         self._sizes = np.bincount(filled, measured[:, 1], self._cells.count)
         self.boxes = self._cells.boxes(np.vstack(np.hsplit(measured[:, 2:], 2)), np.tile(filled, 2))
+        self.may_have_parts = self._sizes.max() > MAX_POINTS_PER_TASK
+
+        halvings = Cells.depth_for(count, cell_points) - depth
+        self._grid = _Grid(placed, axes, halvings) if halvings else None
+        if self._grid:
+            self._placed = materialize(self._grid.rooms_within(placed, "0"))
+            self._rooms = materialize(summarize(self._placed, _ROOM, points="count(*)"))
+        else:
+            self._placed = placed.withColumn("room", F.lit(0).cast("long"))
+            rooms = [(int(cell), 0, int(self._sizes[cell])) for cell in filled]
+            self._rooms = literal_table(
+                points.sparkSession, rooms, "cell long, room long, points long"
+            )
+
+    def homes(self, queries: DataFrame, k: int) -> DataFrame:
+        """Add a ``cell`` and ``room`` near each query that has ``k`` points, if there is any."""
+        if not self._grid:
+            return self.place(queries, min_points=k).withColumn("room", F.lit(0).cast("long"))
+        own = self._grid.rooms_within(self.place(queries, k * self._grid.rooms), "0")
+        fullest = summarize(self._rooms, ["cell"], fullest="max_by(room, (points, room))")
+        known = attach_figures(attach_figures(own, self._rooms, _ROOM, "left"), fullest, ["cell"])
+        return known.withColumn(
+            "room", F.expr(f"if(points >= {k}, room, fullest)")
+        ).select(own.columns)
 
     def place(self, df: DataFrame, min_points: int = 0) -> DataFrame:
         """Add the ``cell`` of each row, or a nearby one if that has fewer than ``min_points``."""
@@ -132,43 +165,62 @@ class _Hosts:
         per_slice: int,
         work: Callable[[pa.Table, pa.Table], pa.Table],
         schema: str,
-        first_parts: int | None = None,
     ) -> DataFrame:
-        """Run ``work`` on each slice of a cell's visitors with each part of its points.
-
-        A bound can come from any subset of the points, so for that ``first_parts`` are enough.
-        """
-        spark = visits.sparkSession
-        parts = np.ceil(self._sizes / MAX_POINTS_PER_TASK).astype(int).tolist()
-        splits = [
-            (cell, math.ceil(visitors / per_slice), parts[cell], first_parts or parts[cell])
-            for cell, visitors in visits.groupBy("cell").count().collect()
-            if parts[cell]
-        ]
-        layout = F.broadcast(
-            literal_table(spark, splits, "cell long, slices int, parts int, met int")
-        )
-        visitors = visits.join(layout, "cell").select(
+        """Run ``work`` on each slice of a room's visitors with each part of its points."""
+        if "room" not in visits.columns:
+            undivided = visits.withColumn("room", F.lit(0).cast("long"))
+            visits = self._grid.rooms_within(visits, "sqrt(bound)") if self._grid else undivided
+        demand = summarize(visits, _ROOM, slices=f"int(ceil(count(*) / {per_slice}))")
+        parts = F.ceil(F.col("points") / MAX_POINTS_PER_TASK).cast("int")
+        with_layout = lookup_in(demand.join(self._rooms, _ROOM).withColumn("parts", parts), _ROOM)
+        visitors = with_layout(visits).select(
             *visits.columns,
+            "points",
             random_bucket(F.col("slices"), 2, "query").alias("slice"),
-            F.expr("explode(sequence(0, met - 1)) AS part"),
+            F.expr("explode(sequence(0, parts - 1)) AS part"),
         )
-        hosts = (
-            self._placed.join(layout, "cell")
-            .withColumn("part", random_bucket(F.col("parts"), 3, "tag", *self.axes))
-            .where("part < met")
-            .select(
-                *self._placed.columns, "part", F.expr("explode(sequence(0, slices - 1)) AS slice")
-            )
+        hosts = with_layout(self._placed).select(
+            *self._placed.columns,
+            random_bucket(F.col("parts"), 3, "tag", *self.axes).alias("part"),
+            F.expr("explode(sequence(0, slices - 1)) AS slice"),
         )
-        keys = ["cell", "slice", "part"]
-        tasks = min(task_count(spark), 1 + sum(2 * slices * met for _, slices, _, met in splits))
+        keys, tasks = [*_ROOM, "slice", "part"], task_count(visits.sparkSession)
         left, right = (side.repartition(tasks, *keys).groupBy(*keys) for side in (visitors, hosts))
         return left.cogroup(right).applyInArrow(
             lambda visiting, hosting: work(visiting, hosting), schema
         )
 
 
+class _Grid:
+    """Each cell cut at its own quantiles along the axes, into ``rooms``. The cuts stay in Spark."""
+
+    def __init__(self, placed: DataFrame, axes: list[str], halvings: int):
+        self.rooms = 2**halvings
+        self._slabs = {
+            axis: 2 ** len(range(i, halvings, len(axes))) for i, axis in enumerate(axes[:halvings])
+        }
+        cuts = (
+            F.array_distinct(
+                F.percentile_approx(axis, [j / slabs for j in range(1, slabs)], 1_000)
+            ).alias(f"_cuts{i}")
+            for i, (axis, slabs) in enumerate(self._slabs.items())
+        )
+        self._with_cuts = lookup_in(placed.groupBy("cell").agg(*cuts), ["cell"])
+
+    def rooms_within(self, df: DataFrame, radius: str) -> DataFrame:
+        """A row for each ``room`` of a row's cell that comes within ``radius`` along every axis."""
+        rows = self._with_cuts(df).withColumn("room", F.lit(0).cast("long"))
+        for i, (axis, slabs) in enumerate(self._slabs.items()):
+            # The margin is far above the rounding error of a distance.
+            first, last = (
+                f"size(filter(_cuts{i}, cut -> {quoted(axis)} - cut > {sign}{radius} * (1 + 1e-9)))"
+                for sign in "+-"
+            )
+            rows = rows.withColumn("_slab", F.expr(f"explode(sequence({first}, {last}))"))
+            rows = rows.withColumn("room", F.col("room") * slabs + F.col("_slab"))
+        return rows.select(*df.columns, "room")
+
+
 @dataclass(frozen=True)
 class _CellSearch:
     """What a task does with the visitors and the points of one cell.
@@ -183,15 +235,32 @@ class _CellSearch:
     reach: float
     pool_tags: int
 
-    def plan_visits(self, visitors: pa.Table, hosts: pa.Table) -> pa.Table:
-        """Bound each query's k-th distance in its home cell, and list the cells to search."""
+    def bound_at_home(self, visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+        """Per query, a distance within which this part has its share of the room's k points.
+
+        The shares of all parts add up to k, so the largest of their distances is a true bound.
+        """
         at = self._at(visitors)
-        bound = np.minimum(self._index(hosts).bounds(at), self.boxes.farthest(at))
-        home = visitors["cell"].to_numpy()
-        rows, cells = self.boxes.within(at, bound * self.reach**2)
-        away = cells != home[rows]
-        rows, cells = np.append(rows[away], np.arange(len(at))), np.append(cells[away], home)
-        return self._visits(visitors, np.full(len(at), -np.finfo(float).tiny), bound, rows, cells)
+        bound = np.zeros(len(at))
+        if len(hosts) and len(visitors):
+            share = -(-self.k * len(hosts) // visitors["points"][0].as_py())
+            bound = PointIndex(self._at(hosts), share, self.cell_points).bounds(at)
+        certain = np.full(len(at), -np.finfo(float).tiny)
+        bound = np.minimum(bound, self.boxes.farthest(at))
+        return self._visits(
+            visitors, certain, bound, np.arange(len(at)), visitors["cell"].to_numpy()
+        )
+
+    def plan_visits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """List the cells that each bounded query must search."""
+        for queries in batches:
+            certain, bound, home = (
+                queries[name].to_numpy() for name in ("certain", "bound", "cell")
+            )
+            rows, cells = self.boxes.within(self._at(queries), bound * self.reach**2)
+            away = cells != home[rows]
+            rows, cells = np.append(rows[away], np.arange(len(home))), np.append(cells[away], home)
+            yield from self._visits(pa.table(queries), certain, bound, rows, cells).to_batches()
 
     def count_shells(self, visitors: pa.Table, hosts: pa.Table) -> pa.Table:
         """Each visitor's weight of points per shell; the first also counts the certain ones."""

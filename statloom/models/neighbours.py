@@ -54,9 +54,9 @@ def approximate_neighbours(
     rarely hold a neighbour. Those beyond the share ``reach`` of the radius are skipped.
     """
     queries, points = _queries(test, key, features), _points(train, key, features)
-    found = nearest_points(queries, points, features, k, reach)
+    found = materialize(nearest_points(queries, points, features, k, reach))
     lowest_ids = top_per_group(_members(train, points, key, features), ["tag"], [key], k)
-    listed = found.join(lowest_ids.select("tag", F.col(key).alias("neighbour_id")), "tag")
+    listed = salted_join(found, lowest_ids.select("tag", F.col(key).alias("neighbour_id")), ["tag"])
     nearest = top_per_group(listed, ["query"], ["distance", "neighbour_id"], k)
     per_row = _per_test_row(nearest, test, queries, features)
     return per_row.select(key, "place", "neighbour_id", "distance")
@@ -74,7 +74,8 @@ def classify_by_neighbours(
     """Let the ``k`` nearest training rows, and all tied with the last, vote on each test row.
 
     Adds the ``predicted`` class, its ``votes``, the number of ``neighbours`` and their ``radius``.
-    A tied vote goes to the first of ``classes``.
+    A tied vote goes to the first of ``classes``. Without voters, the counts are 0 and the rest
+    null.
     """
     listed = F.lit(list(classes)).cast(f"array<{dict(train.dtypes)[target]}>")
     tag = (F.array_position(listed, F.col(target)) - 1).alias("tag")
@@ -92,7 +93,8 @@ def classify_by_neighbours(
         F.sum("votes").alias("neighbours"),
         F.max("radius").alias("radius"),
     )
-    return _per_test_row(verdicts, test, queries, features)
+    voted = _per_test_row(verdicts, test, queries, features, "left")
+    return voted.fillna(0, ["votes", "neighbours"])
 
 
 def _points(df: DataFrame, key: str, features: Sequence[str]) -> DataFrame:
@@ -112,7 +114,11 @@ def _members(df: DataFrame, points: DataFrame, key: str, features: Sequence[str]
 
 
 def _per_test_row(
-    answers: DataFrame, test: DataFrame, queries: DataFrame, features: Sequence[str]
+    answers: DataFrame,
+    test: DataFrame,
+    queries: DataFrame,
+    features: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
     """Hand the answers for each different point to all test rows at that point."""
-    return salted_join(test, queries.join(answers, "query").drop("query"), features)
+    return salted_join(test, queries.join(answers, "query").drop("query"), features, how)

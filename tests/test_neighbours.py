@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from statloom.models import neighbour_search, neighbours
@@ -86,6 +87,40 @@ def test_approximate_distances_stay_within_their_factor(table):
     assert (listed >= true - 1e-12).all() and (listed <= true / 0.5 + 1e-12).all()
 
 
+def test_small_parts_and_a_depth_limit_keep_the_search_local(spark, table, monkeypatch):
+    x = np.random.default_rng(8).random((8_300, 2)).tolist()
+    points = table(
+        "tag long, x double, y double, weight long", [(i, *x[i], 1) for i in range(8_000)]
+    )
+    queries = table("query long, x double, y double", [(i, *x[i]) for i in range(8_000, 8_300)])
+    meet, meetings = neighbour_search._Hosts.meet, []
+
+    def record(hosts, visits, per_slice, *work):
+        meetings.append((hosts, visits, per_slice))
+        return meet(hosts, visits, per_slice, *work)
+
+    def pairs_brought_together(max_depth: int, part_size: int) -> int:
+        monkeypatch.setattr(neighbour_search, "MAX_DEPTH", max_depth)
+        monkeypatch.setattr(neighbour_search, "MAX_POINTS_PER_TASK", part_size)
+        assert neighbour_search.nearest_points(queries, points, ["x", "y"], 30).count() == 300 * 30
+        sizes = meet(*meetings[-1], lambda a, b: pa.table({"n": [len(a) * len(b)]}), "n long")
+        return sum(row.n for row in sizes.collect())
+
+    monkeypatch.setattr(neighbour_search._Hosts, "meet", record)
+    unlimited = pairs_brought_together(15, 8_000)
+    assert unlimited < 300 * 8_000 / 10
+    assert pairs_brought_together(15, 25) < 1.5 * unlimited
+    assert pairs_brought_together(1, 8_000) < 1.5 * unlimited
+
+
+def test_a_vote_without_voters_is_empty(table):
+    test = table(SCHEMA, [(1, 0, 0, 0, "a")])
+    voted = neighbours.classify_by_neighbours(
+        test, table(SCHEMA, []), "id", AXES, "label", ["a"], 3
+    )
+    assert_same_rows(voted, [(1, 0.0, 0.0, 0.0, "a", None, 0, 0, None)])
+
+
 def test_an_empty_side_gives_no_rows(table):
     some, none = table(SCHEMA, cloud(20, 7, 0)), table(SCHEMA, [])
     assert neighbours.nearest_neighbours(some, none, "id", AXES, 3).isEmpty()
