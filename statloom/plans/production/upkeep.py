@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.operators.aggregates import latest_per_key
-from statloom.operators.reshape import drop_columns, stack_results, summarize
-from statloom.operators.star import audit_facts, fact_counts
+from statloom.operators.reshape import drop_columns, summarize
+from statloom.operators.star import audit_facts
 from statloom.plans.production.tables import FACT_KEY, FACT_SCHEMA, load_star
+from statloom.runtime import materialize
 from statloom.sources.store import MergedTable, TableStore
 
 _NAMED_DIMENSIONS = ("area", "item", "element")
@@ -20,19 +21,28 @@ _NAMED_DIMENSIONS = ("area", "item", "element")
 def build_star(extract: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Split a flat extract with names on every row into stored facts and four dimensions.
 
-    Returns the entries of all dimensions, each with the number of stored facts that use it.
+    Returns the entries of all dimensions, each with the number of stored facts that use it. The
+    extract is read twice: to write the facts, and to count all entries together.
     """
-    tables = {name: extract.select(f"{name}_code", name).distinct for name in _NAMED_DIMENSIONS}
-    tables["unit"] = extract.select("unit").where(F.col("unit").isNotNull()).distinct
-    tables["facts"] = partial(drop_columns, extract, _NAMED_DIMENSIONS)
-    stored = TableStore(extract.sparkSession, output_dir).replace_all(tables)
+    store = TableStore(extract.sparkSession, output_dir)
+    named = ", ".join(f"'{name}', {name}_code, {name}" for name in _NAMED_DIMENSIONS)
+    uses = extract.selectExpr(
+        f"stack(4, {named}, 'unit', bigint(NULL), unit) AS (dimension, code, name)"
+    )
+    counts = summarize(
+        uses.where("dimension != 'unit' OR name IS NOT NULL"), uses.columns, n="count(*)"
+    )
+    # A unit is its own code. Any other code counts all its facts, even if it has several names.
+    per_code = "sum(n) OVER (PARTITION BY dimension, code, if(dimension = 'unit', name, NULL))"
+    entries = materialize(counts.selectExpr(*uses.columns, f"{per_code} AS fact_rows"))
+
+    def dimension(name: str) -> DataFrame:
+        own = entries.where(F.col("dimension") == name)
+        return own.selectExpr(f"code AS {name}_code", f"name AS {name}").drop("unit_code")
 
-    facts = stored["facts"]
-    entries = {name: fact_counts(facts, stored[name], f"{name}_code") for name in _NAMED_DIMENSIONS}
-    units = fact_counts(facts, stored["unit"], "unit")
-    entries["unit"] = units.select(F.lit(None).cast("bigint"), "*")
-    listed = {name: df.toDF("code", "name", "fact_rows") for name, df in entries.items()}
-    return stack_results(listed, "dimension")
+    tables = {name: partial(dimension, name) for name in (*_NAMED_DIMENSIONS, "unit")}
+    store.replace_all(tables | {"facts": partial(drop_columns, extract, _NAMED_DIMENSIONS)})
+    return entries
 
 
 def integrity_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,23 +71,22 @@ def integrity_check(spark: SparkSession, data_dir: str, output_dir: str | None =
     return counts.withColumn("total_rows", star.facts.agg(F.count("*")).scalar())
 
 
+def current_figures_table(spark: SparkSession, output_dir: str | None = None) -> MergedTable:
+    """The table that :func:`merge_revisions` keeps."""
+    precedence = ["loaded_at", "value", "unit", "flag"]
+    latest = partial(latest_per_key, key=FACT_KEY, precedence=precedence)
+    return MergedTable(TableStore(spark, output_dir), "current_figures", FACT_SCHEMA, latest)
+
+
 def merge_revisions(
     spark: SparkSession, loads: Iterable[DataFrame], output_dir: str | None = None
 ) -> DataFrame:
     """Merge loads of new, late and revised facts into the stored table of current figures.
 
     Each key keeps its latest row, so loads may come in any order or twice, and a stopped run is
-    resumed by delivering them again. A load rewrites only the decades that it has figures for.
+    resumed by delivering them again. A load writes about its own size.
     """
-    current = MergedTable(
-        TableStore(spark, output_dir),
-        "current_figures",
-        FACT_SCHEMA,
-        shard=F.floor(F.col("year") / 10),
-        combine=partial(
-            latest_per_key, key=FACT_KEY, precedence=["loaded_at", "value", "unit", "flag"]
-        ),
-    )
+    current = current_figures_table(spark, output_dir)
     for load in loads:
         current.merge(load)
     return current.read()

@@ -24,6 +24,25 @@ def create_database(spark: SparkSession, database: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
 
 
+@contextmanager
+def scratch_databases(spark: SparkSession, *databases: str) -> Iterator[None]:
+    """Clear databases of external tables before and after a block, and drop those it created."""
+
+    def clear() -> None:
+        for database in filter(spark.catalog.databaseExists, databases):
+            for name in _table_names(spark, database):
+                drop_table(spark, f"{database}.{name}")
+
+    created = [database for database in databases if not spark.catalog.databaseExists(database)]
+    clear()
+    try:
+        yield
+    finally:
+        clear()
+        for database in created:
+            spark.sql(f"DROP DATABASE IF EXISTS {database}")
+
+
 def register_tables(
     spark: SparkSession, database: str, data_dir: str, schemas: Mapping[str, str]
 ) -> None:
@@ -37,9 +56,7 @@ def register_tables(
 
 def database_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
     """The tables that a database lists, by name."""
-    listed = spark.sql(f"SHOW TABLES IN {database}").collect()
-    names = sorted(row.tableName for row in listed if not row.isTemporary)
-    return {name: spark.table(f"{database}.{name}") for name in names}
+    return {name: spark.table(f"{database}.{name}") for name in _table_names(spark, database)}
 
 
 def create_table_as(df: DataFrame, table: str, store: TableStore) -> None:
@@ -91,6 +108,11 @@ def drop_table_function(spark: SparkSession, name: str) -> None:
     spark.catalog.dropTempView(f"{name}_rows")
 
 
+def _table_names(spark: SparkSession, database: str) -> list[str]:
+    listed = spark.sql(f"SHOW TABLES IN {database}").collect()
+    return sorted(row.tableName for row in listed if not row.isTemporary)
+
+
 def _point_at(spark: SparkSession, table: str, path: str, schema: StructType) -> None:
     drop_table(spark, table)
     # The catalog would look for a relative path inside the database's own folder.

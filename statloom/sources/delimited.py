@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import NumericType, StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from statloom.functions.parsing import parse_as, split_fields, unquote
 from statloom.functions.sql import quoted, sql_string
@@ -20,6 +21,9 @@ _DIALECT = {
 }
 _NEVER_IN_TEXT = "\ufffe"
 
+# The types that a column of numbers may have, narrowest first.
+_NUMBER_TYPES = ("int", "bigint", "double")
+
 
 def delimited_writer(df: DataFrame, separator: str = ",") -> DataFrameWriter:
     """A writer of files that each start with a header and show nulls as empty fields."""
@@ -36,7 +40,7 @@ def read_delimited(
     path: str,
     schema: str | StructType | None = None,
     separator: str = ",",
-    multiline: bool = True,
+    multiline: bool | None = None,
     texts: Sequence[str] = (),
 ) -> DataFrame:
     """Read delimited files that each start with a header.
@@ -45,14 +49,20 @@ def read_delimited(
     come from the header and a pass over all values finds whole numbers, fractions or text.
     Columns named in ``texts`` stay text even if they hold only digits.
 
-    Quoted line breaks are kept, at the price of one task per file. Pass ``multiline=False`` for
-    very large files known to have none, which Spark can then split.
+    Large files are read by many tasks. Only a file with a quoted line break cannot be split, and a
+    quick parallel pass finds those. Say whether files are ``multiline`` to save that pass.
     """
-    options = {**_DIALECT, "sep": separator, "multiLine": multiline}
-    if schema is None:
-        inferred = spark.read.options(inferSchema=True, **options).csv(path).schema
-        schema = StructType([_number_or_text(field, texts) for field in inferred])
-    return spark.read.options(**options).schema(schema).csv(path)
+
+    def read(in_one_piece: bool) -> DataFrame:
+        reader = spark.read.options(**_DIALECT, sep=separator, multiLine=in_one_piece)
+        return (reader.schema(schema) if schema else reader).csv(path)
+
+    rows = read(bool(multiline))
+    if multiline is None and (unsplittable := _files_with_quoted_breaks(spark, path)):
+        is_unsplittable = F.col("_metadata.file_path").isin(unsplittable)
+        plain, others = rows.where(~is_unsplittable), read(True).where(is_unsplittable)
+        rows = plain.select("*").union(others.select("*"))
+    return rows if schema else _with_number_types(rows, texts)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -104,7 +114,25 @@ def _parsed(field: StructField) -> str:
     return parse_as(quoted(field.name), field.dataType)
 
 
-def _number_or_text(field: StructField, texts: Sequence[str]) -> StructField:
-    if isinstance(field.dataType, NumericType) and field.name not in texts:
-        return field
-    return StructField(field.name, StringType())
+def _files_with_quoted_breaks(spark: SparkSession, path: str) -> list[str]:
+    """The files in which a line ends with a quote still open."""
+    is_open = F.regexp_count("value", F.lit('"')) % 2 == 1
+    files = spark.read.text(path).where(is_open).select("_metadata.file_path").distinct()
+    return [file for (file,) in files.collect()]
+
+
+def _with_number_types(rows: DataFrame, texts: Sequence[str]) -> DataFrame:
+    """Give each column whose values are all numbers the narrowest type that holds them."""
+    verdicts = {}
+    for name in (name for name in rows.columns if name not in texts):
+        x = quoted(name)
+        fits = (
+            f"bool_and({x} IS NULL OR try_cast({x} AS {kind}) IS NOT NULL)"
+            for kind in _NUMBER_TYPES
+        )
+        cases = " ".join(f"WHEN {test} THEN '{kind}'" for test, kind in zip(fits, _NUMBER_TYPES))
+        verdicts[name] = f"CASE WHEN count({x}) = 0 THEN NULL {cases} END"
+    kinds = dict(zip(verdicts, rows.selectExpr(*verdicts.values()).first())) if verdicts else {}
+    return rows.withColumns(
+        {name: F.col(quoted(name)).cast(kind) for name, kind in kinds.items() if kind}
+    )

@@ -28,6 +28,13 @@ def list_folder(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in filesystem.listStatus(folder)]
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a folder a path that is not in use."""
+    (filesystem, source), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if filesystem.exists(target) or not filesystem.rename(source, target):
+        raise OSError(f"could not rename {path} to {new_path}")
+
+
 def files_within(spark: SparkSession, uris: Iterable[str], limit: int) -> bool:
     """Whether some files, as ``DataFrame.inputFiles`` lists them, hold at most ``limit`` bytes."""
 

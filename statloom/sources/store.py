@@ -12,18 +12,23 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from statloom.runtime import in_parallel, new_folder
 from statloom.sources.delimited import delimited_writer
-from statloom.sources.filesystem import OwnFolders, exists, list_folder
+from statloom.sources.filesystem import OwnFolders, exists, list_folder, rename
 from statloom.sources.tables import literal_table
 
-# A version holds either the whole table, or only the shards that a merge changed.
-WHOLE, MERGE = "whole", "merge"
+# A version holds the whole table, or is one of the runs of changes that make up a merged table.
+WHOLE, RUN = "whole", "run"
 
-_VERSION_NAME = re.compile(rf"v(\d+)-({WHOLE}|{MERGE})-[0-9a-f]+")
+# The folder of the latest export.
+CURRENT = "current"
+
+# This many runs of one level are compacted into one of the next.
+RUNS_PER_LEVEL = 8
+
+_VERSION_NAME = re.compile(rf"v(\d+)-({WHOLE}|{RUN}\d+)-[0-9a-f]+")
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -34,6 +39,11 @@ class Version(NamedTuple):
     kind: str
     path: str
 
+    @property
+    def level(self) -> int:
+        """How often the rows of a run have been compacted."""
+        return int(self.kind.removeprefix(RUN))
+
 
 class TableStore:
     """Named result tables under ``root``, or under a new shared folder if none is given."""
@@ -43,8 +53,8 @@ class TableStore:
         self.root = str(root).rstrip("/") if root else new_folder(spark, "tables")
 
     def read(self, name: str) -> DataFrame:
-        """The current content of a table, whether it was replaced or merged."""
-        return self.spark.read.parquet(*(self.shards(name).values() or [self.location(name)]))
+        """The current content of a table. A merged one is read by :meth:`MergedTable.read`."""
+        return self.spark.read.parquet(self.location(name))
 
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Store ``df`` as the table ``name`` and return a scan of what was stored."""
@@ -57,8 +67,17 @@ class TableStore:
         return dict(zip(reports, stored))
 
     def export(self, name: str, df: DataFrame, separator: str = ",") -> str:
-        """Write ``df`` as delimited text that supersedes the last export, and return its folder."""
-        return self.publish(name, delimited_writer(df, separator))
+        """Write ``df`` as delimited text to ``<name>/current``, and return that folder.
+
+        Other tools find only the latest export there. The one before is kept as a numbered
+        version, and gives way only when the new one is complete.
+        """
+        written = self.publish(name, delimited_writer(df, separator))
+        current = f"{self.root}/{name}/{CURRENT}"
+        if exists(self.spark, f"{current}/_SUCCESS"):
+            rename(self.spark, current, self._new_path(name, self.versions(name)[-1].number, WHOLE))
+        rename(self.spark, written, current)
+        return current
 
     def publish(
         self, name: str, writer: DataFrameWriter, kind: str = WHOLE, number: int | None = None
@@ -66,7 +85,7 @@ class TableStore:
         """Run ``writer`` into a new version of a table and return that version's folder."""
         if number is None:
             number = max((version.number + 1 for version in self.versions(name)), default=0)
-        path = f"{self.root}/{name}/v{number:06d}-{kind}-{uuid.uuid4().hex[:12]}"
+        path = self._new_path(name, number, kind)
         writer.option(_MARK_SUCCESS, "true").mode("errorifexists").save(path)
         return path
 
@@ -79,53 +98,53 @@ class TableStore:
 
     def location(self, name: str) -> str:
         """The folder that holds the current content of a replaced table or an export."""
+        if exists(self.spark, exported := f"{self.root}/{name}/{CURRENT}"):
+            return exported
         versions = self.versions(name)
         if not versions or versions[-1].kind != WHOLE:
             raise LookupError(f"no folder in {self.root} holds the whole of {name}")
         return versions[-1].path
 
-    def shards(self, name: str) -> dict[int, str]:
-        """The folder that holds the current content of each shard of a merged table."""
-        return {
-            int(entry.removeprefix("shard=")): f"{version.path}/{entry}"
-            for version in self.versions(name)
-            if version.kind == MERGE
-            for entry in list_folder(self.spark, version.path)
-            if entry.startswith("shard=")
-        }
+    def runs(self, name: str) -> list[Version]:
+        """The runs of a merged table. A run stands for those of lower levels before it."""
+        live: list[Version] = []
+        for version in self.versions(name):
+            if version.kind != WHOLE:
+                live = [*(run for run in live if run.level >= version.level), version]
+        return live
 
     def superseded(self, name: str) -> list[str]:
         """The version folders that a table no longer needs, for its owner to remove at will."""
-        in_use = {_parent(shard) for shard in self.shards(name).values()}
-        return [version.path for version in self.versions(name)[:-1] if version.path not in in_use]
+        paths = [version.path for version in self.versions(name)]
+        in_use = paths and ([run.path for run in self.runs(name)] or [self.location(name)])
+        return [path for path in paths if path not in in_use]
+
+    def _new_path(self, name: str, number: int, kind: str) -> str:
+        return f"{self.root}/{name}/v{number:06d}-{kind}-{uuid.uuid4().hex[:12]}"
 
 
 class MergedTable:
     """A stored table that is kept current by merging batches of changes into it.
 
-    ``combine`` reduces stored rows and changes together to one row per key. ``shard`` is an
-    expression over the key that divides the table into folders; a merge reads and rewrites only
-    the shards that its changes fall into.
+    ``combine`` reduces any mix of changes and its own results to one row per key. A merge reduces
+    only its batch and appends it as a run, and reading combines the runs. Now and then runs of like
+    size are compacted, so over n batches a row is rewritten about log(n) times.
     """
 
     def __init__(
-        self,
-        store: TableStore,
-        name: str,
-        schema: str,
-        combine: Callable[[DataFrame], DataFrame],
-        shard: Column | int = 0,
+        self, store: TableStore, name: str, schema: str, combine: Callable[[DataFrame], DataFrame]
     ):
         self.store = store
         self.name = name
         self._schema = schema
         self._combine = combine
-        self._shard = F.zeroifnull(F.lit(shard).cast("int")).alias("shard")
         self._own_versions = OwnFolders(store.spark)
 
     def read(self) -> DataFrame:
         """The current rows; none before the first merge."""
-        return self._scan(self.store.spark, list(self.store.shards(self.name).values()))
+        runs = self.store.runs(self.name)
+        stored = self._scan(self.store.spark, runs)
+        return self._combine(stored) if len(runs) > 1 else stored
 
     def merge(self, changes: DataFrame, batch_id: int | None = None) -> bool:
         """Fold ``changes`` into the table, all or nothing.
@@ -133,31 +152,23 @@ class MergedTable:
         A stream passes its ``batch_id``. It numbers the version, so a batch that is replayed after
         a restart is recognised and not counted twice; then the result is False.
         """
-        versions = self.store.versions(self.name)
-        if batch_id is not None and versions and versions[-1].number >= batch_id:
+        runs = self.store.runs(self.name)
+        if batch_id is not None and runs and runs[-1].number >= batch_id:
             return False
-        before = self.store.shards(self.name)
-        touched = [before[shard] for shard in self._touched(changes, list(before))]
-        stored = self._scan(changes.sparkSession, touched).select(*changes.columns)
-        merged = self._combine(changes.unionByName(stored))
-        writer = merged.select("*", self._shard).write.format("parquet").partitionBy("shard")
-        path = self.store.publish(self.name, writer, MERGE, batch_id)
+        level = 0
+        while sum(run.level == level for run in runs) + 1 >= RUNS_PER_LEVEL:
+            level += 1
+        if absorbed := [run for run in runs if run.level < level]:
+            stored = self._scan(changes.sparkSession, absorbed)
+            changes = changes.unionByName(stored.select(*changes.columns))
+        writer = self._combine(changes).write.format("parquet")
+        path = self.store.publish(self.name, writer, f"{RUN}{level}", batch_id)
         # The table as it was before this merge stays readable for those still scanning it.
-        self._own_versions.remove_all_but(map(_parent, before.values()))
+        self._own_versions.remove_all_but(run.path for run in runs)
         self._own_versions.add(path)
         return True
 
-    def _touched(self, changes: DataFrame, stored: list[int]) -> list[int]:
-        if len(stored) < 2:
-            return stored
-        shards = changes.where(self._shard.isin(stored)).select(self._shard).distinct()
-        return [row.shard for row in shards.collect()]
-
-    def _scan(self, spark: SparkSession, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, spark: SparkSession, runs: list[Version]) -> DataFrame:
+        if not runs:
             return literal_table(spark, [], self._schema)
-        return spark.read.schema(self._schema).parquet(*folders)
-
-
-def _parent(folder: str) -> str:
-    return folder.rpartition("/")[0]
+        return spark.read.schema(self._schema).parquet(*(run.path for run in runs))

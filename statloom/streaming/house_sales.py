@@ -17,6 +17,12 @@ _AVERAGE_SCHEMA = (
 )
 
 
+def zipcode_average_table(spark: SparkSession, output_dir: str | None = None) -> MergedTable:
+    """The table that :func:`track_zipcode_averages` keeps."""
+    latest = partial(latest_per_key, key=["zipcode"], precedence=["n_houses"])
+    return MergedTable(TableStore(spark, output_dir), "zipcode_averages", _AVERAGE_SCHEMA, latest)
+
+
 def track_zipcode_averages(
     spark: SparkSession,
     inbox: str,
@@ -34,10 +40,4 @@ def track_zipcode_averages(
         F.avg("lastsoldprice").alias("avg_soldprice"),
         F.avg("price_per_square_foot").alias("avg_price_per_square_foot"),
     )
-    table = MergedTable(
-        TableStore(spark, output_dir),
-        "zipcode_averages",
-        _AVERAGE_SCHEMA,
-        combine=partial(latest_per_key, key=["zipcode"], precedence=["n_houses"]),
-    )
-    return merge_stream(averages, table)
+    return merge_stream(averages, zipcode_average_table(spark, output_dir))

@@ -29,6 +29,12 @@ _MINUTE_SCHEMA = (
 _SUMS = ("sum_pm", "sum_estimate", "sum_squared_error")
 
 
+def temperature_minute_table(spark: SparkSession, output_dir: str | None = None) -> MergedTable:
+    """The table that :func:`track_temperature_error` keeps."""
+    store = TableStore(spark, output_dir)
+    return MergedTable(store, "temperature_minutes", _MINUTE_SCHEMA, _total_minutes)
+
+
 def track_temperature_error(
     spark: SparkSession,
     inbox: str,
@@ -39,7 +45,7 @@ def track_temperature_error(
     """Update the stored measured and estimated temperature, and their error, per run and minute.
 
     A reading counts however late it is, so no watermark could ever release streaming state. The
-    sums live in the table instead, of which a batch rewrites only the months that it touches.
+    sums live in the table instead, to which a batch appends only its own.
     """
     readings = read_arrivals(spark, inbox, READING_SCHEMA, files_per_batch)
     measured, estimate = F.col(TEMPERATURE), linear_prediction(formula)
@@ -51,13 +57,7 @@ def track_temperature_error(
         estimate.alias("sum_estimate"),
         ((estimate - measured) ** 2).alias("sum_squared_error"),
     )
-    table = MergedTable(
-        TableStore(spark, output_dir),
-        "temperature_minutes",
-        _MINUTE_SCHEMA,
-        combine=_total_minutes,
-        shard=F.year("minute_start") * 100 + F.month("minute_start"),
-    )
+    table = temperature_minute_table(spark, output_dir)
     return merge_stream(complete_rows(terms, terms.columns), table).drop(*_SUMS)
 
 

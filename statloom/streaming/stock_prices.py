@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from statloom.functions.hashing import random_bucket
 from statloom.operators.series import merge_spans, price_spans, span_yields
 from statloom.plans.stocks.tables import PRICE_SCHEMA, SERIES
 from statloom.sources.store import MergedTable, TableStore
@@ -16,9 +14,15 @@ _YIELD_SCHEMA = (
     "first_price double, final_price double, annual_yield double"
 )
 
-# Series with neighbouring ids tend to be active at the same time, so they share a shard.
-_SERIES_PER_BLOCK = 1_000_000
-_SHARDS = 256
+
+def series_yield_table(spark: SparkSession, output_dir: str | None = None) -> MergedTable:
+    """The table that :func:`track_series_yields` keeps."""
+    return MergedTable(
+        TableStore(spark, output_dir),
+        "series_yields",
+        _YIELD_SCHEMA,
+        combine=lambda spans: span_yields(merge_spans(spans, SERIES), SERIES),
+    )
 
 
 def track_series_yields(
@@ -33,11 +37,5 @@ def track_series_yields(
     never stop accumulating, so what is known of them lives in the table and not in streaming state.
     """
     prices = read_arrivals(spark, inbox, PRICE_SCHEMA, files_per_batch)
-    table = MergedTable(
-        TableStore(spark, output_dir),
-        "series_yields",
-        _YIELD_SCHEMA,
-        combine=lambda spans: span_yields(merge_spans(spans, SERIES), SERIES),
-        shard=random_bucket(_SHARDS, 1, F.expr(f"series_id div {_SERIES_PER_BLOCK}")),
-    )
+    table = series_yield_table(spark, output_dir)
     return merge_stream(price_spans(prices, SERIES), table).drop("first_step", "final_step")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 from types import SimpleNamespace
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from statloom import runtime
 from statloom.sources import catalog
+from statloom.sources import store as store_module
 from statloom.sources.delimited import read_delimited, read_lines, write_delimited
 from statloom.sources.store import MergedTable, TableStore
 from tests.awkward import DAMAGED_LINES
@@ -24,7 +26,7 @@ def totals(store: TableStore) -> MergedTable:
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    return MergedTable(store, "totals", "key int, n bigint", add_up, shard=F.col("key") % 2)
+    return MergedTable(store, "totals", "key int, n bigint", add_up)
 
 
 def test_a_table_can_be_replaced_by_a_result_of_itself(spark, store):
@@ -44,10 +46,12 @@ def test_a_failed_write_leaves_the_last_table(spark, store):
         store.read("other")
 
 
-def test_an_export_supersedes_the_last(spark, store):
-    store.export("numbers", spark.range(5))
-    store.export("numbers", spark.range(2))
-    assert_same_rows(read_delimited(spark, store.location("numbers")), [(0,), (1,)])
+def test_other_tools_find_only_the_latest_export_at_one_path(spark, store, tmp_path):
+    for rows in (5, 3, 2):
+        assert store.export("numbers", spark.range(rows)) == f"{tmp_path}/numbers/current"
+        files = (tmp_path / "numbers" / "current").glob("*.csv")
+        assert sorted(pd.concat(map(pd.read_csv, files)).id) == list(range(rows))
+    assert [read_delimited(spark, old).count() for old in store.superseded("numbers")] == [5, 3]
 
 
 def test_a_replayed_batch_counts_once(store, table):
@@ -58,22 +62,26 @@ def test_a_replayed_batch_counts_once(store, table):
     assert_same_rows(totals(store).read(), [(1, 2), (2, 20)])
 
 
-def test_a_merge_rewrites_only_its_shards_and_removes_only_its_own_versions(store, table):
-    totals(store).merge(table("key int, n bigint", [(1, 1)]))
+def test_a_merge_writes_only_its_batch(spark, store):
+    merged = totals(store)
+    merged.merge(spark.range(5_000).selectExpr("int(id) AS key", "1L AS n"))
+    merged.merge(spark.range(0, 5_000, 500).selectExpr("int(id) AS key", "1L AS n"))
+    assert spark.read.parquet(store.versions("totals")[-1].path).count() == 10
+    assert_same_rows(merged.read().groupBy("n").count(), [(1, 4_990), (2, 10)])
+    with pytest.raises(LookupError):
+        store.read("totals")
+
+
+def test_runs_are_compacted_and_only_own_ones_removed(store, table, monkeypatch):
+    monkeypatch.setattr(store_module, "RUNS_PER_LEVEL", 3)
+    totals(store).merge(table("key int, n bigint", [(2, 10)]))
     earlier_run = store.versions("totals")[-1].path
     merged = totals(store)
-    merged.merge(table("key int, n bigint", [(2, 10)]))
-    even_shard = store.versions("totals")[-1].path
-    for _ in range(4):
+    for batches in range(1, 13):
         merged.merge(table("key int, n bigint", [(1, 1)]))
-
-    assert_same_rows(merged.read(), [(1, 5), (2, 10)])
-    remaining = [version.path for version in store.versions("totals")]
-    assert len(remaining) == 4 and remaining[:2] == [earlier_run, even_shard]
-    assert store.superseded("totals") == [earlier_run, remaining[2]]
-    assert_same_rows(store.read("totals"), [(1, 5), (2, 10)])
-    with pytest.raises(LookupError):
-        store.location("totals")
+        assert_same_rows(merged.read(), [(1, batches), (2, 10)])
+    assert [run.level for run in store.runs("totals")] == [2, 1, 0]
+    assert store.superseded("totals") == [earlier_run]
 
 
 def test_catalog_tables_are_replaced_but_managed_ones_are_refused(spark, store):
@@ -116,6 +124,19 @@ def test_any_text_comes_back_unchanged(spark, table, tmp_path, separator):
     assert_same_rows(loaded, rows)
 
 
+@pytest.mark.parametrize("schema", ["id int, note string", None])
+def test_a_large_file_is_split_even_beside_one_with_quoted_breaks(spark, tmp_path, schema):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
+    (tmp_path / "large.csv").write_text(
+        "id,note\n" + "".join(f'{i},"a,""b"\n' for i in range(9_000))
+    )
+    (tmp_path / "with break.csv").write_text('id,note\n-1,"a\nb"\n')
+    loaded = read_delimited(session, str(tmp_path), schema)
+    assert_same_rows(loaded, [(-1, "a\nb"), *((i, 'a,"b') for i in range(9_000))])
+    assert loaded.where("id >= 0").select(F.spark_partition_id()).distinct().count() > 4
+
+
 def test_lines_are_read_as_they_stand(spark, tmp_path):
     lines = [line for line in DAMAGED_LINES if line and line.strip()]
     (tmp_path / "a.csv").write_text("\n".join(["some,header", *lines, "", "  "]))
