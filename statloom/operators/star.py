@@ -4,13 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statloom.functions.sql import quoted
 from statloom.operators.joins import join_stored, salted_join
-from statloom.operators.reshape import summarize
+from statloom.operators.reshape import complete_rows, stack_results, summarize
+
+# Up to this many codes are handed to the scan of the facts as a list.
+MAX_LISTED_CODES = 1_000
 
 
 @dataclass(frozen=True)
@@ -29,6 +34,23 @@ class Dimension:
         """The rows of ``df`` that carry one code of this dimension, or all of them for None."""
         return df if code is None else df.where(F.col(self.code) == code)
 
+    def named(self, *names: str | None) -> Dimension:
+        """The entries that have exactly one of these names."""
+        return replace(self, table=self.table.where(F.col(self.name).isin(*names)))
+
+    def containing(self, fragment: str) -> Dimension:
+        """The entries with ``fragment`` in their name. Case is ignored; accents are not."""
+        matches = F.lower(self.name).contains(F.lower(F.lit(fragment)))
+        return replace(self, table=self.table.where(matches))
+
+    def may_match(self) -> Column:
+        """A test that facts with a code of these entries pass, and that lets a scan skip others.
+
+        It lists the codes if they are few, and is otherwise true, so a join must still follow.
+        """
+        codes = [code for (code,) in self.table.select(self.code).take(MAX_LISTED_CODES + 1)]
+        return F.col(self.code).isin(codes) if len(codes) <= MAX_LISTED_CODES else F.lit(True)
+
 
 def add_names(rows: DataFrame, *dimensions: Dimension, facts: DataFrame | None = None) -> DataFrame:
     """Append each dimension's name. A row whose code is unknown stays, with a null name.
@@ -44,24 +66,32 @@ def add_names(rows: DataFrame, *dimensions: Dimension, facts: DataFrame | None =
 
 def facts_named(facts: DataFrame, dimension: Dimension, *names: str) -> DataFrame:
     """The facts whose code has one of exactly these ``names``, with that name appended."""
-    return add_names(facts, dimension).where(F.col(dimension.name).isin(*names))
+    return facts_of(facts, dimension.named(*names))
 
 
-def fact_counts(facts: DataFrame, entries: DataFrame, code: str) -> DataFrame:
-    """Dimension ``entries`` with ``fact_rows``, the number of facts that carry each code."""
-    counts = facts.groupBy(code).agg(F.count("*").alias("fact_rows"))
-    return entries.join(counts, code, "left").fillna({"fact_rows": 0})
-
+def facts_of(facts: DataFrame, *dimensions: Dimension) -> DataFrame:
+    """The facts whose codes have a name in all of some narrowed dimensions, with those names."""
+    for dimension in dimensions:
+        facts = facts.where(dimension.may_match())
+    return complete_rows(
+        add_names(facts, *dimensions), [dimension.name for dimension in dimensions]
+    )
 
-def search_names(facts: DataFrame, dimension: Dimension, fragment: str) -> DataFrame:
-    """The ``code``, ``name`` and ``fact_rows`` of entries whose name contains ``fragment``.
 
-    Case is ignored; accents and white space are not.
-    """
-    matches = dimension.table.where(F.lower(dimension.name).contains(F.lower(F.lit(fragment))))
-    return fact_counts(facts, matches, dimension.code).select(
-        F.col(dimension.code).alias("code"), F.col(dimension.name).alias("name"), "fact_rows"
+def count_facts(facts: DataFrame, dimensions: Mapping[str, Dimension]) -> DataFrame:
+    """The ``dimension``, ``code``, ``name`` and ``fact_rows`` of all entries, from one scan."""
+    wanted = reduce(or_, (dimension.may_match() for dimension in dimensions.values()))
+    codes = facts.where(wanted).select(
+        *(F.col(own.code).alias(label) for label, own in dimensions.items())
     )
+    uses = codes.unpivot([], list(dimensions), "dimension", "code")
+    counts = summarize(uses, uses.columns, fact_rows="count(*)")
+    entries = {
+        label: own.table.select(own.code, own.name).toDF("code", "name")
+        for label, own in dimensions.items()
+    }
+    listed = stack_results(entries, "dimension")
+    return listed.join(counts, uses.columns, "left").fillna({"fact_rows": 0})
 
 
 def audit_facts(

@@ -19,9 +19,14 @@ def database_name(data_dir: str) -> str:
     return f"production_{hashlib.sha256(str(data_dir).encode()).hexdigest()[:12]}"
 
 
+def database_names(data_dir: str) -> tuple[str, str]:
+    """That database, and the one for tables about it."""
+    return database_name(data_dir), f"{database_name(data_dir)}_scratch"
+
+
 def count_table_name(data_dir: str) -> str:
     """The table of row counts. It has a database of its own, so it never counts itself."""
-    return f"{database_name(data_dir)}_scratch.table_counts"
+    return f"{database_names(data_dir)[1]}.table_counts"
 
 
 def open_database(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -31,14 +36,13 @@ def open_database(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def table_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the number of rows of each table in a catalog table, replacing earlier counts."""
+    """Gather the row count of each table in a catalog table, and store it once it is complete."""
     first, *others = open_database(spark, data_dir).items()
     counts = count_table_name(data_dir)
-    store = TableStore(spark, output_dir)
     catalog.create_database(spark, counts.partition(".")[0])
-    catalog.create_table_as(row_counts(dict([first])), counts, store)
+    catalog.create_table_as(row_counts(dict([first])), counts, TableStore(spark))
     row_counts(dict(others)).write.insertInto(counts)
-    return store.read("table_counts")
+    return TableStore(spark, output_dir).replace("table_counts", spark.table(counts))
 
 
 def table_samples(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:

@@ -6,7 +6,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from statloom.operators.star import Dimension, add_names, count_facts, facts_of
 from statloom.plans.production import database, reports
+from statloom.plans.production.tables import load_star
 from statloom.sources import catalog
 from statloom.sources.store import TableStore
 
@@ -22,15 +24,17 @@ def production_report(
 ) -> DataFrame:
     """Store an overview of the database and all reports on one area and item.
 
-    Returns the yearly pivot. The catalog objects used on the way are removed at the end, and also
-    at the start in case an earlier run was stopped.
+    Returns the yearly pivot. The catalog objects used on the way are removed at the end, and those
+    that a stopped run left behind are replaced.
     """
     store = TableStore(spark, output_dir)
     chosen = spark, data_dir, area_code, item_code
+    star = load_star(spark, data_dir).narrowed_to(area_code, item_code)
+    names = _only_name(star.areas), _only_name(star.items)
     steps = {
         "table_samples": partial(database.table_samples, spark, data_dir),
         "name_search": partial(reports.name_search, spark, data_dir, area_fragment, item_fragment),
-        "name_lookup": partial(reports.name_lookup, spark, data_dir),
+        "name_lookup": partial(reports.name_lookup, spark, data_dir, [names]),
         "slice_report": partial(reports.slice_report, *chosen),
         "top_yield_years": partial(reports.top_yield_years, *chosen),
         "lowest_harvest_years": partial(reports.lowest_harvest_years, *chosen),
@@ -38,17 +42,42 @@ def production_report(
         "yearly_pivot": partial(reports.yearly_pivot, *chosen),
     }
 
-    _remove_catalog_objects(spark, data_dir)
     try:
-        database.table_counts(spark, data_dir, store.root)
-        stored = store.replace_all(steps)
+        with catalog.scratch_databases(spark, *database.database_names(data_dir)):
+            database.table_counts(spark, data_dir, store.root)
+            stored = store.replace_all(steps)
     finally:
-        _remove_catalog_objects(spark, data_dir)
+        catalog.drop_table_function(spark, reports.LOOKUP_FUNCTION)
+        spark.catalog.dropTempView(reports.SLICE_VIEW)
     pivot = stored["yearly_pivot"].select("area", "item", "year", *reports.PIVOT_CELLS)
     return pivot.orderBy("year")
 
 
-def _remove_catalog_objects(spark: SparkSession, data_dir: str) -> None:
-    catalog.drop_table(spark, database.count_table_name(data_dir))
-    catalog.drop_table_function(spark, reports.LOOKUP_FUNCTION)
-    spark.catalog.dropTempView(reports.SLICE_VIEW)
+def production_lookup(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    area: str = reports.AREA_FRAGMENT,
+    item: str = reports.ITEM_FRAGMENT,
+) -> DataFrame:
+    """Report the figures of every area and item whose names contain the given texts.
+
+    Stores the ``matches`` with their codes, and the ``figures`` of each pair numbered by year and
+    element. Only facts with the matching codes are read.
+    """
+    star = load_star(spark, data_dir)
+    areas, items = star.areas.containing(area), star.items.containing(item)
+    pair = ["area_code", "item_code"]
+
+    def figures() -> DataFrame:
+        named = add_names(facts_of(star.facts, items, areas), star.elements)
+        numbered = reports.number_figures(named.select(*pair, *reports.REPORT_COLUMNS), pair)
+        return numbered.select(*pair, "position", *reports.REPORT_COLUMNS)
+
+    matches = partial(count_facts, star.facts, {"item": items, "area": areas})
+    stored = TableStore(spark, output_dir).replace_all({"figures": figures, "matches": matches})
+    return stored["figures"].orderBy(*pair, "position")
+
+
+def _only_name(dimension: Dimension) -> str | None:
+    return dimension.table.agg({dimension.name: "max"}).first()[0]

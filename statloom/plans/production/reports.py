@@ -16,8 +16,8 @@ from statloom.operators.aggregates import decimal_mean
 from statloom.operators.ordering import number_rows
 from statloom.operators.quantiles import approximate_quantiles, quantile_rows
 from statloom.operators.ranking import top_per_group
-from statloom.operators.reshape import pivot_sums, stack_results
-from statloom.operators.star import add_names, facts_named, search_names
+from statloom.operators.reshape import pivot_sums
+from statloom.operators.star import add_names, count_facts, facts_named, facts_of
 from statloom.plans.production.tables import (
     AREA_HARVESTED,
     PRODUCTION,
@@ -27,6 +27,7 @@ from statloom.plans.production.tables import (
 )
 from statloom.runtime import materialize
 from statloom.sources.catalog import table_function
+from statloom.sources.tables import literal_table
 
 # The area and item that reports cover by default, and fragments that find their names.
 AREA_CODE, ITEM_CODE = 33, 515
@@ -45,7 +46,7 @@ PIVOT_CELLS = {"area_harvested": AREA_HARVESTED, "production": PRODUCTION, "yiel
 LOOKUP_FUNCTION = "production_figures"
 SLICE_VIEW = "production_slice"
 
-_REPORT_COLUMNS = ("area", "item", "year", "element", "value", "unit")
+REPORT_COLUMNS = ("area", "item", "year", "element", "value", "unit")
 _SERIES = ("area_code", "item_code")
 
 
@@ -57,11 +58,8 @@ def name_search(
 ) -> DataFrame:
     """Find item and area codes from part of their name, with the number of facts of each."""
     star = load_star(spark, data_dir)
-    matches = {
-        "item": search_names(star.facts, star.items, item_fragment),
-        "area": search_names(star.facts, star.areas, area_fragment),
-    }
-    return stack_results(matches, "dimension")
+    items, areas = star.items.containing(item_fragment), star.areas.containing(area_fragment)
+    return count_facts(star.facts, {"item": items, "area": areas})
 
 
 def item_facts(spark: SparkSession, data_dir: str, item_code: int = ITEM_CODE) -> DataFrame:
@@ -83,11 +81,8 @@ def slice_report(
     The report is also registered as the view ``production_slice`` for other queries to read.
     """
     star = load_star(spark, data_dir).narrowed_to(area_code, item_code)
-    named = add_names(star.facts, star.areas, star.items, star.elements).select(*_REPORT_COLUMNS)
-    # Equal rows need something to tell them apart. Any number will do once it has been stored.
-    tagged = materialize(named.withColumn("_row", F.monotonically_increasing_id()))
-    numbered = number_rows(tagged, ["year", "element", "value", "unit", "_row"], "position")
-    report = numbered.select("position", *_REPORT_COLUMNS)
+    named = add_names(star.facts, star.areas, star.items, star.elements).select(*REPORT_COLUMNS)
+    report = number_figures(named).select("position", *REPORT_COLUMNS)
     report.createOrReplaceTempView(SLICE_VIEW)
     return report.orderBy("position")
 
@@ -97,14 +92,18 @@ def name_lookup(
 ) -> DataFrame:
     """The figures for pairs of an area name and an item name, through a SQL table function."""
     star = load_star(spark, data_dir)
-    # Items come first: they are few, so their name thins out the facts before areas are joined.
-    figures = add_names(star.facts, star.items, star.areas, star.elements).select(*_REPORT_COLUMNS)
+    calls = literal_table(
+        spark,
+        [(number, *pair) for number, pair in enumerate(pairs, start=1)],
+        "call_no int, wanted_area string, wanted_item string",
+    )
+    areas = star.areas.named(*(area for area, _ in pairs))
+    items = star.items.named(*(item for _, item in pairs))
+    figures = add_names(facts_of(star.facts, items, areas), star.elements).select(*REPORT_COLUMNS)
     with table_function(LOOKUP_FUNCTION, figures, {"area_name": "area", "item_name": "item"}):
-        calls = {
-            number: spark.sql(f"SELECT * FROM {LOOKUP_FUNCTION}(?, ?)", args=list(pair))
-            for number, pair in enumerate(pairs, start=1)
-        }
-        return stack_results(calls, "call_no")
+        # Spark turns the lateral calls into one join, so they share one scan.
+        lookup = f"LATERAL {LOOKUP_FUNCTION}(wanted_area, wanted_item) AS found"
+        return spark.sql(f"SELECT call_no, found.* FROM {{calls}}, {lookup}", calls=calls)
 
 
 def top_yield_years(
@@ -166,6 +165,14 @@ def figure_percentiles(
     )
 
 
+def number_figures(figures: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Add each named figure's ``position`` in its group, by year, element, value and unit."""
+    # Equal rows need something to tell them apart. Any number will do once it has been stored.
+    tagged = materialize(figures.withColumn("_row", F.monotonically_increasing_id()))
+    order = ["year", "element", "value", "unit", "_row"]
+    return number_rows(tagged, order, "position", by).drop("_row")
+
+
 def _extreme_years(star: ProductionStar, element: str, order: Column, years: int) -> DataFrame:
     figures = facts_named(star.facts, star.elements, element)
     chosen = top_per_group(figures, _SERIES, [order, "year", "unit"], years)

@@ -52,14 +52,14 @@ class ProductionStar:
         return add_names(report, self.areas, self.items, facts=self.facts)
 
 
-def load_star(spark: SparkSession, data_dir: str) -> ProductionStar:
-    """Open the five production tables."""
+def load_star(spark: SparkSession, data_dir: str, facts: DataFrame | None = None) -> ProductionStar:
+    """Open the five production tables, or only the dimensions for some given ``facts``."""
 
     def table(name: str) -> DataFrame:
         return read_table(spark, data_dir, name, SCHEMAS[name])
 
     return ProductionStar(
-        facts=table("production_data"),
+        facts=table("production_data") if facts is None else facts,
         areas=Dimension(table("production_areas"), "area_code", "area"),
         items=Dimension(table("production_items"), "item_code", "item"),
         elements=Dimension(table("production_elements"), "element_code", "element"),

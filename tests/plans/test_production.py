@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from statloom.operators.star import Dimension, add_names
 from statloom.plans import plain_sql
 from statloom.plans.production import database, reports, upkeep
-from statloom.plans.production.job import production_report
+from statloom.plans.production.job import production_lookup, production_report
 from statloom.plans.production.tables import FACT_KEY, SCHEMAS, load_star
 from statloom.sources.store import TableStore
 from statloom.sources.tables import read_table
@@ -100,18 +101,68 @@ def test_the_slice_can_be_read_as_a_view(spark, awkward_dir):
 
 
 def test_lookup_names_reach_the_scans(spark, awkward_dir):
-    plan = physical_plan(reports.name_lookup(spark, awkward_dir, [("Here", "That")]))
-    assert "EqualTo(area,Here)" in plan and "EqualTo(item,That)" in plan
+    area, item = reports.LOOKUP_PAIRS[0]
+    plan = physical_plan(reports.name_lookup(spark, awkward_dir, [(area, item)]))
+    assert f"EqualTo(area,{area})" in plan and f"EqualTo(item,{item})" in plan
+    unknown = physical_plan(reports.name_lookup(spark, awkward_dir, [("Here", "That")]))
+    assert "production_data" not in unknown
+
+
+@pytest.mark.parametrize(
+    ("query", "codes"),
+    [
+        (reports.name_lookup, ["area_code", "item_code"]),
+        (reports.name_search, ["area_code", "item_code"]),
+        (reports.top_yield_years, ["element_code"]),
+    ],
+)
+def test_codes_reach_the_one_scan_of_the_facts(spark, medium_dir, query, codes):
+    plan = physical_plan(query(spark, medium_dir))
+    (filters,) = re.findall(r"production_data.parquet\]\nPushedFilters: (.*)", plan)
+    assert all(re.search(rf"(In|EqualTo)\({code},", filters) for code in codes)
+
+
+def test_a_star_is_built_in_two_passes(spark, awkward_dir):
+    extract = reports.named_facts(spark, awkward_dir)
+    rows_read = spark.sparkContext.accumulator(0)
 
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
 
-def test_the_job_stores_its_reports_and_leaves_no_catalog_objects(spark, awkward_dir, tmp_path):
-    production_report(spark, awkward_dir, tmp_path)
-    store = TableStore(spark, tmp_path)
-    assert store.read("table_counts").count() == len(SCHEMAS)
-    assert store.read("top_yield_years").count() == 5
+    upkeep.build_star(extract.mapInArrow(counted, extract.schema)).collect()
+    assert rows_read.value == 2 * extract.count()
+
+
+def test_the_job_reports_the_chosen_pair_and_leaves_no_catalog_objects(
+    spark, awkward_dir, tmp_path
+):
+    statement = """
+        SELECT area_code, item_code, area, item FROM production_data
+        JOIN production_areas USING (area_code) JOIN production_items USING (item_code)
+        WHERE area_code <> 33 AND item_code <> 515 AND area <> '' AND item <> ''
+        GROUP BY ALL ORDER BY count(*) DESC, 1, 2 LIMIT 1
+    """
+    ((area_code, item_code, area, item),) = run_sql(awkward_dir, statement)
+    (tmp_path / "tables").symlink_to(awkward_dir)
+    databases = spark.catalog.listDatabases()
+    production_report(spark, tmp_path / "tables", tmp_path, area_code, item_code)
+    assert spark.catalog.listDatabases() == databases
     assert not spark.catalog.functionExists(reports.LOOKUP_FUNCTION)
     assert not spark.catalog.tableExists(reports.SLICE_VIEW)
-    assert not spark.catalog.tableExists(database.count_table_name(awkward_dir))
+
+    store = TableStore(spark, tmp_path)
+    assert store.read("table_counts").count() == len(SCHEMAS)
+    figures = store.read("slice_report").drop("position").collect()
+    assert_same_rows(store.read("name_lookup").drop("call_no"), figures)
+    everywhere = reports.top_yield_years(spark, awkward_dir)
+    chosen = f"area_code = {area_code} AND item_code = {item_code}"
+    assert_same_rows(store.read("top_yield_years"), everywhere.where(chosen).collect())
+
+    found = production_lookup(spark, awkward_dir, tmp_path, area.upper(), item)
+    assert_same_rows(found.where(chosen).select(*reports.REPORT_COLUMNS), figures)
+    assert {area_code, item_code} <= {row.code for row in store.read("matches").collect()}
 
 
 def _precedence(row) -> list:

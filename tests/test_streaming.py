@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -15,6 +16,7 @@ from statloom.sources.store import MergedTable
 from statloom.streaming.forest_cells import score_arriving_cells
 from statloom.streaming.house_sales import track_zipcode_averages
 from statloom.streaming.motor_readings import TEMPERATURE_FORMULA, track_temperature_error
+from statloom.streaming.production_figures import quarantine_table, refresh_yearly_report
 from statloom.streaming.stock_prices import track_series_yields
 from tests.support import assert_same_rows, read_pandas, run_sql
 
@@ -75,6 +77,29 @@ def test_temperature_error(interrupted, awkward_dir):
     assert_same_rows(interrupted(track_temperature_error, "motor_readings"), expected)
 
 
+def test_yearly_production_report(spark, interrupted, awkward_dir, tmp_path):
+    statement = """
+        SELECT area_code, item_code, year, area, item,
+               sum(value) FILTER (element = 'Area harvested'),
+               sum(value) FILTER (element = 'Production'),
+               sum(value) FILTER (element = 'Yield'), max(loaded_at)
+        FROM (
+            SELECT DISTINCT ON (area_code, item_code, element_code, year) * FROM production_data
+            ORDER BY loaded_at DESC, value DESC NULLS LAST
+        )
+        NATURAL JOIN production_areas NATURAL JOIN production_items NATURAL JOIN production_elements
+        GROUP BY ALL
+    """
+    job = partial(refresh_yearly_report, dimensions_dir=awkward_dir)
+    assert_same_rows(interrupted(job, "production_data"), run_sql(awkward_dir, statement))
+
+    refused = quarantine_table(spark, tmp_path / "output").read()
+    for name in ("area", "item", "element"):
+        unknown = f"FROM production_data ANTI JOIN production_{name}s USING ({name}_code)"
+        listed = refused.where(f"array_contains(reasons, 'unknown_{name}')").drop("reasons")
+        assert_same_rows(listed, run_sql(awkward_dir, unknown))
+
+
 def test_cells_are_scored_once_by_the_stored_tree(spark, awkward_dir, tmp_path):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     deliver(awkward_dir, "forest_cells", inbox, 0, 1)
