@@ -48,6 +48,8 @@ def cut_into_pieces(
     pieces = min(task_count(df.sparkSession) * pieces_per_task, MAX_PIECES)
     edges, most = _sample_edges(keys, by, pieces, samples_per_piece)
 
+    if by and not most:
+        return df.selectExpr("*", "int(NULL) AS _cut", "int(NULL) AS _piece")
     placed = df.withColumns({"_key": key, "_passed": F.lit(0)})
     if by:
         placed = join_groups(placed, F.broadcast(edges), by, "left")
@@ -69,24 +71,35 @@ def running_totals(
     by: Sequence[str] = (),
     mark_last: str | None = None,
     keys_like: DataFrame | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add, for each SQL expression in ``amounts``, its sum over the group up to and with the row.
 
     ``order`` is ascending with nulls first and must tell the rows of a group apart. Null amounts
     count as 0. ``mark_last`` names an extra column that is true on each group's last row.
+
+    With ``drop_copies``, rows that tie in ``order`` must be copies, and one of them stays. Small
+    groups drop theirs in the window's own shuffle.
     """
     placed = cut_into_pieces(df, by, order, keys_like=keys_like)
+    large = placed.where("_piece IS NOT NULL")
+    within = Window.partitionBy(*by, "_piece").orderBy(*order)
+    if drop_copies:
+        large, key = large.distinct(), F.struct(*order)
+        placed = placed.where("_piece IS NULL").union(large)
+        placed = placed.withColumn(
+            "_copy", key.eqNullSafe(F.lag(key).over(within))
+        ).where("NOT _copy")
     sums = {f"_sum{i}": f"sum({amount})" for i, amount in enumerate(amounts.values())}
 
     across = "PARTITION BY _cut ORDER BY _piece"
     earlier = f"{across} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    carries = summarize(placed, ["_cut", "_piece"], **sums).selectExpr(
+    carries = summarize(large, ["_cut", "_piece"], **sums).selectExpr(
         "_piece",
         *(f"sum({part}) OVER ({earlier}) AS {part}" for part in sums),
         f"lead(_piece) OVER ({across}) AS _next_piece",
     )
 
-    within = Window.partitionBy(*by, "_piece").orderBy(*order)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     added = [
         (F.zeroifnull(part) + F.zeroifnull(F.expr(sums[part]).over(so_far))).alias(name)

@@ -11,11 +11,13 @@ from statloom.functions.numbers import rounded_share
 from statloom.operators.joins import join_groups
 from statloom.operators.ordering import running_totals
 from statloom.operators.quantiles import quantile_columns
-from statloom.operators.reshape import pivot_sums
+from statloom.operators.reshape import pivot_sums, summarize
 
 TRADING_DAYS = 252
 OUTCOME_PERCENTILES = {"p10": 10, "p25": 25, "p50": 50, "p75": 75, "p90": 90}
 
+_STEPS_PER_BLOCK = 1_024
+
 
 def compound_prices(returns: DataFrame, series: Sequence[str], start: Column) -> DataFrame:
     """Turn each series' daily ``log_return`` into a price path that begins at ``step`` 0.
@@ -25,7 +27,8 @@ def compound_prices(returns: DataFrame, series: Sequence[str], start: Column) ->
     """
     days = returns.where(F.col("step") >= 1).select(*series, "step", "log_return")
     amounts = {"cumulative_return": "log_return", "_day": "1"}
-    totals = running_totals(days.distinct(), ["step"], amounts, series, keys_like=days)
+    order = ["step", F.isnull("log_return").alias("missing")]
+    totals = running_totals(days, order, amounts, series, drop_copies=True)
     # Each series' first day also yields its opening row, which saves another pass over the returns.
     is_opening = F.explode(
         F.when(F.col("_day") == 1, F.lit([True, False])).otherwise(F.lit([False]))
@@ -82,6 +85,34 @@ def annual_yields(
     return span_yields(spans, series, periods).drop("first_step", "final_step")
 
 
+def rates_and_volatilities(
+    prices: DataFrame, series: Sequence[str], periods: int = TRADING_DAYS
+) -> DataFrame:
+    """Each series' ``n_returns``, and the yearly mean and deviation of its daily log returns.
+
+    A return needs positive prices at two consecutive steps, and copies count once. Steps meet in
+    blocks that overlap by one, so a long series spans many tasks.
+    """
+    blocks = f"sequence(floor(step / {_STEPS_PER_BLOCK}), floor((step + 1) / {_STEPS_PER_BLOCK}))"
+    days = prices.withColumn("_block", F.expr(f"explode({blocks})"))
+    known = "sort_array(collect_set(if(price > 0, (step, price), NULL)))"
+    pairs = "arrays_zip(days, slice(days, 2, size(days)))"
+    returns = (
+        summarize(days, [*series, "_block"], days=known)
+        .select(*series, F.expr(f"inline_outer({pairs}) AS (before, day)"))
+        .select(
+            *series, F.expr("if(day.step = before.step + 1, ln(day.price / before.price), NULL) r")
+        )
+    )
+    return summarize(
+        returns,
+        series,
+        n_returns="count(r)",
+        annual_rate=f"bround({periods} * avg(r), 4)",
+        volatility=f"bround(sqrt({periods}) * stddev_samp(r), 4)",
+    )
+
+
 def outcome_summary(outcomes: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group of series, the mean ``annual_yield`` and exact percentiles of ``final_price``."""
     means = outcomes.groupBy(*by).agg(

@@ -42,6 +42,11 @@ def series_yields(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.annual_yields(load_prices(spark, data_dir), SERIES)
 
 
+def series_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The yearly rate and volatility that the daily prices of every series show."""
+    return series.rates_and_volatilities(load_prices(spark, data_dir), SERIES)
+
+
 def scenario_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scenario's mean yield and the percentiles of its final prices."""
     return series.outcome_summary(materialize(series_yields(spark, data_dir)), ["scenario"])

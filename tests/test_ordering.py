@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from statloom.operators import joins, ordering, quantiles, splits
-from tests.support import assert_same_rows
+from statloom.operators.series import compound_prices
+from tests.support import assert_same_rows, physical_plan
 
 pytestmark = pytest.mark.usefixtures("small_pieces")
 
@@ -111,3 +112,13 @@ def test_a_random_split_ignores_the_other_rows(spark):
     some = dict(splits.split_random(spark.range(50, 90).repartition(3), "id", 0.8).collect())
     assert some.items() <= everything.items()
     assert everything != dict(splits.split_random(spark.range(200), "id", 0.8, seed=2).collect())
+
+
+def test_compounding_short_series_takes_one_scan_and_one_shuffle(spark):
+    returns = spark.range(200_000).selectExpr(
+        "id div 20 AS s", "id % 20 AS step", "0.1D AS log_return"
+    )
+    tree = physical_plan(
+        compound_prices(returns, ["s"], F.lit(1.0))
+    ).split("== Physical Plan ==")[1]
+    assert (tree.count("Exchange"), tree.count("Range")) == (1, 1)
