@@ -6,15 +6,16 @@ import argparse
 from collections.abc import Callable, Sequence
 
 from statloom.plans.cover.job import forest_cover_study
-from statloom.plans.houses.job import house_price_study
-from statloom.plans.insurance.job import medical_cost_study
+from statloom.plans.houses.job import home_valuations, house_price_study, price_distribution_report
+from statloom.plans.insurance.job import medical_cost_study, member_quotes, member_segmentation
 from statloom.plans.motor.job import motor_study
-from statloom.plans.production.job import production_report
+from statloom.plans.production.job import production_lookup, production_report
 from statloom.plans.stocks.job import stock_study
 from statloom.session import open_session
 from statloom.streaming.forest_cells import score_arriving_cells
 from statloom.streaming.house_sales import track_zipcode_averages
 from statloom.streaming.motor_readings import track_temperature_error
+from statloom.streaming.production_figures import refresh_yearly_report
 from statloom.streaming.stock_prices import track_series_yields
 
 
@@ -38,14 +39,24 @@ def build_parser() -> argparse.ArgumentParser:
     production.add_argument("--item-code", type=int, help="the item to report on")
     production.add_argument("--area-fragment", help="part of an area name to look up")
     production.add_argument("--item-fragment", help="part of an item name to look up")
+    lookup = command("production-lookup", production_lookup)
+    lookup.add_argument("--area", help="an area name, or part of one")
+    lookup.add_argument("--item", help="an item name, or part of one")
     houses = command("houses", house_price_study)
+    houses.add_argument("--new-houses", help="comma-separated files of the houses to value")
+    house_prices = command("house-prices", price_distribution_report)
+    valuation = command("house-valuation", home_valuations)
+    valuation.add_argument("--homes", help="raw sale files of the homes to value")
     motor = command("motor", motor_study)
     motor.add_argument("--voters", type=int, help="the number of neighbours that vote")
     insurance = command("insurance", medical_cost_study)
+    quotes = command("insurance-quotes", member_quotes)
+    quotes.add_argument("--applicants", help="comma-separated files of the members to quote")
+    segments = command("insurance-segments", member_segmentation)
     cover = command("cover", forest_cover_study)
     cover.add_argument("--depths", type=int, nargs="+", help="the tree depths to try")
     cover.add_argument("--leaf-sizes", type=int, nargs="+", help="the minimum leaf sizes to try")
-    for study in (houses, insurance, cover):
+    for study in (houses, house_prices, insurance, quotes, segments, cover):
         study.add_argument("--delimited", action="store_true", help="read text files, not Parquet")
     stocks = command("stocks", stock_study)
     stocks.add_argument("--start-prices", type=_prices, help="per scenario, such as A=120,B=95")
@@ -59,6 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
         ("stream-cells", score_arriving_cells),
     ):
         command(name, job).add_argument("--files-per-batch", type=int, help="the size of a batch")
+    refresh = command("stream-production", refresh_yearly_report)
+    refresh.add_argument("--dimensions-dir", required=True, help="the folder of the star's tables")
+    refresh.add_argument("--files-per-batch", type=int, help="the size of a batch")
     return parser
 
 

@@ -13,7 +13,7 @@ from statloom.functions.sql import sql_double
 from statloom.operators.descriptive import centre_and_spread, numeric_summary
 from statloom.operators.joins import attach_figures
 from statloom.operators.quantiles import QUARTILES, quantile_columns
-from statloom.operators.reshape import stack_numbers, summarize
+from statloom.operators.reshape import complete_rows, stack_numbers, summarize
 from statloom.sources.tables import literal_table
 
 WHISKER_REACH = 1.5
@@ -118,23 +118,28 @@ def kernel_density(df: DataFrame, value: str, points: int = 512) -> DataFrame:
     )
 
 
-def mark_outliers(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def mark_outliers(
+    df: DataFrame, value: str, by: Sequence[str] = (), method: str = "interpolated"
+) -> DataFrame:
     """Rows with a value, with their group's quartiles and the ``side`` on which they stand out.
 
     ``side`` is 'low' or 'high' beyond 1.5 interquartile ranges from the box, and otherwise null.
+    ``method`` is that of :func:`~statloom.operators.quantiles.exact_quantiles`.
     """
-    quartiles = quantile_columns(df, value, QUARTILES, by).drop("n")
+    quartiles = quantile_columns(df, value, QUARTILES, by, method).drop("n")
     q1, q3, x = F.col("q1"), F.col("q3"), F.col(value)
     reach = WHISKER_REACH * (q3 - q1)
     side = F.when(x < q1 - reach, "low").when(x > q3 + reach, "high")
     return attach_figures(df.where(x.isNotNull()), quartiles, by).withColumn("side", side)
 
 
-def box_plots(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
+def box_plots(
+    df: DataFrame, value: str, by: Sequence[str] = (), method: str = "interpolated"
+) -> DataFrame:
     """Per group: quartiles, whiskers at the farthest ordinary values, and the outlier count."""
     ordinary = F.when(F.col("side").isNull(), F.col(value))
     figures = (
-        mark_outliers(df.select(*by, value), value, by)
+        mark_outliers(df.select(*by, value), value, by, method)
         .groupBy(*by, *QUARTILES)
         .agg(
             F.count("*").alias("n"),
@@ -159,9 +164,41 @@ def scatter_grids(df: DataFrame, columns: Sequence[str], target: str, cells: int
     )
 
     def cell(name: str) -> Column:
-        lowest, highest = F.col(f"{name}_span")[0], F.col(f"{name}_span")[1]
-        index = F.floor(F.try_divide(cells * (axes[name] - lowest), highest - lowest))
-        return F.least(F.coalesce(index, F.lit(0)), F.lit(cells - 1)).cast("int").alias(name)
+        span = F.col(f"{name}_span")
+        return _grid_cell(axes[name], span[0], span[1], cells).alias(name)
 
     spanned = attach_figures(points, spans, ["variable"])
     return spanned.groupBy("variable", *map(cell, axes)).agg(F.count("*").alias("n"))
+
+
+def scatter_with_trend(df: DataFrame, x: str, y: str, cells: int = 50) -> DataFrame:
+    """One of the :func:`scatter_grids`, with each cell's middle and the ``trend`` there.
+
+    That is the height of the least-squares line through all points; null if ``x`` is constant.
+    """
+    points = complete_rows(df, [x, y]).select(F.col(x).alias("x"), F.col(y).alias("y"))
+    figures = points.selectExpr(
+        *(f"{end}({axis}) AS {end}_{axis}" for axis in "xy" for end in ("min", "max")),
+        "if(min(x) < max(x), regr_slope(y, x), NULL) AS slope",
+        "avg(x) AS mean_x",
+        "avg(y) AS mean_y",
+    )
+    places = (
+        _grid_cell(
+            F.col(axis), F.col(f"min_{axis}"), F.col(f"max_{axis}"), cells
+        ).alias(f"{axis}_cell")
+        for axis in "xy"
+    )
+    counts = attach_figures(points, figures, []).groupBy(*places, *figures.columns).count()
+    return counts.selectExpr(
+        "x_cell",
+        "y_cell",
+        *(f"min_{a} + ({a}_cell + 0.5D) * (max_{a} - min_{a}) / {cells} AS {a}_mid" for a in "xy"),
+        "count AS n",
+        "mean_y + slope * (x_mid - mean_x) AS trend",
+    )
+
+
+def _grid_cell(value: Column, lowest: Column, highest: Column, cells: int) -> Column:
+    index = F.floor(F.try_divide(cells * (value - lowest), highest - lowest))
+    return F.least(F.coalesce(index, F.lit(0)), F.lit(cells - 1)).cast("int")

@@ -65,10 +65,14 @@ def exact_quantiles(
 
 
 def quantile_columns(
-    df: DataFrame, value: str, percents: Mapping[str, float], by: Sequence[str] = ()
+    df: DataFrame,
+    value: str,
+    percents: Mapping[str, float],
+    by: Sequence[str] = (),
+    method: str = "interpolated",
 ) -> DataFrame:
-    """Interpolated quantiles side by side: ``n`` and one column per entry of ``percents``."""
-    found = exact_quantiles(df, value, list(percents.values()), by)
+    """:func:`exact_quantiles` side by side: ``n`` and one column per entry of ``percents``."""
+    found = exact_quantiles(df, value, list(percents.values()), by, method)
     columns = (f"quantiles[{i}] AS {quoted(name)}" for i, name in enumerate(percents))
     return found.selectExpr(*map(quoted, by), "n", *columns)
 

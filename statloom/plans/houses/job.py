@@ -1,4 +1,4 @@
-"""The whole home price study."""
+"""The whole home price study, and its two parts that also run on their own."""
 
 from __future__ import annotations
 
@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.models import linear
-from statloom.operators import descriptive, significance
 from statloom.operators.aggregates import frequency_tables
 from statloom.operators.correlation import rank_correlations
-from statloom.plans.houses import appraisal, averages
+from statloom.operators.reshape import summarize
+from statloom.plans.houses import appraisal, averages, prices
 from statloom.plans.houses.loading import parse_sales, slim_houses
-from statloom.plans.houses.tables import APPRAISAL, PRICES, load_lines
-from statloom.sources.delimited import read_lines
+from statloom.plans.houses.tables import APPRAISAL, PRICES, load_houses, load_lines
+from statloom.sources.delimited import read_delimited, read_lines
 from statloom.sources.store import TableStore
 from statloom.sources.tables import literal_table
 
@@ -36,25 +36,24 @@ def house_price_study(
     data_dir: str,
     output_dir: str | None = None,
     delimited: bool = False,
-    new_houses: DataFrame | None = None,
+    new_houses: DataFrame | str | None = None,
 ) -> DataFrame:
     """Load raw sales, store the descriptive reports, and value new houses with the better model.
 
     Returns the estimates, which are also exported as text. They are null if no model fits.
     With ``delimited``, ``data_dir`` holds the comma-separated files instead of a table of lines.
+    ``new_houses`` is a table, or the path of comma-separated files, with ``house_no`` and the
+    predictors as named columns.
     """
     store = TableStore(spark, output_dir)
-    lines = (read_lines if delimited else load_lines)(spark, data_dir)
-    houses = store.replace("house_prices", slim_houses(parse_sales(lines)))
+    sales, key = _sales(spark, data_dir, delimited)
+    houses = store.replace("house_prices", slim_houses(sales))
     models = appraisal.fit_appraisals(houses, appraisal.DESIGNS)
-    best = linear.best_by_adjusted_r2(models)
-    winner = models[best] if best else linear.LinearModel(APPRAISAL, 0, (linear.INTERCEPT,))
+    best, winner = _better(models)
     candidates = appraisal.numeric_candidates(houses)
     stored = store.replace_all(
         {
-            "price_normality": partial(significance.normality_tests, houses, PRICES),
-            "price_quantiles": partial(descriptive.quantile_table, houses, PRICES),
-            "price_moments": partial(descriptive.moments, houses, PRICES),
+            **prices.distribution_reports(houses, key),
             "model_fit": partial(linear.fit_statistics, houses, models),
             "coefficients": partial(winner.coefficient_table, spark),
             "correlations": partial(rank_correlations, candidates, appraisal.CANDIDATES, APPRAISAL),
@@ -69,6 +68,8 @@ def house_price_study(
 
     if new_houses is None:
         new_houses = literal_table(spark, NEW_HOUSES, NEW_HOUSE_SCHEMA)
+    elif not isinstance(new_houses, DataFrame):
+        new_houses = read_delimited(spark, str(new_houses))
     scored = linear.score_from_table(new_houses, stored["coefficients"], "predicted_zestimate")
     estimates = scored.select(
         "house_no",
@@ -79,3 +80,73 @@ def house_price_study(
     )
     store.export("estimates", estimates)
     return estimates
+
+
+def price_distribution_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delimited: bool = False
+) -> DataFrame:
+    """Store all reports on the distribution of both prices, and sum each price up in one row.
+
+    A constant price has no histogram and no skewness. With ``delimited``, ``data_dir`` holds the
+    comma-separated files instead of a table of lines.
+    """
+    store = TableStore(spark, output_dir)
+    sales, key = _sales(spark, data_dir, delimited)
+    parsed = store.replace("prices", sales.select(key, *PRICES))
+    stored = store.replace_all(prices.distribution_reports(parsed, key))
+    by = ["variable"]
+    spans = summarize(
+        stored["price_quantiles"], by, min_value="min(quantile)", max_value="max(quantile)"
+    )
+    bars = summarize(
+        stored["price_histograms"], by, histogram="sort_array(collect_list((bin, n))).n"
+    )
+    box = ("min_value", "lower_whisker", "q1", "median", "q3", "upper_whisker", "max_value")
+    return (
+        stored["price_box_plots"]
+        .join(spans, by)
+        .join(bars, by, "left")
+        .join(stored["price_moments"].select(*by, "skewness"), by)
+        .select(*by, "n", *box, "n_outliers", "histogram", "skewness")
+    )
+
+
+def home_valuations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, homes: str | None = None
+) -> DataFrame:
+    """Store the better price model of the known sales, value other homes with it, and export that.
+
+    ``homes`` is the path of raw sale files, by default the table of lines in ``data_dir``. A home
+    that lacks a predictor gets no estimate, and the predictors that it lacks are listed. If no
+    model fits, both are null.
+    """
+    store = TableStore(spark, output_dir)
+    best, winner = _better(
+        appraisal.fit_appraisals(load_houses(spark, data_dir), appraisal.DESIGNS)
+    )
+    coefficients = store.replace("coefficients", winner.coefficient_table(spark))
+
+    others, key = _sales(spark, homes or data_dir, delimited=homes is not None)
+    lacking = (F.when(F.col(name).isNull(), name) for name in winner.terms[1:])
+    missing = F.array_compact(F.array(*lacking).cast("array<string>")) if best else F.lit(None)
+    scored = linear.score_from_table(others, coefficients, "predicted_zestimate").select(
+        key,
+        F.lit(best).cast("string").alias("model"),
+        missing.cast("array<string>").alias("missing_predictors"),
+        "predicted_zestimate",
+    )
+    valuations = store.replace("valuations", scored)
+    as_text = F.array_join("missing_predictors", " ")
+    store.export("estimates", valuations.withColumn("missing_predictors", as_text))
+    return valuations
+
+
+def _sales(spark: SparkSession, source: str, delimited: bool) -> tuple[DataFrame, str]:
+    """Typed sales, and the column that leads back to a sale's line: its id, or else its text."""
+    load, key = (read_lines, "line") if delimited else (load_lines, "line_id")
+    return parse_sales(load(spark, str(source)), keep=[key]), key
+
+
+def _better(models: dict[str, linear.LinearModel]) -> tuple[str | None, linear.LinearModel]:
+    best = linear.best_by_adjusted_r2(models)
+    return best, models[best] if best else linear.LinearModel(APPRAISAL, 0, (linear.INTERCEPT,))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +16,26 @@ from statloom.plans.houses.tables import PRICES, load_houses
 SUPPOSED_CENTRES = (0, 1_000_000)
 
 
+def distribution_reports(houses: DataFrame, key: str) -> dict[str, Callable[[], DataFrame]]:
+    """All reports on both prices, by name. Box plots use the quantile table's quartiles."""
+    stacked = stack_numbers(houses, PRICES)
+    return {
+        "price_normality": partial(significance.normality_tests, houses, PRICES),
+        "price_location_tests": partial(
+            significance.location_tests, houses, PRICES, SUPPOSED_CENTRES
+        ),
+        "price_box_plots": partial(
+            distributions.box_plots, stacked, "value", ["variable"], "averaged"
+        ),
+        "price_quantiles": partial(descriptive.quantile_table, houses, PRICES),
+        "price_normal_qq": partial(descriptive.normal_qq, houses, PRICES),
+        "price_histograms": partial(_histograms, houses),
+        "price_moments": partial(descriptive.moments, houses, PRICES),
+        "price_modes": partial(descriptive.modes, houses, PRICES),
+        "price_extremes": partial(descriptive.extreme_values, houses, PRICES, key),
+    }
+
+
 def price_moments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean, spread, skewness and kurtosis of both prices."""
     return descriptive.moments(load_houses(spark, data_dir), PRICES)
@@ -53,9 +76,7 @@ def price_normal_qq(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_histograms(spark: SparkSession, data_dir: str, bins: int = 30) -> DataFrame:
     """A density histogram of each price over its own range."""
-    houses = load_houses(spark, data_dir)
-    histograms = {name: distributions.density_histogram(houses, name, bins) for name in PRICES}
-    return stack_results(histograms, "variable")
+    return _histograms(load_houses(spark, data_dir), bins)
 
 
 def price_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,3 +92,8 @@ def zipcode_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return marked.where(F.col("side").isNotNull()).select(
         "house_id", "zipcode", "lastsoldprice", "q1", "q3", "side"
     )
+
+
+def _histograms(houses: DataFrame, bins: int = 30) -> DataFrame:
+    histograms = {name: distributions.density_histogram(houses, name, bins) for name in PRICES}
+    return stack_results(histograms, "variable")

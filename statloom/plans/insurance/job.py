@@ -1,4 +1,4 @@
-"""The whole medical cost study."""
+"""The whole medical cost study, and the jobs that quote charges and segment the members."""
 
 from __future__ import annotations
 
@@ -7,11 +7,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statloom.functions.sql import sql_string
 from statloom.models import cluster_count, linear, regression_tree
 from statloom.models.forest import Forest, fit_forest, forest_importance
+from statloom.models.kmeans import Clustering, PointTables
 from statloom.models.training import TrainingSet
 from statloom.operators.metrics import mean_squared_error
 from statloom.operators.profiling import profile
+from statloom.operators.reshape import all_present
 from statloom.operators.splits import train_and_test
 from statloom.plans.insurance import clusters, tables, trees
 from statloom.plans.insurance.regression import fit_cost_regression
@@ -19,6 +22,7 @@ from statloom.runtime import side_by_side
 from statloom.sources.store import TableStore
 from statloom.sources.tables import literal_table
 
+_FOREST, _TREE = "cost_forest", "cost_tree"
 _COMPARISON_SCHEMA = (
     "model_type string, train_rows bigint, test_rows bigint, test_mse double, recommended boolean"
 )
@@ -32,9 +36,7 @@ def medical_cost_study(
     With ``delimited``, ``data_dir`` holds comma-separated member files instead of Parquet tables.
     """
     store = TableStore(spark, output_dir)
-    members = (tables.load_member_files if delimited else tables.load_members)(spark, data_dir)
-    if delimited:
-        members = store.replace("members", members)
+    members = _members(store, data_dir, delimited)
     train, test = train_and_test(tables.split_members(members))
     training = tables.training_set(train)
     forest, tree, regression, _ = side_by_side(
@@ -59,6 +61,99 @@ def medical_cost_study(
     return store.replace("model_comparison", literal_table(spark, rows, _COMPARISON_SCHEMA))
 
 
+def member_quotes(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    delimited: bool = False,
+    applicants: DataFrame | str | None = None,
+) -> DataFrame:
+    """Store the forest and the pruned tree of the billed members, and quote charges from them.
+
+    ``applicants`` is a table, or the path of comma-separated files, with ``member_id`` and the
+    predictors. By default all members are quoted. The ``split`` of those that neither trained nor
+    tested is 'new'. If nobody trains, no model is stored and all quotes are null.
+    """
+    store = TableStore(spark, output_dir)
+    members = _members(store, data_dir, delimited)
+    billed = tables.split_members(members)
+    train, _ = train_and_test(billed)
+
+    columns, is_new = [tables.KEY, *tables.PREDICTORS], F.lit("new").alias("split")
+    if applicants is None:
+        others = members.where(~tables.is_usable().eqNullSafe(True)).select(*columns, is_new)
+        applicants = billed.select(*columns, "split").union(others)
+    else:
+        if not isinstance(applicants, DataFrame):
+            applicants = tables.load_member_files(spark, str(applicants))
+        applicants = applicants.select(*columns, is_new)
+    if train.isEmpty():
+        unknown = ("double(NULL) quote", "string(NULL) rule", "double(NULL) typical_charges")
+        return store.replace("quotes", applicants.selectExpr(tables.KEY, "split", *unknown))
+
+    training = tables.training_set(train)
+    side_by_side(
+        spark,
+        lambda: fit_forest(training).save(store, _FOREST),
+        lambda: _store_pruned(store, regression_tree.grow_tree(training)),
+    )
+    return store.replace("quotes", quote_charges(applicants, store).drop(*tables.PREDICTORS))
+
+
+def quote_charges(applicants: DataFrame, store: TableStore) -> DataFrame:
+    """Add the stored forest's ``quote``, and the stored tree's ``rule`` and ``typical_charges``.
+
+    All three are null for an applicant who lacks a predictor.
+    """
+    tree = regression_tree.tree_from_table(store.read(_TREE))
+    rules = dict(regression_tree.leaf_rules(tree))
+    results = {
+        "quote": F.exp("predicted"),
+        "rule": F.expr(tree.per_leaf(lambda leaf: sql_string(rules[leaf.number]))),
+        "typical_charges": F.exp(tree.prediction()),
+    }
+    is_complete = all_present(tables.PREDICTORS)
+    known = (F.when(is_complete, result).alias(name) for name, result in results.items())
+    return Forest.load(store, _FOREST).score(applicants).select(*applicants.columns, *known)
+
+
+def member_segmentation(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, delimited: bool = False
+) -> DataFrame:
+    """Cluster the members into the number of groups with the best silhouette, and describe those.
+
+    Fewer than two different members cannot be divided and give no rows.
+    """
+    store = TableStore(spark, output_dir)
+    members = _members(store, data_dir, delimited)
+    points = clusters.member_points(members)
+    best = _store_curves(store, points)["silhouette_curve"].where("best").first()
+    chosen = clusters.fit_clusters(points, best.k if best else 0)
+    silhouette = cluster_count.mean_silhouettes(points, {best.k: chosen})[best.k] if best else None
+
+    centres, positions = _store_clusters(store, members, points, chosen)
+    middles = positions.groupBy("cluster").agg(F.avg("pc1").alias("pc1"), F.avg("pc2").alias("pc2"))
+    described = centres.join(middles, "cluster").select(
+        "cluster", "n", *tables.NUMBERS, "pc1", "pc2"
+    )
+    return store.replace(
+        "segments", described.withColumn("silhouette", F.lit(silhouette).cast("double"))
+    )
+
+
+def _members(store: TableStore, data_dir: str, delimited: bool) -> DataFrame:
+    if delimited:
+        return store.replace("members", tables.load_member_files(store.spark, data_dir))
+    return tables.load_members(store.spark, data_dir)
+
+
+def _store_pruned(store: TableStore, grown: regression_tree.Node) -> regression_tree.Node:
+    pruned = regression_tree.prune_to(grown, trees.PRUNED_LEAVES)
+    store.replace(_TREE, regression_tree.node_table(store.spark, pruned))
+    store.replace("cost_segments", trees.segments_in_currency(store.spark, pruned))
+    return pruned
+
+
 def _study_regression(store: TableStore, training: TrainingSet) -> Column:
     model = fit_cost_regression(training.rows)
     store.replace("coefficients", linear.inference_table(store.spark, {"costs": model}))
@@ -67,27 +162,42 @@ def _study_regression(store: TableStore, training: TrainingSet) -> Column:
 
 def _study_tree(store: TableStore, training: TrainingSet) -> Column:
     grown = regression_tree.grow_tree(training)
-    pruned = regression_tree.prune_to(grown, trees.PRUNED_LEAVES)
     store.replace("tree_size_errors", regression_tree.cross_validate_sizes(training, grown))
-    store.replace("cost_segments", trees.segments_in_currency(store.spark, pruned))
-    return pruned.prediction()
+    return _store_pruned(store, grown).prediction()
 
 
 def _study_forest(store: TableStore, training: TrainingSet, test: DataFrame) -> Forest:
     forest = fit_forest(training)
+    forest.save(store, _FOREST)
     store.replace("importances", forest_importance(forest, test, tables.KEY, tables.TARGET))
     return forest
 
 
 def _study_members(store: TableStore, members: DataFrame) -> None:
     points = clusters.member_points(members)
-    chosen, fits = clusters.fit_clusters(points), clusters.fit_each_count(points)
-    store.replace_all(
+    side_by_side(
+        store.spark,
+        partial(_store_curves, store, points),
+        lambda: _store_clusters(store, members, points, clusters.fit_clusters(points)),
+        lambda: store.replace("profile", profile(members, tables.NUMBERS, tables.CATEGORIES)),
+    )
+
+
+def _store_curves(store: TableStore, points: PointTables) -> dict[str, DataFrame]:
+    fits = clusters.fit_each_count(points)
+    return store.replace_all(
         {
-            "profile": partial(profile, members, tables.NUMBERS, tables.CATEGORIES),
-            "cluster_centres": partial(cluster_count.centre_table, points, [chosen]),
             "elbow_curve": partial(cluster_count.centre_table, points, fits.values()),
             "silhouette_curve": partial(cluster_count.silhouette_table, points, fits),
             "gap_curve": partial(cluster_count.gap_table, points, fits),
         }
     )
+
+
+def _store_clusters(
+    store: TableStore, members: DataFrame, points: PointTables, clustering: Clustering
+) -> tuple[DataFrame, DataFrame]:
+    positions = store.replace("cluster_map", clusters.map_members(members, clustering))
+    store.replace("cluster_members", positions.select(tables.KEY, "cluster"))
+    centres = cluster_count.centre_table(points, [clustering])
+    return store.replace("cluster_centres", centres), positions

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statloom.models.training import TrainingSet
-from statloom.operators.reshape import complete_rows
+from statloom.operators.reshape import all_present
 from statloom.operators.splits import split_exact
 from statloom.sources.delimited import read_delimited
 from statloom.sources.tables import read_table
@@ -33,15 +33,25 @@ def load_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_member_files(spark: SparkSession, path: str) -> DataFrame:
-    """Like :func:`load_members`, from comma-separated files that name their columns in a header."""
+    """Like :func:`load_members`, from comma-separated files that name their columns in a header.
+
+    Files of members who have not been billed may lack ``charges``.
+    """
     inferred = read_delimited(spark, path, texts=CATEGORIES)
+    if "charges" not in map(str.lower, inferred.columns):
+        inferred = inferred.withColumn("charges", F.lit(None))
     typed = (F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(MEMBER_SCHEMA))
     return _with_target(inferred.select(*typed))
 
 
+def is_usable() -> Column:
+    """Whether a member has all predictors and positive charges."""
+    return all_present(PREDICTORS) & (F.col("charges") > 0)
+
+
 def usable_members(members: DataFrame) -> DataFrame:
-    """The members with all predictors and positive charges."""
-    return complete_rows(members, PREDICTORS).where(F.col("charges") > 0)
+    """The members that models can learn from."""
+    return members.where(is_usable())
 
 
 def split_members(members: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from statloom.operators import distributions
@@ -10,35 +12,77 @@ from statloom.operators.correlation import trend_lines
 from statloom.operators.descriptive import numeric_summary
 from statloom.plans.motor.tables import TEMPERATURE, YOKE, load_readings
 
+SPEED = "motor_speed"
+
+
+@dataclass(frozen=True)
+class Description:
+    """The descriptive reports on any set of readings."""
+
+    readings: DataFrame
+
+    def reading_summary(self) -> DataFrame:
+        """Extremes, quartiles, mean and standard deviation of magnet temperature and speed."""
+        return numeric_summary(self.readings, [TEMPERATURE, SPEED]).drop("n_missing")
+
+    def yoke_frequencies(self) -> DataFrame:
+        """How often each yoke state occurs, and which is the commonest."""
+        return frequencies_with_mode(self.readings, YOKE)
+
+    def speed_trend(self) -> DataFrame:
+        """The correlation of magnet temperature with speed, and the line through them."""
+        line = trend_lines(self.readings, SPEED, TEMPERATURE)
+        return line.select("n", "r", "r2", "slope", "intercept")
+
+    def speed_scatter(self) -> DataFrame:
+        """Magnet temperature against speed as counts on a grid, with the line's height."""
+        grid = distributions.scatter_with_trend(self.readings, SPEED, TEMPERATURE)
+        return grid.withColumnRenamed("trend", "trend_pm")
+
+    def temperature_histogram(self) -> DataFrame:
+        """A density histogram of magnet temperature, with its mean."""
+        histogram = distributions.density_histogram(self.readings, TEMPERATURE)
+        return histogram.withColumnRenamed("mean", "mean_pm")
+
+    def temperature_density(self) -> DataFrame:
+        """A smooth density curve of magnet temperature."""
+        return distributions.kernel_density(self.readings, TEMPERATURE)
+
+    def temperature_box_plots(self) -> DataFrame:
+        """Box plot figures of magnet temperature per yoke state, an unknown state included."""
+        return distributions.box_plots(self.readings, TEMPERATURE, [YOKE])
+
 
 def reading_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extremes, quartiles, mean and standard deviation of magnet temperature and speed."""
-    summary = numeric_summary(load_readings(spark, data_dir), [TEMPERATURE, "motor_speed"])
-    return summary.drop("n_missing")
+    """:meth:`Description.reading_summary` of all readings."""
+    return Description(load_readings(spark, data_dir)).reading_summary()
 
 
 def yoke_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each yoke state occurs, and which is the commonest."""
-    return frequencies_with_mode(load_readings(spark, data_dir), YOKE)
+    """:meth:`Description.yoke_frequencies` of all readings."""
+    return Description(load_readings(spark, data_dir)).yoke_frequencies()
 
 
 def speed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The correlation of magnet temperature with speed, and the line through them."""
-    line = trend_lines(load_readings(spark, data_dir), "motor_speed", TEMPERATURE)
-    return line.select("n", "r", "r2", "slope", "intercept")
+    """:meth:`Description.speed_trend` of all readings."""
+    return Description(load_readings(spark, data_dir)).speed_trend()
+
+
+def speed_scatter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """:meth:`Description.speed_scatter` of all readings."""
+    return Description(load_readings(spark, data_dir)).speed_scatter()
 
 
 def temperature_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A density histogram of magnet temperature, with its mean."""
-    histogram = distributions.density_histogram(load_readings(spark, data_dir), TEMPERATURE)
-    return histogram.withColumnRenamed("mean", "mean_pm")
+    """:meth:`Description.temperature_histogram` of all readings."""
+    return Description(load_readings(spark, data_dir)).temperature_histogram()
 
 
 def temperature_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A smooth density curve of magnet temperature."""
-    return distributions.kernel_density(load_readings(spark, data_dir), TEMPERATURE)
+    """:meth:`Description.temperature_density` of all readings."""
+    return Description(load_readings(spark, data_dir)).temperature_density()
 
 
 def temperature_box_plots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box plot figures of magnet temperature per yoke state, an unknown state included."""
-    return distributions.box_plots(load_readings(spark, data_dir), TEMPERATURE, [YOKE])
+    """:meth:`Description.temperature_box_plots` of all readings."""
+    return Description(load_readings(spark, data_dir)).temperature_box_plots()

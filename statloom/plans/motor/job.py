@@ -20,23 +20,26 @@ def motor_study(
 ) -> DataFrame:
     """Store the descriptive and model reports, and recommend a regression and a classifier.
 
-    Regressions are scored by adjusted R-squared and classifiers by test accuracy.
+    All reports cover the same readings, the complete ones. Regressions are scored by adjusted
+    R-squared and classifiers by test accuracy.
     """
     store = TableStore(spark, output_dir)
     readings = load_complete_readings(spark, data_dir)
     models = regression.fit_temperature_models(readings)
-    queries = (
-        description.temperature_density,
-        description.temperature_box_plots,
-        description.reading_summary,
-        description.temperature_histogram,
-        description.speed_trend,
-        description.yoke_frequencies,
+    described = description.Description(readings)
+    reports = (
+        described.temperature_density,
+        described.temperature_box_plots,
+        described.reading_summary,
+        described.temperature_histogram,
+        described.speed_trend,
+        described.speed_scatter,
+        described.yoke_frequencies,
     )
     stored = store.replace_all(
         {
             "yoke_confusion": partial(similarity.yoke_confusion, spark, data_dir, voters),
-            **{query.__name__: partial(query, spark, data_dir) for query in queries},
+            **{report.__name__: report for report in reports},
             "temperature_coefficients": partial(linear.inference_table, spark, models),
             "column_types": partial(describe_columns, readings),
         }

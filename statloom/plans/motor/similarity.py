@@ -6,7 +6,7 @@ Earlier readings train and later ones test, as they would in service.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,10 +62,21 @@ class YokeClassifier:
         """The confusion matrix and accuracy for each set of predictors."""
 
         def matrix(predictors: Sequence[str]) -> DataFrame:
-            return confusion_matrix(self.predict(predictors), YOKE, "predicted", self.states)
+            voted = self.predict(predictors).where("predicted IS NOT NULL")
+            return confusion_matrix(voted, YOKE, "predicted", self.states)
 
-        matrices = in_parallel(self.test.sparkSession, matrix, PREDICTOR_SETS.values())
-        return stack_results(dict(zip(PREDICTOR_SETS, matrices)), "predictors").drop("support")
+        return self.per_predictor_set(matrix).drop("support")
+
+    def verdicts(self, predictors: Sequence[str]) -> DataFrame:
+        """Each test reading's actual and predicted state, with the figures of its vote."""
+        return self.predict(predictors).select(
+            KEY, F.col(YOKE).alias("actual"), "predicted", "votes", "neighbours", "radius"
+        )
+
+    def per_predictor_set(self, report: Callable[[Sequence[str]], DataFrame]) -> DataFrame:
+        """A report for each set of predictors, stacked under the set's size."""
+        reports = in_parallel(self.test.sparkSession, report, PREDICTOR_SETS.values())
+        return stack_results(dict(zip(PREDICTOR_SETS, reports)), "predictors")
 
 
 def scaled_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,9 +105,16 @@ def roughly_similar_readings(spark: SparkSession, data_dir: str, k: int = 10) ->
 def yoke_predictions(spark: SparkSession, data_dir: str, voters: int | None = None) -> DataFrame:
     """The yoke state that its neighbours by four predictors give each test reading."""
     classifier = YokeClassifier.prepare(load_complete_readings(spark, data_dir), voters)
-    return classifier.predict(PREDICTOR_SETS[4]).select(
-        KEY, F.col(YOKE).alias("actual"), "predicted", "votes", "neighbours", "radius"
-    )
+    return classifier.verdicts(PREDICTOR_SETS[4])
+
+
+def fixed_vote_predictions(spark: SparkSession, data_dir: str, voters: int = 100) -> DataFrame:
+    """The vote of a fixed number of neighbours on each test reading, for each set of predictors.
+
+    Unlike a vote among the square root of all readings, its work grows only in proportion to them.
+    """
+    classifier = YokeClassifier.prepare(load_complete_readings(spark, data_dir), voters)
+    return classifier.per_predictor_set(classifier.verdicts)
 
 
 def yoke_confusion(spark: SparkSession, data_dir: str, voters: int | None = None) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from statloom import cli
 from statloom.plans import plain_sql
 from statloom.plans.houses import appraisal, job, loading, prices
 from statloom.plans.houses.tables import PRICES
@@ -27,6 +28,12 @@ def houses(awkward_dir) -> pd.DataFrame:
     )
 
 
+@pytest.fixture(scope="module")
+def sales(awkward_dir) -> pd.DataFrame:
+    with connect(awkward_dir) as database:
+        return database.sql(plain_sql(loading.typed_sales)).df()
+
+
 def ranked_candidates(houses: pd.DataFrame) -> list[str]:
     return sorted(appraisal.CANDIDATES, key=lambda name: -abs(houses[name].corr(houses.zestimate)))
 
@@ -121,9 +128,7 @@ def test_unreadable_lines_are_listed(spark, awkward_dir, tmp_path):
     assert invalid[8] == ["bedrooms", "finishedsqft", "lastsolddate"]
 
 
-def test_the_study_values_new_houses_with_the_better_model(spark, awkward_dir, tmp_path):
-    with connect(awkward_dir) as database:
-        sales = database.sql(plain_sql(loading.typed_sales)).df()
+def test_the_study_values_new_houses_with_the_better_model(spark, awkward_dir, sales, tmp_path):
     fits = {name: LeastSquares(sales, "zestimate", x) for name, x in appraisal.DESIGNS.items()}
     best = max(fits, key=lambda name: fits[name].adj_r2)
     columns = [field.split()[0] for field in job.NEW_HOUSE_SCHEMA.split(",")]
@@ -135,3 +140,67 @@ def test_the_study_values_new_houses_with_the_better_model(spark, awkward_dir, t
     assert_same_rows(read_delimited(spark, store.location("estimates")), expected)
     assert store.read("house_prices").count() == len(sales)
     assert "address" not in store.read("house_prices").columns
+    assert_distribution_reports(store, sales)
+
+
+def test_the_study_values_the_houses_of_a_file(spark, awkward_dir, tmp_path):
+    lines = read_pandas(awkward_dir, "house_lines").query("line_no > 1").line.dropna()
+    (tmp_path / "sales.csv").write_text("\n".join(["header", *lines]))
+    (tmp_path / "new.csv").write_text(
+        "bathrooms,house_no,lastsoldprice,finishedsqft,bedrooms,yearbuilt\n2,7,5e5,900,3,1990"
+    )
+    options = ["--delimited", "--new-houses", f"{tmp_path}/new.csv"]
+    cli.main(["houses", f"{tmp_path}/sales.csv", f"{tmp_path}/out", *options])
+    weights = dict(TableStore(spark, tmp_path / "out").read("coefficients").collect())
+    house = pd.read_csv(tmp_path / "new.csv").assign(intercept=1).iloc[0]
+    (estimate,) = read_delimited(spark, f"{tmp_path}/out/estimates/current").collect()
+    assert estimate.house_no == 7
+    assert estimate.predicted_zestimate == pytest.approx(
+        sum(house[x] * b for x, b in weights.items())
+    )
+
+
+def assert_distribution_reports(store: TableStore, sales: pd.DataFrame) -> None:
+    def stored(name: str) -> pd.DataFrame:
+        return store.read(f"price_{name}").where("variable = 'zestimate'").toPandas()
+
+    x = sales.set_index("line_id").zestimate.dropna()
+    assert list(stored("histograms").sort_values("bin").n) == list(np.histogram(x, 30)[0])
+    assert stored("box_plots")["median"].item() == x.median()
+    assert stored("modes")["mode"].item() == x.mode().min()
+    assert stored("location_tests").query("mu0 == 0").iloc[0, 3] == pytest.approx(
+        x.mean() / x.sem()
+    )
+    middle = stored("normal_qq").query("percent == 50")
+    assert middle.normal_quantile.item() == pytest.approx(x.mean())
+    highest = stored("extremes").query("side == 'high'").sort_values("place")
+    assert list(highest.value) == list(x.nlargest(5)) == list(x[highest.line_id])
+
+
+def test_the_distribution_report_sums_up_both_prices(spark, awkward_dir, sales, tmp_path):
+    expected = []
+    for name in PRICES:
+        x = sales[name].dropna()
+        q1, median, q3 = np.percentile(x, [25, 50, 75], method="averaged_inverted_cdf")
+        usual = x[x.between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))]
+        box = x.min(), usual.min(), q1, median, q3, usual.max(), x.max()
+        expected.append(
+            (name, len(x), *box, len(x) - len(usual), np.histogram(x, 30)[0].tolist(), x.skew())
+        )
+    assert_same_rows(job.price_distribution_report(spark, awkward_dir, tmp_path), expected)
+    assert_distribution_reports(TableStore(spark, tmp_path), sales)
+
+
+def test_other_homes_are_valued_from_the_known_sales(spark, awkward_dir, houses, sales, tmp_path):
+    fits = {name: LeastSquares(houses, "zestimate", x) for name, x in appraisal.DESIGNS.items()}
+    best = max(fits, key=lambda name: fits[name].adj_r2)
+    lacking = sales[list(appraisal.DESIGNS[best])].isna()
+    expected = [
+        (line_id, best, list(lacking.columns[missing]), None if missing.any() else estimate)
+        for line_id, missing, estimate in zip(
+            sales.line_id, lacking.to_numpy(), fits[best].predict(sales)
+        )
+    ]
+    for _ in range(2):
+        assert_same_rows(job.home_valuations(spark, awkward_dir, tmp_path), expected)
+    assert read_delimited(spark, f"{tmp_path}/estimates/current").count() == len(sales)

@@ -6,15 +6,21 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from statloom.plans.insurance import clusters, regression, tables, trees
-from statloom.plans.insurance.job import medical_cost_study
+from statloom.plans.insurance.job import (
+    medical_cost_study,
+    member_quotes,
+    member_segmentation,
+    quote_charges,
+)
 from statloom.plans.insurance.tables import NUMBERS, PREDICTORS, TARGET
 from statloom.sources.delimited import write_delimited
 from statloom.sources.store import TableStore
 from tests import brute_force
 from tests.brute_force import LeastSquares, distances
-from tests.support import assert_same_rows, read_pandas
+from tests.support import assert_same_rows, data_folder, read_pandas
 
 
 def paying_members(data_dir: str) -> pd.DataFrame:
@@ -74,9 +80,20 @@ def test_regression(spark, awkward_dir):
     assert_same_rows(regression.cost_regression_errors(spark, awkward_dir), errors)
 
 
-def test_every_split_of_the_tree_is_the_best_one(spark, medium_dir):
-    nodes = {row.node: row for row in trees.cost_tree(spark, medium_dir).collect()}
-    members = {1: both_sets(medium_dir)[0]}
+def test_every_split_is_the_best_one_among_thousands_of_values(spark, tmp_path):
+    # Made-up changes: hardly any two values of bmi are equal, and five smokers pay almost nothing.
+    changed = paying_members(data_folder("sf0.1")).drop(columns=TARGET)
+    changed["bmi"] = (
+        changed.bmi + np.random.default_rng(0).uniform(-0.05, 0.05, len(changed))
+    ).round(3)
+    smokers = both_sets(data_folder("sf0.1"))[0].query("smoker == 'yes'").index
+    changed.loc[changed.bmi[smokers].nlargest(5).index, "charges"] = 0.5
+    whole_numbers = dict.fromkeys(("age", "children"), "Int32")
+    changed.astype(whole_numbers).reset_index().to_parquet(tmp_path / "insurance_members.parquet")
+
+    nodes = {row.node: row for row in trees.cost_tree(spark, tmp_path).collect()}
+    assert min(node.n for node in nodes.values()) < 10
+    members = {1: both_sets(tmp_path)[0]}
     required = 0.01 * nodes[1].sse
     for number, node in sorted(nodes.items()):
         rows = members[number]
@@ -143,6 +160,76 @@ def test_cluster_map_shows_principal_components(spark, awkward_dir):
     axes *= np.sign(axes[[0, 1], np.abs(axes).argmax(axis=1)])[:, None]
     found = by_member(clusters.cluster_map(spark, awkward_dir))
     assert np.allclose(found[["pc1", "pc2"]], standard @ axes.T)
+    means = points.groupby(found.cluster).mean()
+    assert list(means.index) == [1, 2] and means.charges.is_monotonic_increasing
+    assert list(distances(points, means).argmin(axis=1) + 1) == list(found.cluster)
+
+
+def test_quotes_come_from_the_stored_models(spark, medium_dir, tmp_path):
+    train, test = both_sets(medium_dir)
+    members = read_pandas(medium_dir, "insurance_members").set_index("member_id").sort_index()
+    quotes = by_member(member_quotes(spark, medium_dir, tmp_path))
+    assert list(quotes.index) == list(members.index)
+    for split, rows in (
+        ("train", train), ("test", test), ("new", members.drop([*train.index, *test.index]))
+    ):
+        assert set(quotes.index[quotes.split == split]) == set(rows.index)
+    incomplete = members[list(PREDICTORS)].isna().any(axis=1)
+    assert all(
+        quotes[name].isna().equals(incomplete) for name in ("quote", "rule", "typical_charges")
+    )
+
+    linear = squared_error(test, LeastSquares(train, TARGET, PREDICTORS).predict(test))
+    assert squared_error(test, np.log(quotes.quote[test.index])) < linear
+    assert squared_error(test, np.log(quotes.typical_charges[test.index])) < 1.25 * linear
+    for rule, own in quotes.groupby("rule"):
+        meeting = duckdb.from_df(members[~incomplete].reset_index()).filter(rule).df()
+        assert sorted(meeting.member_id) == list(own.index)
+        assert np.allclose(np.log(own.typical_charges), train[TARGET].reindex(own.index).mean())
+
+    members.drop(columns="charges").head(20).to_csv(tmp_path / "applicants.csv")
+    applicants = tables.load_member_files(spark, str(tmp_path / "applicants.csv"))
+    again = by_member(quote_charges(applicants, TableStore(spark, tmp_path)))
+    assert np.allclose(again.quote, quotes.quote.head(20), equal_nan=True)
+
+
+def test_jobs_cope_with_members_of_whom_none_is_billed(spark, awkward_dir, tmp_path):
+    members = tables.load_members(spark, awkward_dir).drop(TARGET).withColumn("charges", F.lit(0.0))
+    members.write.parquet(str(tmp_path / "insurance_members.parquet"))
+    quotes = member_quotes(spark, tmp_path).drop("member_id").distinct()
+    assert_same_rows(quotes, [("new", None, None, None)])
+    assert member_segmentation(spark, tmp_path).isEmpty()
+
+
+def test_segments_describe_the_clustering_with_the_best_silhouette(spark, awkward_dir, tmp_path):
+    points, store = points_of(awkward_dir), TableStore(spark, tmp_path)
+    segments = member_segmentation(spark, awkward_dir, tmp_path).toPandas().sort_values("cluster")
+    assert len(segments) == store.read("silhouette_curve").where("best").first().k
+    nearest = distances(points, segments[list(NUMBERS)]).argmin(axis=1)
+    assert list(segments.n) == list(
+        np.bincount(nearest)
+    ) and segments.charges.is_monotonic_increasing
+    exact = brute_force.mean_silhouette(distances(points, points), nearest)
+    assert np.allclose(segments.silhouette, exact, atol=0.01)
+    assert list(by_member(store.read("cluster_members")).cluster) == list(nearest + 1)
+    assert np.allclose(
+        by_member(store.read("cluster_map")).groupby("cluster").mean(), segments[["pc1", "pc2"]]
+    )
+
+
+@pytest.mark.parametrize(
+    ("query", "name"),
+    [
+        (trees.tree_size_errors, "tree_size_errors"),
+        (trees.cost_importances, "importances"),
+        (clusters.elbow_curve, "elbow_curve"),
+        (clusters.silhouette_curve, "silhouette_curve"),
+        (clusters.gap_curve, "gap_curve"),
+        (clusters.cluster_map, "cluster_map"),
+    ],
+)
+def test_a_query_gives_the_report_that_the_study_stores(spark, medium_dir, report, query, name):
+    assert_same_rows(query(spark, medium_dir), report(name).itertuples(index=False))
 
 
 def test_study_compares_the_models(report, medium_dir):

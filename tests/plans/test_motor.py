@@ -12,6 +12,7 @@ from statloom.plans import plain_sql
 from statloom.plans.motor import description, regression, similarity
 from statloom.plans.motor.job import motor_study
 from statloom.plans.motor.tables import MEASURES, YOKE, load_readings
+from statloom.sources.store import TableStore
 from tests.brute_force import LeastSquares, distances
 from tests.support import assert_same_rows, read_pandas, run_sql
 
@@ -88,3 +89,7 @@ def test_the_study_recommends_the_best_of_each_family(spark, awkward_dir, fits,
         for size, score in own.items()
     ]
     assert_same_rows(motor_study(spark, awkward_dir, tmp_path), expected)
+    for name in ("speed_scatter", "speed_trend", "temperature_histogram", "temperature_box_plots"):
+        assert TableStore(spark, tmp_path).read(name).toPandas().n.sum() == len(
+            complete_readings(awkward_dir)
+        )
