@@ -93,7 +93,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Meas
         )
         .agg(F.min("owner").alias("item_id"))
     )
-    hits = index.joined_to(_seeds_of(docs, text_digest(), seeds), ["seed"])
+    hits = index.picked_from(_seeds_of(docs, text_digest(), seeds), "seed")
 
     places = f"sequence(0, {seeds.lead + seeds.window - 1})"
     agreeing = f"filter({places}, i -> get(context, i) = get(item_context, i))"
@@ -117,7 +117,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Meas
 def _seeds_of(texts: DataFrame, owner: Column, seeds: SpacedSeeds) -> DataFrame:
     """A row for each word position and mask, with the seed and the words around it.
 
-    Generated code cuts out the context only for rows that find a partner in a broadcast join.
+    Generated code cuts out the context only for the rows that pass a broadcast join or filter.
     """
     words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"[\p{L}\p{N}]+"), 0)
     margin = F.array_repeat(F.lit(None).cast("long"), seeds.lead)

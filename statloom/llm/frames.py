@@ -18,6 +18,7 @@ from statloom.runtime import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 DIGEST_BYTES = 12
 BROADCAST_BYTES = 24 * 1024 * 1024
+FILTER_WORDS = 2**21
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -94,6 +95,24 @@ class Measured(NamedTuple):
             return join_groups(rows, F.broadcast(self.df), by, how)
         return salted_join(rows, self.df.hint("merge"), by, how)
 
+    def picked_from(self, rows: DataFrame, key: str) -> DataFrame:
+        """An inner :meth:`joined_to` for wide ``rows`` of which few have a partner.
+
+        If they must be shuffled, a Bloom filter of at most ``FILTER_WORDS`` 64-bit words first
+        discards most of the others.
+        """
+        if self.size > BROADCAST_BYTES:
+            hashed = f"xxhash64({quoted(key)})"
+            word = F.expr(
+                f"pmod(shiftright({hashed}, 18), {min(self.rows // 4 + 1, FILTER_WORDS)})"
+            )
+            places = (f"int(shiftright({hashed}, {shift}) & 63)" for shift in (0, 6, 12))
+            bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+            bloom = self.df.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+            passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+            rows = rows.join(F.broadcast(bloom), passes, "left_semi")
+        return self.joined_to(rows, [key])
+
     def look_up(self, docs: DataFrame, key: Column) -> tuple[DataFrame, Column]:
         """Find each document's row by this table's first column, which must be unique.
 

@@ -138,14 +138,36 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return with_results(docs, working.where(group.isNull())).union(with_results(docs, firsts))
 
 
-def _groups(docs: DataFrame, similarity: Similarity) -> Measured:
-    """The label, first id and rows of its component, for each ``digest`` that is not alone."""
-    texts = materialize(
+def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Every link between different texts: a ``doc_id``, an ``other_id`` and their ``jaccard``.
+
+    The smallest id of a text, null if it has none, stands for all its copies. A large group of near
+    copies has very many links, so prefer :func:`group_near_duplicates` where groups are enough.
+    """
+    texts = _distinct_texts(docs)
+    sets = _sets_with_a_chance(docs, texts, similarity)
+    entries = _contested(materialize(_prefix_entries(sets, similarity)), similarity)
+    pairs = links = materialize(_links(_meet_all(entries, similarity), sets, similarity))
+    for side in "ab":
+        ids = texts.selectExpr(f"node AS {side}", f"first_id AS id_{side}")
+        pairs = salted_join(pairs, ids, [side], keys_like=links)
+    ids = F.array_sort(F.array("id_a", "id_b"))
+    return pairs.select(ids[0].alias("doc_id"), ids[1].alias("other_id"), "jaccard")
+
+
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """A numbered ``node`` for each different text with a word."""
+    return materialize(
         docs.where(text_or_empty().rlike(WORD))
         .groupBy(text_digest().alias("digest"), F.octet_length(text_or_empty()).alias("n_bytes"))
         .agg(smallest_id().alias("first_id"), F.count("*").alias("n_rows"))
         .withColumn("node", F.monotonically_increasing_id())
     )
+
+
+def _groups(docs: DataFrame, similarity: Similarity) -> Measured:
+    """The label, first id and rows of its component, for each ``digest`` that is not alone."""
+    texts = _distinct_texts(docs)
     sets = _sets_with_a_chance(docs, texts, similarity)
     roots = _link(sets, similarity)
     members = materialize(
@@ -197,7 +219,7 @@ def _sets_with_a_chance(docs: DataFrame, texts: DataFrame, similarity: Similarit
     )
     rows = docs.select(text_digest().alias("digest"), text_or_empty().alias("text"))
     shingles = per_text(lambda batch: [similarity.shingles(batch)], "shingles array<long>")
-    distinct = nodes.joined_to(rows, ["digest"]).select("node", "text").distinct()
+    distinct = nodes.picked_from(rows, "digest").select("node", "text").distinct()
     return materialize(distinct.select("node", shingles["shingles"].alias("shingles")))
 
 
@@ -212,9 +234,8 @@ def _count_shared(probes: np.ndarray) -> pa.Table:
     order = np.lexsort((~probes["crowded"], text, probes["key"]))
     once = order[run_starts(probes["key"][order], text[order])]
     shared = (run_lengths(run_starts(probes["key"][once])) > 1) | probes["crowded"][once]
-    counts, needed = np.bincount(
-        text[once[shared]], minlength=len(digests)
-    ), probes["needed"][witness]
+    counts = np.bincount(text[once[shared]], minlength=len(digests))
+    needed = probes["needed"][witness]
     told = (counts > 0) | (needed <= 0)
     return pa.table(
         {"digest": digest_column(digests[told]), "needed": needed[told], "shared": counts[told]}
@@ -239,7 +260,8 @@ def _link(sets: DataFrame, similarity: Similarity) -> Measured:
 
 
 def _merge(roots: Measured | None, links: DataFrame) -> Measured:
-    return connected_components(links if roots is None else links.union(roots.df))
+    edges = links.select("a", "b")
+    return connected_components(edges if roots is None else edges.union(roots.df))
 
 
 def _prefix_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -303,12 +325,9 @@ def _meet_hubs(entries: DataFrame, seed: int) -> DataFrame:
     """
     groups = F.expr(f"shiftleft(1L, int(ceil(log2(greatest(holders / {TEXTS_PER_HUB}, 1)))))")
     group = Window.partitionBy("shingle", random_bucket(groups, seed, "node"))
+    hub, met = F.min(F.struct("rank", *_ENTRY)).over(group), F.count("*").over(group)
     return materialize(
-        entries.select(
-            "*", F.min(
-                F.struct("rank", *_ENTRY)
-            ).over(group).alias("other"), F.count("*").over(group).alias("met")
-        )
+        entries.withColumns({"other": hub, "met": met})
         .where((F.col("met") > 1) | (groups > 1))
         .select("shingle", *_ENTRY, "other")
     )
@@ -375,4 +394,8 @@ def _links(meetings: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
     needed, pairs = involved.joined_to(sets, ["node"]), candidates
     for side in "ab":
         pairs = salted_join(pairs, needed.toDF(side, f"of_{side}"), [side], keys_like=candidates)
-    return pairs.where("size(array_intersect(of_a, of_b)) >= overlap").select("a", "b")
+    return (
+        pairs.withColumn("shared", F.size(F.array_intersect("of_a", "of_b")))
+        .where("shared >= overlap")
+        .selectExpr("a", "b", "shared / (size(of_a) + size(of_b) - shared) AS jaccard")
+    )

@@ -64,10 +64,9 @@ def training_sample(
             room -= size
         else:
             passed_over.append(draw)
-    fitting = rows.where(
-        f"draw NOT IN ({', '.join(map(str, passed_over))})"
-    ) if passed_over else rows
-    table = fitting.toArrow().sort_by("draw")
+    if passed_over:
+        rows = rows.where(f"draw NOT IN ({', '.join(map(str, passed_over))})")
+    table = rows.toArrow().sort_by("draw")
     return Sample(table["text"].to_pylist(), table["label"].to_numpy().astype(np.float32))
 
 

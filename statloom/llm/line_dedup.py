@@ -57,9 +57,8 @@ def drop_repeated_lines(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFr
     changed = results["n_removed_lines"] > 0
     updates = {"text": results["kept_text"]}
     if kind := dict(docs.dtypes).get("n_chars"):
-        updates["n_chars"] = F.when(
-            changed, F.length(updates["text"]).cast(kind)
-        ).otherwise(F.col("n_chars"))
+        length = F.length(updates["text"]).cast(kind)
+        updates["n_chars"] = F.when(changed, length).otherwise(F.col("n_chars"))
     remaining = working.where(~changed | (results["n_removed_lines"] < results["n_lines"]))
     return with_results(docs, remaining.withColumns(updates))
 
@@ -74,13 +73,11 @@ def _deduplicated(docs: DataFrame, overlap: Overlap) -> tuple[DataFrame, dict[st
             F.transform(cut.kept, lambda at: lines[at]), "\n"
         )
     )[0]
+    shortened = F.when(n_removed == cut.n_lines, "").otherwise(remainder)
+    n_filled = F.size(F.array_remove(_trimmed_lines(), ""))
     return working, {
-        "kept_text": F.when(
-            n_removed == 0, F.col("text")
-        ).when(n_removed == cut.n_lines, "").otherwise(remainder),
-        "n_lines": F.coalesce(
-            cut.n_lines, F.size(F.array_remove(_trimmed_lines(), ""))
-        ).cast("long"),
+        "kept_text": F.when(n_removed == 0, F.col("text")).otherwise(shortened),
+        "n_lines": F.coalesce(cut.n_lines, n_filled).cast("long"),
         "n_removed_lines": n_removed.cast("long"),
         "earlier_ids": F.coalesce(
             F.when(is_copy, F.array(cut.first_id)), cut.earlier_ids, F.array()

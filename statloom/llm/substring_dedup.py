@@ -80,12 +80,9 @@ def remove_repeats(
 
 def _removed_spans(docs: DataFrame, parsing: Parsing, fragments_per_task: int) -> Measured:
     """The ``starts`` and ``stops`` of the maximal repeated runs, for each ``digest`` with any."""
-    long_enough = docs.select("text").where(F.length(text_bytes()) >= parsing.length)
-    texts = materialize(
-        long_enough.groupBy(
-            text_digest().alias("digest"), F.length(text_bytes()).alias("n_bytes")
-        ).count()
-    )
+    n_bytes = F.length(text_bytes()).alias("n_bytes")
+    long_enough = docs.select("text").where(n_bytes >= parsing.length)
+    texts = materialize(long_enough.groupBy(text_digest().alias("digest"), n_bytes).count())
     expected = 2 * (texts.agg(F.sum("n_bytes")).first()[0] or 0) / parsing.gap
     scatter, gather = partial(_describe_fragments, parsing), partial(_judge_fragments, parsing)
     verdicts = materialize(
@@ -157,7 +154,7 @@ def _cut_fragments(docs: DataFrame, wanted: DataFrame, parsing: Parsing) -> Meas
     )
     rows = docs.select(text_digest().alias("digest"), text_bytes().alias("text"))
     return Measured.of(
-        requests.joined_to(rows, ["digest"])
+        requests.picked_from(rows, "digest")
         .selectExpr("digest", "text", "explode(requests) AS request")
         .selectExpr("digest", "text", "request div 256 AS start", "request % 256 AS owned")
         .selectExpr(

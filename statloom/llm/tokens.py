@@ -1,6 +1,6 @@
 """Exact token counts for a byte-level BPE vocabulary, by rank-synchronous array merging.
 
-The distinct pre-tokens of a batch of texts lie end to end in one array of symbols. In each round
+The distinct pre-tokens of a batch of texts lie end to end in one array of symbols. In each step
 every one of them merges its own lowest-ranked pair, all at once, and those with nothing left to
 merge drop out. The symbols that survive are the tokens.
 """

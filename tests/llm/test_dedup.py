@@ -13,12 +13,13 @@ from hypothesis import strategies as st
 
 from statloom.llm import frames, jaccard
 from statloom.llm.components import connected_components
-from statloom.llm.jaccard import Similarity, cheapest_matches, group_near_duplicates
+from statloom.llm.jaccard import Similarity, cheapest_matches, group_near_duplicates, similar_pairs
 from statloom.llm.line_dedup import deduplicate_lines, drop_repeated_lines
 from statloom.llm.patience import align, common_blocks
 from statloom.llm.prefix_free import Parsing
 from statloom.llm.substring_dedup import remove_repeats
 from tests.llm.corpus import Writer, by_id, documents
+from tests.support import assert_same_rows
 
 
 def smallest_reachable(count, links):
@@ -29,17 +30,34 @@ def smallest_reachable(count, links):
     return root
 
 
-def plain_components(texts, similarity):
-    sets = []
+def plain_sets(texts, similarity):
     for words in ((text or "").encode().lower().split() for text in texts):
         starts = range(max(len(words) - similarity.width + 1, bool(words)))
-        sets.append({tuple(words[i : i + similarity.width]) for i in starts})
-    links = [
-        (i, j)
-        for (i, a), (j, b) in combinations(enumerate(sets), 2)
+        yield {tuple(words[i : i + similarity.width]) for i in starts}
+
+
+def plain_links(texts, similarity):
+    return [
+        (i, j, len(a & b) / len(a | b))
+        for (i, a), (j, b) in combinations(enumerate(plain_sets(texts, similarity)), 2)
         if a and 100 * len(a & b) >= similarity.percent * len(a | b)
     ]
-    return list(zip(map(len, sets), smallest_reachable(len(texts), links)))
+
+
+def plain_components(texts, similarity):
+    roots = smallest_reachable(len(texts), (link[:2] for link in plain_links(texts, similarity)))
+    return list(zip(map(len, plain_sets(texts, similarity)), roots))
+
+
+def test_the_join_finds_every_pair(table):
+    writer = Writer()
+    templates = [writer.text(words) for words in (30, 120, 400)]
+    texts = [
+        f"{writer.edited(templates[n % 3], n % 8)} {writer.text(1 + n % 11)}" for n in range(150)
+    ]
+    expected = plain_links(texts, Similarity())
+    assert len(expected) > 500
+    assert_same_rows(similar_pairs(documents(table, [*texts, *texts[:9], None, ""])), expected)
 
 
 def test_components_equal_brute_force_around_the_threshold(table):
@@ -59,9 +77,8 @@ def test_components_equal_brute_force_around_the_threshold(table):
     ]
     writer.random.shuffle(texts)
     rows = by_id(group_near_duplicates(documents(table, texts)))
-    assert [
-        (row.n_shingles, row.component_id) for row in rows
-    ] == plain_components(texts, Similarity())
+    found = [(row.n_shingles, row.component_id) for row in rows]
+    assert found == plain_components(texts, Similarity())
     sizes = Counter(row.component_id for row in rows)
     assert all(row.component_size == sizes[row.component_id] for row in rows)
 
@@ -73,9 +90,8 @@ def test_components_are_exact_without_broadcasts_and_with_further_hubs(table, mo
     writer, similarity = Writer(vocabulary=16), Similarity(percent=70, width=1)
     texts = [writer.text(writer.random.randint(1, 14)) for _ in range(150)]
     rows = by_id(group_near_duplicates(documents(table, texts), similarity))
-    assert [
-        (row.n_shingles, row.component_id) for row in rows
-    ] == plain_components(texts, similarity)
+    found = [(row.n_shingles, row.component_id) for row in rows]
+    assert found == plain_components(texts, similarity)
 
 
 def test_a_prefix_grows_only_while_its_shingles_are_rare():
@@ -136,9 +152,8 @@ def test_aligned_blocks_leave_the_later_document(table, monkeypatch, broadcast_b
         assert kept == [(text, len(text)) for text in expected if text]
 
 
-BYTE_STRINGS = st.lists(
-    st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"abcabd"]), min_size=24
-).map(b"".join)
+PIECES = st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"abcabd"])
+BYTE_STRINGS = st.lists(PIECES, min_size=24).map(b"".join)
 
 
 @settings(deadline=None)
@@ -187,4 +202,4 @@ def test_removed_bytes_equal_brute_force(table, monkeypatch, length, per_task, b
     rows = by_id(remove_repeats(documents(table, texts), length, per_task))
     found = [(list(map(tuple, row.removed_spans)), bytes(row.kept_bytes)) for row in rows]
     assert found == list(plain_removal(texts, length))
-    assert not any("�" in row.kept_text for row in rows)
+    assert not any("\ufffd" in row.kept_text for row in rows)

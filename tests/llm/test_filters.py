@@ -68,9 +68,8 @@ def test_the_prior_recovers_the_distribution_of_the_hosts(table):
 
 def test_domains_come_from_urls(table):
     urls = table("url string", [("https://WWW.Example.org:80/a?b",), ("not a url",), (None,)])
-    assert [
-        row[0] for row in urls.select(domain_of("url")).collect()
-    ] == ["example.org", None, None]
+    domains = [domain for (domain,) in urls.select(domain_of("url")).collect()]
+    assert domains == ["example.org", None, None]
 
 
 def overlaps(text, item):
@@ -79,9 +78,8 @@ def overlaps(text, item):
         same = [
             0 <= shift + i < len(words) and words[shift + i] == word for i, word in enumerate(other)
         ]
-        if len(other) >= 7 and max(
-            sum(same[i : i + 13]) for i in range(len(same))
-        ) >= min(11, len(other)):
+        most = max(sum(same[i : i + 13]) for i in range(len(same)))
+        if len(other) >= 7 and most >= min(11, len(other)):
             return True
     return False
 
@@ -114,6 +112,14 @@ def test_contamination_equals_brute_force(table, monkeypatch, broadcast_bytes):
     assert "Python" not in physical_plan(flagged)
 
 
+def test_rows_without_a_partner_are_discarded_before_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(frames, "salted_join", lambda rows, *_: rows)
+    wanted = frames.Measured.of(spark.range(0, 100_000, 100))
+    shuffled = {row.id for row in wanted.picked_from(spark.range(100_000), "id").collect()}
+    assert shuffled >= set(range(0, 100_000, 100)) and len(shuffled) < 3_000
+
+
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
         SpacedSeeds(masks=("111111",))
@@ -130,9 +136,8 @@ def test_sources_meet_their_capped_targets_and_budgets_nest(table):
 
     sizes, taken = Counter(), Counter()
     for row, text in zip(full, texts):
-        assert row.size == len(
-            words_of(text)
-        ) and row.taken == row.copies * row.size <= 3 * row.size
+        assert row.size == len(words_of(text))
+        assert row.taken == row.copies * row.size <= 3 * row.size
         sizes[row.source] += row.size
         taken[row.source] += row.taken
     weights = {"Z": 1, "a": 2, "b": 3, "wordless": 1, "é": 2, None: 3}

@@ -102,9 +102,8 @@ def run_all(spark, tmp_path_factory):
     """Gives the rows of every operator and stage for one table, computed side by side."""
     folder = str(tmp_path_factory.mktemp("odd"))
     items = [(None, LEAKED), (None, LEAKED), (1, None), (2, "")]
-    literal_table(
-        spark, items, "item_id long, text string"
-    ).write.parquet(f"{folder}/benchmark.parquet")
+    benchmark = literal_table(spark, items, "item_id long, text string")
+    benchmark.write.parquet(f"{folder}/benchmark.parquet")
     steps = {name: call for name, (call, _, _) in OPERATORS.items()}
     for name, stage in corpus_pipeline.STAGES:
         steps[name] = lambda docs, folder, stage=stage: stage(spark, docs, folder)

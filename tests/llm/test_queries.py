@@ -58,9 +58,8 @@ def test_repeated_bytes(spark, small_dir, texts):
         )
         for text, (spans, kept) in zip(texts, plain_removal(texts, 200))
     ]
-    assert [
-        tuple(row[1:]) for row in by_id(queries.repeated_byte_removals(spark, small_dir))
-    ] == expected
+    rows = by_id(queries.repeated_byte_removals(spark, small_dir))
+    assert [tuple(row[1:]) for row in rows] == expected
 
 
 def test_whole_benchmark_items_are_found(spark, medium_dir):

@@ -45,9 +45,8 @@ def test_the_unmistakable_forms_always_stay():
     core = {rule.name for rule in CORE_RULES}
     for _ in range(4_000):
         text = "".join(rng.choices(pieces, k=rng.randint(0, 10)))
-        assert [
-            span[:3] for span in find_spans(text) if span.rule in core
-        ] == plain_core_spans(text)
+        found = [span[:3] for span in find_spans(text) if span.rule in core]
+        assert found == plain_core_spans(text)
 
 
 def test_checksums_and_context_decide(table):
@@ -91,9 +90,8 @@ def test_token_counts_equal_the_library(table):
     expected = [
         (len(text.encode()), len(library.encode(text, add_special_tokens=False))) for text in texts
     ]
-    assert [
-        (row.n_bytes, row.n_tokens) for row in by_id(count_tokens(documents(table, texts)))
-    ] == expected
+    rows = by_id(count_tokens(documents(table, texts)))
+    assert [(row.n_bytes, row.n_tokens) for row in rows] == expected
 
 
 def test_another_kind_of_vocabulary_is_refused():
