@@ -163,9 +163,8 @@ def _reseed(points: PointTables, table: int, centres: np.ndarray, sizes: np.ndar
     """The centres with that of one empty cluster moved to the point farthest from all."""
     clustering = Clustering(points.columns, centres, sizes, centres, sizes)
     distances = clustering.assign(points.rows.where(F.col("table") == table))
-    farthest = distances.orderBy(
-        F.desc("distance"), *points.columns
-    ).select(*points.columns).first()
+    outwards = distances.orderBy(F.desc("distance"), *points.columns)
+    farthest = outwards.select(*points.columns).first()
     return np.vstack([np.delete(centres, sizes.argmin(), axis=0), farthest])
 
 

@@ -143,9 +143,8 @@ class _Hosts:
         own = self._grid.rooms_within(self.place(queries, k * self._grid.rooms), "0")
         fullest = summarize(self._rooms, ["cell"], fullest="max_by(room, (points, room))")
         known = attach_figures(attach_figures(own, self._rooms, _ROOM, "left"), fullest, ["cell"])
-        return known.withColumn(
-            "room", F.expr(f"if(points >= {k}, room, fullest)")
-        ).select(own.columns)
+        room = F.expr(f"if(points >= {k}, room, fullest)")
+        return known.withColumn("room", room).select(own.columns)
 
     def place(self, df: DataFrame, min_points: int = 0) -> DataFrame:
         """Add the ``cell`` of each row, or a nearby one if that has fewer than ``min_points``."""
@@ -199,12 +198,10 @@ class _Grid:
         self._slabs = {
             axis: 2 ** len(range(i, halvings, len(axes))) for i, axis in enumerate(axes[:halvings])
         }
-        cuts = (
-            F.array_distinct(
-                F.percentile_approx(axis, [j / slabs for j in range(1, slabs)], 1_000)
-            ).alias(f"_cuts{i}")
-            for i, (axis, slabs) in enumerate(self._slabs.items())
-        )
+        cuts = []
+        for i, (axis, slabs) in enumerate(self._slabs.items()):
+            quantiles = F.percentile_approx(axis, [j / slabs for j in range(1, slabs)], 1_000)
+            cuts.append(F.array_distinct(quantiles).alias(f"_cuts{i}"))
         self._with_cuts = lookup_in(placed.groupBy("cell").agg(*cuts), ["cell"])
 
     def rooms_within(self, df: DataFrame, radius: str) -> DataFrame:

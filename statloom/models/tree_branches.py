@@ -144,9 +144,8 @@ def descend(rows: DataFrame, nodes: DataFrame, levels: int) -> DataFrame:
         nodes.selectExpr(*(f"{name} AS _{name}" for name in names)), ["_node"], "left"
     )
     for _ in range(levels):
-        rows = look_up(rows).withColumn(
-            "_node", F.expr(f"coalesce({_CHILD}, _node)")
-        ).select(columns)
+        moved = look_up(rows).withColumn("_node", F.expr(f"coalesce({_CHILD}, _node)"))
+        rows = moved.select(columns)
     return look_up(rows).select(*columns, "_counts")
 
 

@@ -184,10 +184,8 @@ def scatter_with_trend(df: DataFrame, x: str, y: str, cells: int = 50) -> DataFr
         "avg(y) AS mean_y",
     )
     places = (
-        _grid_cell(
-            F.col(axis), F.col(f"min_{axis}"), F.col(f"max_{axis}"), cells
-        ).alias(f"{axis}_cell")
-        for axis in "xy"
+        _grid_cell(F.col(a), F.col(f"min_{a}"), F.col(f"max_{a}"), cells).alias(f"{a}_cell")
+        for a in "xy"
     )
     counts = attach_figures(points, figures, []).groupBy(*places, *figures.columns).count()
     return counts.selectExpr(

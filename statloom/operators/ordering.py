@@ -22,8 +22,10 @@ from statloom.runtime import task_count
 MAX_PIECES = 32_768
 MAX_SAMPLE_SHARE = 1 / 32
 
-# Spark generates no code for much wider rows, and would then copy the boundaries into every row.
-MAX_COLUMNS = 80
+# Spark generates no code for rows wider than this setting, and would then copy the boundaries into
+# every row. Ranking needs some of that width for columns of its own.
+WIDTH_SETTING = "spark.sql.codegen.maxFields"
+_OWN_COLUMNS = 20
 
 
 def cut_into_pieces(
@@ -41,8 +43,9 @@ def cut_into_pieces(
     boundaries give the same results. Being constants in the plan, they also stay the same when a
     lost task is recomputed.
     """
-    if len(df.columns) > MAX_COLUMNS:
-        raise ValueError(f"select at most {MAX_COLUMNS} columns to rank, and join the others back")
+    widest = int(df.sparkSession.conf.get(WIDTH_SETTING)) - _OWN_COLUMNS
+    if len(df.columns) > widest:
+        raise ValueError(f"select at most {widest} columns to rank, or raise {WIDTH_SETTING}")
     key = F.struct(*order) if len(order) > 1 else F.coalesce(*order)
     keys = (df if keys_like is None else keys_like).select(*by, key.alias("_key"))
     pieces = min(task_count(df.sparkSession) * pieces_per_task, MAX_PIECES)
@@ -87,9 +90,8 @@ def running_totals(
     if drop_copies:
         large, key = large.distinct(), F.struct(*order)
         placed = placed.where("_piece IS NULL").union(large)
-        placed = placed.withColumn(
-            "_copy", key.eqNullSafe(F.lag(key).over(within))
-        ).where("NOT _copy")
+        is_copy = key.eqNullSafe(F.lag(key).over(within))
+        placed = placed.withColumn("_copy", is_copy).where("NOT _copy")
     sums = {f"_sum{i}": f"sum({amount})" for i, amount in enumerate(amounts.values())}
 
     across = "PARTITION BY _cut ORDER BY _piece"

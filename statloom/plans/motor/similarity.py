@@ -19,7 +19,7 @@ from statloom.operators.reshape import stack_results
 from statloom.operators.scaling import min_max_scale
 from statloom.operators.splits import split_by_position, split_ordered, train_and_test
 from statloom.plans.motor.tables import KEY, YOKE, load_complete_readings, load_readings
-from statloom.runtime import in_parallel
+from statloom.runtime import in_parallel, side_by_side
 
 TRAINING_SHARE = 0.85
 
@@ -49,8 +49,13 @@ class YokeClassifier:
     @classmethod
     def prepare(cls, readings: DataFrame, voters: int | None = None) -> YokeClassifier:
         """Scale and split the readings. By default the square root of their number vote."""
-        states = FeatureEncoding.fit(readings, [YOKE], [YOKE], order="alphabet").levels[YOKE]
-        return cls(*scaled_sets(readings), states, voters or max(math.isqrt(readings.count()), 1))
+        sets, encoding, count = side_by_side(
+            readings.sparkSession,
+            lambda: scaled_sets(readings),
+            lambda: FeatureEncoding.fit(readings, [YOKE], [YOKE], order="alphabet"),
+            readings.count,
+        )
+        return cls(*sets, encoding.levels[YOKE], voters or max(math.isqrt(count), 1))
 
     def predict(self, predictors: Sequence[str]) -> DataFrame:
         """The test readings with the outcome of their vote."""

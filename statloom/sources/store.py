@@ -134,6 +134,8 @@ class MergedTable:
     def __init__(
         self, store: TableStore, name: str, schema: str, combine: Callable[[DataFrame], DataFrame]
     ):
+        if any("-merge-" in entry for entry in list_folder(store.spark, f"{store.root}/{name}")):
+            raise ValueError(f"{name} has the sharded layout of version 0.1; use a new folder")
         self.store = store
         self.name = name
         self._schema = schema

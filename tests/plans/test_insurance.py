@@ -83,9 +83,8 @@ def test_regression(spark, awkward_dir):
 def test_every_split_is_the_best_one_among_thousands_of_values(spark, tmp_path):
     # Made-up changes: hardly any two values of bmi are equal, and five smokers pay almost nothing.
     changed = paying_members(data_folder("sf0.1")).drop(columns=TARGET)
-    changed["bmi"] = (
-        changed.bmi + np.random.default_rng(0).uniform(-0.05, 0.05, len(changed))
-    ).round(3)
+    noise = np.random.default_rng(0).uniform(-0.05, 0.05, len(changed))
+    changed["bmi"] = (changed.bmi + noise).round(3)
     smokers = both_sets(data_folder("sf0.1"))[0].query("smoker == 'yes'").index
     changed.loc[changed.bmi[smokers].nlargest(5).index, "charges"] = 0.5
     whole_numbers = dict.fromkeys(("age", "children"), "Int32")
@@ -206,9 +205,8 @@ def test_segments_describe_the_clustering_with_the_best_silhouette(spark, awkwar
     segments = member_segmentation(spark, awkward_dir, tmp_path).toPandas().sort_values("cluster")
     assert len(segments) == store.read("silhouette_curve").where("best").first().k
     nearest = distances(points, segments[list(NUMBERS)]).argmin(axis=1)
-    assert list(segments.n) == list(
-        np.bincount(nearest)
-    ) and segments.charges.is_monotonic_increasing
+    assert list(segments.n) == list(np.bincount(nearest))
+    assert segments.charges.is_monotonic_increasing
     exact = brute_force.mean_silhouette(distances(points, points), nearest)
     assert np.allclose(segments.silhouette, exact, atol=0.01)
     assert list(by_member(store.read("cluster_members")).cluster) == list(nearest + 1)

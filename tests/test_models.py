@@ -246,12 +246,8 @@ def test_the_silhouette_refines_its_patches_until_its_bound_holds(table, monkeyp
     fits = fit_kmeans(points, [4], starts=1)
     nearest = brute_force.distances(x, fits[4].centres).argmin(axis=1)
     exact = brute_force.mean_silhouette(brute_force.distances(x, x), nearest)
-    assert cluster_count.mean_silhouettes(points, fits, max_error=1)[4] != pytest.approx(
-        exact, abs=0.002
-    )
-    assert cluster_count.mean_silhouettes(
-        points, fits, max_error=0.002
-    )[4] == pytest.approx(exact, abs=0.002)
+    rough, fine = (cluster_count.mean_silhouettes(points, fits, max_error=e)[4] for e in (1, 0.002))
+    assert abs(fine - exact) <= 0.002 < abs(rough - exact)
 
 
 def test_a_cluster_that_empties_begins_again(table, monkeypatch):

@@ -118,7 +118,6 @@ def test_compounding_short_series_takes_one_scan_and_one_shuffle(spark):
     returns = spark.range(200_000).selectExpr(
         "id div 20 AS s", "id % 20 AS step", "0.1D AS log_return"
     )
-    tree = physical_plan(
-        compound_prices(returns, ["s"], F.lit(1.0))
-    ).split("== Physical Plan ==")[1]
+    plan = physical_plan(compound_prices(returns, ["s"], F.lit(1.0)))
+    tree = plan.split("== Physical Plan ==")[1]
     assert (tree.count("Exchange"), tree.count("Range")) == (1, 1)
