@@ -13,6 +13,5 @@ from importlib import resources
 
 def plain_sql(query: Callable) -> str | None:
     """The DuckDB statement that gives the same rows as ``query``, if it has one."""
-    package = query.__module__.rpartition(".")[0]
-    statement = resources.files(package) / f"{query.__name__}.sql"
+    statement = resources.files(query.__module__) / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
