@@ -47,7 +47,7 @@ from statloom.operators.joins import salted_join
 from statloom.runtime import materialize
 
 # Shingles of fewer texts count as equally rare. Like the costs below, this only tunes the work.
-COMMON_FROM = 4
+COMMON_FROM = 8
 MAX_MATCHES = 16
 # The cost of verifying one shingle of a candidate, where one prefix match costs 1.
 VERIFY_COST = 0.01
