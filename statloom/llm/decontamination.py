@@ -76,7 +76,7 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
     """The rows that :func:`flag_contamination` finds clean, with their columns unchanged."""
-    working, found = _overlaps(docs, benchmark, seeds).look_up(docs, text_digest())
+    working, found = _overlaps(docs, benchmark, seeds).look_up(docs, text_digest(), sparse=True)
     return with_results(docs, working.where(found.isNull()))
 
 

@@ -19,6 +19,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 DIGEST_BYTES = 12
 BROADCAST_BYTES = 24 * 1024 * 1024
 FILTER_WORDS = 2**21
+# With more keys than this for each of its words, a Bloom filter would pass most other rows too.
+KEYS_PER_FILTER_WORD = 32
 _ROW_OVERHEAD_BYTES = 48
 
 
@@ -61,12 +63,20 @@ def with_results(docs: DataFrame, working: DataFrame, **results: Column) -> Data
     return working.select(*own, *(column.alias(name) for name, column in results.items()))
 
 
+def with_helper(df: DataFrame, hint: str, value: Column) -> tuple[DataFrame, Column]:
+    """``df`` with ``value`` under an unused name, and that column.
+
+    What is derived from the text should be added before a join, which then need not carry the text.
+    """
+    name = unused_name(df, hint)
+    return df.withColumn(name, value), F.col(name)
+
+
 def with_fields(docs: DataFrame, record: Column) -> DataFrame:
     """``docs`` with each field of a struct as a result column."""
-    name = unused_name(docs, "record")
-    working = docs.withColumn(name, record)
-    fields = working.schema[name].dataType.names
-    return with_results(docs, working, **{field: F.col(name)[field] for field in fields})
+    working, record = with_helper(docs, "record", record)
+    fields = working.schema[-1].dataType.names
+    return with_results(docs, working, **{field: record[field] for field in fields})
 
 
 class Measured(NamedTuple):
@@ -98,32 +108,48 @@ class Measured(NamedTuple):
     def picked_from(self, rows: DataFrame, key: str) -> DataFrame:
         """An inner :meth:`joined_to` for wide ``rows`` of which few have a partner.
 
-        If they must be shuffled, a Bloom filter of at most ``FILTER_WORDS`` 64-bit words first
-        discards most of the others.
+        If they must be shuffled, a Bloom filter first discards most of the others.
         """
-        if self.size > BROADCAST_BYTES:
-            hashed = f"xxhash64({quoted(key)})"
-            word = F.expr(
-                f"pmod(shiftright({hashed}, 18), {min(self.rows // 4 + 1, FILTER_WORDS)})"
-            )
-            places = (f"int(shiftright({hashed}, {shift}) & 63)" for shift in (0, 6, 12))
-            bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
-            bloom = self.df.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-            passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-            rows = rows.join(F.broadcast(bloom), passes, "left_semi")
-        return self.joined_to(rows, [key])
-
-    def look_up(self, docs: DataFrame, key: Column) -> tuple[DataFrame, Column]:
+        return self.joined_to(self._sift(rows, key)[0] if self._worth_sifting else rows, [key])
+
+    def look_up(
+        self, docs: DataFrame, key: Column, sparse: bool = False
+    ) -> tuple[DataFrame, Column]:
         """Find each document's row by this table's first column, which must be unique.
 
         Returns the documents with one more column, and that column: the row as a struct, or null.
+
+        ``sparse`` suits callers that need the texts afterwards, while most documents have no row.
+        At the price of another scan, those that a Bloom filter rules out are then never shuffled.
         """
         slots = [f"c{position}" for position in range(len(docs.columns))]
         keyed = docs.select("*", key).toDF(*slots, "key")
         entries = self.view(f"{quoted(self.df.columns[0])} AS key", "struct(*) AS found")
+        if sparse and self._worth_sifting:
+            likely, others = entries._sift(keyed, "key")
+            joined = entries.joined_to(likely, ["key"], "left")
+            joined = joined.unionByName(others, allowMissingColumns=True)
+        else:
+            joined = entries.joined_to(keyed, ["key"], "left")
         name = unused_name(docs, "found")
-        joined = entries.joined_to(keyed, ["key"], "left").select(*slots, "found")
-        return joined.toDF(*docs.columns, name), F.col(name)
+        return joined.select(*slots, "found").toDF(*docs.columns, name), F.col(name)
+
+    @property
+    def _worth_sifting(self) -> bool:
+        return self.size > BROADCAST_BYTES and self.rows <= KEYS_PER_FILTER_WORD * FILTER_WORDS
+
+    def _sift(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The ``rows`` whose key may be in this table, and those whose key is surely not.
+
+        The Bloom filter that is broadcast for it has at most ``FILTER_WORDS`` 64-bit words.
+        """
+        hashed = f"xxhash64({quoted(key)})"
+        word = F.expr(f"pmod(shiftright({hashed}, 18), {min(self.rows // 4 + 1, FILTER_WORDS)})")
+        places = (f"int(shiftright({hashed}, {shift}) & 63)" for shift in (0, 6, 12))
+        bits = F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+        bloom = F.broadcast(self.df.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        return rows.join(bloom, passes, "left_semi"), rows.join(bloom, passes, "left_anti")
 
 
 def _bytes_of(value: Column, kind: DataType) -> Column:

@@ -39,7 +39,7 @@ from statloom.llm.frames import (
     smallest_id,
     text_digest,
     text_or_empty,
-    unused_name,
+    with_helper,
     with_results,
 )
 from statloom.llm.shards import BASE_FIELDS, digest_column, meet_by_key
@@ -111,11 +111,12 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
     def sizes(texts: list[bytes]) -> list:
         return [list(map(len, similarity.shingles(texts)))]
 
-    working, group = _groups(docs, similarity).look_up(docs, text_digest())
+    sized, size = with_helper(docs, "size", per_text(sizes, "size long")["size"])
+    working, group = _groups(docs, similarity).look_up(sized, text_digest())
     return with_results(
         docs,
         working,
-        n_shingles=per_text(sizes, "size long")["size"],
+        n_shingles=size,
         component_id=F.coalesce(group.first_id, F.col("doc_id").cast("long")),
         component_size=F.coalesce(group.n_rows, F.lit(1)),
     )
@@ -127,15 +128,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     A tie, as between repeated rows or null ids, is broken by the rows' content. Texts without
     words all stay.
     """
-    working, group = _groups(docs, similarity).look_up(docs, text_digest())
+    working, group = _groups(docs, similarity).look_up(docs, text_digest(), sparse=True)
     content = F.sha2(F.struct(*map(quoted, docs.columns)).cast("string"), 256)
-    place = unused_name(working, "place")
-    firsts = (
-        working.where(group.isNotNull() & group.first_id.eqNullSafe(F.col("doc_id")))
-        .withColumn(place, F.row_number().over(Window.partitionBy(group.label).orderBy(content)))
-        .where(F.col(place) == 1)
+    tied, place = with_helper(
+        working.where(group.isNotNull() & group.first_id.eqNullSafe(F.col("doc_id"))),
+        "place",
+        F.row_number().over(Window.partitionBy(group.label).orderBy(content)),
     )
-    return with_results(docs, working.where(group.isNull())).union(with_results(docs, firsts))
+    alone, firsts = working.where(group.isNull()), tied.where(place == 1)
+    return with_results(docs, alone).union(with_results(docs, firsts))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

@@ -64,14 +64,13 @@ def drop_repeated_lines(docs: DataFrame, overlap: Overlap = Overlap()) -> DataFr
 
 
 def _deduplicated(docs: DataFrame, overlap: Overlap) -> tuple[DataFrame, dict[str, Column]]:
-    working, cut = _cuts(docs, overlap).look_up(docs, text_digest())
+    working, cut = _cuts(docs, overlap).look_up(docs, text_digest(), sparse=True)
     is_copy = cut.isNotNull() & ~cut.first_id.eqNullSafe(F.col("doc_id"))
     n_removed = F.zeroifnull(F.when(is_copy, cut.n_lines).otherwise(cut.n_removed))
     # Binding the lines to a variable splits the text once, not once for each line that stays.
     remainder = F.transform(
-        F.array(_lines()), lambda lines: F.array_join(
-            F.transform(cut.kept, lambda at: lines[at]), "\n"
-        )
+        F.array(_lines()),
+        lambda lines: F.array_join(F.transform(cut.kept, lambda at: lines[at]), "\n"),
     )[0]
     shortened = F.when(n_removed == cut.n_lines, "").otherwise(remainder)
     n_filled = F.size(F.array_remove(_trimmed_lines(), ""))
@@ -147,11 +146,7 @@ def _pairs(texts: DataFrame, overlap: Overlap) -> DataFrame:
         .where("digest != earlier")
         .groupBy("digest", "earlier")
         .agg(F.min("texts").alias("rarest"), F.sum("length").alias("characters"))
-        .where(
-            (F.col("rarest") <= overlap.rare_texts) | (
-                F.col("characters") >= overlap.passage_characters
-            )
-        )
+        .where(f"rarest <= {overlap.rare_texts} OR characters >= {overlap.passage_characters}")
         .select("digest", "earlier")
     )
 

@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statloom.llm.frames import WORD, Measured, text_or_empty, unused_name, with_results
+from statloom.llm.frames import WORD, Measured, text_or_empty, with_helper, with_results
 from statloom.operators.joins import join_groups
 from statloom.operators.ordering import number_rows
 from statloom.runtime import materialize
@@ -59,11 +59,11 @@ class Mix:
         if share not in self.shares:
             raise ValueError(f"this mix was planned for the shares {self.shares}")
         cuts = self.cuts._replace(df=self.cuts.df.where(F.col("share") == share))
-        working, cut = cuts.look_up(docs, F.col("source"))
-        size = unused_name(working, "size")
-        extra = (_draw(self.seed) < cut.threshold).cast("long")
-        copies = F.zeroifnull(F.when(text_or_empty().rlike(WORD), cut.epochs + extra))
-        return working.withColumn(size, _size()), F.col(size), cut, copies
+        working, size = with_helper(docs, "size", _size())
+        has_words = text_or_empty().rlike(WORD)
+        working, draw = with_helper(working, "draw", F.when(has_words, _draw(self.seed)))
+        working, cut = cuts.look_up(working, F.col("source"))
+        return working, size, cut, F.zeroifnull(cut.epochs + (draw < cut.threshold).cast("long"))
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:

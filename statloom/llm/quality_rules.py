@@ -25,7 +25,7 @@ from statloom.llm.batches import (
     window_hashes,
     word_hashes,
 )
-from statloom.llm.frames import Measured, unused_name, with_results
+from statloom.llm.frames import Measured, with_helper, with_results
 from statloom.runtime import materialize
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines")
@@ -131,18 +131,20 @@ def judge_documents(
     text has all counts 0 and is too short; a document with a null host is judged on its own.
     Repeated rows each count towards their host.
     """
-    working, counts, verdict = _judged(docs, host, rules)
-    failures = rules.failures(counts)
+    verdicts = host_verdicts(docs, host, rules).select("host", "failure_rate", "rejected")
+    counted, counts = with_helper(docs, "counts", _text_counts())
+    working, verdict = Measured.of(verdicts).look_up(counted, _column(host))
+    failures, rejected = rules.failures(counts), F.coalesce(verdict.rejected, F.lit(False))
     broken = F.array(*(F.when(failed, rule) for rule, failed in failures.items()))
     return with_results(
         docs,
         working,
         **{name: counts[name] for name in MEASURES},
         base_failed=failures["too_short"] | failures["repetitive"],
-        kept=_kept(counts, verdict, rules),
+        kept=~rules.failed(counts) & ~rejected,
         failed_rules=F.array_join(broken, ","),
         host_failure_rate=verdict.failure_rate,
-        host_rejected=F.coalesce(verdict.rejected, F.lit(False)),
+        host_rejected=rejected,
     )
 
 
@@ -152,23 +154,12 @@ def drop_low_quality(
     """The rows that :func:`judge_documents` keeps, with their columns unchanged.
 
     The texts are scanned twice, for the verdicts and for the filter, which is cheaper than
-    shuffling them to meet stored counts.
+    shuffling them to meet stored counts. Only the rejected hosts are joined back.
     """
-    working, counts, verdict = _judged(docs, host, rules)
-    return with_results(docs, working.where(_kept(counts, verdict, rules)))
-
-
-def _judged(
-    docs: DataFrame, host: str | Column, rules: QualityRules
-) -> tuple[DataFrame, Column, Column]:
-    verdicts = host_verdicts(docs, host, rules).select("host", "failure_rate", "rejected")
-    working, verdict = Measured.of(verdicts).look_up(docs, _column(host))
-    counts = unused_name(working, "counts")
-    return working.withColumn(counts, _text_counts()), F.col(counts), verdict
-
-
-def _kept(counts: Column, verdict: Column, rules: QualityRules) -> Column:
-    return ~rules.failed(counts) & ~F.coalesce(verdict.rejected, F.lit(False))
+    rejected = Measured.of(host_verdicts(docs, host, rules).where("rejected").select("host"))
+    working, verdict = rejected.look_up(docs, _column(host), sparse=True)
+    counted, counts = with_helper(working.where(verdict.isNull()), "counts", _text_counts())
+    return with_results(docs, counted.where(~rules.failed(counts)))
 
 
 def _column(host: str | Column) -> Column:

@@ -54,7 +54,7 @@ def remove_repeats(
     and a null text counts as empty. No column but ``text`` is read.
     """
     spans = _removed_spans(docs, Parsing(min_bytes), fragments_per_task)
-    working, found = spans.look_up(docs, text_digest())
+    working, found = spans.look_up(docs, text_digest(), sparse=True)
     starts, stops = (F.coalesce(found[name], F.array()) for name in ("starts", "stops"))
 
     def remainder(finish) -> Column:
@@ -128,9 +128,8 @@ def _judge_fragments(parsing: Parsing, records: np.ndarray) -> pa.Table:
     ]
     records = records[run_starts(*(records[name] for name in identity))]
 
-    new_core, new_content = run_starts(records["key"]), run_starts(
-        records["key"], records["content"]
-    )
+    new_core = run_starts(records["key"])
+    new_content = run_starts(records["key"], records["content"])
     repeated = run_lengths(new_content) > 1
     in_doubt = records["crowded"] | (~repeated & (run_lengths(new_core) > 1))
     wanted = new_content & np.isin(records["key"], records["key"][in_doubt])

@@ -112,14 +112,6 @@ def test_contamination_equals_brute_force(table, monkeypatch, broadcast_bytes):
     assert "Python" not in physical_plan(flagged)
 
 
-def test_rows_without_a_partner_are_discarded_before_a_shuffle(spark, monkeypatch):
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
-    monkeypatch.setattr(frames, "salted_join", lambda rows, *_: rows)
-    wanted = frames.Measured.of(spark.range(0, 100_000, 100))
-    shuffled = {row.id for row in wanted.picked_from(spark.range(100_000), "id").collect()}
-    assert shuffled >= set(range(0, 100_000, 100)) and len(shuffled) < 3_000
-
-
 def test_masks_that_could_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss a window"):
         SpacedSeeds(masks=("111111",))

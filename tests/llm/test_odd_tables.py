@@ -22,7 +22,7 @@ from statloom.sources.tables import literal_table, read_table
 from tests.llm.corpus import DOCUMENTS, Writer
 
 # Names that the operators use for results and for columns of their own.
-EXTRAS = "digest key found node _salt _found _record _counts _size _place".split()
+EXTRAS = "digest key found node _salt _found _record _counts _size _place _draw".split()
 EXTRAS += ["kept", "score", "size", "epoch"]
 SCHEMA = ", ".join([DOCUMENTS, "`odd.name` string", *(f"{name} string" for name in EXTRAS)])
 
