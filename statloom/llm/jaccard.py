@@ -3,12 +3,13 @@
 Order all shingles from rare to common. Two sets that overlap enough then share a shingle among the
 first few of each, their prefixes, and if both prefixes are made m - 1 longer they share m (Wang, Li
 and Feng 2012). Each document picks its m by estimated cost, and only pairs with that many matches
-are verified. No link is missed, and three things keep the work near linear:
+are verified. No link is missed, and four things keep the work near linear:
 
 * Copies are one set.
 * A sieve first sets aside texts with so many shingles of their own that nothing can be near them.
 * Texts are first linked to a hub, and pairs that are already connected are never formed again. So a
   large group of near copies costs about one comparison per member.
+* A text that just misses such a group does not lengthen its prefix into the group's shingles.
 """
 
 from __future__ import annotations
@@ -55,6 +56,8 @@ VERIFY_COST = 0.01
 PAIRS_PER_ENTRY = 1_000
 # The texts that hold a shingle pick their hubs in groups of at most about this many.
 TEXTS_PER_HUB = 4_096
+# This many texts of one size with one prefix shingle are a crowd, which is priced before it is met.
+CROWD_FROM = 16
 
 _PROBE = np.dtype([*BASE_FIELDS, ("needed", "i4")])
 _BYTES_PER_WORD = 6
@@ -361,21 +364,62 @@ def _contested(entries: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _meet_all(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Contested entries paired with every ``other`` on their shingle, once for each pair.
+    """Contested entries paired with every ``other`` whose match could count, once for each pair.
 
     Entries of a shingle's largest component only wait to be found, so they never meet each other.
+    Each crowd has a join key of its own, which only the prefixes that reach it are given.
     """
-    probes = entries.where("root != largest").select(
-        "shingle", F.struct(*_ENTRY, "lead").alias("other")
+    crowds = Measured.of(
+        entries.where(F.col("holders") >= CROWD_FROM)
+        .groupBy("shingle", F.col("size").alias("crowd"))
+        .agg(F.count("*").alias("members"))
+        .where(F.col("members") >= CROWD_FROM)
     )
+    entries = _shorten_prefixes(entries, _crowd_visits(entries, crowds, similarity))
+    other = F.struct(*_ENTRY, "lead").alias("other")
+    to_crowds = _crowd_visits(entries, crowds, similarity).select("shingle", other, "crowd")
+    to_rest = entries.where("root != largest").select("shingle", other)
+    probes = to_crowds.unionByName(to_rest, allowMissingColumns=True)
+    by_size = crowds.view("shingle", "crowd AS size", "crowd")
+    waiting = by_size.joined_to(entries, ["shingle", "size"], "left")
     overlap = similarity.overlap_of("size", "other.size")
     return (
-        salted_join(entries, probes, ["shingle"])
+        salted_join(waiting, probes, ["shingle", "crowd"])
         .where("root = largest OR other.node < node")
         .where(f"least(size - lead, other.size - other.lead) >= {overlap}")
     )
 
 
+def _crowd_visits(entries: DataFrame, crowds: Measured, similarity: Similarity) -> DataFrame:
+    """Each probing entry with each ``crowd``, named by its size, that its prefix reaches.
+
+    ``beyond`` is how far the entry lies past the shortest prefix that a set of that size calls for.
+    """
+    beyond = f"int({similarity.overlap_of('size', 'crowd')} - (size - place))"
+    return (
+        crowds.joined_to(entries.where("root != largest"), ["shingle"])
+        .withColumn("beyond", F.expr(beyond))
+        .where("beyond < matches")
+    )
+
+
+def _shorten_prefixes(entries: DataFrame, visits: DataFrame) -> DataFrame:
+    """Lower ``matches`` where crowds make a lengthened prefix cost more than it can save.
+
+    At best it saves verifying all the texts that the shortest prefix meets.
+    """
+    met = "sum(members) OVER (PARTITION BY node ORDER BY beyond)"
+    met_anyway = "sum(if(beyond > 0, 0, members)) OVER (PARTITION BY node)"
+    limits = Measured.of(
+        visits.withColumn("wasteful", F.expr(f"{met} > {met_anyway} * (1 + {VERIFY_COST}D * size)"))
+        .where("wasteful")
+        .groupBy("node")
+        .agg(F.min("beyond").alias("affordable"))
+    )
+    limited = limits.joined_to(entries, ["node"], "left")
+    return limited.withColumn("matches", F.least("matches", "affordable")).drop("affordable")
+
+
 def _links(meetings: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs from different components that meet as often as they require, and prove to link."""
     candidates = materialize(

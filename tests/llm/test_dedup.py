@@ -94,6 +94,48 @@ def test_components_are_exact_without_broadcasts_and_with_further_hubs(table, mo
     assert found == plain_components(texts, similarity)
 
 
+@pytest.mark.parametrize("crowd_from", [1, 4])
+def test_no_link_is_lost_where_crowds_shorten_prefixes(table, monkeypatch, crowd_from):
+    monkeypatch.setattr(jaccard, "CROWD_FROM", crowd_from)
+    writer = Writer(vocabulary=60)
+    templates = [writer.text(words) for words in (12, 25, 40)]
+    texts = sorted(
+        {f"{writer.edited(templates[n % 3], n % 4)} {writer.text(n % 7)}" for n in range(240)}
+    )
+    sets = [set(text.split()) for text in texts]
+    expected = [
+        (a, b)
+        for a in range(len(sets))
+        for b in range(a + 1, len(sets))
+        if 100 * len(sets[a] & sets[b]) >= 70 * len(sets[a] | sets[b])
+    ]
+    pairs = jaccard.similar_pairs(documents(table, texts), Similarity(percent=70, width=1))
+    assert expected and sorted((row.doc_id, row.other_id) for row in pairs.collect()) == expected
+
+
+def test_texts_that_just_miss_a_large_group_do_not_meet_all_its_members(table, monkeypatch):
+    meetings, meet_all = [], jaccard._meet_all
+
+    def recorded(*arguments):
+        meetings.append(meet_all(*arguments))
+        return meetings[-1]
+
+    def variant(own_words: list[str]) -> str:
+        kept = rng.sample(range(100), 100 - len(own_words))
+        return " ".join([*(f"word{number}" for number in kept), *own_words])
+
+    monkeypatch.setattr(jaccard, "_meet_all", recorded)
+    rng, similarity = random.Random(0), Similarity(width=1)
+    members = [variant([f"own{n}"]) for n in range(300)]
+    # A link needs 86 words. An outsider has 85 of the template's, and one of a single member.
+    outsiders = [variant([f"own{n}", *(f"odd{n}x{i}" for i in range(14))]) for n in range(60)]
+    rows = by_id(group_near_duplicates(documents(table, members + outsiders), similarity))
+    found = [(row.n_shingles, row.component_id) for row in rows]
+    assert found == plain_components(members + outsiders, similarity)
+    assert len({row.component_id for row in rows}) > 1
+    assert meetings[0].count() < len(members)
+
+
 def test_a_prefix_grows_only_while_its_shingles_are_rare():
     assert cheapest_matches(np.ones(400), spare=100) > 10
     assert cheapest_matches(np.array([1] * 104 + [5_000] * 296), spare=100) == 4
@@ -179,9 +221,8 @@ def plain_removal(texts, length):
 
 
 @pytest.mark.parametrize(
-    ("length", "per_task", "broadcast_bytes"), [
-        (200, 2_500, frames.BROADCAST_BYTES), (200, 8, 0), (12, 100, 2**24)
-    ]
+    ("length", "per_task", "broadcast_bytes"),
+    [(200, 2_500, frames.BROADCAST_BYTES), (200, 8, 0), (12, 100, 2**24)],
 )
 def test_removed_bytes_equal_brute_force(table, monkeypatch, length, per_task, broadcast_bytes):
     monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
