@@ -6,6 +6,7 @@ import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ SMALL_TASKS = 64
 
 # By default, trees may split a number at the edges of this many equally filled bins.
 TREE_BINS = 32
+# Up to this many different values, edges are read off their counts, which saves ranking the rows.
+MAX_COUNTED_VALUES = 100_000
 
 # The column in which Spark's learners find a row's feature vector.
 FEATURES = "_features"
@@ -80,9 +83,9 @@ class TrainingSet:
         numbers = [name for name in self.encoding.features if name not in self.encoding.levels]
         if not numbers:
             return self
-        ranks = f"transform(sequence(1, {bins - 1}), i -> n * i div {bins} + 1)"
-        found = order_statistics(stack_numbers(self.rows, numbers), "value", ranks, ["variable"])
-        edges = {row.variable: tuple(sorted(set(row.at_rank.values()))) for row in found.collect()}
+        values = stack_numbers(self.rows, numbers)
+        found = _quantiles_by_counting(values, bins) or _quantiles_by_ranking(values, bins)
+        edges = {name: tuple(sorted(set(quantiles))) for name, quantiles in found.items()}
         return replace(self, encoding=replace(self.encoding, edges=edges))
 
     def fold(self, folds: int, seed: int) -> Column:
@@ -161,3 +164,26 @@ def likeliest_class(probability: Column, classes: Sequence) -> Column:
     """The class with the largest share, the first on a tie."""
     position = F.array_position(probability, F.array_max(probability))
     return F.get(F.lit(list(classes)), (position - 1).cast("int"))
+
+
+def _quantiles_by_ranking(values: DataFrame, bins: int) -> dict[str, list[float]]:
+    """For each ``variable``, the ``value`` with which each bin but the first begins."""
+    ranks = f"transform(sequence(1, {bins - 1}), i -> n * i div {bins} + 1)"
+    found = order_statistics(values, "value", ranks, ["variable"])
+    return {row.variable: list(row.at_rank.values()) for row in found.collect()}
+
+
+def _quantiles_by_counting(values: DataFrame, bins: int) -> dict[str, list[float]] | None:
+    """The same in two passes instead of four, or None if there are too many different values."""
+    (estimate,) = values.selectExpr("approx_count_distinct(xxhash64(variable, value), 0.1)").first()
+    if estimate > MAX_COUNTED_VALUES:
+        return None
+    counts = values.groupBy("variable", "value").count().limit(MAX_COUNTED_VALUES + 1).toArrow()
+    if counts.num_rows > MAX_COUNTED_VALUES:
+        return None
+    quantiles = {}
+    for name, own in counts.sort_by("value").to_pandas().groupby("variable"):
+        reached = own["count"].to_numpy().cumsum()
+        ranks = reached[-1] * np.arange(1, bins) // bins + 1
+        quantiles[name] = own["value"].to_numpy()[np.searchsorted(reached, ranks)].tolist()
+    return quantiles

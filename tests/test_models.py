@@ -162,6 +162,16 @@ def test_deep_levels_split_numbers_as_the_learner_of_spark_does(labelled, monkey
     assert_same_rows(ours.select("id", "predicted"), sparks.select("id", "predicted").collect())
 
 
+@pytest.mark.parametrize("counted_values", [100_000, 0])
+def test_bin_edges_are_exact_quantiles_by_counting_and_ranking(spark, monkeypatch, counted_values):
+    monkeypatch.setattr("statloom.models.training.MAX_COUNTED_VALUES", counted_values)
+    rows = spark.range(1_001).selectExpr("id", "sin(id) AS a", "id * id % 7 AS b", "1 AS c", "1 y")
+    edges = TrainingSet.prepare(rows, "id", "y", ["a", "b", "c"]).binned(8).encoding.edges
+    for name, column in rows.select("a", "b", "c").toPandas().items():
+        ordered = sorted(column)
+        assert list(edges[name]) == sorted({ordered[1_001 * i // 8] for i in range(1, 8)})
+
+
 def test_a_fit_ignores_how_its_rows_are_stored_and_the_number_of_cores(spark, monkeypatch):
     rows = spark.range(30_000, numPartitions=1).selectExpr("id", "randn(1) AS a", "randn(2) AS b")
     rows = rows.selectExpr("*", "1 + int(a * b + randn(3) > 0) AS y")
