@@ -3,6 +3,9 @@
 Words are hashed to embeddings. Filters of several widths slide over the whole text, the highest
 response of each is kept, and a logistic layer turns those into a score. So one toxic phrase weighs
 the same in a long text as in a short one.
+
+A word is hashed whole and by its possible stems, and takes the embedding of the most telling of
+those. So the forms of one insult are learned together, and a form that training never met counts.
 """
 
 from __future__ import annotations
@@ -10,20 +13,26 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statloom.llm.batches import Ragged, per_text, run_starts, word_hashes
+from statloom.llm.batches import Ragged, hash_all, per_text, run_starts, scramble
 from statloom.llm.frames import Measured, with_fields, with_results
 from statloom.llm.learning import Adam, Sample, minibatches, sigmoid, training_sample, usable_labels
 
 BUCKET_BITS = 26
 SCORE_BINS = 1_000
+# The lengths, in bytes and at most 8, at which the beginning of a word may be its stem.
+STEM_BYTES = (4, 5, 6, 7, 8)
+# How many standard errors are taken off the evidence of a word.
+CAUTION = 2.0
 
 _WORDS_AT_ONCE = 8_192
+_TEXTS_AT_ONCE = 500
 _PUNCTUATION_TO_BLANK = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 
 
@@ -31,9 +40,9 @@ _PUNCTUATION_TO_BLANK = bytes.maketrans(string.punctuation.encode(), b" " * len(
 class ToxicityModel:
     """A fitted network.
 
-    Only the hash buckets that training met have a row in ``embedding``. Its last row is zero and
-    stands for all others and for the space after a text. All filters are stored at the greatest
-    width, and the narrower ones are zero beyond their own.
+    Only the hash buckets that training met have a row in ``embedding``, from the least telling to
+    the most. Its last row is zero and stands for all others and for the space after a text. All
+    filters are stored at the greatest width, and the narrower ones are zero beyond their own.
     """
 
     buckets: pd.Index
@@ -61,7 +70,7 @@ class ToxicityModel:
         """Embedding rows, with enough empty ones after each text to keep filters from the next."""
         rows = np.full(len(words.values) + self._width * len(words.lengths), -1, np.int32)
         places = np.arange(len(words.values)) + self._width * words.owners
-        rows[places] = self.buckets.get_indexer(words.values)
+        rows[places] = np.max([self.buckets.get_indexer(form) for form in words.values.T], axis=0)
         return Ragged(rows, words.lengths + self._width)
 
     def _responses(self, texts: Ragged) -> Iterator[tuple[int, np.ndarray]]:
@@ -158,8 +167,7 @@ def train_word_network(
     (Li et al. 2017).
     """
     rng = np.random.default_rng(seed)
-    words = [_hashed_words([text]) for text in sample.texts]
-    buckets, evidence = _word_evidence(words, sample.labels)
+    buckets, evidence = _word_evidence(sample)
 
     embedding = rng.normal(0, 0.02, (len(buckets) + 1, dimensions))
     embedding[:-1, 0], embedding[-1] = evidence, 0
@@ -178,7 +186,7 @@ def train_word_network(
     if not sample.has_both_labels:
         return model
 
-    texts = [model._lay_out(text).values for text in words]
+    texts = [model._lay_out(_hashed_words([text])).values for text in sample.texts]
     optimizer = Adam(model.weights, rate=0.01, steps=steps)
     for batch in minibatches(rng, len(texts), 32, steps):
         # Hiding words at random makes each insult count on its own, not only the best-known one.
@@ -232,24 +240,43 @@ def flag_toxic(scored: DataFrame, thresholds: DataFrame) -> DataFrame:
 
 
 def _hashed_words(texts: list[bytes]) -> Ragged:
-    """The hash bucket of each word, without case and punctuation."""
+    """For each word, without case and punctuation, its own hash bucket and those of its stems."""
     folded = (text.decode(errors="replace").lower().encode() for text in texts)
-    hashes, lengths = word_hashes(text.translate(_PUNCTUATION_TO_BLANK) for text in folded)
-    return Ragged((hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32), lengths)
-
-
-def _word_evidence(words: list[Ragged], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    by_text = [text.translate(_PUNCTUATION_TO_BLANK).split() for text in folded]
+    words = list(chain.from_iterable(by_text))
+    heads = np.array(words, "S8").view("<u8")
+    stems = (scramble(heads & np.uint64(256**size - 1)) for size in STEM_BYTES)
+    buckets = [
+        (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
+        for hashes in chain([hash_all(words)], stems)
+    ]
+    return Ragged(np.stack(buckets).T, np.fromiter(map(len, by_text), np.int64))
+
+
+def _word_evidence(sample: Sample) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that several texts use, and how surely each raises the log odds of label 1.
 
-    The estimate is lessened by its standard error, so that rare words start with little or none.
+    The estimate is lessened by its uncertainty, so that rare words start with little or none.
+    Buckets come by rising evidence, and on a tie the rarer one, which is the more specific, last.
     """
-    used = [np.unique(text.values) for text in words]
-    buckets, texts = np.unique(np.concatenate([np.empty(0, np.int32), *used]), return_counts=True)
-    toxic = np.zeros(len(buckets))
-    for row in np.flatnonzero(labels):
-        toxic[np.searchsorted(buckets, used[row])] += 1
-    share = (labels.sum() + 1) / (len(labels) + 2)
+    counts = _texts_by_bucket(sample.texts)
+    counts = counts[counts > 2]
+    in_toxic = _texts_by_bucket([sample.texts[row] for row in np.flatnonzero(sample.labels)])
+    texts, toxic = counts.to_numpy(), in_toxic.reindex(counts.index, fill_value=0).to_numpy()
+    share = (sample.labels.sum() + 1) / (len(sample.labels) + 2)
     for_toxic, for_clean = toxic + 2 * share, texts - toxic + 2 * (1 - share)
     raised = np.log(for_toxic / for_clean * (1 - share) / share)
-    evidence = np.maximum(raised - np.sqrt(1 / for_toxic + 1 / for_clean), 0)
-    return buckets[texts > 2], evidence[texts > 2]
+    evidence = np.maximum(raised - CAUTION * np.sqrt(1 / for_toxic + 1 / for_clean), 0)
+    order = np.lexsort((-texts, evidence))
+    return counts.index.to_numpy(np.int32)[order], evidence[order]
+
+
+def _texts_by_bucket(texts: list[bytes]) -> pd.Series:
+    """How many of the texts use each bucket."""
+    counts = pd.Series([], pd.Index([], np.int32), float)
+    for start in range(0, len(texts), _TEXTS_AT_ONCE):
+        block = texts[start : start + _TEXTS_AT_ONCE]
+        used = np.concatenate([pd.unique(_hashed_words([text]).values.ravel()) for text in block])
+        buckets, users = np.unique(used, return_counts=True)
+        counts = counts.add(pd.Series(users, buckets), fill_value=0)
+    return counts

@@ -45,6 +45,18 @@ def test_an_insult_counts_wherever_it_is_in_a_long_text():
     assert scores == pytest.approx([model.probabilities([text])[0] for text in texts], abs=1e-6)
 
 
+def test_a_form_of_an_insult_counts_although_training_never_met_it():
+    writer = Writer(vocabulary=300)
+
+    def make_text(toxic):
+        # The stem is a made-up insult, and no ending occurs twice.
+        stem = "schnork" if toxic else "plimber"
+        return f"{writer.text(20)} {stem}{writer.random.getrandbits(40):x} {writer.text(20)}"
+
+    model = train_word_network(sample_of(make_text, 300), steps=200)
+    assert accuracy(model, sample_of(make_text, 150)) > 0.97
+
+
 def test_junk_is_recognised_even_at_the_end_of_a_long_text():
     writer = Writer()
 
