@@ -13,11 +13,13 @@ from tests.support import data_folder
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    # Each folder of tests that imports this fixture runs it again, on the same session.
+    scratch = tmp_path_factory.getbasetemp()
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
     session = open_session("local[*]", settings)
