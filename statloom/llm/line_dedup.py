@@ -1,20 +1,26 @@
 """Deleting blocks of lines that an earlier document already has, by pairwise alignment.
 
-Each text is paired with the first text that holds each of its rare lines. That makes at most one
-pair per line, however many texts share it. The two are aligned by patience diff on their line
-hashes, so no text is shuffled for it, and the common blocks are deleted from the later one.
+Each text is paired with the first holder of each of its seeds: the shortest runs of lines that are
+large enough to delete. Every large block is covered by its seeds, so these partners have all that
+any earlier text has, with at most three pairs per line however many texts share it. A pair is
+aligned by patience diff on its line hashes, so no text is shuffled for it. The later text loses the
+common blocks, and the shared seeds that the alignment left out because they moved or repeat.
 """
 
 from __future__ import annotations
 
+from array import array
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statloom.llm.batches import hash_all
 from statloom.llm.frames import Measured, smallest_id, text_digest, text_or_empty, with_results
-from statloom.llm.patience import common_blocks
+from statloom.llm.patience import common_blocks, displaced_runs
 from statloom.runtime import materialize
 
 _BLANKS = " \t\x0b\x0c\r"
@@ -131,11 +137,19 @@ def _cuts(docs: DataFrame, overlap: Overlap) -> Measured:
 
 def _pairs(texts: DataFrame, overlap: Overlap) -> DataFrame:
     """The ``digest`` of a text and that of an ``earlier`` one which it overlaps."""
+
+    def seed_hashes(hashes: pa.Array, lengths: pa.Array) -> pa.Array:
+        rows = ([part.as_py() for part in row] for row in zip(hashes, lengths))
+        return pa.array([_seed_hashes(*row, overlap) for row in rows], pa.list_(pa.int64()))
+
+    hashed = F.arrow_udf(seed_hashes, "array<long>")("hashes", "lengths")
+    seeds = texts.select("digest", "first_id", F.explode(hashed).alias("seed"))
     lines = texts.selectExpr(
         "digest",
         "first_id",
         "inline(array_distinct(arrays_zip(hashes, lengths))) AS (line, length)",
     ).where("length > 0")
+    lines = lines.union(seeds.withColumn("length", F.lit(0)))
     order = F.struct(F.col("first_id").isNull().alias("missing"), "first_id", "digest")
     holders = lines.groupBy("line").agg(
         F.count("*").alias("texts"), F.min(order)["digest"].alias("earlier")
@@ -151,17 +165,43 @@ def _pairs(texts: DataFrame, overlap: Overlap) -> DataFrame:
     )
 
 
+def _seeds(lengths: list[int], overlap: Overlap) -> set[range]:
+    """The shortest large enough runs that start or end at each line, or span two neighbours.
+
+    ``lengths`` are those of the lines that are not blank. Within a large enough block, the seeds
+    cover every line and every gap between two lines, wherever the block lies.
+    """
+    edges, least = [0, *accumulate(lengths)], max(overlap.block_characters, 1)
+    seeds = set()
+    for at in range(len(lengths)):
+        stop = bisect_left(edges, edges[at] + least)
+        start = bisect_right(edges, edges[at + 1] - least) - 1
+        seeds.update((range(at, stop), range(at, max(stop, at + 2)), range(start, at + 1)))
+    return {seed for seed in seeds if seed.start >= 0 and seed.stop <= len(lengths)}
+
+
+def _seed_hashes(hashes: list[int], lengths: list[int], overlap: Overlap) -> list[int]:
+    """A 64-bit hash of each different seed of a text."""
+    lines = array("q", (line for line, length in zip(hashes, lengths) if length))
+    seeds = _seeds([length for length in lengths if length], overlap)
+    contents = {lines[seed.start : seed.stop].tobytes() for seed in seeds}
+    return hash_all(contents).view("int64").tolist()
+
+
 def _aligned_lines(
     earlier: list[int], later: list[int], lengths: list[int], overlap: Overlap
 ) -> list[int]:
     """The line numbers of the later text that lie in large enough common blocks."""
     filled = [at for at, length in enumerate(lengths) if length]
-    blocks = common_blocks(earlier, [later[at] for at in filled])
+    lines = [later[at] for at in filled]
+    seeds = _seeds([lengths[at] for at in filled], overlap)
+    blocks = common_blocks(earlier, lines)
+    blocks += displaced_runs(earlier, lines, blocks, seeds)
     spans = (range(filled[block[0]], filled[block[-1]] + 1) for block in blocks)
     large = (
         span for span in spans if sum(lengths[span.start : span.stop]) >= overlap.block_characters
     )
-    return [at for span in large for at in span]
+    return sorted({at for span in large for at in span})
 
 
 def _lines() -> Column:

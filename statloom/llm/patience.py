@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterable, Sequence
 from itertools import groupby, pairwise
 
 
@@ -16,6 +16,30 @@ def common_blocks(earlier: Sequence[Hashable], later: Sequence[Hashable]) -> lis
     return [range(run[0], run[-1] + 1) for run in places]
 
 
+def displaced_runs(
+    earlier: Sequence[Hashable],
+    later: Sequence[Hashable],
+    blocks: Iterable[range],
+    runs: Iterable[range],
+) -> list[range]:
+    """Those ``runs`` of ``later`` that ``earlier`` holds, though no aligned block contains them.
+
+    An alignment rises on both sides, so it takes only one of two swapped or repeated passages.
+    """
+    reach = {at: block.stop for block in blocks for at in block}
+    items = set(earlier)
+    unaligned = [
+        run
+        for run in runs
+        if reach.get(run.start, 0) < run.stop and items.issuperset(later[run.start : run.stop])
+    ]
+    widths = {len(run) for run in unaligned}
+    held = {tuple(later[run.start : run.stop]) for run in unaligned}.intersection(
+        tuple(earlier[at : at + width]) for width in widths for at in range(len(earlier))
+    )
+    return [run for run in unaligned if tuple(later[run.start : run.stop]) in held]
+
+
 def align(a: Sequence[Hashable], b: Sequence[Hashable]) -> list[tuple[int, int]]:
     """Pairs of positions with equal items, rising on both sides."""
     matches = []

@@ -194,6 +194,23 @@ def test_aligned_blocks_leave_the_later_document(table, monkeypatch, broadcast_b
         assert kept == [(text, len(text)) for text in expected if text]
 
 
+def test_swapped_and_repeated_passages_all_leave(table):
+    writer = Writer()
+    p, q = (f"{writer.text(25)}\n{writer.text(25)}" for _ in range(2))
+    own = [writer.text(12) for _ in range(30)]
+    texts = [f"{p}\n{q}", f"{p}\nAgain.\n{p}", *(f"{q}\n{p}\n{line}" for line in own)]
+    rows = by_id(deduplicate_lines(documents(table, texts)))
+    assert [row.kept_text for row in rows] == [texts[0], "Again.", *own]
+
+
+def test_a_block_leaves_although_its_lines_first_occur_apart(table):
+    a, b = "a" * 25, "b" * 25
+    texts = [f"{a}\nOne.\n{b}", f"Two.\n{a}\n{b}", f"{a}\n\n{b}\nThree."]
+    rows = by_id(deduplicate_lines(documents(table, texts)))
+    found = [(row.kept_text, row.earlier_ids) for row in rows]
+    assert found == [(texts[0], []), (texts[1], []), ("Three.", [1])]
+
+
 PIECES = st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"abcabd"])
 BYTE_STRINGS = st.lists(PIECES, min_size=24).map(b"".join)
 
