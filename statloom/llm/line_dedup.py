@@ -28,15 +28,8 @@ _BLANKS = " \t\x0b\x0c\r"
 
 @dataclass(frozen=True)
 class Overlap:
-    """When two texts are aligned, and which of their common blocks are deleted.
+    """A common block is deleted if it has ``block_characters``, however many texts hold it."""
 
-    A line is rare if at most ``rare_texts`` different texts hold it, and one such line pairs two
-    texts. Commoner lines say little one by one, so they pair texts only if they add up to
-    ``passage_characters``. A block is deleted if it has at least ``block_characters``.
-    """
-
-    rare_texts: int = 20
-    passage_characters: int = 200
     block_characters: int = 40
 
 
@@ -144,24 +137,16 @@ def _pairs(texts: DataFrame, overlap: Overlap) -> DataFrame:
 
     hashed = F.arrow_udf(seed_hashes, "array<long>")("hashes", "lengths")
     seeds = texts.select("digest", "first_id", F.explode(hashed).alias("seed"))
-    lines = texts.selectExpr(
-        "digest",
-        "first_id",
-        "inline(array_distinct(arrays_zip(hashes, lengths))) AS (line, length)",
-    ).where("length > 0")
-    lines = lines.union(seeds.withColumn("length", F.lit(0)))
     order = F.struct(F.col("first_id").isNull().alias("missing"), "first_id", "digest")
-    holders = lines.groupBy("line").agg(
+    holders = seeds.groupBy("seed").agg(
         F.count("*").alias("texts"), F.min(order)["digest"].alias("earlier")
     )
     return materialize(
-        Measured.of(holders.where("texts > 1"))
-        .joined_to(lines, ["line"])
+        Measured.of(holders.where("texts > 1").drop("texts"))
+        .picked_from(seeds, "seed")
         .where("digest != earlier")
-        .groupBy("digest", "earlier")
-        .agg(F.min("texts").alias("rarest"), F.sum("length").alias("characters"))
-        .where(f"rarest <= {overlap.rare_texts} OR characters >= {overlap.passage_characters}")
         .select("digest", "earlier")
+        .distinct()
     )
 
 

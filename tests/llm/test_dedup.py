@@ -179,7 +179,8 @@ def test_aligned_blocks_leave_the_later_document(table, monkeypatch, broadcast_b
         (f"{a}\n{b}\nYes.\n{c}", ""),
         (f"{f}\nYes.", None),
         (f"{c}\n{e}\n", ""),
-        *((f"{line}\n{footer}", None) for line in own[:30]),
+        (f"{own[0]}\n{footer}", None),
+        *((f"{line}\n{footer}", line) for line in own[1:30]),
         (passage, None),
         *((f"{passage}\n{line}", line) for line in own[30:]),
     ]
@@ -211,6 +212,37 @@ def test_a_block_leaves_although_its_lines_first_occur_apart(table):
     assert found == [(texts[0], []), (texts[1], []), ("Three.", [1])]
 
 
+def test_a_common_passage_leaves_although_an_earlier_text_has_half_of_it(table):
+    first, second = "a" * 175, "b" * 175
+    own = [f"Text {n}." for n in range(30)]
+    texts = [first, *(f"{line}\n{first}\n{second}" for line in own)]
+    rows = by_id(deduplicate_lines(documents(table, texts)))
+    assert [row.kept_text for row in rows] == [first, f"{own[0]}\n{second}", *own[1:]]
+
+
+def plain_kept_texts(texts, characters=40):
+    seen = set()
+    for lines in (text.split("\n") for text in texts):
+        filled = [at for at, line in enumerate(lines) if line]
+        spans = (range(first, last + 1) for first in filled for last in filled if first <= last)
+        blocks = {span: tuple(lines[at] for at in span if lines[at]) for span in spans}
+        gone = {at for span, block in blocks.items() if block in seen for at in span}
+        seen.update(block for block in blocks.values() if sum(map(len, block)) >= characters)
+        kept = [line for at, line in enumerate(lines) if at not in gone]
+        yield "\n".join(kept) if any(kept) else ""
+
+
+@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0])
+def test_removed_lines_equal_brute_force(table, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+    rng, sizes = random.Random(0), [0, 0, 1, 5, 10, 13, 19, 20, 20, 21, 39, 40, 90]
+    lines = [letter * size for letter, size in zip("abcdefghijklm", sizes)]
+    drawn = ("\n".join(rng.choices(lines, k=rng.randint(1, 14))) for _ in range(400))
+    texts = [text for text in dict.fromkeys(drawn) if text.strip()]
+    rows = by_id(deduplicate_lines(documents(table, texts)))
+    assert [row.kept_text for row in rows] == list(plain_kept_texts(texts))
+
+
 PIECES = st.sampled_from([b"\0", b"a", b"ab", b"\xff", b"abcabd"])
 BYTE_STRINGS = st.lists(PIECES, min_size=24).map(b"".join)
 
