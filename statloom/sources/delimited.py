@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from statloom.functions.parsing import parse_as, split_fields, unquote
 from statloom.functions.sql import quoted, sql_string
+from statloom.sources.records import whole_records
 
 # Standard quoting with doubled quotes and no trimming, so that every text comes back unchanged.
 _DIALECT = {
@@ -49,8 +50,9 @@ def read_delimited(
     come from the header and a pass over all values finds whole numbers, fractions or text.
     Columns named in ``texts`` stay text even if they hold only digits.
 
-    Large files are read by many tasks. Only a file with a quoted line break cannot be split, and a
-    quick parallel pass finds those. Say whether files are ``multiline`` to save that pass.
+    Large files are read by many tasks. A quick pass finds those that may have quoted line breaks,
+    whose lines are then joined into records. Stating ``multiline`` saves that pass, but if it is
+    true, each file is read by one task.
     """
 
     def read(in_one_piece: bool) -> DataFrame:
@@ -58,10 +60,12 @@ def read_delimited(
         return (reader.schema(schema) if schema else reader).csv(path)
 
     rows = read(bool(multiline))
-    if multiline is None and (unsplittable := _files_with_quoted_breaks(spark, path)):
-        is_unsplittable = F.col("_metadata.file_path").isin(unsplittable)
-        plain, others = rows.where(~is_unsplittable), read(True).where(is_unsplittable)
-        rows = plain.select("*").union(others.select("*"))
+    if multiline is None and (with_breaks := _files_with_quoted_breaks(spark, path)):
+        has_breaks = F.col("_metadata.file_path").isin(with_breaks)
+        records = whole_records(spark.read.text(path, lineSep="\n").where(has_breaks), separator)
+        options = {key: str(value) for key, value in {**_DIALECT, "sep": separator}.items()}
+        fields = F.from_csv("record", rows.schema.toDDL(), options).alias("fields")
+        rows = rows.where(~has_breaks).select("*").union(records.select(fields).select("fields.*"))
     return rows if schema else _with_number_types(rows, texts)
 
 

@@ -137,6 +137,21 @@ def test_a_large_file_is_split_even_beside_one_with_quoted_breaks(spark, tmp_pat
     assert loaded.where("id >= 0").select(F.spark_partition_id()).distinct().count() > 4
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_a_large_file_with_quoted_breaks_and_stray_quotes_is_split(spark, tmp_path, end):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "5k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # Made-up fields with awkward quotes, as written and as read.
+    notes = [('5"', '5"'), ('"a\n\n""b"",\nc"', 'a\n\n"b",\nc'), ('"\n"', "\n"), ("", None)] * 900
+    lines = ["id,note", *(f"{i},{written}" for i, (written, _) in enumerate(notes))]
+    (tmp_path / "large.csv").write_bytes(end.join(lines).encode())
+    loaded = read_delimited(session, str(tmp_path), "id int, note string")
+    rows = loaded.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row[:2] for row in rows) == [(i, read) for i, (_, read) in enumerate(notes)]
+    assert len({row.task for row in rows}) > 4
+
+
 def test_lines_are_read_as_they_stand(spark, tmp_path):
     lines = [line for line in DAMAGED_LINES if line and line.strip()]
     (tmp_path / "a.csv").write_text("\n".join(["some,header", *lines, "", "  "]))
