@@ -6,17 +6,19 @@ bounded. Deeper levels are a table; see :mod:`statloom.models.tree_branches`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statloom.models import tree_branches
+from statloom.models.passes import Batches
 from statloom.models.training import (
     FEATURES,
     TREE_BINS,
@@ -28,7 +30,8 @@ from statloom.models.training import (
 from statloom.models.tree_nodes import save_model, tree_nodes
 from statloom.models.tuning import GridScores
 from statloom.operators.encoding import FeatureEncoding
-from statloom.operators.reshape import all_present, union_all
+from statloom.operators.reshape import all_present
+from statloom.runtime import ROWS_PER_TASK, materialize, tasks_for
 from statloom.sources.store import TableStore
 from statloom.sources.tables import literal_table
 
@@ -58,7 +61,7 @@ class ClassTree:
         is_complete = all_present(self.encoding.features)
         scored, shares = self._through_top(df), vector_to_array(F.col("_shares"))
         if self.levels:
-            scored = tree_branches.descend(scored, self.branches, self.levels)
+            scored = tree_branches.descend(scored, self.branches)
             shares = F.expr("transform(_counts, n -> n / aggregate(_counts, 0L, (a, b) -> a + b))")
         return scored.withColumn("probability", F.when(is_complete, shares)).select(
             *df.columns,
@@ -147,28 +150,22 @@ def tune_class_tree(
     A greedy tree with a depth limit is the top of any deeper one. So only the deepest tree is
     grown per fold and leaf size, and the fold's rows score all depths on their way down.
     """
-    training = training.binned(bins)
+    training = training.binned(bins).vectorized()
     parts = training.cross_validation(folds, seed)
     fits = list(product(leaf_sizes, parts))
 
-    def fit_top(number: int) -> tuple[dict, DataFrame]:
-        leaf_size, fold = fits[number]
-        rest, held_out = parts[fold]
-        top, verdicts = _trace(
-            training.spark, _fit_top(rest, classes, max(depths), leaf_size, seed)
-        )
-        label = F.nvl(class_index(training.target, classes), F.lit(-1))
-        outcomes = top._through_top(held_out).groupBy("_leaf", label).count()
-        leaves, labels, counts = np.array(outcomes.collect(), dtype=np.int64).T
-        correct = ((verdicts[:, leaves] == labels) @ counts).tolist()
-        rows = _branch_rows(top, training, number, leaf_size, training.fold(folds, seed) == fold)
-        return {(number, depth): count for depth, count in enumerate(correct)}, rows
-
-    tops = training.run_fits(fit_top, range(len(fits)))
-    correct = {key: count for counts, _ in tops for key, count in counts.items()}
-    if fits and (deep := [depth for depth in set(depths) if depth > TOP_DEPTH]):
-        nodes = _growth(training, classes, max(deep)).grow(union_all(rows for _, rows in tops))
-        correct |= tree_branches.correct_by_depth(nodes, deep)
+    def fit_top(fit: tuple[int, int]) -> _Top:
+        leaf_size, fold = fit
+        top = _fit_top(parts[fold][0], classes, max(depths), leaf_size, seed)
+        return _Top.trace(training, top, fold)
+
+    tops, correct = training.run_fits(fit_top, fits), {}
+    if tops:
+        growth = _growth(training, classes, max(depths))
+        rows = _coded_rows(training, classes, training.fold(folds, seed))
+        correct = _correct_in_tops(rows, tops, growth)
+        if deep := [depth for depth in set(depths) if depth > TOP_DEPTH]:
+            correct |= tree_branches.correct_by_depth(_branches(rows, tops, growth), deep)
 
     def accuracy(depth: int, leaf_size: int, fold: int) -> float | None:
         if fold not in parts:
@@ -191,10 +188,12 @@ def _fit_tree(
     top = _fit_top(training, classes, max_depth, min_leaf_rows, seed)
     if max_depth <= TOP_DEPTH:
         return top
-    top, _ = _trace(training.spark, top)
-    rows = _branch_rows(top, training, 0, min_leaf_rows, F.lit(False))
-    branches = _growth(training, classes, max_depth).grow(rows)
-    return replace(top, branches=branches, levels=max_depth + 1 - min(top.roots).bit_length())
+    traced = _Top.trace(training, top)
+    rows = _coded_rows(training, classes, F.lit(0))
+    branches = materialize(_branches(rows, [traced], _growth(training, classes, max_depth)))
+    roots = tuple(traced.roots.tolist())
+    levels = max_depth + 1 - min(roots).bit_length()
+    return replace(top, roots=roots, branches=branches, levels=levels)
 
 
 def _fit_top(
@@ -221,30 +220,110 @@ def _growth(training: TrainingSet, classes: Sequence, max_depth: int) -> tree_br
     return tree_branches.Growth(len(classes), training.tree_bins, unordered, max_depth)
 
 
-def _branch_rows(
-    top: ClassTree, training: TrainingSet, number: int, min_leaf_rows: int, held_out: Column
-) -> DataFrame:
-    return top._through_top(training.rows).select(
-        F.lit(number).alias("tree"),
-        F.lit(min_leaf_rows).alias("min_rows"),
-        class_index(training.target, top.classes).cast("int").alias("label"),
-        held_out.alias("held_out"),
-        "_node",
-        "_bins",
-    )
+@dataclass(frozen=True)
+class _Top:
+    """The top of a tree as arrays, so that one scan can lead its rows through many tops.
 
+    From node i a row goes to ``steps[i, bin]``, by its bin of ``features[i]``. The nodes that are
+    ``leaves`` have the numbers ``roots``. ``verdicts`` holds, by depth and leaf, the class that the
+    leaf's ancestor predicts. The rows of ``fold`` were held out.
+    """
 
-def _trace(spark: SparkSession, top: ClassTree) -> tuple[ClassTree, np.ndarray]:
-    """The top with its ``roots``, and by depth and leaf the class that its ancestor predicts."""
-    nodes = tree_nodes(spark, top.model).select("id", "prediction", "leftChild", "rightChild")
-    _, verdict, left, right = (c.to_numpy() for c in nodes.toArrow().sort_by("id").columns)
-    leaves = np.flatnonzero(left < 0)
-    ancestors, numbers, verdicts = np.zeros_like(leaves), np.ones_like(leaves), []
-    for _ in range(top.model.getMaxDepth() + 1):
-        verdicts.append(verdict[ancestors])
-        # In pre-order, the ids of a left subtree all come before the right child's.
-        goes_on, goes_right = left[ancestors] >= 0, leaves >= right[ancestors]
-        numbers = np.where(goes_on, 2 * numbers + goes_right, numbers)
-        children = np.where(goes_right, right[ancestors], left[ancestors])
-        ancestors = np.where(goes_on, children, ancestors)
-    return replace(top, roots=tuple(numbers.tolist())), np.array(verdicts)
+    features: np.ndarray
+    steps: np.ndarray
+    leaves: np.ndarray
+    roots: np.ndarray
+    verdicts: np.ndarray
+    min_leaf_rows: int
+    fold: int
+
+    @classmethod
+    def trace(cls, training: TrainingSet, top: ClassTree, fold: int = -1) -> _Top:
+        nodes = tree_nodes(training.spark, top.model).toArrow().sort_by("id")
+        verdict, left, right = (
+            nodes[name].to_numpy() for name in ("prediction", "leftChild", "rightChild")
+        )
+        bins = np.arange(training.tree_bins)
+        features = np.zeros(len(nodes), int)
+        steps = np.empty((len(nodes), len(bins)), np.min_scalar_type(len(nodes)))
+        for node, split in enumerate(nodes["split"].to_pylist()):
+            steps[node] = node
+            if left[node] >= 0:
+                limits = split["leftCategoriesOrThreshold"]
+                is_left = bins <= limits[0] if split["numCategories"] < 0 else np.isin(bins, limits)
+                features[node] = split["featureIndex"]
+                steps[node] = np.where(is_left, left[node], right[node])
+
+        leaves = np.flatnonzero(left < 0)
+        ancestors, numbers, verdicts = np.zeros_like(leaves), np.ones_like(leaves), []
+        for _ in range(top.model.getMaxDepth() + 1):
+            verdicts.append(verdict[ancestors])
+            # In pre-order, the ids of a left subtree all come before the right child's.
+            goes_on, goes_right = left[ancestors] >= 0, leaves >= right[ancestors]
+            numbers = np.where(goes_on, 2 * numbers + goes_right, numbers)
+            children = np.where(goes_right, right[ancestors], left[ancestors])
+            ancestors = np.where(goes_on, children, ancestors)
+        min_leaf_rows = top.model.getMinInstancesPerNode()
+        return cls(features, steps, leaves, numbers, np.int32(verdicts), min_leaf_rows, fold)
+
+    def leaf_of(self, rows: np.ndarray) -> np.ndarray:
+        """The position among the leaves at which each row of a block ends."""
+        nodes, first_bins = np.zeros(len(rows), int), np.arange(2, rows.size, rows.shape[1])
+        for _ in self.verdicts[1:]:
+            bins = rows.take(first_bins + self.features.take(nodes))
+            nodes[:] = self.steps.take(nodes * self.steps.shape[1] + bins)
+        return np.searchsorted(self.leaves, np.arange(len(self.steps))).take(nodes)
+
+
+def _coded_rows(training: TrainingSet, classes: Sequence, fold: Column) -> DataFrame:
+    rows = training.tree_rows().select(
+        class_index(training.target, classes).cast("int").alias("label"),
+        fold.alias("fold"),
+        vector_to_array(F.col(FEATURES)).cast("array<int>").alias("bins"),
+    )
+    return rows.coalesce(tasks_for(training.spark, training.size))
+
+
+def _stretches(batches: Batches, growth: tree_branches.Growth) -> Iterator[tuple]:
+    """The folds and the block of each stretch of coded rows, in which none is held out yet."""
+    parts = []
+    for batch in batches:
+        rows = np.zeros((len(batch), 2 + len(growth.unordered)), growth.row_type)
+        rows[:, 0] = batch["label"].to_numpy()
+        rows[:, 2:] = batch["bins"].flatten().to_numpy().reshape(len(batch), -1)
+        parts.append((batch["fold"].to_numpy().copy(), rows))
+        if sum(len(folds) for folds, _ in parts) >= ROWS_PER_TASK:
+            yield tuple(map(np.concatenate, zip(*parts)))
+            parts = []
+    if parts:
+        yield tuple(map(np.concatenate, zip(*parts)))
+
+
+def _correct_in_tops(
+    coded: DataFrame, tops: Sequence[_Top], growth: tree_branches.Growth
+) -> dict[tuple[int, int], int]:
+    """For each top and each of its depths, the held-out rows that it predicts correctly."""
+
+    def count(batches: Batches) -> Batches:
+        for folds, rows in _stretches(batches, growth):
+            for tree, top in enumerate(tops):
+                held_out = rows[folds == top.fold]
+                correct = (top.verdicts[:, top.leaf_of(held_out)] == held_out[:, 0]).sum(axis=1)
+                yield pa.record_batch({"tree": [tree], "correct": [correct]})
+
+    counts = coded.mapInArrow(count, "tree bigint, correct array<bigint>")
+    by_depth = counts.selectExpr("tree", "posexplode(correct) AS (depth, n)")
+    totals = by_depth.groupBy("tree", "depth").sum("n").collect()
+    return {(tree, depth): n for tree, depth, n in totals}
+
+
+def _branches(coded: DataFrame, tops: Sequence[_Top], growth: tree_branches.Growth) -> DataFrame:
+    """The nodes from the leaves of all tops down."""
+
+    def deal(batches: Batches) -> Batches:
+        for folds, rows in _stretches(batches, growth):
+            for tree, top in enumerate(tops):
+                rows[:, 1] = folds == top.fold
+                yield growth.pack(tree, top.min_leaf_rows, top.roots, top.leaf_of(rows), rows)
+
+    return growth.grow(coded.mapInArrow(deal, tree_branches.BLOCK_SCHEMA))

@@ -225,10 +225,11 @@ def _loss_sums(
     trains = (block[:, 1] != left_out[:, None]).astype(np.float32)
     scores = _class_scores(weights, x)
     scores -= scores.max(axis=1, keepdims=True)
+    own_scores = scores[:, labels, rows]
     # The floor avoids subnormal numbers, which change nothing but are very slow to multiply.
-    shares = np.exp(np.maximum(scores, -30))
+    shares = np.exp(np.maximum(scores, -30, out=scores), out=scores)
     totals = shares.sum(axis=1)
-    loss = ((np.log(totals) - scores[:, labels, rows]) * trains).sum(axis=1, dtype=float)
+    loss = ((np.log(totals) - own_scores) * trains).sum(axis=1, dtype=float)
     shares *= (trains / totals)[:, None]
     shares[:, labels, rows] -= trains
     gradient = (shares.reshape(-1, len(x)) @ x).reshape(len(weights), -1)

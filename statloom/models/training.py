@@ -88,6 +88,15 @@ class TrainingSet:
         edges = {name: tuple(sorted(set(quantiles))) for name, quantiles in found.items()}
         return replace(self, encoding=replace(self.encoding, edges=edges))
 
+    def vectorized(self) -> TrainingSet:
+        """A binned set with its feature vectors stored, as every fit reads them several times."""
+        return replace(self, rows=materialize(self.tree_rows()))
+
+    def tree_rows(self) -> DataFrame:
+        """The rows with their vector of bins and level codes."""
+        is_stored = FEATURES in self.rows.columns
+        return self.rows if is_stored else with_tree_features(self.rows, self.encoding)
+
     def fold(self, folds: int, seed: int) -> Column:
         """Each row's cross-validation fold, from 0."""
         return random_bucket(folds, seed, self.key)
@@ -124,7 +133,7 @@ class TrainingSet:
         if nominal:
             described["attrs"] = {"nominal": nominal}
         features = F.col(FEATURES).alias(FEATURES, metadata={"ml_attr": described})
-        return with_tree_features(self.rows, self.encoding).select(label, features)
+        return self.tree_rows().select(label, features)
 
     @property
     def tree_bins(self) -> int:

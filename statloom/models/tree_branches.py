@@ -3,10 +3,14 @@
 A deep tree has about as many nodes as it has training rows, so no one machine may hold it. A node
 with many rows is split from a histogram that Spark aggregates, level by level. Once a node's rows
 fit a task, that task grows all that lies below it. Both choose the same splits.
+
+Rows travel in blocks, one per node and stretch of input. A block is a matrix of small integers
+whose lines hold a row's label, whether it is held out, and its bins.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -17,18 +21,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from statloom.operators.joins import attach_figures, lookup_in
+from statloom.functions.hashing import random_bucket
+from statloom.models.passes import Batches
+from statloom.operators.joins import BROADCAST_ROWS, attach_figures, salted_join
 from statloom.operators.reshape import summarize, union_all
 from statloom.runtime import materialize, task_count
 
 ROWS_PER_BRANCH = 250_000
+LEVELS_PER_JOIN = 5
+
+BLOCK_SCHEMA = "tree bigint, min_rows bigint, node bigint, size bigint, content binary"
 
 _NODE_SCHEMA = (
     "tree int, node bigint, feature int, left_bins array<int>, gain double, "
     "counts array<bigint>, correct bigint"
 )
-_NODE = ["tree", "min_rows", "_node"]
-_CHILD = "2 * _node + int(NOT array_contains(_left_bins, _bins[_feature]))"
+_NODE = ["tree", "min_rows", "node"]
+_BINS_AT_ONCE = 65_536
 
 
 @dataclass(frozen=True)
@@ -43,117 +52,245 @@ class Growth:
     unordered: tuple[bool, ...]
     max_depth: int
 
-    def grow(self, rows: DataFrame) -> DataFrame:
-        """All nodes from each row's ``_node`` down, for any number of trees at once.
+    @property
+    def row_type(self) -> np.dtype:
+        """The smallest integers that hold every label and bin."""
+        return np.min_scalar_type(max(self.classes, self.bins))
+
+    def pack(
+        self, tree: int, min_rows: int, nodes: np.ndarray, owners: np.ndarray, rows: np.ndarray
+    ) -> pa.RecordBatch:
+        """The blocks of ``rows``, given the position in ``nodes`` of the one that owns each."""
+        sizes = np.bincount(owners)
+        filled = np.flatnonzero(sizes)
+        order = np.argsort(owners.astype(np.min_scalar_type(len(nodes))), kind="stable")
+        parts = np.split(rows.take(order, axis=0), sizes[filled].cumsum()[:-1])
+        columns = [np.full(len(filled), tree), np.full(len(filled), min_rows), nodes[filled]]
+        contents = [part.tobytes() for part in parts]
+        return pa.record_batch([*columns, sizes[filled], contents], [*_NODE, "size", "content"])
+
+    def grow(self, blocks: DataFrame) -> DataFrame:
+        """All nodes from each block's ``node`` down, for any number of trees at once.
 
-        ``rows`` also has ``tree``, its ``min_rows`` per leaf, ``label``, ``held_out`` and the array
-        ``_bins``. A node has the ``counts`` of its training rows by class, and the number of
-        held-out rows for which its commonest class is ``correct``. A leaf has no ``feature``.
+        A node has the ``counts`` of its training rows by class, and the number of held-out rows for
+        which its commonest class is ``correct``. A leaf has no ``feature``. Most of the growing
+        happens when the result is read.
         """
         found = []
         while True:
-            rows = materialize(rows)
-            large = rows.groupBy(_NODE).count().where(F.col("count") > ROWS_PER_BRANCH)
-            if large.isEmpty():
-                return materialize(union_all([*found, self._per_node(rows, self._grow_branch)]))
-            entries = attach_figures(rows, large.drop("count"), _NODE).selectExpr(
-                *_NODE, "label", "held_out", "posexplode(_bins) AS (feature, bin)"
-            )
-            cells = summarize(entries, entries.columns, n="count(*)")
-            nodes = materialize(self._per_node(cells, self._split_cells))
-            splits = nodes.selectExpr(
-                "tree", "node _node", "feature _feature", "left_bins _left_bins", "true _large"
-            )
-            routed = attach_figures(rows, splits, ["tree", "_node"], "left")
-            found += [nodes, self._per_node(routed.where("_large IS NULL"), self._grow_branch)]
-            moved = routed.where("_feature IS NOT NULL").withColumn("_node", F.expr(_CHILD))
-            rows = moved.select(rows.columns)
-
-    def _per_node(self, rows: DataFrame, work) -> DataFrame:
+            blocks = materialize(blocks)
+            sizes = materialize(summarize(blocks, _NODE, total="sum(size)"))
+            rows, largest = sizes.agg(F.sum("total"), F.max("total")).first()
+            if not rows or largest <= ROWS_PER_BRANCH:
+                return union_all([*found, self._branches(blocks, rows or 0)])
+            large = sizes.where(F.col("total") > ROWS_PER_BRANCH).drop("total")
+            histograms = attach_figures(blocks, large, _NODE).mapInArrow(self._count, BLOCK_SCHEMA)
+            tasks = task_count(blocks.sparkSession)
+            nodes = materialize(self._per_group(histograms, _NODE, tasks, self._split_large))
+            splits = nodes.selectExpr("tree", "node", "feature", "left_bins", "true AS large")
+            routed = attach_figures(blocks, splits, ["tree", "node"], "left")
+            found += [nodes, self._branches(routed.where("large IS NULL"), rows)]
+            blocks = routed.where("feature IS NOT NULL").mapInArrow(self._halve, BLOCK_SCHEMA)
+
+    def _branches(self, blocks: DataFrame, rows: int) -> DataFrame:
+        """Deal small nodes into bundles, so that their branches share each array operation."""
+        bundles = max(math.ceil(4 * rows / ROWS_PER_BRANCH), 1)
+        dealt = blocks.withColumn("bundle", random_bucket(bundles, 1, *_NODE))
+        tasks = min(bundles, task_count(blocks.sparkSession))
+        return self._per_group(dealt, ["bundle"], tasks, self._grow_bundle)
+
+    def _per_group(self, blocks: DataFrame, keys: list[str], tasks: int, work) -> DataFrame:
         schema = to_arrow_schema(StructType.fromDDL(_NODE_SCHEMA))
 
-        def nodes_of(key: tuple, group: pa.Table) -> pa.Table:
-            tree, min_rows, node = (part.as_py() for part in key)
-            nodes = [dict(zip(schema.names, (tree, *own))) for own in work(group, node, min_rows)]
-            return pa.Table.from_pylist(nodes, schema)
-
-        spread = rows.repartition(task_count(rows.sparkSession), *_NODE)
-        return spread.groupBy(_NODE).applyInArrow(nodes_of, _NODE_SCHEMA)
-
-    def _split_cells(self, cells: pa.Table, node: int, min_rows: int) -> Iterator[tuple]:
-        place = (
-            cells[name].to_numpy().astype(int) for name in ("held_out", "feature", "bin", "label")
-        )
-        histograms = np.zeros((2, len(self.unordered), self.bins, self.classes), np.int64)
-        histograms[tuple(place)] = cells["n"].to_numpy()
-        counts, held_out = histograms[:, 0].sum(axis=1)
-        may_split = self._may_split(node, counts, min_rows)
-        split = self._best_split(histograms[0], min_rows) if may_split else None
-        yield node, *(split or (None,) * 3), counts, held_out[counts.argmax()]
-
-    def _grow_branch(self, rows: pa.Table, root: int, min_rows: int) -> Iterator[tuple]:
-        bins = rows["_bins"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-        labels, held_out = rows["label"].to_numpy(), rows["held_out"].to_numpy()
-        shape = len(self.unordered), self.bins, self.classes
-        slots = np.ravel_multi_index((np.arange(shape[0]), bins, labels[:, None]), shape)
-        pending = [(root, np.flatnonzero(~held_out), np.flatnonzero(held_out))]
+        def nodes_of(group: pa.Table) -> pa.Table:
+            batches = [pa.record_batch(columns, schema.names) for columns in work(group)]
+            return pa.Table.from_batches(batches).combine_chunks().cast(schema)
+
+        return blocks.repartition(tasks, *keys).groupBy(keys).applyInArrow(nodes_of, _NODE_SCHEMA)
+
+    def _unpack(self, content: bytes) -> np.ndarray:
+        return np.frombuffer(content, self.row_type).reshape(-1, 2 + len(self.unordered))
+
+    def _count(self, batches: Batches) -> Batches:
+        """Replace each block's content by its histograms per class, training rows first."""
+        for batch in batches:
+            for block in batch.to_pylist():
+                rows = self._unpack(block["content"])
+                groups = rows[:, 1].astype(int) * self.classes + rows[:, 0]
+                content = self._histograms(rows, groups, 2 * self.classes).tobytes()
+                yield pa.RecordBatch.from_pylist([block | {"content": content}])
+
+    def _halve(self, batches: Batches) -> Batches:
+        for batch in batches:
+            for block in batch.to_pylist():
+                rows, children = self._unpack(block["content"]), 2 * block["node"] + np.arange(2)
+                sides = np.isin(rows[:, 2 + block["feature"]], block["left_bins"], invert=True)
+                yield self.pack(block["tree"], block["min_rows"], children, sides, rows)
+
+    def _histograms(self, rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+        """The number of rows by group, feature and bin."""
+        width = len(self.unordered) * self.bins
+        slots = rows[:, 2:] + np.arange(0, width, self.bins)
+        slots += (groups * width)[:, None]
+        histograms = np.bincount(slots.ravel(), minlength=count * width)
+        return histograms.reshape(count, len(self.unordered), self.bins)
+
+    def _split_large(self, parts: pa.Table) -> Iterator[list]:
+        nodes = np.array([[parts[name][0].as_py() for name in _NODE]])
+        histograms = sum(np.frombuffer(part.as_py(), np.int64) for part in parts["content"])
+        histograms = histograms.reshape(2, self.classes, -1, self.bins)
+        counts, held_out = histograms[:, None, :, 0].sum(axis=3)
+        wanted = self._open_classes(nodes, counts)
+        splits = self._best_splits(nodes, counts, wanted, histograms[0, wanted[:, 0]])
+        yield _node_columns(nodes, counts, held_out, *splits)
+
+    def _grow_bundle(self, blocks: pa.Table) -> Iterator[list]:
+        roots = np.column_stack([blocks[name].to_numpy() for name in _NODE])
+        nodes, owners = np.unique(roots, axis=0, return_inverse=True)
+        rows = self._unpack(b"".join(blocks["content"].to_pylist()))
+        pending = [(nodes, np.repeat(owners, blocks["size"].to_numpy()), rows)]
+        at_once = max(_BINS_AT_ONCE // (len(self.unordered) * self.bins), 1)
         while pending:
-            node, train, test = pending.pop()
-            counts, split = np.bincount(labels[train], minlength=self.classes), None
-            if self._may_split(node, counts, min_rows):
-                histogram = np.bincount(slots[train].ravel(), minlength=np.prod(shape))
-                split = self._best_split(histogram.reshape(shape), min_rows)
-            yield node, *(split or (None,) * 3), counts, np.sum(labels[test] == counts.argmax())
-            if split:
-                side = np.ones(self.bins, int)
-                side[split[1]] = 0
-                for child in (0, 1):
-                    members = (own[side[bins[own, split[0]]] == child] for own in (train, test))
-                    pending.append((2 * node + child, *members))
-
-    def _may_split(self, node: int, counts: np.ndarray, min_rows: int) -> bool:
-        return node < 2**self.max_depth and counts.sum() >= max(2 * min_rows, counts.max() + 1)
-
-    def _best_split(self, histogram: np.ndarray, min_rows: int) -> tuple | None:
-        """The feature, left bins and fall in Gini impurity times rows, from counts by class.
-
-        The levels of a category are lined up by their share of the node's commonest class.
+            nodes, owners, rows = pending.pop()
+            if len(nodes) > at_once:
+                half = len(nodes) // 2
+                first = owners < half
+                pending.append((nodes[:half], owners[first], rows.compress(first, axis=0)))
+                pending.append((nodes[half:], owners[~first] - half, rows.compress(~first, axis=0)))
+                continue
+            slots = (2 * owners + rows[:, 1]) * self.classes + rows[:, 0]
+            both = np.bincount(slots, minlength=2 * len(nodes) * self.classes)
+            counts, held_out = both.reshape(-1, 2, self.classes).swapaxes(0, 1)
+            wanted = self._open_classes(nodes, counts)
+            trains = wanted.any(axis=0)[owners] & (rows[:, 1] == 0)
+            train = rows.compress(trains, axis=0)
+            groups = _positions(wanted)[train[:, 0], owners[trains]]
+            histograms = self._histograms(train, groups, wanted.sum())
+            splits = self._best_splits(nodes, counts, wanted, histograms)
+            yield _node_columns(nodes, counts, held_out, *splits)
+
+            features, order, lefts, _ = splits
+            if (is_split := lefts > 0).any():
+                children = np.repeat(nodes[is_split], 2, axis=0)
+                children[:, 2] = 2 * children[:, 2] + np.arange(len(children)) % 2
+                sides = np.argsort(order, axis=1) >= lefts[:, None]
+                steps = 2 * _positions(is_split)[:, None] + sides
+                goes_on = is_split[owners]
+                owners, rows = owners[goes_on], rows.compress(goes_on, axis=0)
+                bins = rows[np.arange(len(rows)), 2 + features[owners]]
+                pending.append((children, steps[owners, bins], rows))
+
+    def _open_classes(self, nodes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """By class and node, whether the node may split and has training rows of that class."""
+        _, min_rows, numbers = nodes.T
+        enough = counts.sum(axis=1) >= np.maximum(2 * min_rows, counts.max(axis=1) + 1)
+        return (counts.T > 0) & enough & (numbers < 2**self.max_depth)
+
+    def _best_splits(
+        self, nodes: np.ndarray, counts: np.ndarray, wanted: np.ndarray, histograms: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Per node: a feature, its bins in order, how many go left, and the gain.
+
+        There is a histogram for each ``wanted`` class and node. The gain is the fall in Gini
+        impurity times rows, and at a leaf no bin goes left. The levels of a category are lined up
+        by their share of the node's commonest class.
         """
-        counts = histogram[0].sum(axis=0)
-        shares = histogram[:, :, counts.argmax()] / np.maximum(histogram.sum(axis=2), 1)
-        order = np.argsort(shares * np.array(self.unordered)[:, None], axis=1, kind="stable")
-        left = histogram[np.arange(len(order))[:, None], order].cumsum(axis=1, dtype=float)
-        sides = np.stack([left, counts - left])
-        sizes = sides.sum(axis=3)
-        purity = (np.einsum("sfbc,sfbc->sfb", sides, sides) / np.maximum(sizes, 1)).sum(axis=0)
-        gains = (purity - purity[0, -1]) * (sizes.min(axis=0) >= min_rows)
-        feature, last = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[feature, last] <= 1e-12 * purity[0, -1]:
-            return None
-        return feature, order[feature, : last + 1].tolist(), gains[feature, last]
-
-
-def descend(rows: DataFrame, nodes: DataFrame, levels: int) -> DataFrame:
+        features, lefts, best = (np.zeros(len(nodes), kind) for kind in (int, int, float))
+        order = np.tile(np.arange(self.bins), (len(nodes), 1))
+        tried = np.flatnonzero(wanted.any(axis=0))
+        if not len(tried):
+            return features, order, lefts, best
+        counts, wanted, each = counts[tried], wanted[:, tried], np.arange(len(tried))
+        positions, orders = _positions(wanted), {}
+        for feature in np.flatnonzero(self.unordered):
+            by_class = histograms[positions, feature] * wanted[:, :, None]
+            shares = by_class[counts.argmax(axis=1), each] / np.maximum(by_class.sum(axis=0), 1)
+            orders[feature] = np.argsort(shares, axis=1, kind="stable")
+            lined_up = orders[feature][wanted.nonzero()[1]]
+            histograms[:, feature] = np.take_along_axis(histograms[:, feature], lined_up, axis=1)
+
+        np.cumsum(histograms, axis=2, out=histograms)
+        sizes, left_squares, right_squares = np.zeros((3, len(tried), histograms[0].size))
+        for label in np.flatnonzero(wanted.any(axis=1)):
+            own = np.flatnonzero(wanted[label])
+            start = positions[label, own[0]]
+            side = histograms[start : start + len(own)].reshape(len(own), -1).astype(float)
+            sizes[own] += side
+            left_squares[own] += side * side
+            side -= counts[own, label, None]
+            right_squares[own] += np.square(side, out=side)
+        others = counts.sum(axis=1, keepdims=True) - sizes
+        purity = left_squares / np.maximum(sizes, 1) + right_squares / np.maximum(others, 1)
+        unsplit = purity[:, self.bins - 1]
+        gains = (purity - unsplit[:, None]) * (np.minimum(sizes, others) >= nodes[tried, 1, None])
+        chosen = gains.argmax(axis=1)
+        features[tried], best[tried] = chosen // self.bins, gains[each, chosen]
+        lefts[tried] = (chosen % self.bins + 1) * (best[tried] > 1e-12 * unsplit)
+        for feature, lined_up in orders.items():
+            uses = features[tried] == feature
+            order[tried[uses]] = lined_up[uses]
+        return features, order, lefts, best
+
+
+def descend(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     """Move each row from its ``_node`` to the leaf that its ``_bins`` lead to, and add ``_counts``.
 
-    ``nodes`` are those of one tree, whose branches have at most ``levels`` splits in a row.
+    ``nodes`` are those of one tree. It is cut into tiers of small twigs, and one join takes a row
+    through a whole twig.
     """
-    columns = rows.columns
-    names = ("node", "feature", "left_bins", "counts")
-    look_up = lookup_in(
-        nodes.selectExpr(*(f"{name} AS _{name}" for name in names)), ["_node"], "left"
+
+    def twig(node: str) -> str:
+        return f"shiftright({node}, (length(bin({node})) - 1) % {LEVELS_PER_JOIN}) AS _twig"
+
+    tiered = nodes.selectExpr(
+        "*", twig("node"), f"(length(bin(node)) - 1) div {LEVELS_PER_JOIN} AS tier"
     )
-    for _ in range(levels):
-        moved = look_up(rows).withColumn("_node", F.expr(f"coalesce({_CHILD}, _node)"))
-        rows = moved.select(columns)
-    return look_up(rows).select(*columns, "_counts")
+    entries = "map_from_entries(collect_list((node, (feature, left_bins, counts))))"
+    goes_left = "array_contains(_nodes[_node].left_bins, _bins[_nodes[_node].feature])"
+    child = F.expr(f"coalesce(2 * _node + int(NOT {goes_left}), _node)")
+    rows = rows.withColumn("_counts", F.lit(None).cast("array<bigint>"))
+    for tier, size in sorted(tiered.groupBy("tier").count().collect()):
+        twigs = summarize(tiered.where(F.col("tier") == tier), ["_twig"], _nodes=entries)
+        rows = rows.selectExpr("*", twig("_node"))
+        if size <= BROADCAST_ROWS:
+            rows = rows.join(F.broadcast(twigs), "_twig", "left")
+        else:
+            # The search for hot keys would otherwise repeat all the joins before this one.
+            rows = salted_join(materialize(rows), twigs, ["_twig"], "left")
+        for _ in range(LEVELS_PER_JOIN):
+            rows = rows.withColumn("_node", child)
+        rows = rows.withColumn("_counts", F.expr("coalesce(_nodes[_node].counts, _counts)"))
+        rows = rows.drop("_twig", "_nodes")
+    return rows
 
 
 def correct_by_depth(nodes: DataFrame, depths: list[int]) -> dict[tuple[int, int], int]:
     """For each tree and depth limit, the held-out rows that it predicts correctly."""
-    limits = nodes.withColumns({"depth": F.length(F.bin("node")) - 1}).withColumn(
-        "limit", F.explode(F.lit(depths))
-    )
-    deciding = limits.where("depth = limit OR (depth < limit AND feature IS NULL)")
+    placed = nodes.selectExpr("*", "length(bin(node)) - 1 AS depth", "feature IS NULL AS is_leaf")
+    levels = summarize(placed, ["tree", "depth", "is_leaf"], correct="sum(correct)")
+    limits = levels.withColumn("limit", F.explode(F.lit(depths)))
+    deciding = limits.where("depth = limit OR (depth < limit AND is_leaf)")
     totals = deciding.groupBy("tree", "limit").agg(F.sum("correct")).collect()
     return {(tree, limit): correct for tree, limit, correct in totals}
+
+
+def _positions(marks: np.ndarray) -> np.ndarray:
+    """The number of each marked entry among the marked ones, from 0."""
+    return marks.cumsum().reshape(marks.shape) - 1
+
+
+def _node_columns(
+    nodes: np.ndarray, counts: np.ndarray, held_out: np.ndarray, *splits: np.ndarray
+) -> list:
+    features, order, lefts, gains = splits
+    is_leaf, each = lefts == 0, np.arange(len(nodes))
+    left_bins = order[np.arange(order.shape[1]) < lefts[:, None]]
+    return [
+        nodes[:, 0],
+        nodes[:, 2],
+        pa.array(features, mask=is_leaf),
+        pa.ListArray.from_arrays(np.append(0, lefts.cumsum()), left_bins, mask=pa.array(is_leaf)),
+        pa.array(gains, mask=is_leaf),
+        pa.ListArray.from_arrays(np.arange(len(nodes) + 1) * counts.shape[1], counts.ravel()),
+        held_out[each, counts.argmax(axis=1)],
+    ]
