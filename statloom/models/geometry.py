@@ -7,8 +7,12 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# An estimated squared distance is off by less than this share of the limit it is compared with.
+ESTIMATE_ERROR = 1e-9
+
 _SAMPLES_PER_CELL = 32
 _DISTANCES_AT_ONCE = 65_536
+_BOXES_AT_ONCE = 16_384
 
 
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -24,6 +28,11 @@ def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total
 
 
+def paired_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The :func:`squared_distances` of the points on the same line of ``a`` and ``b``."""
+    return sum(offset * offset for offset in (a - b).T)
+
+
 def nearest(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
     """The index of each point's nearest centre, the lowest on a tie."""
     return squared_distances(centres, points).argmin(axis=0)
@@ -102,16 +111,28 @@ class Boxes:
     lowest: np.ndarray
     highest: np.ndarray
 
-    def within(self, points: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a point and a cell whose box is within that point's squared distance."""
-        rows, nodes = np.arange(len(points)), np.ones(len(points), dtype=int)
-        for _ in range(self.depth):
-            rows, nodes = np.tile(rows, 2), np.concatenate([2 * nodes, 2 * nodes + 1])
-            at = points[rows]
-            gaps = np.maximum(np.maximum(self.lowest[nodes] - at, at - self.highest[nodes]), 0)
-            reached = sum(gap * gap for gap in gaps.T) <= limits[rows]
-            rows, nodes = rows[reached], nodes[reached]
-        return rows, nodes - 2**self.depth
+    def within(self, points: np.ndarray, limits: np.ndarray) -> Iterator[tuple]:
+        """The pairs of a point and a cell whose box is within that point's squared distance.
+
+        A point may reach any number of cells, so the pairs come in portions of bounded size. Within
+        a portion, those of a cell follow each other.
+        """
+        pending = [(0, np.arange(len(points)), np.ones(len(points), dtype=int))]
+        while pending:
+            depth, rows, nodes = pending.pop()
+            if len(rows) > _BOXES_AT_ONCE:
+                pending += zip((depth, depth), np.array_split(rows, 2), np.array_split(nodes, 2))
+            elif depth < self.depth:
+                rows, nodes = np.tile(rows, 2), np.concatenate([2 * nodes, 2 * nodes + 1])
+                squared = np.zeros(len(rows))
+                for axis, lowest, highest in zip(points.T, self.lowest.T, self.highest.T):
+                    at = axis[rows]
+                    gaps = np.maximum(np.maximum(lowest[nodes] - at, at - highest[nodes]), 0)
+                    squared += gaps * gaps
+                reached = np.flatnonzero(squared <= limits[rows])
+                pending.append((depth + 1, rows[reached], nodes[reached]))
+            elif len(rows):
+                yield rows, nodes - 2**self.depth
 
     def farthest(self, points: np.ndarray) -> np.ndarray:
         """For each point, a squared distance within which all the boxes lie."""
@@ -137,28 +158,49 @@ class PointIndex:
         sizes = np.array([len(members) for members in self._members])
         home = self._cells.locate(at, usable=sizes >= min(self._k, sizes.max()))
         bounds = np.full(len(at), np.inf)
-        for rows, _, _, kth in self._compare(at, np.arange(len(at)), home):
-            bounds[rows] = kth
+        for visitors, members in zip(self._per_cell(np.arange(len(at)), home), self._members):
+            if len(members) >= self._k:
+                for rows, squared, error in self._estimate(at, visitors, members):
+                    squared.partition(self._k - 1, axis=1)
+                    kth = squared[:, self._k - 1] * (1 + ESTIMATE_ERROR)
+                    if (vague := error > ESTIMATE_ERROR * kth).any():
+                        exact = squared_distances(at[rows[vague]], self._points[members])
+                        kth[vague] = np.partition(exact, self._k - 1, axis=1)[:, self._k - 1]
+                    bounds[rows] = kth
         return bounds
 
     def search(self, at: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
-        """In blocks, the query, point and squared distance of each possible neighbour."""
-        for rows, members, squared, kth in self._compare(at, *self._boxes.within(at, bounds)):
-            near = np.flatnonzero(squared <= np.minimum(kth, bounds[rows])[:, None])
-            yield rows[near // len(members)], members[near % len(members)], squared.ravel()[near]
-
-    def _compare(self, at: np.ndarray, rows: np.ndarray, cells: np.ndarray) -> Iterator[tuple]:
-        """Blocks of queries, the members of their cell, their distances and the k-th of those."""
-        for visitors, members in zip(self._per_cell(rows, cells), self._members):
-            hosts = np.asfortranarray(self._points[members])
-            step = max(_DISTANCES_AT_ONCE // max(len(members), 1), 1)
-            for start in range(0, len(visitors), step):
-                block = visitors[start : start + step]
-                squared = squared_distances(at[block], hosts)
-                kth = np.full(len(block), np.inf)
-                if len(members) >= self._k:
-                    kth = np.partition(squared, self._k - 1, axis=1)[:, self._k - 1]
-                yield block, members, squared, kth
+        """Blocks of queries, the points of a cell within their bounds, and the distances between.
+
+        The squared distances are estimates, true to ``ESTIMATE_ERROR`` of each query's bound.
+        """
+        for visitors, cells in self._boxes.within(at, bounds):
+            starts = np.flatnonzero(np.diff(cells, prepend=-1))
+            for cell, own in zip(cells[starts], np.split(visitors, starts[1:])):
+                members = self._members[cell]
+                for rows, squared, error in self._estimate(at, own, members):
+                    if (vague := error > ESTIMATE_ERROR * bounds[rows]).any():
+                        squared[vague] = squared_distances(at[rows[vague]], self._points[members])
+                    yield rows, members, squared
+
+    def _estimate(self, at: np.ndarray, rows: np.ndarray, members: np.ndarray) -> Iterator[tuple]:
+        """Blocks of queries, their squared distances from one matrix product, and each one's error.
+
+        The product loses digits in proportion to a query's squared distance from the origin, so
+        that is moved to one of the points. The error stated is twice the worst case.
+        """
+        if not len(members):
+            return
+        origin = self._points[members[len(members) // 2]]
+        queries, hosts = at[rows] - origin, self._points[members] - origin
+        query_norms, host_norms = (np.einsum("ij,ij->i", x, x) for x in (queries, hosts))
+        left = np.column_stack([queries, query_norms, np.ones(len(rows))])
+        right = np.vstack([-2 * hosts.T, np.ones(len(hosts)), host_norms])
+        error = 16 * (len(origin) + 6) * np.finfo(float).eps * query_norms
+        step = max(_DISTANCES_AT_ONCE // len(members), 1)
+        for start in range(0, len(rows), step):
+            block = slice(start, start + step)
+            yield rows[block], left[block] @ right, error[block]
 
     def _per_cell(self, rows: np.ndarray, cells: np.ndarray) -> list[np.ndarray]:
         ends = np.cumsum(np.bincount(cells, minlength=self._cells.count))

@@ -11,13 +11,15 @@ Each meeting is a shuffle by cell. The application knows a bounded number of cel
 would grow too large, Spark divides each into a grid of rooms, and a query meets only the rooms
 within its bound. A room that is still crowded is split into parts and a popular one is copied for
 slices of its queries, so every task has a bounded share of both. All bounds are on squared
-distances.
+distances. Fast estimates settle the points that are clearly inside or outside a bound, and all
+others are measured exactly.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from statloom.functions.hashing import random_bucket, random_share
 from statloom.functions.sql import quoted
-from statloom.models.geometry import Boxes, Cells, PointIndex
+from statloom.models.geometry import ESTIMATE_ERROR, Boxes, Cells, PointIndex, paired_distances
 from statloom.models.passes import as_matrix
 from statloom.operators.joins import attach_figures, lookup_in
 from statloom.operators.reshape import summarize
@@ -41,6 +43,8 @@ MAX_CANDIDATES_PER_TASK = 2_000_000
 # A vote among more than this many neighbours is narrowed down by counting in this many shells.
 MAX_LISTED_VOTERS = 256
 SHELLS = 32
+# The large cells of such a vote are searched in pieces of about this many points.
+PIECE_POINTS = 512
 
 _ROOM = ["cell", "room"]
 _CANDIDATE_SCHEMA = "query bigint, found array<struct<tag bigint, weight bigint, squared double>>"
@@ -254,20 +258,26 @@ class _CellSearch:
             certain, bound, home = (
                 queries[name].to_numpy() for name in ("certain", "bound", "cell")
             )
-            rows, cells = self.boxes.within(self._at(queries), bound * self.reach**2)
-            away = cells != home[rows]
-            rows, cells = np.append(rows[away], np.arange(len(home))), np.append(cells[away], home)
-            yield from self._visits(pa.table(queries), certain, bound, rows, cells).to_batches()
+            visits = partial(self._visits, pa.table(queries), certain, bound)
+            yield from visits(np.arange(len(home)), home).to_batches()
+            for rows, cells in self.boxes.within(self._at(queries), bound * self.reach**2):
+                away = cells != home[rows]
+                yield from visits(rows[away], cells[away]).to_batches()
 
     def count_shells(self, visitors: pa.Table, hosts: pa.Table) -> pa.Table:
         """Each visitor's weight of points per shell; the first also counts the certain ones."""
         certain, bound = visitors["certain"].to_numpy(), visitors["bound"].to_numpy()
         weights = hosts["weight"].to_numpy()
         counts = np.zeros((len(visitors), SHELLS), dtype=np.int64)
-        for rows, found, squared in self._index(hosts).search(self._at(visitors), bound):
-            share = np.maximum(squared - certain[rows], 0) / (bound[rows] - certain[rows])
-            shells = np.minimum(share * SHELLS, SHELLS - 1).astype(int)
-            np.add.at(counts.ravel(), rows * SHELLS + shells, weights[found])
+        outer, width = bound * (1 + ESTIMATE_ERROR), bound - certain
+        for rows, members, squared in self._index(hosts).search(self._at(visitors), bound):
+            near = np.flatnonzero(squared <= outer[rows, None])
+            lines = near // len(members)
+            share = (squared.take(near) - certain[rows].take(lines)) / width[rows].take(lines)
+            slots = lines * SHELLS + (share * SHELLS).clip(0, SHELLS - 1).astype(int)
+            found = weights[members].take(near - lines * len(members))
+            sums = np.bincount(slots, found, len(rows) * SHELLS)
+            counts[rows] += sums.astype(np.int64).reshape(-1, SHELLS)
         listed = pa.ListArray.from_arrays(np.arange(len(counts) + 1) * SHELLS, counts.ravel())
         return visitors.select(["query", *self.axes, "certain", "bound"]).append_column("n", listed)
 
@@ -277,40 +287,58 @@ class _CellSearch:
             certain, bound = totals["certain"].to_numpy(), totals["bound"].to_numpy()
             counts = totals["n"].flatten().to_numpy().reshape(-1, SHELLS)
             shell = (counts.cumsum(axis=1) < np.minimum(counts.sum(axis=1), self.k)[:, None]).sum(1)
-            # The margin is far above the rounding error of a point's shell number.
-            width, margin = (bound - certain) / SHELLS, 1e-12 * bound
+            # The margin is far above the error of the estimate that chose a point's shell.
+            width, margin = (bound - certain) / SHELLS, 10 * ESTIMATE_ERROR * bound
             certain, bound = (
                 np.maximum(certain + shell * width - margin, certain),
                 np.minimum(certain + (shell + 1) * width + margin, bound),
             )
-            rows, cells = self.boxes.within(self._at(totals), bound)
-            yield from self._visits(pa.table(totals), certain, bound, rows, cells).to_batches()
+            for rows, cells in self.boxes.within(self._at(totals), bound):
+                yield from self._visits(pa.table(totals), certain, bound, rows, cells).to_batches()
 
     def find_candidates(self, visitors: pa.Table, hosts: pa.Table) -> pa.Table:
         """Each visitor's points within its bound: listed, or pooled by tag if they are certain."""
         certain, bound = visitors["certain"].to_numpy(), visitors["bound"].to_numpy()
         tags, weights = hosts["tag"].to_numpy(), hosts["weight"].to_numpy()
         pooled = np.zeros((len(visitors), self.pool_tags), dtype=np.int64)
-        entries = []
-        for rows, found, squared in self._index(hosts).search(self._at(visitors), bound):
+        at, points = self._at(visitors), self._at(hosts)
+        margin = ESTIMATE_ERROR * bound
+        inner, lists = np.where(certain > 0, certain - margin, -np.inf), []
+        queries = visitors["query"].to_numpy()
+        for block, members, estimates in self._index(hosts).search(at, bound):
+            outer = bound[block] + margin[block]
+            in_doubt = estimates <= outer[:, None]
+            if (certain[block] > 0).any():
+                inside = estimates < inner[block, None]
+                votes = (tags[members, None] == np.arange(self.pool_tags)) * weights[members, None]
+                pooled[block] += (inside.astype(float) @ votes.astype(float)).astype(np.int64)
+                in_doubt &= ~inside
+            if len(members) > self.k:
+                crowded = np.flatnonzero(np.count_nonzero(in_doubt, axis=1) > self.k)
+                kth = np.partition(estimates[crowded], self.k - 1, axis=1)[:, self.k - 1]
+                limit = kth + 2 * margin[block[crowded]]
+                in_doubt[crowded] &= estimates[crowded] <= limit[:, None]
+
+            lines, places = np.divmod(np.flatnonzero(in_doubt), len(members))
+            rows, found = block[lines], members[places]
+            squared = paired_distances(at[rows], points[found])
             sure = squared <= certain[rows]
             slots = rows[sure] * self.pool_tags + tags[found[sure]]
             np.add.at(pooled.ravel(), slots, weights[found[sure]])
-            entries.append((rows[~sure], tags[found[~sure]], weights[found[~sure]], squared[~sure]))
-        rows, pooled_tags = np.nonzero(pooled)
-        entries.append((rows, pooled_tags, pooled[rows, pooled_tags], certain[rows]))
-
-        rows, *columns = (np.concatenate(column) for column in zip(*entries))
-        starts = np.flatnonzero(np.diff(rows, prepend=-1))
-        candidates = pa.StructArray.from_arrays(columns, ["tag", "weight", "squared"])
-        lists = pa.ListArray.from_arrays(np.append(starts, len(rows)), candidates)
-        return pa.table({"query": visitors["query"].take(rows[starts]), "found": lists})
+            if (listed := ~sure & (squared <= bound[rows])).any():
+                own, found = queries[rows[listed]], found[listed]
+                lists.append(_candidate_lists(own, tags[found], weights[found], squared[listed]))
+        rows, classes = np.nonzero(pooled)
+        lists.append(_candidate_lists(queries[rows], classes, pooled[rows, classes], certain[rows]))
+        return pa.Table.from_batches(lists)
 
     def _at(self, rows: pa.Table | pa.RecordBatch) -> np.ndarray:
         return as_matrix(rows.select(self.axes))
 
     def _index(self, hosts: pa.Table) -> PointIndex:
-        return PointIndex(self._at(hosts), self.k, self.cell_points)
+        is_narrowed = self.pool_tags and self.k > MAX_LISTED_VOTERS
+        piece_points = min(self.cell_points, PIECE_POINTS) if is_narrowed else self.cell_points
+        return PointIndex(self._at(hosts), self.k, piece_points)
 
     def _visits(
         self, queries: pa.Table, certain: np.ndarray, bound: np.ndarray, rows: np.ndarray, cells
@@ -319,3 +347,11 @@ class _CellSearch:
         for name, values in (("certain", certain[rows]), ("bound", bound[rows]), ("cell", cells)):
             visits = visits.append_column(name, [values])
         return visits
+
+
+def _candidate_lists(queries: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each run of candidates of the same query."""
+    starts = np.flatnonzero(np.append(True, queries[1:] != queries[:-1])[: len(queries)])
+    candidates = pa.StructArray.from_arrays(columns, ["tag", "weight", "squared"])
+    lists = pa.ListArray.from_arrays(np.append(starts, len(queries)), candidates)
+    return pa.record_batch({"query": queries[starts], "found": lists})
