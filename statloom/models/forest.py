@@ -7,6 +7,7 @@ import random
 from dataclasses import dataclass
 from functools import partial
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,11 +16,12 @@ from statloom.functions.hashing import random_bucket, random_share
 from statloom.models.training import FEATURES, TREE_BINS, TrainingSet, with_tree_features
 from statloom.models.tree_nodes import forest_nodes, save_model
 from statloom.operators.encoding import FeatureEncoding
+from statloom.operators.joins import attach_figures
 from statloom.operators.metrics import mean_squared_error
 from statloom.operators.ordering import descending
 from statloom.operators.ranking import with_places
 from statloom.operators.reshape import union_all
-from statloom.runtime import in_parallel, tasks_for
+from statloom.runtime import in_parallel, materialize, tasks_for
 from statloom.sources.store import TableStore
 from statloom.sources.tables import literal_table
 
@@ -37,13 +39,22 @@ class Forest:
     encoding: FeatureEncoding
 
     def score(self, df: DataFrame) -> DataFrame:
-        """Add the mean of the trees' predictions as ``predicted`` to null-free rows."""
-        scored = with_tree_features(df, self.encoding)
-        for grove in self.groves:
-            scored = grove.transform(scored)
-        sizes = {grove.getPredictionCol(): grove.getNumTrees for grove in self.groves}
-        total = " + ".join(f"{column} * {trees}" for column, trees in sizes.items())
-        return scored.select(*df.columns, F.expr(f"({total}) / {sum(sizes.values())} AS predicted"))
+        """Add the mean of the trees' predictions as ``predicted`` to null-free rows.
+
+        Trees see only bins and levels, so each different combination goes through them once.
+        """
+        rows = with_tree_features(df, self.encoding)
+        if df.isStreaming:
+            return self._through_trees(rows, df.columns)
+        bins = {f"_bin{i}": F.col("_bins")[i] for i in range(len(self.encoding.features))}
+        rows = rows.withColumn("_bins", vector_to_array(F.col(FEATURES))).withColumns(bins)
+        different = materialize(rows.select(*bins).distinct())
+        spread = different.repartition(tasks_for(df.sparkSession, different.count()))
+        vectors = spread.withColumn(FEATURES, array_to_vector(F.array(*bins)))
+        scores = self._through_trees(vectors, list(bins))
+        scores = scores.withColumnRenamed("predicted", "_score")
+        scored = attach_figures(rows.select(*df.columns, *bins), scores, list(bins), "left")
+        return scored.select(*df.columns, F.col("_score").alias("predicted"))
 
     def save(self, store: TableStore, name: str) -> None:
         """Store the groves and the encoding. The table that names them all is written last."""
@@ -60,6 +71,13 @@ class Forest:
         groves = in_parallel(store.spark, RandomForestRegressionModel.load, folders)
         return cls(tuple(groves), FeatureEncoding.from_table(described))
 
+    def _through_trees(self, rows: DataFrame, kept: list[str]) -> DataFrame:
+        for grove in self.groves:
+            rows = grove.transform(rows)
+        sizes = {grove.getPredictionCol(): grove.getNumTrees for grove in self.groves}
+        total = " + ".join(f"{column} * {trees}" for column, trees in sizes.items())
+        return rows.select(*kept, F.expr(f"({total}) / {sum(sizes.values())} AS predicted"))
+
 
 def fit_forest(
     training: TrainingSet,
