@@ -282,3 +282,16 @@ def test_there_are_no_more_clusters_than_different_points(table):
     assert cluster_count.mean_silhouettes(points, {3: fits[3]}) == {3: pytest.approx(50 / 52)}
     assert cluster_count.silhouette_table(points, {1: fits[1]}).isEmpty()
     assert {row.pc2 for row in principal_components(df, ["x", "y"]).collect()} == {0}
+
+
+def test_tuning_takes_no_more_tasks_for_more_trees(labelled, monkeypatch):
+    monkeypatch.setattr(class_tree, "TOP_DEPTH", 1)
+    grow, tasks = tree_branches.Growth.grow, []
+
+    def record(growth, blocks):
+        tasks.append(blocks.rdd.getNumPartitions())
+        return grow(growth, blocks)
+
+    monkeypatch.setattr(tree_branches.Growth, "grow", record)
+    class_tree.tune_class_tree(labelled, CLASSES, [3], [1, 2], folds=2)
+    assert tasks == [labelled.rows.rdd.getNumPartitions()] * 2
