@@ -36,3 +36,10 @@ def test_importances_score_each_combination_of_bins_once(examples, fitted, rows_
     ranked = forest.forest_importance(fitted, examples.rows, "id", "y").collect()
     assert [row.mse_increase > 0 for row in ranked] == [True, True]
     assert rows_through_trees == [4 * 3]
+
+
+def test_groves_read_stored_feature_vectors(examples, monkeypatch, capsys):
+    monkeypatch.setattr(forest.RandomForestRegressor, "fit", lambda _, rows: rows.explain())
+    forest.fit_forest(examples, trees=1)
+    plan = capsys.readouterr().out
+    assert training.FEATURES in plan and "UDF" not in plan
