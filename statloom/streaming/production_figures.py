@@ -52,12 +52,14 @@ def refresh_yearly_report(
     quarantine = quarantine_table(spark, report.store.root)
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        checked = _named_and_checked(batch, dimensions_dir)
+        checked = _named_and_checked(batch, dimensions_dir, keys_like=batch)
         quarantine.merge(
             checked.where("size(reasons) > 0").select(*batch.columns, "reasons"), batch_id
         )
         figures = F.array(F.struct(*_FIGURE)).alias("figures")
-        accepted = checked.where("size(reasons) = 0").select(*_YEAR, "area", "item", figures)
+        # Rows are brought together before they get their names, which would double their size.
+        named = _named_and_checked(batch.repartition(*_YEAR), dimensions_dir, keys_like=batch)
+        accepted = named.where("size(reasons) = 0").select(*_YEAR, "area", "item", figures)
         report.merge(accepted, batch_id)
 
     arrivals = read_arrivals(spark, inbox, FACT_SCHEMA, files_per_batch)
@@ -65,18 +67,19 @@ def refresh_yearly_report(
     return report.read().drop("figures")
 
 
-def _named_and_checked(facts: DataFrame, dimensions_dir: str) -> DataFrame:
+def _named_and_checked(facts: DataFrame, dimensions_dir: str, keys_like: DataFrame) -> DataFrame:
     star = load_star(facts.sparkSession, dimensions_dir, facts)
     rows, reasons = facts, []
     for dimension in (star.areas, star.items, star.elements):
         known = dimension.table.withColumn(f"_known_{dimension.name}", F.lit(True))
-        rows = join_stored(rows, known, dimension.code, keys_like=facts)
+        rows = join_stored(rows, known, dimension.code, keys_like)
         reasons.append(F.when(F.isnull(f"_known_{dimension.name}"), f"unknown_{dimension.name}"))
     return rows.withColumn("reasons", F.array_compact(F.array(*reasons)))
 
 
 def _report_current_figures(rows: DataFrame) -> DataFrame:
-    figures = rows.select(*_YEAR, "area", "item", F.inline("figures"))
+    """One row per area, item and year. A single shuffle by those serves both aggregations."""
+    figures = rows.repartition(*_YEAR).select(*_YEAR, "area", "item", F.inline("figures"))
     current = latest_per_key(figures, FACT_KEY, ["loaded_at", "value"])
     cells = (
         F.sum(F.when(F.col("element") == element, F.col("value"))).alias(name)

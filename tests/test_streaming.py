@@ -118,3 +118,20 @@ def test_cells_are_scored_once_by_the_stored_tree(spark, awkward_dir, tmp_path):
     known = scored.dropna()
     commonest = known.cover_type.value_counts(normalize=True).max()
     assert np.mean(known.predicted == known.cover_type) >= commonest + 0.25
+
+
+def test_production_figures_are_shuffled_once_and_without_names(
+    spark, awkward_dir, tmp_path, monkeypatch, capsys
+):
+    merge = MergedTable.merge
+
+    def explain_and_merge(table, changes, batch_id):
+        if table.name == "yearly_report":
+            table._combine(changes).explain()
+        return merge(table, changes, batch_id)
+
+    monkeypatch.setattr(MergedTable, "merge", explain_and_merge)
+    deliver(awkward_dir, "production_data", tmp_path / "inbox", 0)
+    refresh_yearly_report(spark, tmp_path / "inbox", tmp_path / "out", dimensions_dir=awkward_dir)
+    after, *before = capsys.readouterr().out.split("Exchange hashpartitioning")
+    assert len(before) == 1 and after.count("BroadcastHashJoin") == 3
