@@ -34,3 +34,21 @@ def test_estimates_keep_their_error_between_far_apart_groups(apart):
     for rows, members, squared in index.search(at, bounds):
         allowed = geometry.ESTIMATE_ERROR * np.maximum(bounds[rows, None], squared)
         assert (abs(squared - exact[np.ix_(rows, members)]) <= allowed).all()
+
+
+def test_only_the_points_of_the_last_shell_are_measured_exactly(monkeypatch):
+    points = np.random.default_rng(2).integers(10, size=(900, 3)) / 10
+    exact, measured = geometry.squared_distances(points[:20], points), []
+
+    def record(a, b):
+        measured.append(len(a))
+        return geometry.paired_distances(a, b)
+
+    monkeypatch.setattr(neighbour_search, "paired_distances", record)
+    visitors = located(points[:20], certain=0.25, bound=0.27)
+    hosts = located(points, tag=1, weight=1)
+    voters = np.zeros(20, int)
+    for row in search_in(points, 300, 0).find_candidates(visitors, hosts).to_pylist():
+        voters[row["query"]] += sum(point["weight"] for point in row["found"])
+    assert voters.tolist() == (exact <= 0.27).sum(axis=1).tolist()
+    assert 0 < sum(measured) <= np.sum((exact > 0.249) & (exact < 0.271))
