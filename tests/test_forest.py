@@ -6,6 +6,8 @@ import pytest
 from pyspark.ml.regression import RandomForestRegressionModel
 
 from statloom.models import forest, training
+from statloom.sources.store import TableStore
+from tests.support import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -43,3 +45,16 @@ def test_groves_read_stored_feature_vectors(examples, monkeypatch, capsys):
     forest.fit_forest(examples, trees=1)
     plan = capsys.readouterr().out
     assert training.FEATURES in plan and "UDF" not in plan
+
+
+def test_a_stored_forest_gives_every_row_the_score_of_its_bins(
+    examples, fitted, rows_through_trees, table, tmp_path
+):
+    store = TableStore(examples.spark, tmp_path)
+    fitted.save(store, "forest")
+    odd = table("a double, c string", [(None, "1"), (0.5, None), (9.0, "new"), (9.0, "new")])
+    rows = examples.rows.select("a", "c").union(odd)
+    scored = forest.Forest.load(store, "forest").score(rows)
+    assert rows_through_trees == [4 * 3]
+    one_by_one = fitted.groves[0].transform(training.with_tree_features(rows, fitted.encoding))
+    assert_same_rows(scored, one_by_one.drop(training.FEATURES).collect())
