@@ -94,6 +94,8 @@ def nearest_points(
         totals = summarize(counts, counts.columns[:-1], n=f"array({sums})")
         visits = materialize(totals.mapInArrow(search.narrow_visits, visits.schema))
         voters_in_doubt //= SHELLS
+    if k <= MAX_LISTED_VOTERS:
+        per_slice = min(per_slice, max(MAX_CANDIDATES_PER_TASK // k, 1))
     packed = hosts.meet(visits, per_slice, search.find_candidates, _CANDIDATE_SCHEMA)
 
     # Candidates cross the shuffle packed per visit, and become rows only on the other side.

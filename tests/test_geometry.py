@@ -52,3 +52,14 @@ def test_only_the_points_of_the_last_shell_are_measured_exactly(monkeypatch):
         voters[row["query"]] += sum(point["weight"] for point in row["found"])
     assert voters.tolist() == (exact <= 0.27).sum(axis=1).tolist()
     assert 0 < sum(measured) <= np.sum((exact > 0.249) & (exact < 0.271))
+
+
+@pytest.mark.parametrize("step", ["plan_visits", "narrow_visits"])
+def test_queries_that_reach_every_cell_are_listed_in_portions(step):
+    points = np.random.default_rng(3).random((1_024, 3))
+    queries = located(points, certain=5.0, bound=9.0, cell=0)
+    queries = queries.append_column("n", [[[1] * neighbour_search.SHELLS] * len(points)])
+    portions = list(getattr(search_in(points, 5, 7), step)(queries.to_batches()))
+    visits = pa.Table.from_batches(portions).to_pandas()
+    assert sorted(visits["query"] * 128 + visits["cell"]) == list(range(1_024 * 128))
+    assert max(map(len, portions)) <= 16_384

@@ -125,3 +125,16 @@ def test_an_empty_side_gives_no_rows(table):
     some, none = table(SCHEMA, cloud(20, 7, 0)), table(SCHEMA, [])
     assert neighbours.nearest_neighbours(some, none, "id", AXES, 3).isEmpty()
     assert neighbours.nearest_neighbours(none, some, "id", AXES, 3).isEmpty()
+
+
+def test_a_listed_vote_keeps_to_the_candidates_allowed_per_task(table, monkeypatch):
+    meet, slices = neighbour_search._Hosts.meet, []
+
+    def record(hosts, visits, per_slice, *work):
+        slices.append(per_slice)
+        return meet(hosts, visits, per_slice, *work)
+
+    monkeypatch.setattr(neighbour_search._Hosts, "meet", record)
+    train, test = table(SCHEMA, cloud(300, 9, 0)), table(SCHEMA, cloud(20, 10, 5000))
+    neighbours.classify_by_neighbours(test, train, "id", AXES, "label", ["B", "a", "b"], 100)
+    assert slices[-1] * 100 <= neighbour_search.MAX_CANDIDATES_PER_TASK
