@@ -84,7 +84,8 @@ def nearest_points(
             bounds, [name for name in bounds.columns if name != "bound"], bound="max(bound)"
         )
         bounds = farthest.select(bounds.columns)
-    visits = materialize(bounds.mapInArrow(search.plan_visits, bounds.schema))
+    # Two Python steps in one task would each keep a worker process of their own.
+    visits = materialize(materialize(bounds).mapInArrow(search.plan_visits, bounds.schema))
     voters_in_doubt = k if pool_tags else 0
     while voters_in_doubt > MAX_LISTED_VOTERS:
         counts = hosts.meet(

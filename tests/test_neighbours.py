@@ -138,3 +138,18 @@ def test_a_listed_vote_keeps_to_the_candidates_allowed_per_task(table, monkeypat
     train, test = table(SCHEMA, cloud(300, 9, 0)), table(SCHEMA, cloud(20, 10, 5000))
     neighbours.classify_by_neighbours(test, train, "id", AXES, "label", ["B", "a", "b"], 100)
     assert slices[-1] * 100 <= neighbour_search.MAX_CANDIDATES_PER_TASK
+
+
+def test_no_task_of_a_vote_needs_two_python_workers(table, monkeypatch, capsys):
+    monkeypatch.setattr(neighbour_search, "MAX_POINTS_PER_TASK", 1_000)
+    materialize, plans = neighbour_search.materialize, []
+
+    def record(df):
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return materialize(df)
+
+    monkeypatch.setattr(neighbour_search, "materialize", record)
+    train, test = table(SCHEMA, cloud(300, 9, 0)), table(SCHEMA, cloud(20, 10, 5000))
+    neighbours.classify_by_neighbours(test, train, "id", AXES, "label", ["B", "a", "b"], 20)
+    assert {plan.split("Exchange")[0].count("InArrow") for plan in plans} == {1}
