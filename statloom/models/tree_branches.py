@@ -75,22 +75,33 @@ class Growth:
         A node has the ``counts`` of its training rows by class, and the number of held-out rows for
         which its commonest class is ``correct``. A leaf has no ``feature``. Most of the growing
         happens when the result is read.
+
+        Each task reports to the application on every step of its plan. So the small nodes of all
+        levels are grown in one step, as a step per level would multiply both tasks and reports.
         """
-        found = []
+        found, small, all_rows = [], [], 0
         while True:
             blocks = materialize(blocks)
             sizes = materialize(summarize(blocks, _NODE, total="sum(size)"))
-            rows, largest = sizes.agg(F.sum("total"), F.max("total")).first()
-            if not rows or largest <= ROWS_PER_BRANCH:
-                return union_all([*found, self._branches(blocks, rows or 0)])
-            large = sizes.where(F.col("total") > ROWS_PER_BRANCH).drop("total")
+            is_large = F.col("total") > ROWS_PER_BRANCH
+            rows, large_nodes = sizes.agg(F.sum("total"), F.count_if(is_large)).first()
+            all_rows = max(all_rows, rows or 0)
+            if not large_nodes:
+                break
+            large = sizes.where(is_large).drop("total")
             histograms = attach_figures(blocks, large, _NODE).mapInArrow(self._count, BLOCK_SCHEMA)
-            tasks = task_count(blocks.sparkSession)
+            tasks = min(large_nodes, task_count(blocks.sparkSession))
             nodes = materialize(self._per_group(histograms, _NODE, tasks, self._split_large))
             splits = nodes.selectExpr("tree", "node", "feature", "left_bins", "true AS large")
             routed = attach_figures(blocks, splits, ["tree", "node"], "left")
-            found += [nodes, self._branches(routed.where("large IS NULL"), rows)]
+            found.append(nodes)
+            small.append(routed.where("large IS NULL").select(blocks.columns))
             blocks = routed.where("feature IS NOT NULL").mapInArrow(self._halve, BLOCK_SCHEMA)
+        if not found:
+            return self._branches(blocks, all_rows)
+        tasks = task_count(blocks.sparkSession)
+        upper = materialize(union_all(found).coalesce(tasks))
+        return upper.union(self._branches(union_all([*small, blocks]).coalesce(tasks), all_rows))
 
     def _branches(self, blocks: DataFrame, rows: int) -> DataFrame:
         """Deal small nodes into bundles, so that their branches share each array operation."""

@@ -7,6 +7,7 @@ import pyarrow as pa
 
 from statloom.models import tree_branches
 from statloom.operators import joins
+from statloom.runtime import task_count
 from tests.support import assert_same_rows
 
 
@@ -47,3 +48,18 @@ def test_a_tree_too_large_to_broadcast_takes_one_join_for_five_levels(table, mon
     found = tree_branches.descend(rows, nodes).selectExpr("_node", "_bins[0]", "_counts[0]")
     assert_same_rows(found, [(node, value, value) for node, _, _, (value,) in leaves])
     assert len(made) == 2
+
+
+def test_levels_of_large_nodes_add_no_tasks_or_steps_to_the_growing(spark, monkeypatch, capsys):
+    growth = tree_branches.Growth(3, 6, (False, True, False), max_depth=5)
+    rows = np.random.default_rng(2).integers([3, 2, 6, 6, 6], size=(900, 5)).astype(growth.row_type)
+    root = pa.table(growth.pack(0, 2, np.array([1]), np.zeros(900, int), rows))
+    blocks = spark.createDataFrame(root, tree_branches.BLOCK_SCHEMA)
+    in_one_task = growth.grow(blocks).collect()
+
+    monkeypatch.setattr(tree_branches, "ROWS_PER_BRANCH", 200)
+    by_level = growth.grow(blocks)
+    by_level.explain()
+    assert capsys.readouterr().out.count("InArrow") == 1
+    assert by_level.rdd.getNumPartitions() <= 2 * task_count(spark)
+    assert_same_rows(by_level, in_one_task)
