@@ -183,6 +183,32 @@ class PointIndex:
                         squared[vague] = squared_distances(at[rows[vague]], self._points[members])
                     yield rows, members, squared
 
+    def shells(
+        self, at: np.ndarray, inner: np.ndarray, bounds: np.ndarray, count: int
+    ) -> Iterator[tuple]:
+        """Blocks of queries, and for each point within a bound: its query's line, itself, its slot.
+
+        Each line has ``count`` slots, for even shells from ``inner`` to its bound. The first also
+        takes all nearer points.
+        """
+        outer, width = bounds * (1 + ESTIMATE_ERROR), bounds - inner
+        for rows, members, squared in self.search(at, bounds):
+            near = np.flatnonzero(squared <= outer[rows, None])
+            lines = near // len(members)
+            share = (squared.take(near) - inner[rows].take(lines)) / width[rows].take(lines)
+            slots = lines * count + (share * count).clip(0, count - 1).astype(int)
+            yield rows, lines, members.take(near - lines * len(members)), slots
+
+    def weigh_shells(
+        self, at: np.ndarray, inner: np.ndarray, bounds: np.ndarray, count: int, weights: np.ndarray
+    ) -> np.ndarray:
+        """For each query, the sum of the points' ``weights`` in each of its :meth:`shells`."""
+        totals = np.zeros((len(at), count))
+        for rows, _, found, slots in self.shells(at, inner, bounds, count):
+            sums = np.bincount(slots, weights.take(found), len(rows) * count)
+            totals[rows] += sums.reshape(-1, count)
+        return totals
+
     def _estimate(self, at: np.ndarray, rows: np.ndarray, members: np.ndarray) -> Iterator[tuple]:
         """Blocks of queries, their squared distances from one matrix product, and each one's error.
 

@@ -13,10 +13,15 @@ within its bound. A room that is still crowded is split into parts and a popular
 slices of its queries, so every task has a bounded share of both. All bounds are on squared
 distances. Fast estimates settle the points that are clearly inside or outside a bound, and all
 others are measured exactly.
+
+If only the winner of a large vote matters, most queries need none of steps 2 to 5. A sample
+suggests a radius and a favourite class, and one count of all points within that radius proves that
+the favourite has a majority. Queries without such a proof are searched in full.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -46,6 +51,13 @@ SHELLS = 32
 # The large cells of such a vote are searched in pieces of about this many points.
 PIECE_POINTS = 512
 
+# The sample that suggests a favourite has about this many of each query's voters, and a size limit.
+POLLED_VOTERS = 48
+MAX_POLLED_POINTS = 250_000
+# The proof counts in this many shells, between the radii that seem to hold these multiples of k.
+PROOF_SHELLS = 16
+PROOF_RANGE = (0.7, 1.45)
+
 _ROOM = ["cell", "room"]
 _CANDIDATE_SCHEMA = "query bigint, found array<struct<tag bigint, weight bigint, squared double>>"
 
@@ -57,6 +69,7 @@ def nearest_points(
     k: int,
     reach: float = 1.0,
     pool_tags: int = 0,
+    winner_only: bool = False,
 ) -> DataFrame:
     """For each query, the points that have fewer than ``k`` training rows strictly nearer.
 
@@ -67,6 +80,8 @@ def nearest_points(
 
     If the tags are class numbers below ``pool_tags``, points that are certainly nearer than the
     k-th may be pooled into one row per class. Then what is shuffled does not grow with ``k``.
+    With ``winner_only``, a query whose points are proven to be mostly of one class may get a single
+    row for that class, with a weight of 1 and no distance.
 
     With a ``reach`` below 1 the search is approximate: it skips other cells that come no nearer
     than that share of the bound, so no distance found is over ``1 / reach`` times the true one.
@@ -77,6 +92,13 @@ def nearest_points(
     located = queries.select("query", *axes)
     visit_schema = f"{located.schema.toNullable().toDDL()}, certain double, bound double"
 
+    won = None
+    if winner_only and pool_tags and k > MAX_LISTED_VOTERS:
+        poll = _Poll(points, search)
+        polled = materialize(located.mapInArrow(poll.plan, f"{visit_schema}, cell long, tag long"))
+        won = materialize(_proven_winners(hosts, search, polled, per_slice))
+        located = located.join(won, "query", "left_anti")
+
     at_home = materialize(hosts.homes(located, k))
     bounds = hosts.meet(at_home, per_slice, search.bound_at_home, f"{visit_schema}, cell bigint")
     if hosts.may_have_parts:
@@ -102,7 +124,7 @@ def nearest_points(
     # Candidates cross the shuffle packed per visit, and become rows only on the other side.
     outwards = "PARTITION BY query ORDER BY squared"
     so_far = f"sum(weight) OVER ({outwards} ROWS UNBOUNDED PRECEDING) - weight AS before"
-    return (
+    nearest = (
         packed.repartition(task_count(queries.sparkSession), "query")
         .selectExpr("query", "inline(found)")
         .selectExpr("*", so_far)
@@ -110,6 +132,25 @@ def nearest_points(
         .where(f"nearer < {k}")
         .selectExpr("query", "tag", "weight", "sqrt(squared) AS distance", "nearer")
     )
+    return nearest if won is None else nearest.unionByName(won, allowMissingColumns=True)
+
+
+def _proven_winners(
+    hosts: _Hosts, search: _CellSearch, polled: DataFrame, per_slice: int
+) -> DataFrame:
+    """The queries whose favourite ``tag`` must have more than half of the votes.
+
+    A radius that holds k rows holds all voters, so it is enough that fewer than k / 2 of those rows
+    are rivals. They are counted one shell further out, which covers the error of the estimates.
+    """
+    schema = "query long, tag long, everyone array<long>, rivals array<long>"
+    counts = hosts.meet(polled, per_slice, search.count_rivals, schema)
+    proofs = " OR ".join(
+        f"sum(everyone[{shell}]) >= {search.k} AND 2 * sum(rivals[{shell + 1}]) < {search.k}"
+        for shell in range(PROOF_SHELLS - 1)
+    )
+    won = summarize(counts, ["query", "tag"], proven=proofs).where("proven")
+    return won.selectExpr("query", "tag", "1L AS weight")
 
 
 class _Hosts:
@@ -270,19 +311,27 @@ class _CellSearch:
     def count_shells(self, visitors: pa.Table, hosts: pa.Table) -> pa.Table:
         """Each visitor's weight of points per shell; the first also counts the certain ones."""
         certain, bound = visitors["certain"].to_numpy(), visitors["bound"].to_numpy()
-        weights = hosts["weight"].to_numpy()
-        counts = np.zeros((len(visitors), SHELLS), dtype=np.int64)
-        outer, width = bound * (1 + ESTIMATE_ERROR), bound - certain
-        for rows, members, squared in self._index(hosts).search(self._at(visitors), bound):
-            near = np.flatnonzero(squared <= outer[rows, None])
-            lines = near // len(members)
-            share = (squared.take(near) - certain[rows].take(lines)) / width[rows].take(lines)
-            slots = lines * SHELLS + (share * SHELLS).clip(0, SHELLS - 1).astype(int)
-            found = weights[members].take(near - lines * len(members))
-            sums = np.bincount(slots, found, len(rows) * SHELLS)
-            counts[rows] += sums.astype(np.int64).reshape(-1, SHELLS)
-        listed = pa.ListArray.from_arrays(np.arange(len(counts) + 1) * SHELLS, counts.ravel())
-        return visitors.select(["query", *self.axes, "certain", "bound"]).append_column("n", listed)
+        at, weights = self._at(visitors), hosts["weight"].to_numpy()
+        counts = self._index(hosts).weigh_shells(at, certain, bound, SHELLS, weights)
+        kept = visitors.select(["query", *self.axes, "certain", "bound"])
+        return kept.append_column("n", _count_lists(counts))
+
+    def count_rivals(self, visitors: pa.Table, hosts: pa.Table) -> pa.Table:
+        """Each visitor's weight of points up to each shell: all, and those of another tag."""
+        certain, bound, own = (visitors[name].to_numpy() for name in ("certain", "bound", "tag"))
+        tags, weights = hosts["tag"].to_numpy(), hosts["weight"].to_numpy().astype(float)
+        counts = np.zeros((len(visitors), PROOF_SHELLS, 2))
+        blocks = self._index(hosts).shells(self._at(visitors), certain, bound, PROOF_SHELLS)
+        for rows, lines, found, slots in blocks:
+            slots = 2 * slots + (tags.take(found) != own[rows].take(lines))
+            sums = np.bincount(slots, weights.take(found), len(rows) * PROOF_SHELLS * 2)
+            counts[rows] += sums.reshape(-1, PROOF_SHELLS, 2)
+        counts = counts.cumsum(axis=1)
+        return (
+            visitors.select(["query", "tag"])
+            .append_column("everyone", _count_lists(counts.sum(axis=2)))
+            .append_column("rivals", _count_lists(counts[:, :, 1]))
+        )
 
     def narrow_visits(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Shrink each query's limits to the shell of its k-th point, and list the cells again."""
@@ -352,6 +401,48 @@ class _CellSearch:
         return visits
 
 
+class _Poll:
+    """A bounded sample of the points. What it suggests affects the work, but never a result."""
+
+    def __init__(self, points: DataFrame, search: _CellSearch):
+        (rows,) = points.agg(F.sum("weight")).first()
+        share = min(POLLED_VOTERS / search.k, MAX_POLLED_POINTS / (rows or 1), 1.0)
+        drawn = random_share(4, "tag", *search.axes) < F.col("weight") * share
+        sample = as_matrix(points.where(drawn).select("tag", "weight", *search.axes).toArrow())
+        polled = math.ceil(PROOF_RANGE[1] * search.k * share)
+        self._search, self._tags = search, sample[:, 0].astype(int)
+        self._weights = np.maximum(sample[:, 1], 1 / share)
+        self._index = PointIndex(sample[:, 2:], polled, 4 * POLLED_VOTERS)
+
+    def plan(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """List the cells within each query's likely bound, with its favourite as ``tag``."""
+        search, shells = self._search, 2 * SHELLS
+        for queries in batches:
+            at = search._at(queries)
+            reach = np.minimum(self._index.bounds(at), search.boxes.farthest(at))
+            centre = np.full(len(at), -np.finfo(float).tiny)
+            within = self._index.weigh_shells(at, centre, reach, shells, self._weights).cumsum(1)
+            first, last, kth = ((within < n * search.k).sum(axis=1) for n in (*PROOF_RANGE, 1))
+            certain, bound = centre + first * reach / shells, (last + 1) * reach / shells
+            favourites = self._favourites(at, (kth + 1) * reach / shells)
+            for rows, cells in search.boxes.within(at, bound):
+                visits = search._visits(pa.table(queries), certain, bound, rows, cells)
+                yield from visits.append_column("tag", [favourites[rows]]).to_batches()
+
+    def _favourites(self, at: np.ndarray, bound: np.ndarray) -> np.ndarray:
+        classes = np.arange(self._search.pool_tags)
+        votes = np.zeros((len(at), len(classes)))
+        for rows, members, squared in self._index.search(at, bound):
+            ballots = (self._tags[members, None] == classes) * self._weights[members, None]
+            votes[rows] += (squared <= bound[rows, None]).astype(float) @ ballots
+        return votes.argmax(axis=1)
+
+
+def _count_lists(counts: np.ndarray) -> pa.ListArray:
+    ends = np.arange(len(counts) + 1) * counts.shape[1]
+    return pa.ListArray.from_arrays(ends, counts.astype(np.int64).ravel())
+
+
 def _candidate_lists(queries: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
     """One row for each run of candidates of the same query."""
     starts = np.flatnonzero(np.append(True, queries[1:] != queries[:-1])[: len(queries)])

@@ -70,21 +70,24 @@ def classify_by_neighbours(
     target: str,
     classes: Sequence,
     k: int,
+    winner_only: bool = False,
 ) -> DataFrame:
     """Let the ``k`` nearest training rows, and all tied with the last, vote on each test row.
 
     Adds the ``predicted`` class, its ``votes``, the number of ``neighbours`` and their ``radius``.
     A tied vote goes to the first of ``classes``. Without voters, the counts are 0 and the rest
-    null.
+    null. With ``winner_only``, just the same ``predicted`` is added, which is far less work when
+    many vote.
     """
     listed = F.lit(list(classes)).cast(f"array<{dict(train.dtypes)[target]}>")
     tag = (F.array_position(listed, F.col(target)) - 1).alias("tag")
     points = materialize(train.groupBy(tag, *features).agg(F.count("*").alias("weight")))
     queries = _queries(test, key, features)
-    tallies = (
-        nearest_points(queries, points, features, k, pool_tags=len(classes))
-        .groupBy("query", "tag")
-        .agg(F.sum("weight").alias("votes"), F.max("distance").alias("radius"))
+    voters = nearest_points(
+        queries, points, features, k, pool_tags=len(classes), winner_only=winner_only
+    )
+    tallies = voters.groupBy("query", "tag").agg(
+        F.sum("weight").alias("votes"), F.max("distance").alias("radius")
     )
     winner = F.min_by("tag", F.struct(-F.col("votes"), "tag"))
     verdicts = tallies.groupBy("query").agg(
@@ -94,6 +97,8 @@ def classify_by_neighbours(
         F.max("radius").alias("radius"),
     )
     voted = _per_test_row(verdicts, test, queries, features, "left")
+    if winner_only:
+        return voted.drop("votes", "neighbours", "radius")
     return voted.fillna(0, ["votes", "neighbours"])
 
 

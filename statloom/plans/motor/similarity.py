@@ -57,17 +57,17 @@ class YokeClassifier:
         )
         return cls(*sets, encoding.levels[YOKE], voters or max(math.isqrt(count), 1))
 
-    def predict(self, predictors: Sequence[str]) -> DataFrame:
+    def predict(self, predictors: Sequence[str], winner_only: bool = False) -> DataFrame:
         """The test readings with the outcome of their vote."""
         return neighbours.classify_by_neighbours(
-            self.test, self.train, KEY, predictors, YOKE, self.states, self.voters
+            self.test, self.train, KEY, predictors, YOKE, self.states, self.voters, winner_only
         )
 
     def confusion_matrices(self) -> DataFrame:
         """The confusion matrix and accuracy for each set of predictors."""
 
         def matrix(predictors: Sequence[str]) -> DataFrame:
-            voted = self.predict(predictors).where("predicted IS NOT NULL")
+            voted = self.predict(predictors, winner_only=True).where("predicted IS NOT NULL")
             return confusion_matrix(voted, YOKE, "predicted", self.states)
 
         return self.per_predictor_set(matrix).drop("support")

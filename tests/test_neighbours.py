@@ -153,3 +153,34 @@ def test_no_task_of_a_vote_needs_two_python_workers(table, monkeypatch, capsys):
     train, test = table(SCHEMA, cloud(300, 9, 0)), table(SCHEMA, cloud(20, 10, 5000))
     neighbours.classify_by_neighbours(test, train, "id", AXES, "label", ["B", "a", "b"], 20)
     assert {plan.split("Exchange")[0].count("InArrow") for plan in plans} == {1}
+
+
+@pytest.mark.parametrize(
+    ("polled_points", "most_searched"), [(1_000, 40), (1e-9, 150)], ids=["sampled", "empty sample"]
+)
+def test_only_close_votes_are_searched_for_their_winner(
+    table, monkeypatch, polled_points, most_searched
+):
+    monkeypatch.setattr(neighbour_search, "MAX_LISTED_VOTERS", 10)
+    monkeypatch.setattr(neighbour_search, "MAX_POLLED_POINTS", polled_points)
+    homes, searched = neighbour_search._Hosts.homes, []
+
+    def record(hosts, queries, k):
+        searched.append(queries.count())
+        return homes(hosts, queries, k)
+
+    monkeypatch.setattr(neighbour_search._Hosts, "homes", record)
+    # Most labels follow one axis, and the heap of copies lies on the border between them.
+    train = [
+        (*row[:4], "ab"[row[1] > 0.25] if row[0] % 5 and row[1] != 0.25 else row[4])
+        for row in cloud(1500, 11, 0)
+    ]
+    test, expected = cloud(150, 12, 5000), []
+    for row, near in all_pairs(test, train, 80):
+        votes = Counter(other[4] for other, _, _ in near)
+        expected.append((*row, max(sorted(votes), key=votes.get)))
+    found = neighbours.classify_by_neighbours(
+        table(SCHEMA, test), table(SCHEMA, train), "id", AXES, "label", "Bab", 80, winner_only=True
+    )
+    assert_same_rows(found, expected)
+    assert 0 < searched[0] <= most_searched
