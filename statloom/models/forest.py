@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statloom.functions.hashing import random_bucket, random_share
+from statloom.models.pooled_forest import PooledGrowth
 from statloom.models.training import FEATURES, TREE_BINS, TrainingSet, with_tree_features
-from statloom.models.tree_nodes import forest_nodes, save_model
+from statloom.models.tree_nodes import forest_from_nodes, forest_nodes, save_model
 from statloom.operators.encoding import FeatureEncoding
 from statloom.operators.joins import attach_figures
 from statloom.operators.metrics import mean_squared_error
@@ -92,14 +93,25 @@ def fit_forest(
     A number is split between its ``bins``. Spark keeps a bootstrap weight for every row and tree,
     and a histogram for every open node. Growing the trees in groves keeps both small, and is about
     twice as fast.
+
+    That learner still visits every row for every tree and level. A large set with a bounded number
+    of combinations of bins is therefore pooled; see :mod:`statloom.models.pooled_forest`. Its trees
+    follow the same rules, with random draws of their own.
     """
     training = training.binned(bins).vectorized()
+    features = len(training.encoding.features)
+    tried = max(features // 3, 1)
+    growth = PooledGrowth.of(training, trees, tried, max_depth, min_leaf_rows, seed)
+    if (pooled := growth.pool(training)) is not None:
+        settings = {"featuresCol": FEATURES, "predictionCol": "_grove0", "maxDepth": max_depth}
+        grove = forest_from_nodes(growth.grow(pooled), trees, features, **settings)
+        return Forest((grove,), training.encoding)
     examples = training.tree_input(F.col(training.target).cast("double").alias("label"))
 
     def fit_grove(first_tree: int) -> RandomForestRegressionModel:
         learner = RandomForestRegressor(
             numTrees=min(GROVE_TREES, trees - first_tree),
-            featureSubsetStrategy=str(max(len(training.encoding.features) // 3, 1)),
+            featureSubsetStrategy=str(tried),
             maxDepth=max_depth,
             minInstancesPerNode=min_leaf_rows,
             maxBins=training.tree_bins,

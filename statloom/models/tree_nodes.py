@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import json
 import uuid
 
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from statloom.runtime import new_folder
 from statloom.sources.store import TableStore
+from statloom.sources.tables import literal_table
 
 _NODE_SCHEMA = """
     id int, prediction double, impurityStats array<double>, rawCount bigint, gain double,
     leftChild int, rightChild int,
     split struct<featureIndex: int, leftCategoriesOrThreshold: array<double>, numCategories: int>
 """
+FOREST_SCHEMA = f"treeID int, nodeData struct<{_NODE_SCHEMA}, impurity double>"
 
 
 def tree_nodes(spark: SparkSession, tree: MLWritable) -> DataFrame:
@@ -27,6 +31,36 @@ def forest_nodes(spark: SparkSession, forest: MLWritable) -> DataFrame:
     return _saved_data(spark, forest, f"nodeData struct<{_NODE_SCHEMA}>").select("nodeData.*")
 
 
+def forest_from_nodes(
+    nodes: DataFrame, trees: int, features: int, **settings: object
+) -> RandomForestRegressionModel:
+    """The regression forest of rows in ``FOREST_SCHEMA``, whose trees are numbered from 0."""
+    spark = nodes.sparkSession
+    folder = new_folder(spark, "model")
+
+    def described(kind: str, **own: int) -> str:
+        return json.dumps(
+            {
+                "class": f"org.apache.spark.ml.regression.{kind}",
+                "timestamp": 0,
+                "sparkVersion": spark.version,
+                "uid": f"{kind}_{uuid.uuid4().hex}",
+                "paramMap": {"impurity": "variance", **settings, **own},
+                "defaultParamMap": {},
+                "numFeatures": features,
+                **own,
+            }
+        )
+
+    whole = described("RandomForestRegressionModel", numTrees=trees)
+    members = [(tree, described("DecisionTreeRegressionModel"), 1.0) for tree in range(trees)]
+    listed = literal_table(spark, members, "treeID int, metadata string, weights double")
+    literal_table(spark, [(whole,)], "value string").coalesce(1).write.text(f"{folder}/metadata")
+    listed.coalesce(1).write.parquet(f"{folder}/treesMetadata")
+    nodes.write.parquet(f"{folder}/data")
+    return RandomForestRegressionModel.load(folder)
+
+
 def save_model(store: TableStore, name: str, model: MLWritable) -> str:
     """Write a model into a new folder of ``store``, and return its path from the store's root."""
     folder = f"{name}_nodes/{uuid.uuid4().hex}"

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
-from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressionModel
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from statloom.models import forest, training
+from statloom.models import forest, pooled_forest, training, tree_nodes
 from statloom.sources.store import TableStore
 from tests.support import assert_same_rows
 
@@ -58,3 +64,52 @@ def test_a_stored_forest_gives_every_row_the_score_of_its_bins(
     assert rows_through_trees == [4 * 3]
     one_by_one = fitted.groves[0].transform(training.with_tree_features(rows, fitted.encoding))
     assert_same_rows(scored, one_by_one.drop(training.FEATURES).collect())
+
+
+def test_a_large_set_is_pooled_and_each_tree_has_its_own_bootstrap(examples, monkeypatch, tmp_path):
+    monkeypatch.setattr(pooled_forest, "MIN_ROWS", 600)
+    monkeypatch.setattr(pooled_forest, "PIECE_ROWS", 20)
+    monkeypatch.delattr(forest, "RandomForestRegressor")
+    store = TableStore(examples.spark, tmp_path)
+    forest.fit_forest(examples, trees=203, bins=4).save(store, "forest")
+    stored = forest.Forest.load(store, "forest")
+
+    nodes = tree_nodes.forest_nodes(examples.spark, *stored.groves).toPandas()
+    roots, labels = nodes[nodes.id == 0], examples.rows.toPandas().y
+    assert len(roots) == 203 and nodes.rawCount.min() >= 5
+    assert roots.rawCount.mean() == pytest.approx(600, rel=0.01)
+    assert roots.rawCount.std() == pytest.approx(600**0.5, rel=0.2)
+    assert roots.prediction.std() == pytest.approx(labels.std() / 600**0.5, rel=0.2)
+    assert {split["featureIndex"] for split in roots.split} == {0, 1}
+
+    scored = stored.score(examples.rows)
+    assert scored.selectExpr("avg(pow(y - predicted, 2))").first()[0] < labels.var() / 4
+    again = forest.fit_forest(examples, trees=203, bins=4)
+    assert_same_rows(again.score(examples.rows), scored.collect())
+
+
+def test_a_tree_of_pools_is_the_tree_of_their_rows(spark):
+    rows = spark.range(900).selectExpr("id", "sin(id) AS a", "string(id % 5) AS c")
+    rows = rows.selectExpr("*", "a * a + id * 3 % 5 / 4 + cos(id * id) AS y")
+    examples = training.TrainingSet.prepare(rows, "id", "y", ["a", "c"], ["c"]).binned(8)
+    coded = examples.tree_input(F.col("y").alias("label"))
+    settings = {"featuresCol": training.FEATURES, "maxDepth": 4, "minInstancesPerNode": 40}
+    of_rows = DecisionTreeRegressor(**settings).fit(coded)
+
+    pools = coded.groupBy(vector_to_array(F.col(training.FEATURES)))
+    bins, *sample = zip(*pools.agg(F.count("*"), F.sum("label")).collect())
+    growth = pooled_forest.PooledGrowth.of(examples, 1, 2, 4, 40, 1)
+    nodes = growth._grow_tree(0, list(np.array(bins, int).T), np.array(sample))
+    schema = to_arrow_schema(StructType.fromDDL(tree_nodes.FOREST_SCHEMA))
+    listed = pa.Table.from_pylist([{"treeID": 0, "nodeData": node} for node in nodes], schema)
+    of_pools = tree_nodes.forest_from_nodes(spark.createDataFrame(listed), 1, 2, **settings)
+    assert of_pools.totalNumNodes == of_rows.numNodes > 15
+    expected = of_rows.transform(coded).select("label", "prediction").collect()
+    assert_same_rows(of_pools.transform(coded).select("label", "prediction"), expected)
+
+
+def test_more_pools_than_fit_a_task_are_not_gathered(examples, monkeypatch):
+    monkeypatch.setattr(pooled_forest, "MIN_ROWS", 600)
+    monkeypatch.setattr(pooled_forest, "MAX_POOLS", 4 * 3 - 1)
+    binned = examples.binned(4)
+    assert pooled_forest.PooledGrowth.of(binned, 1, 1, 3, 5, 1).pool(binned) is None
